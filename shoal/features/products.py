@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shoal.features.totals import MEAN_PRICE, MEAN_QUANTITY, PRICE_TOTALS, QUANTITY_TOTALS, added_up
-from shoal.functions.sql import ORDER_YEAR, named
+from shoal.functions.sql import ORDER_YEAR, named, timestamp
 from shoal.operators.joins import lookup
 from shoal.operators.staging import measured
 
@@ -72,7 +72,7 @@ def yearly_product_features(
 def features_with_novelty(products: DataFrame, lines: DataFrame, headers: DataFrame, since: str) -> DataFrame:
     """The features with `is_new`: the product has lines, and none was recorded before `since`."""
     sales = with_headers(lines, headers.select("order_id", "customer_id"))
-    totals = product_totals(sales, sold_before=f"recorded_at < TIMESTAMP_NTZ '{since}'")
+    totals = product_totals(sales, sold_before=f"recorded_at < {timestamp(since)}")
     features = features_from_totals(products.select("product_id").join(totals, "product_id", "left"))
     return features.selectExpr("product_id", *PRODUCT_FEATURES, "sold_before IS FALSE AS is_new")
 

@@ -1,6 +1,7 @@
 """Builders of Spark SQL expressions that several operators share."""
 
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +28,11 @@ def double(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def timestamp(moment: str | datetime) -> str:
+    """A date or time, given as such or as ISO text, as a literal without time zone."""
+    return f"TIMESTAMP_NTZ '{datetime.fromisoformat(str(moment))}'"
+
+
 def named(**expressions: str) -> list[Column]:
     """SQL expressions as columns, each named by its keyword."""
     return [F.expr(f"{expression} AS {quote(name)}") for name, expression in expressions.items()]

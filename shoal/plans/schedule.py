@@ -30,10 +30,10 @@ def segment_all_flows(
     for table in sorted({table for flow in chosen for table in flow.tables}):
         tables.read(table)
     concurrently(spark, *(partial(_run_unless_finished, flow, tables, f"{output}/{flow.name}") for flow in chosen))
-    return read_flows(spark, output)
+    return _read_flows(spark, output)
 
 
-def read_flows(spark: SparkSession, output: str) -> DataFrame:
+def _read_flows(spark: SparkSession, output: str) -> DataFrame:
     """The `flow`, `entity_key`, `cluster` and `eps` of all flows that are finished in a folder."""
     stores = {flow: Store(spark, f"{output}/{name}") for name, flow in MAIN_FLOWS.items()}
     finished = [

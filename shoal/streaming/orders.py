@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoal.features.orders import ORDER_FEATURES, order_features
-from shoal.functions.sql import LINE_AMOUNT, OUTLIER, named
+from shoal.functions.sql import LINE_AMOUNT, OUTLIER, named, timestamp
 from shoal.operators.joins import lookup
 from shoal.operators.model import DensityModel
 from shoal.operators.staging import Sized, staged
@@ -19,7 +19,10 @@ _BURST = "order_id bigint, started_at timestamp_ntz, amount double, units double
 
 def fit_order_model(past_lines: DataFrame, output: str) -> None:
     """Cluster the orders in past lines, and save the model that `start_order_alerts` judges by."""
-    DensityModel.of(ORDERS.fit(order_features(past_lines))).save(f"{output}/model")
+    spark, fitted = past_lines.sparkSession, ORDERS.fit(order_features(past_lines))
+    DensityModel.of(fitted).save(f"{output}/model")
+    nothing_yet = spark.createDataFrame([], _BURST).limit(0)
+    Store(spark, output).commit({"bursts": nothing_yet, "alerts": nothing_yet}, **fitted.facts)
 
 
 def start_order_alerts(spark: SparkSession, lines_folder: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -29,8 +32,6 @@ def start_order_alerts(spark: SparkSession, lines_folder: str, output: str, pace
     core point of the model lies within `eps`.
     """
     store, model = Store(spark, output), DensityModel.load(spark, f"{output}/model")
-    if not store.version:
-        store.commit(dict.fromkeys(["bursts", "alerts"], spark.createDataFrame([], _BURST).limit(0)))
 
     def judge(finished: Sized) -> dict:
         bursts = model.assign(_with_product_counts(finished.frame.where("NOT is_tick"), lines_folder))
@@ -67,7 +68,7 @@ def _with_product_counts(bursts: DataFrame, lines_folder: str) -> DataFrame:
 
     first, last = bursts.agg(F.min("started_at"), F.max("ended_at")).first()
     lines = bursts.sparkSession.read.schema(schema_of("order_details", "recorded_at")).parquet(str(lines_folder))
-    in_span = f"recorded_at BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'" if first else "false"
+    in_span = f"recorded_at BETWEEN {timestamp(first)} AND {timestamp(last)}" if first else "false"
     items = lines.where(in_span).selectExpr("order_id", f"{hour('recorded_at')} AS hour", "product_id").distinct()
     hours = bursts.selectExpr("*", f"explode(sequence({hour('started_at')}, {hour('ended_at')})) AS hour")
     counted = lookup(items, staged(hours), ["order_id", "hour"]).groupBy("order_id", "started_at", "amount", "units")

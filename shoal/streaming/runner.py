@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoal.errors import DataError
+from shoal.functions.sql import timestamp
 from shoal.operators.staging import Sized, scratch_tables
 from shoal.sources.folders import Folder
 from shoal.sources.schemas import schema_of
@@ -56,13 +57,13 @@ def with_event_time(arrivals: DataFrame, output: str, pace: Pace) -> DataFrame:
     return mixed.selectExpr("*", _EVENT_TIME).withWatermark("event_time", pace.lateness)
 
 
-def advance_clock(spark: SparkSession, output: str, now: datetime) -> None:
+def advance_clock(spark: SparkSession, output: str, now: str | datetime) -> None:
     """Tell the stream that writes to `output` that `recorded_at` has reached `now`.
 
     Event time moves only with new rows. When the source is idle or has ended, this lets the stream
     release what it is still holding back.
     """
-    tick = spark.sql(f"SELECT TIMESTAMP_NTZ '{now.isoformat()}' AS recorded_at")
+    tick = spark.sql(f"SELECT {timestamp(now)} AS recorded_at")
     tick.write.mode("append").parquet(Folder(spark, output).path_of(CLOCK))
 
 
