@@ -5,14 +5,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegralType, MapType, StringType, StructType
 
-from shoal.functions.sql import named, quote, quote_all
+from shoal.functions.sql import double, named, quote, quote_all
 from shoal.operators.staging import Sized, staged
 from shoal.session import BROADCAST_BYTES, MAX_TASK_ROWS, size_limit
 
 SAMPLED_ROWS_PER_TASK = 100
 
+# This bounds the broadcast of hot keys. Any further key holds under 1/100,000 of the rows and is joined plainly.
+MAX_HOT_KEYS = 100_000
+
 
 def fits_broadcast(table: Sized) -> bool:
     """Whether the table's bounds prove that it is within `spark.shoal.broadcastBytes`."""
@@ -58,11 +61,11 @@ def lookup(
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], task_rows: int) -> Sized:
-    """The keys that a sample shows to exceed `task_rows`, with the number of `_parts` each needs."""
+    """The hashes of the keys that a sample shows to exceed `task_rows`, with the `_parts` each needs."""
     fraction = min(1.0, SAMPLED_ROWS_PER_TASK / task_rows)
-    sample = rows.select(*map(quote, keys)).sample(fraction, seed=0)
-    parts = sample.groupBy(*map(quote, keys)).agg(*named(_parts=f"ceil(count(*) / {fraction * task_rows})"))
-    return staged(parts.where("_parts > 1"))
+    sample = rows.select(*map(quote, keys)).sample(fraction, seed=0).groupBy(*named(_hot=_key_hash(rows, keys)))
+    parts = sample.agg(*named(_parts=f"ceil(count(*) / {double(fraction * task_rows)})")).where("_parts > 1")
+    return staged(parts.orderBy("_parts", ascending=False).limit(MAX_HOT_KEYS))
 
 
 def salt(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Sized) -> tuple[DataFrame, DataFrame]:
@@ -70,13 +73,20 @@ def salt(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Sized) ->
 
     The salt is a hash rather than a random number, so a repeated task deals the same way again.
     """
-    parts = F.broadcast(hot.frame) if fits_broadcast(hot) else hot.frame
+
+    def with_salt(side: DataFrame, value: str) -> DataFrame:
+        marked = side.join(F.broadcast(hot.frame), F.expr(f"_hot = {_key_hash(side, keys)}"), "left")
+        return marked.withColumn("_salt", F.expr(value)).drop("_hot", "_parts")
+
     dealt = f"if(_parts IS NULL, 0L, pmod(xxhash64(spark_partition_id(), {quote_all(rows.columns)}), _parts))"
-    copied = "explode(sequence(0L, coalesce(_parts, 1L) - 1))"
-    return (
-        join_null_safe(rows, parts, keys, "left").withColumn("_salt", F.expr(dealt)).drop("_parts"),
-        join_null_safe(table, parts, keys, "left").withColumn("_salt", F.expr(copied)).drop("_parts"),
-    )
+    return with_salt(rows, dealt), with_salt(table, "explode(sequence(0L, coalesce(_parts, 1L) - 1))")
+
+
+def _key_hash(frame: DataFrame, keys: Sequence[str]) -> str:
+    """Equal keys must hash alike on both sides of a join, even if one side has the narrower number type."""
+    kinds = {column.name: column.dataType for column in frame.schema}
+    values = [f"bigint({quote(key)})" if isinstance(kinds[key], IntegralType) else quote(key) for key in keys]
+    return f"xxhash64({', '.join(values)})"
 
 
 def _join_plain(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -8,7 +8,8 @@ number of points rather than with the number of close pairs.
 A query may carry `_reach2`, the squared distance beyond which it is not interested.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from shoal.functions.arrow import to_axes, to_lists
-from shoal.functions.sql import named
+from shoal.functions.sql import named, quote_all
 from shoal.operators.boxtree import BoxTree
 from shoal.operators.staging import Sized, checkpoint, staged
 from shoal.operators.tiles import ANY_DISTANCE2, TiledPoints
@@ -154,30 +155,36 @@ class _Fold:
 
 
 def _search(index: TiledPoints, queries: Sized | None, probe: _Nearest | _Fold, answer: StructField) -> Sized:
-    first = staged(_ask_home_tiles(index, queries, probe, answer), visits="sum(size(_other_tiles))")
+    asking = index.points if queries is None else queries.derive(index.locate(queries.frame))
+    needed = [column for column in ("_id", "_point", "_reach2") if column in asking.frame.columns]
+    first = staged(_ask_home_tiles(index, asking, needed, probe, answer), visits="sum(size(_other_tiles))")
+    name, columns = answer.name, [*needed, "_rest.*", answer.name]
     if not first.totals["visits"]:
-        return first.derive(first.frame.drop("_other_tiles", "_tile"))
-    name = answer.name
+        return asking.derive(first.frame.select(*columns).drop("_tile"))
 
     def ask(visitors: pa.Table, targets: pa.Table) -> pa.Table:
         return pa.table({"_id": visitors["_id"], name: probe.answer(visitors, targets)})
 
-    reach = [column for column in first.frame.columns if column == "_reach2"]
-    visitors = first.frame.selectExpr("_id", "_point", *reach, "explode(_other_tiles) AS _tile")
-    schema = StructType([StructField("_id", LongType()), answer])
-    replies = index.visit(Sized(visitors, first.totals["visits"]), probe.target_columns, ask, schema)
+    visitors = Sized(first.frame.selectExpr(*needed, "explode(_other_tiles) AS _tile"), first.totals["visits"])
+    replies = index.visit(visitors, probe.target_columns, ask, StructType([StructField("_id", LongType()), answer]))
     later = replies.groupBy("_id").agg(*named(_later=probe.combine(name)))
     merged = first.frame.where("size(_other_tiles) > 0").join(later, "_id")
     merged = merged.withColumn(name, F.expr(probe.merge(name, "_later"))).drop("_later")
     complete = first.frame.where("size(_other_tiles) = 0").unionByName(merged)
-    return first.derive(checkpoint(complete.drop("_other_tiles", "_tile")))
+    return asking.derive(checkpoint(complete.select(*columns).drop("_tile")))
 
 
 def _ask_home_tiles(
-    index: TiledPoints, queries: Sized | None, probe: _Nearest | _Fold, answer: StructField
+    index: TiledPoints, asking: Sized, needed: Sequence[str], probe: _Nearest | _Fold, answer: StructField
 ) -> DataFrame:
-    """Append to each query the answer from its own tile, and the `_other_tiles` it has yet to ask."""
+    """Append to each query the answer from its own tile, and the `_other_tiles` it has yet to ask.
+
+    The columns that the search does not need travel packed in `_rest`.
+    """
     outline = index.outline(**probe.tile_totals()) if index.tiles > 1 else None
+    rest = quote_all(column for column in asking.frame.columns if column not in needed)
+    own = [column for column in probe.target_columns if column not in needed and asking is index.points]
+    packed = asking.select(*needed, *own, "_tile", f"struct({rest}) AS _rest")
 
     def ask(rows: pa.Table, targets: pa.Table) -> pa.Table:
         found = probe.answer(rows, targets)
@@ -187,10 +194,9 @@ def _ask_home_tiles(
             elsewhere = tile != rows["_tile"][0].as_py()
             query, tile = query[elsewhere], tile[elsewhere]
         other_tiles = to_lists(query, pa.array(tile, pa.int32()), len(rows))
-        return rows.append_column(answer.name, found).append_column("_other_tiles", other_tiles).select(schema.names)
+        return rows.append_column(answer.name, found).append_column("_other_tiles", other_tiles)
 
-    located = index.points if queries is None else queries.derive(index.locate(queries.frame))
-    schema = StructType([*located.frame.schema, answer, StructField("_other_tiles", ArrayType(IntegerType()))])
-    if queries is None:
-        return index.each_tile(lambda rows: ask(rows, rows), schema)
-    return index.visit(located, probe.target_columns, ask, schema)
+    schema = StructType([*packed.frame.schema, answer, StructField("_other_tiles", ArrayType(IntegerType()))])
+    if asking is index.points:
+        return replace(index, points=packed).each_tile(lambda rows: ask(rows, rows), schema)
+    return index.visit(packed, probe.target_columns, ask, schema)

@@ -57,14 +57,20 @@ def _match(lines: DataFrame, headers: DataFrame, parts: int) -> DataFrame:
     headers = headers.selectExpr(
         "order_id AS header_id",
         "event_time AS header_time",
+        "recorded_at AS header_recorded_at",
         "customer_id",
         f"{ORDER_MONTH} AS order_month",
         f"explode(if(is_tick, array(-2), sequence(0, {parts - 1}))) AS header_part",
     )
-    window = f"INTERVAL {MATCH_HOURS} HOURS"
-    is_near = f"header_time >= event_time - {window} AND header_time <= event_time + {window}"
-    joined = lines.join(headers, F.expr(f"order_id = header_id AND part = header_part AND {is_near}"), "left")
-    return joined.drop("header_id", "part", "header_part", "event_time")
+    # The stamps decide. Event time only bounds the state, with room for the session zone's clock changes.
+    exact, loose = f"INTERVAL {MATCH_HOURS} HOURS", f"INTERVAL {MATCH_HOURS + 3} HOURS"
+    conditions = [
+        "order_id = header_id AND part = header_part",
+        f"coalesce(abs(header_recorded_at - recorded_at) <= {exact}, false)",
+        f"header_time >= event_time - {loose} AND header_time <= event_time + {loose}",
+    ]
+    joined = lines.join(headers, F.expr(" AND ".join(conditions)), "left")
+    return joined.drop("header_id", "header_recorded_at", "header_part", "part", "event_time")
 
 
 def _add_to_months(store: Store, matched: DataFrame, customers: DataFrame) -> dict:

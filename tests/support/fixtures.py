@@ -39,7 +39,7 @@ def settings(spark):
             spark.conf.set(name, str(value))
 
     yield change
-    for name, value in earlier.items():
+    for name, value in reversed(earlier.items()):
         if value is None:
             spark.conf.unset(name)
         else:
