@@ -107,7 +107,9 @@ def _add_source_options(command: argparse.ArgumentParser) -> None:
     database.add_argument("--jdbc-user")
     database.add_argument("--jdbc-password-env", metavar="NAME", help="environment variable that holds the password")
     database.add_argument("--jdbc-ranges", type=int, default=8, help="parallel reads per table; default: 8")
-    database.add_argument("--jdbc-table", action="append", default=[], metavar="TABLE=NAME", help="a table's name there")
+    database.add_argument(
+        "--jdbc-table", action="append", default=[], metavar="TABLE=NAME", help="a table's name there"
+    )
 
 
 def _open_source(spark: SparkSession, options: argparse.Namespace) -> Tables:

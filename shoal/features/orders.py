@@ -17,7 +17,11 @@ WHOLE_ORDER_FEATURES = ("total_orders", "amount_per_order", "products_per_order"
 ORDER_FEATURES = ("amount", "units", "product_count")
 
 PATTERN_TOTALS = {**AMOUNT_TOTALS, **QUANTITY_TOTALS}
-PATTERN_FROM_TOTALS = ("total_orders", f"{MEAN_AMOUNT} AS avg_order_amount", f"{MEAN_QUANTITY} AS avg_products_per_order")
+PATTERN_FROM_TOTALS = (
+    "total_orders",
+    f"{MEAN_AMOUNT} AS avg_order_amount",
+    f"{MEAN_QUANTITY} AS avg_products_per_order",
+)
 
 
 def order_features(lines: DataFrame) -> DataFrame:
@@ -65,9 +69,13 @@ def country_order_features(customers: DataFrame, headers: DataFrame, lines: Data
     )
 
 
+def pattern_totals(customers: DataFrame, headers: DataFrame, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`total_orders` and the `PATTERN_TOTALS` for each value of some customer or header columns."""
+    return _add_up_orders(customers, headers, lines.groupBy("order_id").agg(*named(**PATTERN_TOTALS)), keys)
+
+
 def _patterns(customers: DataFrame, headers: DataFrame, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    orders = lines.groupBy("order_id").agg(*named(**PATTERN_TOTALS))
-    return _add_up_orders(customers, headers, orders, keys).selectExpr(*keys, *PATTERN_FROM_TOTALS)
+    return pattern_totals(customers, headers, lines, keys).selectExpr(*keys, *PATTERN_FROM_TOTALS)
 
 
 def _add_up_orders(customers: DataFrame, headers: DataFrame, orders: DataFrame, keys: Sequence[str]) -> DataFrame:

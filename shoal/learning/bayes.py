@@ -58,7 +58,8 @@ class BayesModel:
         clues = lookup(_observations(rows, quote(key), self.inputs), measured(self.evidence), ["input", "value"])
         default = rows.selectExpr(quote(key), f"{self.commonest_label} AS cluster", "0L AS weight")
         score = f"sum(weight) + bigint(ln({_prior_share(self.priors)}) / {WEIGHT_UNIT})"
-        scores = default.unionByName(clues.select(default.columns)).groupBy(quote(key), "cluster").agg(*named(score=score))
+        weights = default.unionByName(clues.select(default.columns))
+        scores = weights.groupBy(quote(key), "cluster").agg(*named(score=score))
         likeliest = named(predicted_cluster="min_by(cluster, struct(-score, cluster))")
         return rows.join(scores.groupBy(quote(key)).agg(*likeliest), key)
 

@@ -41,18 +41,23 @@ class IsolationForest:
         pool = rows.frame.where(in_sample(f"{quote(key)}, {seed}", pool_rows / rows.rows))
         offered = pool.selectExpr(quote(key), point_of(features), f"explode(sequence(0, {trees - 1})) AS tree")
         draw = f"{quote(key)}, tree, {seed}"
-        drawn = top_rows(offered.where(in_sample(draw, 2 * TREE_ROWS / pool_rows)), ["tree"], f"xxhash64({draw})", TREE_ROWS)
+        candidates = offered.where(in_sample(draw, 2 * TREE_ROWS / pool_rows))
+        drawn = top_rows(candidates, ["tree"], f"xxhash64({draw})", TREE_ROWS)
+
         schema = "tree int, axes array<bigint>, cuts array<double>, paths array<double>"
         spread = drawn.repartition(min(trees, drawn.sparkSession.sparkContext.defaultParallelism), "tree")
-        grown = spread.groupBy("tree").applyInArrow(lambda sample: _grow(sample, seed), schema).toArrow().sort_by("tree")
-        return cls(features, *(to_axes(grown[part]).T.copy() for part in ("axes", "cuts", "paths")))
+        grown = spread.groupBy("tree").applyInArrow(lambda sample: _grow(sample, seed), schema)
+        forest = grown.toArrow().sort_by("tree")
+        return cls(features, *(to_axes(forest[part]).T.copy() for part in ("axes", "cuts", "paths")))
 
     def score(self, frame: DataFrame) -> DataFrame:
         """Append `outlier_score`, which is near 1 for unusual rows and 0.5 or less for ordinary ones."""
 
         @F.arrow_udf("double")
         def outlier_score(column: pa.Array) -> pa.Array:
-            points, row, total = to_axes(column), np.arange(len(column)), np.zeros(len(column))
+            points = to_axes(column)
+            row = np.arange(len(column))
+            total = np.zeros(len(column))
             for axes, cuts, paths in zip(self.axes, self.cuts, self.paths, strict=True):
                 node = np.ones(len(column), dtype=np.int64)
                 for _ in range(TREE_DEPTH):
@@ -67,7 +72,9 @@ class IsolationForest:
 def _grow(sample: pa.Table, seed: int) -> pa.Table:
     tree, points = sample["tree"][0].as_py(), to_axes(sample["_point"])
     random, width = np.random.default_rng([seed, tree]), 2**TREE_DEPTH
-    axes, cuts, paths = np.zeros(width, dtype=np.int64), np.full(width, np.inf), np.zeros(width)
+    axes = np.zeros(width, dtype=np.int64)
+    cuts = np.full(width, np.inf)
+    paths = np.zeros(width)
     waiting = [(1, 0, points)]
     while waiting:
         node, depth, block = waiting.pop()

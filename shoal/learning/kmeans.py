@@ -30,10 +30,16 @@ class Centres:
         """Append each row's nearest `segment`, that segment's `center`, and the `distance` to it."""
         columns = [quote(column) for column in self.coordinates]
         literals = [[double(value) for value in point] for point in self.points]
-        options = [f"struct({squared_distance(columns, point)} AS dist2, {n} AS segment)" for n, point in enumerate(literals)]
+        options = [
+            f"struct({squared_distance(columns, point)} AS dist2, {segment} AS segment)"
+            for segment, point in enumerate(literals)
+        ]
         table = ", ".join(f"array({', '.join(point)})" for point in literals)
         return frame.selectExpr("*", f"array_min(array({', '.join(options)})) AS _best").selectExpr(
-            "* EXCEPT (_best)", "_best.segment", f"array({table})[_best.segment] AS center", "sqrt(_best.dist2) AS distance"
+            "* EXCEPT (_best)",
+            "_best.segment",
+            f"array({table})[_best.segment] AS center",
+            "sqrt(_best.dist2) AS distance",
         )
 
 
@@ -49,8 +55,11 @@ def fit_kmeans(space: FeatureSpace, k: int, restarts: int = 3, seed: int = 0) ->
     columns = map(quote, [space.key, *coordinates])
     points = in_fixed_layout(space.points.select(*columns, f"array({quote_all(coordinates)}) AS point"), space.key)
     vectors = points.select(array_to_vector(points.point).alias("features"))
-    estimators = [KMeans(k=k, seed=seed + run, initSteps=3, tol=TOLERANCE, maxIter=MAX_PASSES) for run in range(restarts)]
-    models = concurrently(points.sparkSession, *(partial(estimator.fit, vectors) for estimator in estimators))
+
+    estimator = KMeans(k=k, initSteps=3, tol=TOLERANCE, maxIter=MAX_PASSES)
+    runs = [partial(estimator.fit, vectors, {estimator.seed: seed + run}) for run in range(restarts)]
+    models = concurrently(points.sparkSession, *runs)
+    # Costs that differ only in their last bits are a tie, which the earlier run wins.
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
     return _settle(points, space.key, Centres(coordinates, np.array(best.clusterCenters())), k)
 

@@ -23,10 +23,10 @@ class Projection:
 
     def apply(self, frame: DataFrame) -> DataFrame:
         """Append the scores `pc1`, `pc2` and so on, and the `explained_share` of the total variance."""
-        scores = {
-            f"pc{number}": " + ".join(f"{double(w)} * {quote(z)}" for w, z in zip(direction, self.coordinates, strict=True))
-            for number, direction in enumerate(self.directions, start=1)
-        }
+        scores = {}
+        for number, direction in enumerate(self.directions, start=1):
+            terms = zip(direction, self.coordinates, strict=True)
+            scores[f"pc{number}"] = " + ".join(f"{double(weight)} * {quote(column)}" for weight, column in terms)
         share = "double(null)" if self.explained_share is None else double(self.explained_share)
         return frame.select("*", *named(**scores, explained_share=share))
 
@@ -35,9 +35,11 @@ def fit_projection(space: FeatureSpace, components: int = 2) -> Projection:
     """The directions of greatest spread, from one aggregate that gives the covariance matrix."""
     columns = [quote(column) for column in space.scale.columns]
     entries = ", ".join(f"coalesce(covar_pop({a}, {b}), 0D)" for a in columns for b in columns)
-    covariance = np.reshape(space.points.frame.agg(*named(matrix=f"array({entries})")).first().matrix, (len(columns), -1))
+    found = space.points.frame.agg(*named(entries=f"array({entries})")).first()
+    covariance = np.reshape(found.entries, (len(columns), len(columns)))
     values, vectors = np.linalg.eigh(covariance)
-    leading, directions = values[::-1][:components], vectors.T[::-1][:components]
+    leading = values[::-1][:components]
+    directions = vectors.T[::-1][:components]
     signs = [np.sign(direction[np.argmax(np.abs(direction) > SIGN_ENTRY)]) for direction in directions]
     share = float(leading.sum() / np.trace(covariance)) if covariance.any() else None
     return Projection(space.scale.columns, directions * np.array(signs)[:, None], leading, share)

@@ -15,7 +15,7 @@ from shoal.operators.staging import Sized
 
 TREE_DEPTH = 12
 TREE_BINS = 256
-BOUND_DIGITS = 7
+BOUND_DIGITS = 6
 
 # The (low, high] range of some features, by their position. None is no limit.
 Rule = dict[int, tuple[float | None, float | None]]
@@ -33,7 +33,8 @@ def learn_rules(
     rows = in_fixed_layout(labelled, key)
     rules = _choose_rules(rows, features, max_rules, accuracy * labelled.rows)
 
-    cases, bounds = [], {f"{feature}_{side}": [] for feature in features for side in ("low", "high")}
+    cases = []
+    bounds = {f"{feature}_{side}": [] for feature in features for side in ("low", "high")}
     for number, rule in enumerate(rules, start=1):
         conditions = ["true"]
         for position, feature in enumerate(features):
@@ -70,6 +71,12 @@ def _choose_rules(rows: DataFrame, features: Sequence[str], max_rules: int, enou
     return min(options.values(), key=lambda option: (-min(option[0], enough), len(option[1])))[1]
 
 
+def _readable_bound(threshold: float) -> float:
+    """A few digits and then a 5, so that no round price or mean lies on the bound, where last bits would decide."""
+    digits, exponent = f"{threshold:.{BOUND_DIGITS - 1}e}".split("e")
+    return float(f"{digits}5e{exponent}")
+
+
 def _prunings(
     nodes: Iterator[tuple[str, str]], leaves: Iterator[Counter], rule: Rule, max_rules: int
 ) -> tuple[Counter, dict[int, tuple[int, list[Rule]]]]:
@@ -77,14 +84,15 @@ def _prunings(
     feature, threshold = next(nodes)
     options = {}
     if feature:
-        position, bound = int(feature), float(f"{float(threshold):.{BOUND_DIGITS}g}")
+        position, bound = int(feature), _readable_bound(float(threshold))
         low, high = rule.get(position, (None, None))
         below, left = _prunings(nodes, leaves, {**rule, position: (low, bound)}, max_rules)
         above, right = _prunings(nodes, leaves, {**rule, position: (bound, high)}, max_rules)
         labels = below + above
         for left_correct, left_rules in left.values():
             for right_correct, right_rules in right.values():
-                correct, rules = left_correct + right_correct, left_rules + right_rules
+                correct = left_correct + right_correct
+                rules = left_rules + right_rules
                 if len(rules) <= max_rules and correct > options.get(len(rules), (-1,))[0]:
                     options[len(rules)] = correct, rules
     else:

@@ -8,14 +8,13 @@ exactly the same bulk orders form a class, and partners are counted from the siz
 from pyspark.sql import DataFrame
 
 from shoal.functions.sql import named
-from shoal.operators.joins import hot_keys, lookup, salt
+from shoal.operators.joins import HotKeys, lookup
 from shoal.operators.staging import Sized, checkpoint, measured, staged
-from shoal.session import task_count
 
-BULK_ORDER_PRODUCTS = 1000
+BULK_ORDER_LINES = 1000
 
 
-def partner_statistics(products: DataFrame, lines: DataFrame, bulk_size: int = BULK_ORDER_PRODUCTS) -> DataFrame:
+def partner_statistics(products: DataFrame, lines: DataFrame, bulk_size: int = BULK_ORDER_LINES) -> DataFrame:
     """For every product, its partners: the other known products with which it shares an order.
 
     `n_partners` counts them, `one_off_partners` those it meets in exactly one order, and
@@ -23,30 +22,34 @@ def partner_statistics(products: DataFrame, lines: DataFrame, bulk_size: int = B
     how orders are counted, never the result.
     """
     catalog = measured(products.select("product_id"))
-    items = staged(lookup(lines.select("order_id", "product_id"), catalog, ["product_id"], "semi").distinct())
-    bulk = staged(items.frame.groupBy("order_id").count().where(f"count > {bulk_size}").select("order_id"))
+    items = lookup(lines.select("order_id", "product_id"), catalog, ["product_id"], "semi")
+    bulk = staged(lines.groupBy("order_id").count().where(f"count > {bulk_size}").select("order_id"))
     if bulk.rows:
-        pairs = _count_pairs(items.derive(lookup(items.frame, bulk, ["order_id"], "anti")))
-        tallies = _tallies_with_bulk_orders(pairs, lookup(items.frame, bulk, ["order_id"], "semi"), bulk_size)
+        pairs = _count_pairs(lookup(items, bulk, ["order_id"], "anti", like=lines))
+        bulk_items = checkpoint(lookup(items, bulk, ["order_id"], "semi", like=lines).distinct())
+        tallies = _tallies_with_bulk_orders(checkpoint(pairs), bulk_items, bulk_size)
     else:
         tallies = _pair_tallies(_count_pairs(items).selectExpr("*", "0L AS bulk_orders"))
 
-    top = "min(if(partner IS NULL, null, struct(-orders AS fewest, partner)))"
-    totals = tallies.groupBy("product_id").agg(*named(partners="sum(partners)", one_offs="sum(one_offs)", top=top))
+    # The large first step has only plain numbers to combine, which Spark does without sorting.
+    sums = named(partners="sum(partners)", one_offs="sum(one_offs)")
+    by_frequency = tallies.groupBy("product_id", "orders").agg(*sums, *named(partner="min(partner)"))
+    top = named(partner="max_by(partner, orders)", orders="max(orders)")
+    totals = by_frequency.groupBy("product_id").agg(*sums, *top)
     return catalog.frame.join(totals, "product_id", "left").selectExpr(
         "product_id",
         "coalesce(partners, 0) AS n_partners",
         "coalesce(one_offs, 0) AS one_off_partners",
         "try_divide(one_offs, partners) AS one_off_share",
-        "top.partner AS top_partner_id",
-        "coalesce(-top.fewest, 0) AS top_partner_orders",
+        "partner AS top_partner_id",
+        "coalesce(orders, 0) AS top_partner_orders",
     )
 
 
-def _count_pairs(items: Sized) -> DataFrame:
+def _count_pairs(items: DataFrame) -> DataFrame:
     """The number of `orders` that hold both `a` and the higher `b`. No order here exceeds the bulk size."""
-    spread = items.frame.repartition(task_count(items.frame.sparkSession, items.rows), "order_id")
-    baskets = spread.groupBy("order_id").agg(*named(basket="sort_array(collect_list(product_id))"))
+    orders = items.repartition("order_id").groupBy("order_id")
+    baskets = orders.agg(*named(basket="sort_array(collect_set(product_id))"))
     firsts = baskets.selectExpr("basket", "posexplode(basket) AS (place, a)")
     pairs = firsts.selectExpr("a", "explode(slice(basket, place + 2, size(basket))) AS b")
     return pairs.groupBy("a", "b").agg(*named(orders="count(*)"))
@@ -66,11 +69,12 @@ def _tallies_with_bulk_orders(pairs: DataFrame, bulk_items: DataFrame, bulk_size
     members, classes = _classes(bulk_items)
     overlaps = _overlaps(bulk_items, classes, bulk_size)
 
+    classified = pairs
     for end in "ab":
-        pairs = lookup(pairs, members.select(f"product_id AS {end}", f"class AS class_{end}"), [end], "left")
-        pairs = checkpoint(pairs)
+        class_of = members.select(f"product_id AS {end}", f"class AS class_{end}")
+        classified = lookup(classified, class_of, [end], "left", like=pairs)
     shared = overlaps.select("class AS class_a", "other AS class_b", "orders AS bulk_orders")
-    corrected = lookup(pairs, shared, ["class_a", "class_b"], "left").fillna(0, ["bulk_orders"])
+    corrected = lookup(classified, shared, ["class_a", "class_b"], "left").fillna(0, ["bulk_orders"])
 
     met = lookup(overlaps.frame, classes.select("class AS other", "size", "second"), ["other"])
     per_class = met.groupBy("class").agg(
@@ -104,6 +108,6 @@ def _overlaps(bulk_items: DataFrame, classes: Sized, task_classes: int) -> Sized
     """The number of bulk `orders` that a `class` shares with an `other`, or with itself."""
     held = lookup(bulk_items.selectExpr("order_id", "product_id AS class"), classes.select("class"), ["class"], "semi")
     held = checkpoint(held)
-    others = held.withColumnRenamed("class", "other")
-    left, right = salt(held, others, ["order_id"], hot_keys(held, ["order_id"], task_classes))
-    return staged(left.join(right, ["order_id", "_salt"]).groupBy("class", "other").agg(*named(orders="count(*)")))
+    hot = HotKeys.find(held, ["order_id"], task_classes)
+    met = hot.deal(held).join(hot.copy(held.withColumnRenamed("class", "other")), ["order_id", "_salt"])
+    return staged(met.groupBy("class", "other").agg(*named(orders="count(*)")))

@@ -94,6 +94,15 @@ class BoxTree:
                 exists = child < self.low[level - 1].shape[1]
                 stack.append((level - 1, query.repeat(FAN)[exists], child[exists]))
 
+    def within(self, cost: PairFunction, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All (query, item) pairs that cost at most the query's bound, in query order."""
+        return self.pairs(len(bound), lambda level, query, node: cost(level, query, node) <= bound[query])
+
+    def pairs(self, queries: int, keep: PairFunction) -> tuple[np.ndarray, np.ndarray]:
+        """All (query, item) pairs that a `walk` leaves, in query order."""
+        query, node = map(np.concatenate, zip(*self.walk(queries, keep), strict=True))
+        return query, self.order[node]
+
     def cost_bound(self, queries: int, cost: PairFunction, k: int) -> np.ndarray:
         """An upper bound on each query's k-th smallest cost, from the items that a greedy descent meets."""
         items, bound = len(self.order), np.full(queries, np.inf)
@@ -101,7 +110,8 @@ class BoxTree:
             return bound
 
         def is_cheapest(level, query, node):
-            costs, (starts, lengths) = cost(level, query, node), _runs(query)
+            costs = cost(level, query, node)
+            starts, lengths = _runs(query)
             return (costs == np.minimum.reduceat(costs, starts).repeat(lengths)) & (costs < np.inf)
 
         width = min(items, 4 << k.bit_length())
@@ -113,11 +123,11 @@ class BoxTree:
         return bound
 
     def cheapest(
-        self, cost: PairFunction, bound: np.ndarray, k: int, ids: np.ndarray
+        self, cost: PairFunction, bound: np.ndarray, k: int, ids: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The k cheapest items of each query within its bound, as sorted (query, cost, item) arrays.
 
-        Among items of equal cost, the lower id wins.
+        Among items of equal cost, the lower id wins; without `ids`, the earlier item.
         """
         bound = bound.copy()
 
@@ -126,15 +136,18 @@ class BoxTree:
             lengths = _runs(query)[1]
             loose = (lengths > 32 + 4 * k).repeat(lengths)
             if level > 0 and loose.any():
-                owner, costs = query[loose], cost(0, query[loose], node[loose] * FAN**level)
+                owner = query[loose]
+                costs = cost(0, query[loose], node[loose] * FAN**level)
                 kth = np.lexsort((costs, owner))[_runs(owner)[0] + k - 1]
                 bound[owner[kth]] = np.minimum(bound[owner[kth]], costs[kth])
             return cost(level, query, node) <= bound[query]
 
         pieces = []
         for query, node in self.walk(len(bound), within_bound):
-            costs, item, (starts, lengths) = cost(0, query, node), self.order[node], _runs(query)
-            best = np.lexsort((ids[item], costs, query))[np.arange(len(query)) - starts.repeat(lengths) < k]
+            costs, item = cost(0, query, node), self.order[node]
+            starts, lengths = _runs(query)
+            ranked = np.lexsort((item if ids is None else ids[item], costs, query))
+            best = ranked[np.arange(len(query)) - starts.repeat(lengths) < k]
             pieces.append((query[best], costs[best], item[best]))
         return tuple(np.concatenate(parts) for parts in zip(*pieces, strict=True))
 

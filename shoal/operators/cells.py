@@ -43,7 +43,8 @@ def cell_keys(coordinates: Sequence[str]) -> list[str]:
 def summarize_cells(cores: DataFrame, key: str, coordinates: Sequence[str]) -> Sized:
     """One row per cell: its `node` number, its `first_key` and the `extremes` along every axis.
 
-    `_settled` names the earlier cluster of a point whose links are already known, and is else null.
+    A cell `is_whole` if its extreme points are all its points. A point's `_settled` names the earlier
+    cluster of a point whose links are already known; a cell `is_fresh` if it holds any other point.
     """
     point = f"array({quote_all(coordinates)})"
     extremes = [f"{side}_by({point}, {quote(name)})" for name in coordinates for side in ("min", "max")]
@@ -103,48 +104,67 @@ def _compare_in_blocks(cells: Sized, dimensions: int) -> DataFrame:
 
 def _compare(cells: pa.Table, dimensions: int) -> pa.Table:
     """Link the cells whose extreme points are neighbours, and name the pairs that remain in doubt."""
-    node, radius2 = cells["node"].to_numpy(), cells["_radius"].to_numpy() ** 2
+    radius2 = cells["_radius"].to_numpy() ** 2
     whole, fresh = cells["is_whole"].to_numpy(), cells["is_fresh"].to_numpy()
     extremes = to_axes(cells["extremes"]).reshape(2 * dimensions, dimensions, len(cells))
+    # One task takes many blocks; two more axes keep them apart in a single tree.
     apart = [np.unique(cells[name].to_numpy(), return_inverse=True)[1] * GROUP_SPACING for name in ("_group", "block")]
-    low, high = np.vstack([*apart, extremes.min(axis=0)]), np.vstack([*apart, extremes.max(axis=0)])
+    low = np.vstack([*apart, extremes.min(axis=0)])
+    high = np.vstack([*apart, extremes.max(axis=0)])
     tree = BoxTree(low, high)
     gap2 = tree.gap2(low, high)
 
-    labels, in_doubt = np.arange(len(cells)), []
-    for a, item in tree.walk(len(cells), lambda level, a, item: fresh[a] & (gap2(level, a, item) <= radius2[a])):
-        b = tree.order[item]
-        a, b = np.stack([a, b])[:, (a < b) | ~fresh[b]]
+    def may_touch(level, cell, node):
+        return fresh[cell] & (gap2(level, cell, node) <= radius2[cell])
+
+    labels, undecided = np.arange(len(cells)), []
+    for a, leaf in tree.walk(len(cells), may_touch):
+        b = tree.order[leaf]
+        a, b = _pairs_where(a, b, (a < b) | ~fresh[b])
         for point in extremes:
-            a, b = np.stack([a, b])[:, labels[a] != labels[b]]
+            a, b = _pairs_where(a, b, labels[a] != labels[b])
             touch = ((point[:, a] - extremes[:, :, b]) ** 2).sum(axis=1).min(axis=0) <= radius2[a]
             labels = merge_labels(labels, a[touch], b[touch])
-        in_doubt.append(np.stack([a, b])[:, ~(whole[a] & whole[b])])
+        undecided.append(_pairs_where(a, b, ~(whole[a] & whole[b])))
 
-    doubtful = np.hstack(in_doubt)
-    doubtful = np.sort(node[doubtful[:, labels[doubtful[0]] != labels[doubtful[1]]]], axis=0)
-    certain = np.stack([node, node[labels]])[:, labels != np.arange(len(cells))]
+    node = cells["node"].to_numpy()
+    a, b = np.hstack(undecided)
+    doubtful = np.sort(_pairs_where(node[a], node[b], labels[a] != labels[b]), axis=0)
+    certain = _pairs_where(node, node[labels], node != node[labels])
     a, b = np.hstack([certain, doubtful])
     return pa.table({"a": a, "b": b, "is_certain": np.arange(len(a)) < certain.shape[1]})
 
 
-def _settle(doubtful: DataFrame, cells: Sized, cores: DataFrame, coordinates: Sequence[str]) -> DataFrame:
-    """The doubtful pairs that do touch. Only points within reach of the other cell's box take part."""
-    keys, box = cell_keys(coordinates), _box(len(coordinates))
-    limits = [f"{end} AS _{side}{axis}" for axis, ends in enumerate(box) for side, end in zip(("low", "high"), ends)]
-    outlines = cells.frame.selectExpr("node", f"struct({', '.join(keys)}) AS cell", f"struct({', '.join(limits)}) AS box")
-    pairs = doubtful.join(outlines.toDF("a", "cell_a", "box_a"), "a").join(outlines.toDF("b", "cell_b", "box_b"), "b")
-    both_ways = "stack(2, true, cell_a, box_b, false, cell_b, box_a) AS (_asks, cell, box)"
-    sides = with_ids(pairs, "_pair").selectExpr("_pair", "a AS _a", "b AS _b", both_ways)
-    sides = staged(sides.selectExpr("* EXCEPT (cell, box)", "cell.*", "box.*"))
+def _pairs_where(a: np.ndarray, b: np.ndarray, keep: np.ndarray) -> np.ndarray:
+    return np.stack([a[keep], b[keep]])
 
-    gaps = [f"greatest(_low{axis} - {name}, {name} - _high{axis}, 0D)" for axis, name in enumerate(map(quote, coordinates))]
-    in_reach = " + ".join(f"{gap} * {gap}" for gap in gaps) + " <= _radius * _radius"
-    facing = lookup(cores.select(*keys, *map(quote, coordinates), "_radius"), sides, keys).where(in_reach)
-    facing = facing.selectExpr("_a", "_b", "_asks", "_radius * _radius AS _reach2", point_of(coordinates, "_pair"))
-    points = staged(with_ids(facing.distinct()), asking="count_if(_asks)")
 
+def _settle(doubtful: DataFrame, cells: Sized, cores: DataFrame, coordinates: Sequence[str]) -> DataFrame:
+    """The doubtful pairs that do touch. Only points within reach of the other cell's box take part."""
+    keys = cell_keys(coordinates)
+    columns = [quote(name) for name in coordinates]
+    gaps = [f"greatest(_low{axis} - {name}, {name} - _high{axis}, 0D)" for axis, name in enumerate(columns)]
+    facing = (
+        lookup(cores.select(*keys, *columns, "_radius"), _sides(doubtful, cells, coordinates), keys)
+        .where(" + ".join(f"{gap} * {gap}" for gap in gaps) + " <= _radius * _radius")
+        .selectExpr("_a", "_b", "_asks", "_radius * _radius AS _reach2", point_of(coordinates, "_pair"))
+        .distinct()
+    )
+    points = staged(with_ids(facing), asking="count_if(_asks)")
     asking = Sized(points.frame.where("_asks"), points.totals["asking"])
     asked = Sized(points.frame.where("NOT _asks"), points.rows - asking.rows)
+    if not asking.rows or not asked.rows:
+        return doubtful.limit(0)
     found = nearest(TiledPoints.build(asked), 1, asking)
     return found.frame.where("size(_near) > 0").selectExpr("_a AS a", "_b AS b").distinct()
+
+
+def _sides(pairs: DataFrame, cells: Sized, coordinates: Sequence[str]) -> Sized:
+    """Two rows for each numbered `_pair`: either cell's keys beside the box of the other cell."""
+    limits = [f"{low} AS _low{axis}, {high} AS _high{axis}" for axis, (low, high) in enumerate(_box(len(coordinates)))]
+    outlines = cells.select("node", f"struct({quote_all(cell_keys(coordinates))})", f"struct({', '.join(limits)})")
+    for end in ("a", "b"):
+        pairs = pairs.join(outlines.frame.toDF(end, f"cell_{end}", f"box_{end}"), end)
+    both_ways = "stack(2, true, cell_a, box_b, false, cell_b, box_a) AS (_asks, cell, box)"
+    sides = with_ids(pairs, "_pair").selectExpr("_pair", "a AS _a", "b AS _b", both_ways)
+    return staged(sides.selectExpr("* EXCEPT (cell, box)", "cell.*", "box.*"))

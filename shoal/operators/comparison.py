@@ -30,6 +30,42 @@ def migration(history: DataFrame, key: str, period: str) -> DataFrame:
     return lookup(counts.frame, counts.derive(periods.where("both")), ["from_period"], "semi")
 
 
+def lineage(moves: DataFrame) -> DataFrame:
+    """Where each cluster of a later period comes from, given the counts of `migration`.
+
+    `from_cluster` gave it the most members, `shared` of its `size`; `overlap` is their Jaccard index.
+    An earlier cluster's heir is the cluster that takes most of its members. `event` is `merged` for
+    the heir of several clusters, `continued` for the heir of one, `split_off` for the heir of none,
+    and `new` if no member was in a cluster before. Ties go to the lowest cluster number.
+    """
+    moves = staged(moves)
+    earlier = ["from_period", "from_cluster"]
+    later = ["from_period", "to_cluster"]
+    stays_clustered = "from_cluster >= 0 AND to_cluster >= 0"
+    heir = f"min(struct(-size, to_cluster)) FILTER (WHERE {stays_clustered}).to_cluster"
+    sources = moves.frame.groupBy(*earlier).agg(*named(from_size="sum(size)", heir=heir))
+    clusters = (
+        lookup(moves.frame.where("to_cluster >= 0"), moves.derive(sources), earlier, "left")
+        .groupBy(*later)
+        .agg(
+            *named(
+                size="sum(size)",
+                main=f"min(struct(-size, from_cluster, size, from_size)) FILTER (WHERE {stays_clustered})",
+                bequests="count_if(heir = to_cluster)",
+            )
+        )
+    )
+    return clusters.selectExpr(
+        *later,
+        "size",
+        "main.from_cluster",
+        "coalesce(main.size, 0) AS shared",
+        "coalesce(main.size / (size + main.from_size - main.size), 0) AS overlap",
+        "CASE WHEN main IS NULL THEN 'new' WHEN bequests = 0 THEN 'split_off' "
+        "WHEN bequests = 1 THEN 'continued' ELSE 'merged' END AS event",
+    )
+
+
 def agreement(pairs: DataFrame, by: str, first: str, second: str) -> DataFrame:
     """Per group, the `size`, the `adjusted_rand` index of two label columns, and `n_outliers_both`.
 

@@ -34,24 +34,24 @@ def connected_components(edges: Sized, max_passes: int = 100) -> Sized:
     if edges.rows <= task_limit:
         return Sized(_finish(edges.frame), node_bound)
 
-    with scratch_tables(spark) as store:
+    with scratch_tables(spark) as stage:
         merges = []
         while edges.rows > task_limit:
             if len(merges) == max_passes:
                 raise ConvergenceError(f"{edges.rows} edges are still unmerged after {max_passes} passes")
             order = f"xxhash64(other, {len(merges)})"
             ends = edges.frame.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-            merge = store(ends.groupBy("node").agg(*named(component=f"min_by(other, {order})")))
+            merge = stage(ends.groupBy("node").agg(*named(component=f"min_by(other, {order})")))
             moved = lookup(edges.frame.select("a", "b"), merge.select("node AS a", "component AS new_a"), ["a"])
             moved = lookup(moved, merge.select("node AS b", "component AS new_b"), ["b"]).where("new_a != new_b")
-            edges = store(moved.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct())
+            edges = stage(moved.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct())
             merges.append(merge)
 
-        components = store(_finish(edges.frame))
+        components = stage(_finish(edges.frame))
         for merge in reversed(merges):
             later = components.select("node AS component", "component AS merged")
             resolved = lookup(merge.frame, later, ["component"], "left")
-            components = store(resolved.selectExpr("node", "coalesce(merged, component) AS component"))
+            components = stage(resolved.selectExpr("node", "coalesce(merged, component) AS component"))
         return components.derive(checkpoint(components.frame))
 
 

@@ -25,7 +25,7 @@ from shoal.operators.neighbors import nearest
 from shoal.operators.ordering import number_rows
 from shoal.operators.scaling import require_numeric, require_unique
 from shoal.operators.staging import Sized, checkpoint, staged
-from shoal.operators.tiles import MAX_COORDINATE, TiledPoints, point_of, with_ids
+from shoal.operators.tiles import MAX_COORDINATE, TiledPoints, is_point, point_of, with_ids
 
 # A distance equal to eps counts whatever rounding makes of it. It matters because a radius taken
 # from the k-distance curve is itself the distance of some pair.
@@ -107,19 +107,12 @@ def with_radius(points: DataFrame, eps: float) -> DataFrame:
 
 
 def checked_points(frame: DataFrame, key: str, coordinates: Sequence[str]) -> Sized:
-    """`finite_points` that also rejects repeated keys."""
-    points = finite_points(frame, coordinates)
-    require_unique(points.frame, key)
-    return points
-
-
-def finite_points(frame: DataFrame, coordinates: Sequence[str]) -> Sized:
-    """Stage the rows with an `_id`, rejecting coordinates that are not finite."""
+    """Stage the rows with an `_id`, rejecting repeated keys and coordinates that are not finite."""
     require_numeric(frame, coordinates)
-    usable = " AND ".join(f"abs(double({quote(name)})) <= {double(MAX_COORDINATE)}" for name in coordinates)
-    points = staged(with_ids(frame), unusable=f"count_if(({usable}) IS NOT TRUE)")
+    points = staged(with_ids(frame), unusable=f"count_if(NOT {is_point(coordinates)})")
     if unusable := points.totals["unusable"]:
         raise DataError(f"{unusable} rows have a coordinate that is null, NaN, infinite or beyond {MAX_COORDINATE}")
+    require_unique(points.frame, key)
     return points
 
 
@@ -156,21 +149,33 @@ def label_points(searched: DataFrame, key: str, coordinates: Sequence[str], min_
     points = searched.select("*", *named(**axes, _is_core=is_core)).select("*", *named(**cell_columns(list(axes))))
     cores, others = points.where("_is_core"), points.where("NOT _is_core")
 
-    cores = lookup(cores, _number_cells(cores, key, list(axes)), cell_keys(list(axes)))
-    within = "filter(_near, point -> point.dist2 <= _radius * _radius)"
-    contacts = others.selectExpr("_group", "_id", f"explode({within}.id) AS _core")
-    borders = (
-        contacts.join(cores.selectExpr("_group", "_id AS _core", "cluster"), ["_group", "_core"])
-        .groupBy("_group", "_id")
-        .agg(*named(cluster="min(cluster)"))
-    )
-    others = others.join(borders, ["_group", "_id"], "left").selectExpr(
+    clusters = _number_cells(cores, key, list(axes))
+    cell = cell_keys(list(axes))
+    if min_samples in (1, 2):
+        # One neighbour already makes a point core, so there are no border points.
+        others = others.selectExpr("*", "bigint(null) AS cluster")
+    else:
+        others = others.join(_border_clusters(others, cores, clusters.frame, cell), ["_group", "_id"], "left")
+    cores = lookup(cores, clusters, cell)
+    others = others.selectExpr(
         *kept, f"coalesce(cluster, {OUTLIER}) AS cluster", "if(cluster IS NULL, 'outlier', 'border') AS role"
     )
     labelled = cores.selectExpr(*kept, "cluster", "'core' AS role").unionByName(others)
     return staged(labelled, n_clusters="coalesce(max(cluster) + 1, 0)", n_outliers=f"count_if(cluster = {OUTLIER})")
 
 
+def _border_clusters(others: DataFrame, cores: DataFrame, clusters: DataFrame, cell: list[str]) -> DataFrame:
+    """The lowest `cluster` among each point's core neighbours. Few sparse points fit around any one cell."""
+    neighbors = "filter(_near, point -> point.dist2 <= _radius * _radius).id"
+    return (
+        others.selectExpr("_group", "_id", f"explode({neighbors}) AS _core")
+        .join(cores.selectExpr(*cell, "_id AS _core"), ["_group", "_core"])
+        .join(clusters, cell)
+        .groupBy("_group", "_id")
+        .agg(*named(cluster="min(cluster)"))
+    )
+
+
 def _number_cells(cores: DataFrame, key: str, coordinates: Sequence[str]) -> Sized:
     """The `cluster` of every cell that holds a core point."""
     cells = summarize_cells(cores, key, coordinates)

@@ -35,7 +35,8 @@ def describe_features(entities: DataFrame, features: Sequence[str], fill: bool =
 def lower_quantile(entities: DataFrame, column: str, percent: int):
     """The smallest value that at least `percent` percent of the rows do not exceed; None without rows."""
     tally = staged(entities.groupBy(*named(value=quote(column))).count(), total="coalesce(sum(count), 0)")
-    reached = running(tally, ["value"], {"through": "count"}).where(f"100 * through >= {percent * tally.totals['total']}")
+    counted = running(tally, ["value"], {"through": "count"})
+    reached = counted.where(f"100 * through >= {percent * tally.totals['total']}")
     return reached.agg(*named(value="min(value)")).first().value
 
 

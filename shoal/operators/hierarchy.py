@@ -17,128 +17,138 @@ from shoal.operators.joins import lookup
 from shoal.operators.ordering import number_rows
 from shoal.operators.segmentation import FeatureSpace
 from shoal.operators.spanning_tree import spanning_links
-from shoal.operators.staging import Sized, checkpoint, scratch_tables
-from shoal.session import task_rows
+from shoal.operators.staging import Sized, Stage, checkpoint, scratch_tables
+from shoal.session import task_count
 
-# Weights that agree to this many decimals are ties. Copies of a point end at the least weight.
+# Weights that agree to this many decimals are ties. Copies of a point part at the least weight.
 WEIGHT_DECIMALS = 6
 MIN_WEIGHT = 0.001
 
-_BRANCH = pa.schema([("node", pa.int64()), ("size", pa.int64()), ("parent", pa.int64()), ("parent_level", pa.float64())])
-
 
 def variable_density_clusters(space: FeatureSpace, min_samples: int, min_size: int) -> DataFrame:
     """Each entity's `cluster`, numbered from 0 by smallest key, or -1 if no chosen cluster holds it."""
     if min_size < 2:
         raise ValueError(f"min_size must be at least 2, not {min_size}")
     level = f"1 / greatest(round(weight, {WEIGHT_DECIMALS}), {double(MIN_WEIGHT)}) AS level"
-    links, key = spanning_links(space, min_samples).select("step", "a", "b", level), quote(space.key)
-    with scratch_tables(links.frame.sparkSession) as store:
-        nodes = _condense(_dendrogram(links, store), min_size, store)
-        stability = f"sum(if(size >= {min_size}, size * (level - parent_level), 0D))"
+    links = spanning_links(space, min_samples).select("step", "a", "b", level)
+    stability = f"sum(if(size >= {min_size}, size * (level - parent_level), 0D))"
+    key = quote(space.key)
+
+    with scratch_tables(links.frame.sparkSession) as stage:
+        nodes = _condense(_dendrogram(links, stage), min_size, stage)
         clusters = nodes.frame.groupBy("cluster").agg(*named(parent="max(parent_cluster)", stability=stability))
-        chosen = _highest_worthy(_best_stabilities(store(clusters.where("parent IS NOT NULL")), store), store)
+        below_root = stage(clusters.where("parent IS NOT NULL"))
+        chosen = _choose(_best_stabilities(below_root, stage), stage)
 
         members = lookup(nodes.frame.selectExpr("node AS _id", "cluster"), chosen, ["cluster"])
-        entities = store(space.points.frame.select("_id", key).join(members, "_id", "left").select(key, "chosen")).frame
-        firsts = entities.where("chosen IS NOT NULL").groupBy("chosen").agg(*named(first=f"min(struct({key}))"))
+        entities = stage(space.points.frame.select("_id", key).join(members, "_id", "left").select(key, "chosen"))
+        firsts = entities.frame.where("chosen IS NOT NULL").groupBy("chosen").agg(*named(first=f"min(struct({key}))"))
         numbers = number_rows(chosen.derive(firsts), ["first"], "cluster").select("chosen", "cluster")
-        numbered = lookup(entities, chosen.derive(numbers), ["chosen"], "left")
+        numbered = lookup(entities.frame, chosen.derive(numbers), ["chosen"], "left")
         return checkpoint(numbered.selectExpr(key, f"coalesce(cluster, {OUTLIER}) AS cluster"))
 
 
-def _dendrogram(links: Sized, store) -> Sized:
+def _dendrogram(links: Sized, stage: Stage) -> Sized:
     """One row per `node` below the root, with its `size`, `level`, `parent` and `parent_level`.
 
     A node is a point, or the piece that link number `-node` forms. The links are cut by weight into
     bands of one task each. To work alone, a band must know which pieces the lighter links have formed:
     the lighter half of all bands is contracted for the heavier half, and so on within each half.
     """
-    band_rows = task_rows(links.frame.sparkSession, links.rows)
-    ends = links.select("*", "1L AS size_a", "1L AS size_b", f"(step - 1) div {band_rows} AS band")
-    for bit in reversed(range((max(links.rows - 1, 0) // band_rows).bit_length())):
-        lighter, heavier = (ends.frame.where(f"getbit(band, {bit}) = {half}") for half in (0, 1))
-        touched = lighter.selectExpr("step", "stack(2, a, size_a, b, size_b) AS (part, size)")
-        parts = touched.groupBy("part", "size").agg(*named(step="max(step)"))
-        parts = store(with_component(parts, "part", connected_components(ends.derive(lighter))))
-        pieces = parts.frame.groupBy("component").agg(*named(piece="-max(step)", piece_size="sum(size)"))
-        merged = store(lookup(parts.frame, parts.derive(pieces), ["component"]))
-        for end in "ab":
-            heavier = lookup(heavier, merged.select(f"part AS {end}", "piece", "piece_size"), [end], "left").selectExpr(
-                f"* EXCEPT ({end}, size_{end}, piece, piece_size)",
-                f"coalesce(piece, {end}) AS {end}",
-                f"coalesce(piece_size, size_{end}) AS size_{end}",
-            )
-        ends = store(lighter.unionByName(heavier))
+    bands = task_count(links.frame.sparkSession, links.rows)
+    band = f"int((step - 1) * {bands} div {max(links.rows, 1)}) AS band"
+    banded = links.select("*", "1L AS size_a", "1L AS size_b", band)
+    for bit in reversed(range((bands - 1).bit_length())):
+        lighter = banded.frame.where(f"getbit(band, {bit}) = 0")
+        heavier = banded.frame.where(f"getbit(band, {bit}) = 1")
+        banded = stage(lighter.unionByName(_contract(banded.derive(lighter), heavier, stage)))
 
     schema = "node bigint, size bigint, parent bigint, parent_level double"
-    bands = ends.frame.repartition(1 + links.rows // band_rows, "band").groupBy("band")
-    levels = links.frame.selectExpr("-step AS node", "level")
-    return store(bands.applyInArrow(_merge_in_order, schema).join(levels, "node", "left"))
+    nodes = banded.frame.repartitionById(bands, "band").groupBy("band").applyInArrow(_merge_in_order, schema)
+    return stage(nodes.join(links.frame.selectExpr("-step AS node", "level"), "node", "left"))
+
+
+def _contract(lighter: Sized, heavier: DataFrame, stage: Stage) -> DataFrame:
+    """The heavier links, with each end replaced by the piece that the lighter links make it part of."""
+    ends = lighter.frame.selectExpr("step", "stack(2, a, size_a, b, size_b) AS (part, size)")
+    distinct = ends.groupBy("part", "size").agg(*named(step="max(step)"))
+    parts = stage(with_component(distinct, "part", connected_components(lighter)))
+    pieces = parts.frame.groupBy("component").agg(*named(piece="-max(step)", piece_size="sum(size)"))
+    merged = stage(lookup(parts.frame, parts.derive(pieces), ["component"]))
+    for end in ("a", "b"):
+        heavier = lookup(heavier, merged.select(f"part AS {end}", "piece", "piece_size"), [end], "left").selectExpr(
+            f"* EXCEPT ({end}, size_{end}, piece, piece_size)",
+            f"coalesce(piece, {end}) AS {end}",
+            f"coalesce(piece_size, size_{end}) AS size_{end}",
+        )
+    return heavier
 
 
 def _merge_in_order(band: pa.Table) -> pa.Table:
-    above, sizes, branches = {}, {}, []
+    """Join the two pieces of each link in turn; `above` leads from a node towards its current piece."""
+    above, sizes, nodes = {}, {}, []
     for link in band.sort_by("step").to_pylist():
         parent = -link["step"]
         for node, size in ((link["a"], link["size_a"]), (link["b"], link["size_b"])):
             while node in above:
                 above[node], node = parent, above[node]
             size = sizes.get(node, size)
-            above[node], sizes[parent] = parent, sizes.get(parent, 0) + size
-            branches.append({"node": node, "size": size, "parent": parent, "parent_level": link["level"]})
-    return pa.Table.from_pylist(branches, _BRANCH)
+            above[node] = parent
+            sizes[parent] = sizes.get(parent, 0) + size
+            nodes.append({"node": node, "size": size, "parent": parent, "parent_level": link["level"]})
+    return pa.Table.from_pylist(nodes)
 
 
-def _condense(nodes: Sized, min_size: int, store) -> Sized:
+def _condense(nodes: Sized, min_size: int, stage: Stage) -> Sized:
     """Append each node's `cluster`, and for the top node of a cluster its `parent_cluster`.
 
     Nodes of equal level fall apart in one event. Where an event leaves several pieces of at least
     `min_size`, each starts a cluster; every other node stays in the cluster of its parent.
     """
-    edges = "node AS a", "parent AS b"
-    events = connected_components(nodes.derive(nodes.frame.where("level = parent_level").selectExpr(*edges)))
+
+    def joined_to_parents(children: DataFrame) -> Sized:
+        return connected_components(nodes.derive(children.selectExpr("node AS a", "parent AS b")))
+
+    events = joined_to_parents(nodes.frame.where("level = parent_level"))
     large = nodes.frame.where(f"size >= {min_size} AND level > parent_level")
-    large = store(with_component(large, "parent", events, "event"))
-    splits = large.frame.groupBy("event").count().where("count > 1")
-    tops = lookup(large.frame, large.derive(splits), ["event"], "semi").selectExpr("node", "true AS is_top")
+    pieces = stage(with_component(large, "parent", events, "event"))
+    splits = pieces.frame.groupBy("event").count().where("count > 1")
+    tops = lookup(pieces.frame, pieces.derive(splits), ["event"], "semi").selectExpr("node", "true AS is_top")
 
-    marked = store(nodes.frame.join(tops, "node", "left"))
-    clusters = store(connected_components(marked.derive(marked.frame.where("is_top IS NULL").selectExpr(*edges))).frame)
-    placed = with_component(with_component(marked.frame, "node", clusters, "cluster"), "parent", clusters, "above")
-    return store(placed.selectExpr("*", "if(is_top, above, null) AS parent_cluster"))
+    marked = stage(nodes.frame.join(tops, "node", "left")).frame
+    clusters = stage(joined_to_parents(marked.where("is_top IS NULL")).frame)
+    placed = with_component(with_component(marked, "node", clusters, "cluster"), "parent", clusters, "above")
+    return stage(placed.selectExpr("*", "if(is_top, above, null) AS parent_cluster"))
 
 
-def _best_stabilities(clusters: Sized, store) -> Sized:
+def _best_stabilities(clusters: Sized, stage: Stage) -> Sized:
     """Append `best`: the larger of a cluster's own stability and the sum of its children's `best`.
 
     Until it is known, it stands as max(`best`, `offset` + the children's sum of the cluster `awaits`).
     Where that cluster has at most one unknown child, the formula moves on to what that child awaits.
     """
+    childrens_sum = named(
+        open_children="count(awaits)",
+        best_below="sum(best)",
+        offset_below="sum(if(awaits IS NULL, best, offset))",
+        awaits_below="max(awaits)",
+    )
     state = clusters.select("*", "stability AS best", "0D AS offset", "cluster AS awaits")
     unknown = clusters.rows
     while unknown:
-        children = state.frame.groupBy("parent").agg(
-            *named(
-                open_children="count(awaits)",
-                best_below="sum(best)",
-                offset_below="sum(if(awaits IS NULL, best, offset))",
-                awaits_below="max(awaits)",
-            )
-        )
-        passable = children.withColumnRenamed("parent", "awaits")
-        advanced = lookup(state.frame, state.derive(passable), ["awaits"], "left").selectExpr(
+        sums = state.frame.groupBy("parent").agg(*childrens_sum).withColumnRenamed("parent", "awaits")
+        advanced = lookup(state.frame, state.derive(sums), ["awaits"], "left").selectExpr(
             *clusters.frame.columns,
             "if(open_children > 1, best, greatest(best, offset + best_below)) AS best",
             "if(open_children > 1, offset, offset + offset_below) AS offset",
             "if(open_children > 1, awaits, awaits_below) AS awaits",
         )
-        state = store(advanced, unknown="count(awaits)")
+        state = stage(advanced, unknown="count(awaits)")
         unknown = state.totals["unknown"]
     return state
 
 
-def _highest_worthy(clusters: Sized, store) -> Sized:
+def _choose(clusters: Sized, stage: Stage) -> Sized:
     """For each `cluster`, the highest one at or above it that is as stable as its descendants: `chosen`."""
     state = clusters.select("cluster", "parent", "if(stability >= best, cluster, null) AS chosen")
     climbing = clusters.rows
@@ -146,6 +156,6 @@ def _highest_worthy(clusters: Sized, store) -> Sized:
         above = state.select("cluster AS parent", "parent AS next", "chosen AS higher")
         joined = lookup(state.frame, above, ["parent"], "left")
         raised = joined.selectExpr("cluster", "next AS parent", "coalesce(higher, chosen) AS chosen")
-        state = store(raised, climbing="count(parent)")
+        state = stage(raised, climbing="count(parent)")
         climbing = state.totals["climbing"]
     return state.select("cluster", "chosen")

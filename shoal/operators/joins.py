@@ -1,30 +1,34 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegralType, MapType, StringType, StructType
+from pyspark.sql.types import AtomicType, BinaryType, FractionalType, IntegralType, StringType
 
-from shoal.functions.sql import double, named, quote, quote_all
-from shoal.operators.staging import Sized, staged
+from shoal.functions.sql import double, named, quote
+from shoal.operators.staging import Sized
 from shoal.session import BROADCAST_BYTES, MAX_TASK_ROWS, size_limit
 
 SAMPLED_ROWS_PER_TASK = 100
 
-# This bounds the broadcast of hot keys. Any further key holds under 1/100,000 of the rows and is joined plainly.
+# These bound the broadcast of hot keys and the copies of a table row. Whatever they leave unsplit
+# holds less than 1/100,000 of the rows, and is still joined exactly.
 MAX_HOT_KEYS = 100_000
+MAX_SALTS_PER_KEY = 100_000
 
 
 def fits_broadcast(table: Sized) -> bool:
     """Whether the table's bounds prove that it is within `spark.shoal.broadcastBytes`."""
     kinds = [column.dataType for column in table.frame.schema]
+    if any(isinstance(kind, BinaryType) or not isinstance(kind, AtomicType) for kind in kinds):
+        return False
     size = table.rows * 8 * (len(kinds) + 1)
     if any(isinstance(kind, StringType) for kind in kinds):
         size += table.text_bytes
-    if any(isinstance(kind, (ArrayType, BinaryType, MapType, StructType)) for kind in kinds):
-        size = math.inf
     return size <= size_limit(table.frame.sparkSession, BROADCAST_BYTES)
 
 
@@ -53,37 +57,64 @@ def lookup(
     join = join_null_safe if null_safe else _join_plain
     if fits_broadcast(table):
         return join(rows, F.broadcast(table.frame), keys, how)
-    hot = hot_keys(rows if like is None else like, keys, size_limit(rows.sparkSession, MAX_TASK_ROWS))
-    if hot.rows == 0:
+    hot = HotKeys.find(rows if like is None else like, keys, size_limit(rows.sparkSession, MAX_TASK_ROWS))
+    if not hot.salts:
         return join(rows, table.frame, keys, how)
-    salted, copies = salt(rows, table.frame, keys, hot)
-    return join(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    return join(hot.deal(rows), hot.copy(table.frame), [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], task_rows: int) -> Sized:
-    """The hashes of the keys that a sample shows to exceed `task_rows`, with the `_parts` each needs."""
-    fraction = min(1.0, SAMPLED_ROWS_PER_TASK / task_rows)
-    sample = rows.select(*map(quote, keys)).sample(fraction, seed=0).groupBy(*named(_hot=_key_hash(rows, keys)))
-    parts = sample.agg(*named(_parts=f"ceil(count(*) / {double(fraction * task_rows)})")).where("_parts > 1")
-    return staged(parts.orderBy("_parts", ascending=False).limit(MAX_HOT_KEYS))
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys with more rows than one task should take, each with its own run of `_salt` numbers.
 
-
-def salt(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Sized) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of each hot key out over `_salt` values, and copy its table rows to all of them.
-
-    The salt is a hash rather than a random number, so a repeated task deals the same way again.
+    All other keys have salt 0. A key is known here only by its hash, so its size does not matter.
     """
 
-    def with_salt(side: DataFrame, value: str) -> DataFrame:
-        marked = side.join(F.broadcast(hot.frame), F.expr(f"_hot = {_key_hash(side, keys)}"), "left")
-        return marked.withColumn("_salt", F.expr(value)).drop("_hot", "_parts")
-
-    dealt = f"if(_parts IS NULL, 0L, pmod(xxhash64(spark_partition_id(), {quote_all(rows.columns)}), _parts))"
-    return with_salt(rows, dealt), with_salt(table, "explode(sequence(0L, coalesce(_parts, 1L) - 1))")
+    keys: Sequence[str]
+    runs: pa.Table
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], task_rows: int) -> "HotKeys":
+        """Count the keys in a sample, and give each one salt per `task_rows` of its rows."""
+        fraction = min(1.0, SAMPLED_ROWS_PER_TASK / task_rows)
+        parts = f"least(ceil(count(*) / {double(fraction * task_rows)}), {MAX_SALTS_PER_KEY})"
+        sample = rows.select(*named(_hot=_key_hash(rows, keys))).sample(fraction, seed=0)
+        counted = sample.groupBy("_hot").agg(*named(_parts=parts)).where("_parts > 1")
+        hottest = counted.orderBy("_parts", ascending=False).limit(MAX_HOT_KEYS).toArrow()
+        return cls(keys, hottest.append_column("_last_salt", pc.cumulative_sum(hottest["_parts"])))
+
+    @property
+    def salts(self) -> int:
+        """The highest salt in use; 0 if no key is hot."""
+        return pc.sum(self.runs["_parts"], min_count=0).as_py()
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Append `_salt`, dealing the rows of each hot key out over its salts.
+
+        A repeated task must deal the same way again. So the salt is a hash, and leaves out fractions,
+        which may have been summed in another order.
+        """
+        stable = [
+            quote(column.name)
+            for column in rows.schema
+            if isinstance(column.dataType, AtomicType) and not isinstance(column.dataType, FractionalType)
+        ]
+        draw = f"xxhash64({', '.join(['spark_partition_id()', *stable])})"
+        return self._with_salt(rows, f"if(_hot IS NULL, 0L, _last_salt - pmod({draw}, _parts))")
+
+    def copy(self, table: DataFrame) -> DataFrame:
+        """Append `_salt`, repeating the rows of each hot key for all its salts."""
+        salts = "if(_hot IS NULL, array(0L), sequence(_last_salt - _parts + 1, _last_salt))"
+        return self._with_salt(table, f"explode({salts})")
+
+    def _with_salt(self, side: DataFrame, salt: str) -> DataFrame:
+        runs = F.broadcast(side.sparkSession.createDataFrame(self.runs))
+        marked = side.join(runs, F.expr(f"_hot = {_key_hash(side, self.keys)}"), "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop(*self.runs.column_names)
 
 
 def _key_hash(frame: DataFrame, keys: Sequence[str]) -> str:
-    """Equal keys must hash alike on both sides of a join, even if one side has the narrower number type."""
+    """Equal keys must hash alike on both sides of a join, even if one side has the narrower type."""
     kinds = {column.name: column.dataType for column in frame.schema}
     values = [f"bigint({quote(key)})" if isinstance(kinds[key], IntegralType) else quote(key) for key in keys]
     return f"xxhash64({', '.join(values)})"

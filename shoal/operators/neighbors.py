@@ -10,6 +10,7 @@ A query may carry `_reach2`, the squared distance beyond which it is not interes
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -53,9 +54,30 @@ def lowest_within(index: TiledPoints, radius: float, queries: Sized | None = Non
     return found.derive(found.frame.withColumn("_lowest", F.expr(f"nullif(_lowest, {_NO_VALUE}L)")))
 
 
+class _Probe(Protocol):
+    """One kind of question that a query can put to the tiles."""
+
+    target_columns: Sequence[str]
+
+    def tile_totals(self) -> dict[str, str]:
+        """The aggregates over each tile that `widen` needs."""
+
+    def combine(self, answer: str) -> str:
+        """The SQL aggregate over one query's answers from other tiles."""
+
+    def merge(self, first: str, later: str) -> str:
+        """The SQL expression that merges the first answer with the combined later ones."""
+
+    def answer(self, queries: pa.Table, targets: pa.Table) -> pa.Array:
+        """Each query's answer from the points of one tile."""
+
+    def widen(self, tiles: BoxTree, totals: dict, queries: pa.Table, at_home: pa.Array) -> tuple:
+        """The answers as far as the outlines settle them, and the (query, tile) pairs yet to be asked."""
+
+
 @dataclass(frozen=True)
 class _Nearest:
-    """How to find, widen and merge lists of nearest points."""
+    """Asks for the k nearest points."""
 
     k: int
     target_columns = ("_id", "_point")
@@ -83,10 +105,9 @@ class _Nearest:
         bound, ends = self._reach2(queries), near.offsets.to_numpy()
         full = np.diff(ends) == self.k
         last = near.values.field("dist2").to_numpy()[ends[1:][full] - 1]
+        # Nothing is nearer than k copies of the query itself, so those ask no further tile.
         bound[full] = np.where(last > 0, last, -1)
-        gap2 = tiles.gap2(to_axes(queries["_point"]))
-        query, _, tile = tiles.cheapest(gap2, bound, len(tiles.order), tiles.order)
-        return near, query, tile
+        return near, *tiles.within(tiles.gap2(to_axes(queries["_point"])), bound)
 
     @staticmethod
     def _reach2(queries: pa.Table) -> np.ndarray:
@@ -104,7 +125,7 @@ class _Nearest:
 
 @dataclass(frozen=True)
 class _Fold:
-    """How to find, widen and merge the sum or minimum of the values in a ball."""
+    """Asks for the `sum` or `min` of the values in a ball, whose edge may lie between two radii."""
 
     how: str
     inner2: float
@@ -141,20 +162,24 @@ class _Fold:
 
     def _fold(self, tree: BoxTree, values: np.ndarray, queries: pa.Table):
         """Fold the nodes inside each ball; also return the (query, item) pairs that straddle its edge."""
-        points, result = to_axes(queries["_point"]), self._neutral(len(queries))
-        gap2, span2, folded = tree.gap2(points), tree.span2(points), tree.rollup(values, self._operation)
+        points = to_axes(queries["_point"])
+        result = self._neutral(len(queries))
+        gap2 = tree.gap2(points)
+        span2 = tree.span2(points)
+        folded = tree.rollup(values, self._operation)
 
         def straddles(level, query, node):
-            touched, value = gap2(level, query, node) <= self.inner2, folded[level][node]
+            touched = gap2(level, query, node) <= self.inner2
+            value = folded[level][node]
             inside = touched & (span2(level, query, node) <= self.outer2)
             self._operation.at(result, query[inside], value[inside])
             return touched & ~inside & (self._operation(result[query], value) != result[query])
 
-        query, node = map(np.concatenate, zip(*tree.walk(len(queries), straddles), strict=True))
-        return result, query, tree.order[node]
+        query, item = tree.pairs(len(queries), straddles)
+        return result, query, item
 
 
-def _search(index: TiledPoints, queries: Sized | None, probe: _Nearest | _Fold, answer: StructField) -> Sized:
+def _search(index: TiledPoints, queries: Sized | None, probe: _Probe, answer: StructField) -> Sized:
     asking = index.points if queries is None else queries.derive(index.locate(queries.frame))
     needed = [column for column in ("_id", "_point", "_reach2") if column in asking.frame.columns]
     first = staged(_ask_home_tiles(index, asking, needed, probe, answer), visits="sum(size(_other_tiles))")
@@ -175,7 +200,7 @@ def _search(index: TiledPoints, queries: Sized | None, probe: _Nearest | _Fold,
 
 
 def _ask_home_tiles(
-    index: TiledPoints, asking: Sized, needed: Sequence[str], probe: _Nearest | _Fold, answer: StructField
+    index: TiledPoints, asking: Sized, needed: Sequence[str], probe: _Probe, answer: StructField
 ) -> DataFrame:
     """Append to each query the answer from its own tile, and the `_other_tiles` it has yet to ask.
 
@@ -194,7 +219,7 @@ def _ask_home_tiles(
             elsewhere = tile != rows["_tile"][0].as_py()
             query, tile = query[elsewhere], tile[elsewhere]
         other_tiles = to_lists(query, pa.array(tile, pa.int32()), len(rows))
-        return rows.append_column(answer.name, found).append_column("_other_tiles", other_tiles)
+        return rows.append_column(answer.name, found).append_column("_other_tiles", other_tiles).select(schema.names)
 
     schema = StructType([*packed.frame.schema, answer, StructField("_other_tiles", ArrayType(IntegerType()))])
     if asking is index.points:

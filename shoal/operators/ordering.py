@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoal.functions.sql import double, named, quote, quote_all
-from shoal.operators.joins import join_null_safe, lookup
+from shoal.operators.joins import lookup
 from shoal.operators.staging import Sized, checkpoint, staged
 from shoal.session import task_count
 
@@ -24,20 +24,29 @@ def running(
     """
     ranges = task_count(table.frame.sparkSession, table.rows)
     ranged = table.frame.repartitionByRange(ranges, *map(quote, [*by, *order_by]))
-    ranged = ranged.selectExpr("*", "spark_partition_id() AS _range")
+    ranged = ranged.selectExpr("*", "spark_partition_id() AS _range", "0 AS _whole")
     keys = ["_range", *by]
-    window = f"PARTITION BY {quote_all(keys)} ORDER BY {quote_all(order_by)} ROWS UNBOUNDED PRECEDING"
-    results = {name: f"{how}({value}) OVER ({window})" for name, value in values.items()}
-    if ranges > 1:
-        ranged = checkpoint(ranged)
-        carries = {f"_carry_{name}": f"{how}({value})" for name, value in values.items()}
-        group = f"PARTITION BY {quote_all(by)}" if by else ""
-        earlier = f"{group} ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        totals = ranged.groupBy(*map(quote, keys)).agg(*named(**carries))
-        before = totals.withColumns({name: F.expr(f"{how}({name}) OVER ({earlier})") for name in carries})
-        ranged = join_null_safe(ranged, before, keys)
-        results = {name: _WITH_CARRY[how].format(own=own, carry=f"_carry_{name}") for name, own in results.items()}
-    return ranged.select(*map(quote, table.frame.columns), *named(**results))
+    so_far = f"PARTITION BY {quote_all(keys)} ORDER BY {quote_all(order_by)} ROWS UNBOUNDED PRECEDING"
+    within_range = named(**{name: f"{how}({value}) OVER ({so_far})" for name, value in values.items()})
+    columns = [quote(column) for column in table.frame.columns]
+    if ranges == 1:
+        return ranged.select(*columns, *within_range)
+
+    ranged = checkpoint(ranged)
+    carries = Sized(_carries(ranged, values, by, how), ranges, table.text_bytes)
+    scanned = lookup(ranged.select("*", *within_range), carries, keys, "left", null_safe=True, like=ranged)
+    results = {name: _WITH_CARRY[how].format(own=name, carry=f"_carry_{name}") for name in values}
+    return scanned.select(*columns, *named(**results))
+
+
+def _carries(ranged: DataFrame, values: Mapping[str, str], by: Sequence[str], how: str) -> DataFrame:
+    """The totals that a range takes over. Only its first group can have begun earlier, so this is one row per range."""
+    totals = {f"_carry_{name}": f"{how}({value})" for name, value in values.items()}
+    group = f"PARTITION BY {quote_all(['_whole', *by])} ORDER BY _range"
+    earlier = f"OVER ({group} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    carries = named(**{name: f"{how}({name}) {earlier}" for name in totals}, _earlier=f"count(*) {earlier}")
+    per_range = ranged.groupBy("_whole", "_range", *map(quote, by)).agg(*named(**totals))
+    return per_range.select("_range", *map(quote, by), *carries).where("_earlier > 0").drop("_earlier")
 
 
 def number_rows(table: Sized, order_by: Sequence[str], name: str, by: Sequence[str] = (), start: int = 0) -> DataFrame:
@@ -45,13 +54,13 @@ def number_rows(table: Sized, order_by: Sequence[str], name: str, by: Sequence[s
     return running(table, order_by, {name: "1L"}, by).withColumn(name, F.expr(f"{name} + {start - 1}"))
 
 
-def top_rows(frame: DataFrame, by: Sequence[str], order: str, count: int) -> DataFrame:
-    """The first `count` rows of each group in the given SQL order, with their `rank` from 1.
+def top_rows(frame: DataFrame, by: Sequence[str], order: str, count: int, name: str = "rank") -> DataFrame:
+    """The first `count` rows of each group in the given SQL order, with their rank from 1 as `name`.
 
     Spark applies a limit of up to 1000 before the shuffle too, so a large group stays spread out.
     """
-    rank = f"row_number() OVER (PARTITION BY {quote_all(by)} ORDER BY {order}) AS rank"
-    return frame.selectExpr("*", rank).where(f"rank <= {count}")
+    rank = f"row_number() OVER (PARTITION BY {quote_all(by)} ORDER BY {order}) AS {name}"
+    return frame.selectExpr("*", rank).where(f"{name} <= {count}")
 
 
 def exact_quantiles(frame: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:

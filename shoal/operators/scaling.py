@@ -1,6 +1,6 @@
 """Check features and put them on one scale."""
 
-import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from shoal.errors import DataError, SchemaError
-from shoal.functions.sql import double, is_finite, named, nan_to_null, quote
+from shoal.functions.sql import double, named, nan_to_null, quote
 from shoal.operators.joins import lookup
 from shoal.operators.ordering import exact_quantiles
 from shoal.operators.staging import staged
@@ -17,6 +17,9 @@ from shoal.operators.staging import staged
 CONSTANT_RANGE = 1e-13
 MIN_QUARTILE_RANGE = 1e-9
 
+# The sum of squares of larger values could overflow, so for scaling they are as good as infinite.
+MAX_SCALABLE = 1e145
+
 
 def z_columns(features: Sequence[str]) -> list[str]:
     """The names of the features' z-scores."""
@@ -53,7 +56,7 @@ def prepare_features(frame: DataFrame, key: str, features: Sequence[str], fill:
     if key not in frame.columns:
         raise SchemaError(f"Key column {key} is missing")
     values = frame.select(quote(key), *named(**{feature: feature_value(feature, fill) for feature in features}))
-    prepared = staged(values, unusable=_unusable_features(features, fill=False))
+    prepared = staged(values, unusable=_unusable_features(features, fill=False, largest=sys.float_info.max))
     _reject(prepared.totals["unusable"], fill)
     require_unique(prepared.frame, key)
     return prepared.frame
@@ -76,8 +79,6 @@ class Scale:
         _reject(found.unusable, fill)
         means = [found[f"_mean{axis}"] or 0.0 for axis in range(len(features))]
         deviations = [found[f"_deviation{axis}"] or 0.0 for axis in range(len(features))]
-        if not all(map(math.isfinite, means + deviations)):
-            raise DataError("The features are too large for their deviation to be a finite number")
         return cls(list(features), means, deviations, fill)
 
     @property
@@ -131,7 +132,8 @@ def standardize_robust(frame: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def is_constant(value: str) -> str:
     """An aggregate that tells whether all values are equal, up to rounding."""
-    return f"max({value}) - min({value}) <= {double(CONSTANT_RANGE)} * abs(max({value}))"
+    low, high = f"min({value})", f"max({value})"
+    return f"({high} = {low} OR {high} - {low} < {double(CONSTANT_RANGE)} * abs({high}))"
 
 
 def feature_value(feature: str, fill: bool) -> str:
@@ -147,8 +149,12 @@ def _moments(features: Sequence[str], fill: bool) -> dict[str, str]:
     return moments
 
 
-def _unusable_features(features: Sequence[str], fill: bool) -> str:
-    names = [f"if(bool_and({is_finite(feature_value(feature, fill))}) IS FALSE, {feature!r}, null)" for feature in features]
+def _unusable_features(features: Sequence[str], fill: bool, largest: float = MAX_SCALABLE) -> str:
+    """An aggregate that lists the features with a value that is missing or beyond `largest`."""
+    names = [
+        f"if(bool_or((abs({feature_value(feature, fill)}) <= {double(largest)}) IS NOT TRUE), {feature!r}, null)"
+        for feature in features
+    ]
     return f"concat_ws(', ', {', '.join(names)})"
 
 

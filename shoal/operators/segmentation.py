@@ -99,7 +99,9 @@ def choose_eps(space: FeatureSpace, min_samples: int) -> DataFrame:
     return find_knees(k_distances(space.neighbors(min_samples), min_samples)).frame.drop("_group")
 
 
-def segment(space: FeatureSpace, min_samples: int, eps: float | None = None, require_knee: bool = False) -> Segmentation:
+def segment(
+    space: FeatureSpace, min_samples: int, eps: float | None = None, require_knee: bool = False
+) -> Segmentation:
     """Cluster the entities by density.
 
     Without `eps` the radius is the distance at the knee of the k-distance curve, with k equal to
@@ -115,7 +117,8 @@ def segment(space: FeatureSpace, min_samples: int, eps: float | None = None, req
             raise DataError(f"The chosen eps for {space.key} is 0, as too many rows are equal; pass an eps of your own")
         labelled = label_points(with_radius(searched.frame, eps), space.key, space.scale.columns, min_samples)
     else:
-        method, labelled = "given", cluster_points(space.points, space.key, space.scale.columns, eps, min_samples)
+        method = "given"
+        labelled = cluster_points(space.points, space.key, space.scale.columns, eps, min_samples)
     return Segmentation(replace(space, points=labelled), min_samples, eps, method)
 
 

@@ -3,12 +3,14 @@
 A link weighs the largest of its length and its two ends' core distances. The tree's links up to any
 radius connect exactly the core points that DBSCAN connects at that radius.
 
-The tree grows by Borůvka's method: every component takes its lightest link to another one, which at
-least halves their number. Those links come from searches over tiles, never from a list of all pairs.
-Equal weights are ordered by the ids of the two ends, so that the chosen links form no cycle.
+The tree grows by Borůvka's method: every component takes its *exit*, the lightest link to another
+component, which at least halves their number. Exits come from searches over tiles, never from a
+list of all pairs. Equal weights are ordered by the ids of the two ends, so that no cycle forms.
+Copies of a point hang directly on the first of them, their *site*, and take no further part.
 """
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,28 +24,39 @@ from shoal.operators.components import connected_components, merge_labels, with_
 from shoal.operators.joins import lookup
 from shoal.operators.ordering import number_rows
 from shoal.operators.segmentation import FeatureSpace
-from shoal.operators.staging import Sized, scratch_tables, staged
+from shoal.operators.staging import Sized, Stage, scratch_tables, staged
 from shoal.operators.tiles import ANY_DISTANCE2, TiledPoints, point_of
 
 _LINK = "weight2 double, a bigint, b bigint, component bigint, other bigint"
 _SITE = ("_id", "_point", "core2", "component")
 
 
+def density_spanning_tree(space: FeatureSpace, min_samples: int) -> DataFrame:
+    """The n - 1 links by rising weight: `step`, the lower `key_a`, the higher `key_b`, and `weight`."""
+    links = spanning_links(space, min_samples).frame
+    for end in ("a", "b"):
+        links = lookup(links, space.points.select(f"_id AS {end}", f"{quote(space.key)} AS key_{end}"), [end])
+    keys = "sort_array(array(key_a, key_b))"
+    return links.selectExpr("step", f"{keys}[0] AS key_a", f"{keys}[1] AS key_b", "weight")
+
+
 def spanning_links(space: FeatureSpace, min_samples: int) -> Sized:
     """The tree's links between the `_id`s `a` and `b`, with their `weight` and their `step` from 1."""
-    coordinates, sites = space.scale.columns, space.sites(min_samples)
+    coordinates = space.scale.columns
+    sites = space.sites(min_samples)
     located = lookup(space.points.frame, sites.select(*map(quote, coordinates), "_id AS a", "core2"), coordinates)
     links = located.where("a != _id").selectExpr("core2 AS weight2", "a", "_id AS b")
 
     index = TiledPoints.build(sites.select("_id", point_of(coordinates), "core2", "_id AS component"))
-    with scratch_tables(links.sparkSession) as store:
-        added = store(_links_inside_tiles(index))
+    with scratch_tables(links.sparkSession) as stage:
+        tiles = index.outline()[0] if index.tiles > 1 else None
+        added = stage(index.each_tile(lambda rows: _grow_inside_tile(rows, tiles), _LINK))
         missing = sites.rows - 1 - added.rows
         links = links.unionByName(added.frame.select(links.columns))
         while missing:
             merged = connected_components(added.select("component AS a", "other AS b"))
-            index = replace(index, points=store(with_component(index.points.frame, "component", merged)))
-            added = store(_lightest_exits(index, store))
+            index = replace(index, points=stage(with_component(index.points.frame, "component", merged)))
+            added = stage(_exits_across_tiles(index, stage))
             if not 0 < added.rows <= missing:
                 raise ConvergenceError(f"The spanning tree lacks {missing} links, but a pass found {added.rows}")
             missing -= added.rows
@@ -52,96 +65,106 @@ def spanning_links(space: FeatureSpace, min_samples: int) -> Sized:
         return staged(number_rows(weighted, ["weight", "a", "b"], "step", start=1))
 
 
-def density_spanning_tree(space: FeatureSpace, min_samples: int) -> DataFrame:
-    """The n - 1 links by rising weight: `step`, the lower `key_a`, the higher `key_b`, and `weight`."""
-    links = spanning_links(space, min_samples).frame
-    for end in "ab":
-        links = lookup(links, space.points.select(f"_id AS {end}", f"{quote(space.key)} AS key_{end}"), [end])
-    keys = "sort_array(array(key_a, key_b))"
-    return links.selectExpr("step", f"{keys}[0] AS key_a", f"{keys}[1] AS key_b", "weight")
-
+def _exits_across_tiles(index: TiledPoints, stage: Stage) -> DataFrame:
+    """The exit of every component. A link that is the exit of both its ends appears once.
 
-def _links_inside_tiles(index: TiledPoints) -> DataFrame:
-    """Let each tile grow its components for as long as no other tile could offer a lighter link."""
-    tiles = index.outline()[0] if index.tiles > 1 else None
-
-    def grow(sites: pa.Table) -> pa.Table:
-        sites = sites.sort_by("_id")
-        ids, points, count = sites["_id"].to_numpy(), to_axes(sites["_point"]), len(sites)
-        margin2 = unlimited = np.full(count, ANY_DISTANCE2)
-        if tiles:
-            gap2 = tiles.gap2(points)
-            margin2 = tiles.cheapest(gap2, tiles.cost_bound(count, gap2, 2), 2, tiles.order)[1][1::2]
-        labels, found = np.arange(count), []
-        while not found or len(found[-1]):
-            sites = sites.drop_columns("component").append_column("component", pa.array(labels))
-            exits = _exits(sites, sites, unlimited)
-            exits = exits.filter(exits["weight2"].to_numpy() < _shared(labels, margin2)[exits["component"].to_numpy()])
-            labels = merge_labels(labels, *(np.searchsorted(ids, exits[end].to_numpy()) for end in "ab"))
-            found.append(exits)
-        links = pa.concat_tables(found).group_by(["weight2", "a", "b"]).aggregate([])
-        return links.append_column("component", links["a"]).append_column("other", links["b"])
-
-    return index.each_tile(grow, _LINK)
-
-
-def _lightest_exits(index: TiledPoints, store) -> DataFrame:
-    """The lightest link out of every component. A link that both of its ends choose appears once."""
-    tiles, totals = index.outline(first="min(component)", last="max(component)", low="min(core2)", high="max(core2)")
-    at_home = store(index.each_tile(lambda sites: _exits(sites, sites, np.full(len(sites), ANY_DISTANCE2)), _LINK))
+    The best exit within any one tile bounds the search, so that only sites near other tiles travel.
+    """
+    at_home = stage(index.each_tile(lambda sites: _exits(sites, sites), _LINK))
     bounds = at_home.derive(at_home.frame.groupBy("component").agg(*named(bound="min(weight2)")))
-    bounded = lookup(index.points.frame, bounds, ["component"], "left")
-    bounded = bounded.selectExpr(*_SITE, f"coalesce(bound, {double(ANY_DISTANCE2)}) AS bound", "_tile")
-    place = np.argsort(tiles.order)
-
-    def route(sites: pa.RecordBatch) -> pa.RecordBatch:
-        """Copy each site to the other tiles that may hold a lighter link for its component."""
-        cost = _link_cost(tiles, totals["first"], totals["last"], totals["low"], sites)
-        site, least, tile = tiles.cheapest(cost, tiles.cost_bound(len(sites), cost, 1), 1, tiles.order)
-        far_corner = tiles.span2(to_axes(sites["_point"]))(0, site, place[tile])
-        assured = np.maximum.reduce([least, far_corner, totals["high"][tile]])
-        bound = _shared(sites["component"].to_numpy(), np.minimum(sites["bound"].to_numpy(), assured))
-        site, _, tile = tiles.cheapest(cost, bound, len(place), tiles.order)
-        away = tile != sites["_tile"].to_numpy()[site]
-        return sites.drop_columns("_tile").take(site[away]).append_column("_tile", pa.array(tile[away], pa.int32()))
-
-    visitors = store(bounded.where("core2 <= bound").mapInArrow(lambda batches: map(route, batches), bounded.schema))
-    abroad = index.visit(visitors, _SITE, lambda sites, targets: _exits(sites, targets, sites["bound"].to_numpy()), _LINK)
+    hopeful = (
+        lookup(index.points.frame, bounds, ["component"], "left")
+        .selectExpr(*_SITE, f"coalesce(bound, {double(ANY_DISTANCE2)}) AS bound", "_tile")
+        .where("core2 <= bound")
+    )
+    outline = index.outline(first="min(component)", last="max(component)", low="min(core2)", high="max(core2)")
+    route = partial(_route, *outline)
+    visitors = stage(hopeful.mapInArrow(lambda batches: map(route, batches), hopeful.schema))
+    abroad = index.visit(visitors, _SITE, _exits, _LINK)
+
     link = "struct(weight2, a, b, least(component, other) AS component, greatest(component, other) AS other)"
     lightest = at_home.frame.unionByName(abroad).groupBy("component").agg(*named(link=f"min({link})"))
     return lightest.select("link.*").distinct()
 
 
-def _exits(sites: pa.Table, targets: pa.Table, bound: np.ndarray) -> pa.Table:
-    """For each component among `sites`, its lightest link to a foreign target, if within the bound."""
+def _grow_inside_tile(sites: pa.Table, tiles: BoxTree | None) -> pa.Table:
+    """Grow a tile's components for as long as no other tile is near enough to offer a lighter exit."""
+    sites = sites.sort_by("_id")
+    ids = sites["_id"].to_numpy()
+    margin2 = np.full(len(sites), ANY_DISTANCE2)
+    if tiles:
+        gap2 = tiles.gap2(to_axes(sites["_point"]))
+        _, two_nearest, _ = tiles.cheapest(gap2, tiles.cost_bound(len(sites), gap2, 2), 2)
+        margin2 = two_nearest[1::2]
+
+    labels, found = np.arange(len(sites)), []
+    while not found or len(found[-1]):
+        sites = sites.drop_columns("component").append_column("component", pa.array(labels))
+        exits = _exits(sites, sites)
+        is_safe = exits["weight2"].to_numpy() < _component_minimum(labels, margin2)[exits["component"].to_numpy()]
+        found.append(exits.filter(is_safe))
+        labels = merge_labels(labels, np.searchsorted(ids, found[-1]["a"]), np.searchsorted(ids, found[-1]["b"]))
+    links = pa.concat_tables(found).group_by(["weight2", "a", "b"]).aggregate([])
+    return links.append_column("component", links["a"]).append_column("other", links["b"])
+
+
+def _route(tiles: BoxTree, totals: dict[str, np.ndarray], sites: pa.RecordBatch) -> pa.RecordBatch:
+    """Copy each site to the other tiles that may hold its component's exit."""
+    cost = _link_cost(tiles, totals["first"], totals["last"], totals["low"], sites)
+    # The nearest tile with a foreign point holds a link no longer than the way to its far corner.
+    site, least, tile = tiles.cheapest(cost, tiles.cost_bound(len(sites), cost, 1), 1)
+    far_corner = tiles.span2(to_axes(sites["_point"]))(0, site, np.argsort(tiles.order)[tile])
+    assured = np.maximum.reduce([least, far_corner, totals["high"][tile]])
+    bound = _component_minimum(sites["component"].to_numpy(), np.minimum(sites["bound"].to_numpy(), assured))
+
+    site, tile = tiles.within(cost, bound)
+    away = tile != sites["_tile"].to_numpy()[site]
+    return sites.drop_columns("_tile").take(site[away]).append_column("_tile", pa.array(tile[away], pa.int32()))
+
+
+def _exits(sites: pa.Table, targets: pa.Table) -> pa.Table:
+    """For each component among `sites`, its lightest link to a foreign target within their `bound`, if any."""
+    components = sites["component"].to_numpy()
+    others = targets["component"].to_numpy()
+    target_ids = targets["_id"].to_numpy()
     site = target = np.empty(0, dtype=np.int64)
-    weight2, components = np.empty(0), sites["component"].to_numpy()
-    ids, others = targets["_id"].to_numpy(), targets["component"].to_numpy()
+    weight2 = np.empty(0)
     if len(sites) and len(targets):
         tree = BoxTree(to_axes(targets["_point"]))
         cost = _link_cost(tree, others, others, targets["core2"].to_numpy(), sites)
-        bound = _shared(components, np.minimum(bound, tree.cost_bound(len(sites), cost, 1)))
-        site, weight2, target = tree.cheapest(cost, bound, 1, ids)
-    a, b = np.sort([sites["_id"].to_numpy()[site], ids[target]], axis=0)
-    ranked = np.lexsort((b, a, weight2))
-    lightest = ranked[np.unique(components[site[ranked]], return_index=True)[1]]
+        known = sites["bound"].to_numpy() if "bound" in sites.column_names else ANY_DISTANCE2
+        bound = _component_minimum(components, np.minimum(known, tree.cost_bound(len(sites), cost, 1)))
+        site, weight2, target = tree.cheapest(cost, bound, 1, target_ids)
+
+    a, b = np.sort([sites["_id"].to_numpy()[site], target_ids[target]], axis=0)
     links = pa.table({"weight2": weight2, "a": a, "b": b, "component": components[site], "other": others[target]})
-    return links.take(lightest)
+    ranked = np.lexsort((b, a, weight2))
+    _, first_of_component = np.unique(components[site[ranked]], return_index=True)
+    return links.take(ranked[first_of_component])
+
 
+def _link_cost(
+    tree: BoxTree, first: np.ndarray, last: np.ndarray, core2: np.ndarray, sites: pa.Table | pa.RecordBatch
+) -> PairFunction:
+    """The least squared weight of a link from a site into a node; infinite if nothing there is foreign.
 
-def _link_cost(tree: BoxTree, first: np.ndarray, last: np.ndarray, core2: np.ndarray, sites) -> PairFunction:
-    """The least squared weight of a link from a site into a node, which is infinite if none is foreign."""
-    first, last, floor = tree.rollup(first, np.minimum), tree.rollup(last, np.maximum), tree.rollup(core2, np.minimum)
-    gap2, own, own_core2 = tree.gap2(to_axes(sites["_point"])), sites["component"].to_numpy(), sites["core2"].to_numpy()
+    `first` and `last` are the lowest and the highest component in each item, and `core2` its least.
+    """
+    first = tree.rollup(first, np.minimum)
+    last = tree.rollup(last, np.maximum)
+    least_core2 = tree.rollup(core2, np.minimum)
+    gap2 = tree.gap2(to_axes(sites["_point"]))
+    own, own_core2 = sites["component"].to_numpy(), sites["core2"].to_numpy()
 
     def cost(level, site, node):
-        foreign = (first[level][node] != own[site]) | (last[level][node] != own[site])
-        return np.where(foreign, np.maximum.reduce([gap2(level, site, node), floor[level][node], own_core2[site]]), np.inf)
+        has_foreign = (first[level][node] != own[site]) | (last[level][node] != own[site])
+        weight2 = np.maximum.reduce([gap2(level, site, node), least_core2[level][node], own_core2[site]])
+        return np.where(has_foreign, weight2, np.inf)
 
     return cost
 
 
-def _shared(components: np.ndarray, values: np.ndarray) -> np.ndarray:
+def _component_minimum(components: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For each position, the smallest value in its component."""
     distinct, member = np.unique(components, return_inverse=True)
     smallest = np.full(len(distinct), np.inf)

@@ -31,6 +31,10 @@ class Sized:
         return self.derive(self.frame.selectExpr(*expressions))
 
 
+# A function that stores a table, like `staged`.
+Stage = Callable[..., Sized]
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute the table once, into the shared folder."""
     shared_folder(frame.sparkSession)
@@ -49,7 +53,7 @@ def measured(frame: DataFrame) -> Sized:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[..., Sized]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
     """Yield a function like `staged` that writes Parquet tables, which last until the block ends.
 
     Loops use it. A checkpoint inherits the optimizer's size estimate, which every join multiplies,

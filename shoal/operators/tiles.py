@@ -18,17 +18,16 @@ from pyspark.sql.types import StructType
 from shoal.functions.arrow import to_axes
 from shoal.functions.sql import double, in_sample, named, quote
 from shoal.operators.boxtree import BoxTree
-from shoal.operators.joins import hot_keys, salt
+from shoal.operators.joins import HotKeys
 from shoal.operators.staging import Sized, checkpoint
-from shoal.session import MIN_TASK_ROWS, size_limit, task_count, task_rows
+from shoal.session import MIN_TASK_ROWS, size_limit, task_count
 
 # Groups lie this far apart on an axis of their own. No search reaches across that gap.
 GROUP_SPACING = 2.0**400
 ANY_DISTANCE2 = GROUP_SPACING**2 / 2
 MAX_COORDINATE = 1e100
 
-# These bound the only tables that are gathered in one place: the sample and the tile outlines.
-MAX_TILES = 1 << 18
+# Only two things are gathered in one place: this bounded sample, and one outline per tile.
 MAX_SAMPLE_ROWS = 1 << 22
 SAMPLE_ROWS_PER_TILE = 64
 
@@ -43,6 +42,12 @@ def with_ids(frame: DataFrame, name: str = "_id") -> DataFrame:
     return frame.selectExpr("*", f"monotonically_increasing_id() AS {name}")
 
 
+def is_point(coordinates: Sequence[str]) -> str:
+    """True if no coordinate is null, NaN or so large that distances would overflow."""
+    usable = [f"abs(double({quote(column)})) <= {double(MAX_COORDINATE)}" for column in coordinates]
+    return f"coalesce({' AND '.join(usable)}, false)"
+
+
 def point_of(coordinates: Sequence[str], group: str | None = None) -> str:
     """The expression for `_point`. Points with different whole numbers in `group` never meet."""
     axes = [f"double({quote(column)})" for column in coordinates]
@@ -108,7 +113,7 @@ class TiledPoints:
     @classmethod
     def build(cls, points: Sized) -> "TiledPoints":
         """Cut the point table into one tile per task."""
-        tiles = min(task_count(points.frame.sparkSession, points.rows), MAX_TILES)
+        tiles = task_count(points.frame.sparkSession, points.rows)
         cuts = None
         if tiles > 1:
             fraction = min(tiles * SAMPLE_ROWS_PER_TILE, MAX_SAMPLE_ROWS) / points.rows
@@ -151,16 +156,19 @@ class TiledPoints:
         The function also receives tiles that have no visitor.
         """
         spark = visitors.frame.sparkSession
-        queries, targets = visitors.frame, self.points.frame.select("_tile", *target_columns)
-        keys, share = ["_tile"], task_rows(spark, visitors.rows)
+        queries = visitors.frame
+        targets = self.points.frame.select("_tile", *target_columns)
+        task, tasks = "_tile", self.tiles
         if visitors.rows > 4 * size_limit(spark, MIN_TASK_ROWS):
-            hot = hot_keys(queries, keys, 2 * share)
-            if hot.rows:
-                (queries, targets), keys = salt(queries, targets, keys, hot), [*keys, "_salt"]
+            hot = HotKeys.find(queries, ["_tile"], visitors.rows // task_count(spark, visitors.rows))
+            if hot.salts:
+                queries, targets = hot.deal(queries), hot.copy(targets)
+                task = f"int(if(_salt = 0, _tile, {self.tiles - 1} + _salt))"
+                tasks = self.tiles + hot.salts
         # Both sides may stem from one table; new aliases let Spark tell their columns apart.
-        sides = queries, targets.selectExpr(*(f"{name} AS {name}" for name in targets.columns))
-        if "_salt" in keys:
-            left, right = (side.repartition(self.tiles + visitors.rows // share, *keys) for side in sides)
-        else:
-            left, right = (side.repartitionById(self.tiles, "_tile") for side in sides)
-        return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(function, schema)
+        targets = targets.selectExpr(*(f"{name} AS {name}" for name in targets.columns))
+        left, right = (
+            side.selectExpr("*", f"{task} AS _task").repartitionById(tasks, "_task").groupBy("_task")
+            for side in (queries, targets)
+        )
+        return left.cogroup(right).applyInArrow(function, schema)

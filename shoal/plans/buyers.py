@@ -2,13 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoal.features.orders import ORDER_FEATURES, PATTERN_FEATURES, monthly_country_features, order_countries
+from shoal.features.orders import (
+    ORDER_FEATURES,
+    PATTERN_FEATURES,
+    PATTERN_FROM_TOTALS,
+    PATTERN_TOTALS,
+    monthly_country_features,
+    order_countries,
+    pattern_totals,
+)
+from shoal.features.totals import added_up
 from shoal.functions.sql import OUTLIER, is_finite, named
+from shoal.operators.influence import most_influential
 from shoal.operators.profiles import cluster_members, cluster_points
 from shoal.operators.segmentation import segment_groups
 from shoal.operators.staging import checkpoint
 from shoal.plans.flows import COUNTRIES, COUNTRIES_PER_ORDER, CUSTOMERS, ORDERS
-from shoal.sources.tables import Source, open_tables
+from shoal.sources.tables import Source, WarehouseTables, open_tables
 
 
 def country_features(spark: SparkSession, source: Source) -> DataFrame:
@@ -17,7 +27,11 @@ def country_features(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def segment_countries(
-    spark: SparkSession, source: Source, output: str | None = None, eps: float | None = None, min_samples: int | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    eps: float | None = None,
+    min_samples: int | None = None,
 ) -> DataFrame:
     """Group countries by ordering pattern; unusual ones get cluster -1.
 
@@ -31,6 +45,20 @@ def segment_countries(
     return COUNTRIES.publish(result, output, reports).read("labels")
 
 
+def segment_nations(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Run the country segmentation on the `nation`, `customer`, `orders` and `lineitem` files of a warehouse."""
+    return segment_countries(spark, WarehouseTables(spark, folder), output)
+
+
+def buyers_behind_unusual_countries(spark: SparkSession, source: Source, count: int = 3) -> DataFrame:
+    """Name the customers that do most to make a country unusual, and the segment it would join without each."""
+    tables = open_tables(spark, source)
+    customers = checkpoint(pattern_totals(*map(tables.read, COUNTRIES.tables), ["country", "customer_id"]))
+    countries = customers.groupBy("country").agg(*added_up(["total_orders", *PATTERN_TOTALS]))
+    fitted = COUNTRIES.fit(countries.selectExpr("country", *PATTERN_FROM_TOTALS))
+    return most_influential(fitted, customers, "customer_id", PATTERN_FROM_TOTALS, count)
+
+
 def country_members(spark: SparkSession, source: Source) -> DataFrame:
     """List the countries of each segment, and the unusual ones."""
     return cluster_members(COUNTRIES.run(spark, source).points, "country")
@@ -57,7 +85,11 @@ def segment_customers(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def segment_orders(
-    spark: SparkSession, source: Source, output: str | None = None, eps: float | None = None, min_samples: int | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    eps: float | None = None,
+    min_samples: int | None = None,
 ) -> DataFrame:
     """Cluster single orders by amount, units and number of products, to find unusual ones.
 

@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoal.functions.sql import double, is_finite
+from shoal.operators.joins import lookup
+from shoal.operators.ordering import exact_quantiles
+from shoal.operators.staging import staged
 from shoal.sources.store import Store
 from shoal.sources.tables import Source, WarehouseTables, open_tables
 from shoal.sources.validation import validate
@@ -21,3 +25,16 @@ def validate_sources(spark: SparkSession, source: Source, output: str | None = N
     store = Store.at(spark, output, "validation")
     store.commit({"report": report, **{f"quarantine/{table}": rows for table, rows in failing.items()}})
     return store.read("report")
+
+
+def mispriced_order_lines(spark: SparkSession, source: Source, factor: float = 4.0) -> DataFrame:
+    """List the lines priced over `factor` times above or below their product's exact median sale price.
+
+    Such slips pass every range check, yet can make a rarely sold product look like a niche one.
+    Free goods and unusable prices take no part; `validate_sources` reports those.
+    """
+    lines = open_tables(spark, source).read("order_details").where(f"unit_price > 0 AND {is_finite('unit_price')}")
+    medians = staged(exact_quantiles(lines, ["product_id"], "unit_price", {"median_price": 0.5}))
+    compared = lookup(lines, medians, ["product_id"])
+    compared = compared.selectExpr(*lines.columns, "median_price", "unit_price / median_price AS price_ratio")
+    return compared.where(f"price_ratio NOT BETWEEN {double(1 / factor)} AND {double(factor)}")

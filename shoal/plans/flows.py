@@ -67,7 +67,9 @@ class Flow:
         """Segment the entities of a source."""
         return self.fit(self.entities(spark, source), eps, min_samples)
 
-    def publish(self, segmentation: Segmentation, output: str | None, tables: Mapping[str, Change | DataFrame]) -> Store:
+    def publish(
+        self, segmentation: Segmentation, output: str | None, tables: Mapping[str, Change | DataFrame]
+    ) -> Store:
         """Publish the labelled entities as table `labels`, together with further tables and the facts."""
         store = Store.at(segmentation.points.sparkSession, output, self.name)
         store.commit({"labels": segmentation.labelled, **tables}, **segmentation.facts)
@@ -120,8 +122,14 @@ SUPPLIERS_BY_SALES = replace(
     features=SUPPLIER_SALES_FEATURES,
 )
 COUNTRIES_PER_ORDER = replace(
-    COUNTRIES, name="countries_per_order", build=country_order_features, features=WHOLE_ORDER_FEATURES, require_knee=False
+    COUNTRIES,
+    name="countries_per_order",
+    build=country_order_features,
+    features=WHOLE_ORDER_FEATURES,
+    require_knee=False,
+)
+CUSTOMERS = replace(
+    COUNTRIES, name="customers", build=customer_features, key="customer_id", fill=True, require_knee=False
 )
-CUSTOMERS = replace(COUNTRIES, name="customers", build=customer_features, key="customer_id", fill=True, require_knee=False)
 
 MAIN_FLOWS = {flow.name: flow for flow in (PRODUCTS, SUPPLIERS, COUNTRIES)}

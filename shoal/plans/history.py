@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoal.features.products import PRODUCT_FEATURES, yearly_product_features
-from shoal.operators.comparison import agreement, drift, migration
+from shoal.operators.comparison import agreement, drift, lineage, migration
 from shoal.operators.segmentation import segment_groups
 from shoal.plans.flows import PRODUCTS
 from shoal.session import concurrently
@@ -29,6 +29,23 @@ def segment_migration(spark: SparkSession, source: Source) -> DataFrame:
     return moves.withColumnsRenamed({"from_period": "from_year", "size": "n_products"})
 
 
+def segment_lineage(spark: SparkSession, source: Source) -> DataFrame:
+    """Match each year's product segments to those of the year before, whose numbers are unrelated.
+
+    Tells whether a segment continues, merges or splits off from earlier ones, or is new.
+    """
+    matched = lineage(migration(_yearly_labels(open_tables(spark, source)), "product_id", "order_year"))
+    return matched.selectExpr(
+        "from_period + 1 AS order_year",
+        "to_cluster AS cluster",
+        "size AS n_products",
+        "from_cluster AS previous_cluster",
+        "shared AS n_shared",
+        "overlap",
+        "event",
+    )
+
+
 def segment_stability(spark: SparkSession, source: Source) -> DataFrame:
     """Score how well each year's product segments agree with those of the whole history."""
     tables = open_tables(spark, source)

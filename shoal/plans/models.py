@@ -14,9 +14,9 @@ from shoal.learning.isolation import IsolationForest
 from shoal.learning.kmeans import fit_kmeans
 from shoal.learning.projection import fit_projection
 from shoal.learning.rules import learn_rules
-from shoal.operators.dbscan import finite_points
 from shoal.operators.scaling import feature_value
 from shoal.operators.staging import Sized, checkpoint, staged
+from shoal.operators.tiles import is_point
 from shoal.plans.flows import ORDERS, PRODUCTS
 from shoal.sources.store import Store
 from shoal.sources.tables import Source, open_tables
@@ -32,21 +32,26 @@ CATALOG_INPUTS = {
 
 
 def kmeans_product_segments(spark: SparkSession, source: Source, output: str | None = None, k: int = 8) -> DataFrame:
-    """Split all products into k segments, as a baseline. Publishes the `centres` with their scale."""
+    """Split all products into k segments, as a baseline. Publishes `segments`, `centres` and the scale."""
     space = PRODUCTS.space(PRODUCTS.entities(spark, source).drop("product_name"))
     centres = fit_kmeans(space, k)
     table = pa.table({"segment": range(len(centres.points)), "center": centres.points.tolist()})
-    Store.at(spark, output, "kmeans").commit({"centres": spark.createDataFrame(table)}, scale=asdict(space.scale))
-    return centres.assign(space.points.frame).select("product_id", "segment", "center", "distance")
+    segments = centres.assign(space.points.frame).select("product_id", "segment", "center", "distance")
+    store = Store.at(spark, output, "kmeans")
+    store.commit({"segments": segments, "centres": spark.createDataFrame(table)}, scale=asdict(space.scale))
+    return store.read("segments")
 
 
 def product_principal_components(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Project products onto the two directions of greatest spread. Publishes those `directions`."""
+    """Project products onto the two directions of greatest spread. Publishes `scores` and `directions`."""
     space = PRODUCTS.space(PRODUCTS.entities(spark, source).drop("product_name"))
     projection = fit_projection(space)
-    table = pa.table({"component": [1, 2], "eigenvalue": projection.eigenvalues, "direction": list(projection.directions)})
-    Store.at(spark, output, "projection").commit({"directions": spark.createDataFrame(table)}, scale=asdict(space.scale))
-    return projection.apply(space.points.frame).select("product_id", "pc1", "pc2", "explained_share")
+    columns = {"component": [1, 2], "eigenvalue": projection.eigenvalues, "direction": list(projection.directions)}
+    directions = spark.createDataFrame(pa.table(columns))
+    scores = projection.apply(space.points.frame).select("product_id", "pc1", "pc2", "explained_share")
+    store = Store.at(spark, output, "projection")
+    store.commit({"scores": scores, "directions": directions}, scale=asdict(space.scale))
+    return store.read("scores")
 
 
 def segment_rules(spark: SparkSession, source: Source, max_rules: int = 32) -> DataFrame:
@@ -62,12 +67,15 @@ def predict_segment_from_catalog(spark: SparkSession, source: Source, output: st
     """Predict each product's segment from its list price, supplier and category alone.
 
     Every fifth sold and clustered product is held out to `test` the model, the others `train` it, and
-    outliers and unsold products only get a `score`. Publishes the model with its test accuracy.
+    outliers and unsold products only get a `score`. Publishes the model, its test accuracy and
+    the `predictions`.
     """
-    tables, store = open_tables(spark, source), Store.at(spark, output, "catalog_model")
+    tables = open_tables(spark, source)
+    store = Store.at(spark, output, "catalog_model")
     catalog = tables.read("products", "category_id").drop("product_name")
     role = f"if(cluster = {OUTLIER} OR order_count = 0, 'score', if(product_id % 5 = 0, 'test', 'train')) AS role"
-    products = checkpoint(PRODUCTS.run(spark, tables).labelled.selectExpr("product_id", role, "cluster").join(catalog, "product_id"))
+    labels = PRODUCTS.run(spark, tables).labelled.selectExpr("product_id", role, "cluster")
+    products = checkpoint(labels.join(catalog, "product_id"))
     BayesModel.fit(products.where("role = 'train'"), CATALOG_INPUTS).save(store)
 
     model = BayesModel.load(store)
@@ -77,12 +85,18 @@ def predict_segment_from_catalog(spark: SparkSession, source: Source, output: st
         test_accuracy="avg(if(role = 'test', double(cluster = predicted_cluster), null))",
         commonest_label_accuracy=f"avg(if(role = 'test', double(cluster = {model.commonest_label}), null))",
     )
-    store.commit({}, **predictions.totals)
+    store.commit({"predictions": predictions.frame}, **predictions.totals)
     log.info("Catalogue model at %s: %s", store.location, predictions.totals)
     return predictions.frame
 
 
 def order_outlier_scores(spark: SparkSession, source: Source, trees: int = 100) -> DataFrame:
-    """Score every order with an isolation forest, a second opinion that needs no neighbour search."""
-    orders = finite_points(ORDERS.entities(spark, source), ORDER_FEATURES)
-    return IsolationForest.fit(orders, "order_id", ORDER_FEATURES, trees).score(orders.frame.drop("_id"))
+    """Score every order with an isolation forest, a second opinion that needs no neighbour search.
+
+    An order whose amount or units are not finite gets no score.
+    """
+    usable = is_point(ORDER_FEATURES)
+    orders = staged(ORDERS.entities(spark, source), usable=f"count_if({usable})")
+    examples = Sized(orders.frame.where(usable), orders.totals["usable"])
+    scored = IsolationForest.fit(examples, "order_id", ORDER_FEATURES, trees).score(examples.frame)
+    return scored.unionByName(orders.frame.where(f"NOT {usable}"), allowMissingColumns=True)

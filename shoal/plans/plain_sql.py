@@ -189,6 +189,13 @@ SELECT *, product_id IN (SELECT product_id FROM latest) AS touched
 FROM ({PRODUCT_FEATURES_TEMPLATE.format(lines="corrected")})
 """
 
+MISPRICED_ORDER_LINES_SQL = """
+SELECT order_id, product_id, unit_price, quantity, median(unit_price) OVER (PARTITION BY product_id) AS median_price,
+       unit_price / median_price AS price_ratio
+FROM order_details WHERE unit_price > 0 AND isfinite(unit_price)
+QUALIFY price_ratio NOT BETWEEN 0.25 AND 4
+"""
+
 _BAD_ROWS = {
     "null": "count(*) - count({column})",
     "unknown": "count({column}) FILTER ({column} NOT IN (SELECT {column} FROM {owner}))",

@@ -32,7 +32,11 @@ def product_features(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def segment_products(
-    spark: SparkSession, source: Source, output: str | None = None, eps: float | None = None, min_samples: int | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    eps: float | None = None,
+    min_samples: int | None = None,
 ) -> DataFrame:
     """Group products with a similar order history; niche products get cluster -1.
 
@@ -55,9 +59,12 @@ def segment_parts(spark: SparkSession, folder: str, output: str | None = None) -
 def segment_products_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """Segment each category on its own, so that a product is judged against its peers."""
     tables = open_tables(spark, source)
-    placed, categories = tables.read("products", "category_id").select("product_id", "category_id"), tables.read("categories")
+    placed = tables.read("products", "category_id").select("product_id", "category_id")
+    categories = tables.read("categories")
     entities = PRODUCTS.entities(spark, tables).drop("product_name").join(placed, "product_id")
-    labelled = segment_groups(entities, "product_id", PRODUCT_FEATURES, ["category_id"], PRODUCTS.min_samples, fill=True)
+    labelled = segment_groups(
+        entities, "product_id", PRODUCT_FEATURES, ["category_id"], PRODUCTS.min_samples, fill=True
+    )
     described = lookup(labelled, measured(categories), ["category_id"], "left")
     return described.select("product_id", "category_id", "category_name", "eps", "cluster")
 
@@ -132,7 +139,8 @@ def unusual_product_combinations(spark: SparkSession, source: Source) -> DataFra
 def product_features_approx(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish mergeable `monthly_summaries`, and derive the features from them with estimated counts."""
     tables = open_tables(spark, source)
-    products, store = tables.read("products"), Store.at(spark, output, "product_summaries")
+    products = tables.read("products")
+    store = Store.at(spark, output, "product_summaries")
     summaries = monthly_summaries(tables.read("order_details", "recorded_at"), tables.read("order_headers"))
     store.commit({"monthly_summaries": Replace(summaries, partition_by="recorded_month")})
     return features_from_summaries(products, store.read("monthly_summaries"))

@@ -1,7 +1,7 @@
 """Keep stored results current without starting over.
 
 Each job first stores the state of the extract, unless its output already holds that, and then
-applies what has changed since. Running a job again on the same input changes nothing.
+applies what has changed since. Running a job again on the same input changes no row.
 """
 
 from dataclasses import asdict
@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shoal.errors import DataError
 from shoal.features.products import PRODUCT_FEATURES, features_with_novelty, product_features
 from shoal.features.suppliers import SUPPLIER_FEATURES, supplier_features
-from shoal.functions.sql import OUTLIER, named
+from shoal.functions.sql import OUTLIER
 from shoal.operators.changes import apply_changes, as_tracked, latest_changes, live_rows, tracked_updates
 from shoal.operators.dbscan import extend_clusters
 from shoal.operators.joins import lookup
 from shoal.operators.model import DensityModel
-from shoal.operators.scaling import Scale
+from shoal.operators.scaling import Scale, prepare_features
 from shoal.operators.staging import checkpoint, staged
 from shoal.plans.flows import PRODUCTS, SUPPLIERS
 from shoal.session import concurrently, fresh_folder
@@ -25,18 +25,24 @@ from shoal.sources.tables import Source, open_tables
 
 NEW_SINCE = "2025-01-01"
 
+_LINE_KEY = ("order_id", "product_id")
 _OUTLIER_STATUS = f"""CASE
     WHEN cluster = {OUTLIER} THEN if(old_cluster = {OUTLIER}, 'still_outlier', 'new_outlier')
     ELSE if(old_cluster = {OUTLIER}, 'former_outlier', 'clustered')
-END"""
+END AS status"""
 
 
 def merge_product_changes(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Keep the stored `catalog` current from the product change feed, without a new extract."""
-    tables, store = open_tables(spark, source), Store.at(spark, output, "catalog")
+    """Keep the stored `catalog` current from the product change feed, without a new extract.
+
+    The feed may hold all changes so far or only the recent ones.
+    """
+    tables = open_tables(spark, source)
     changes = tables.read("product_changes")
+    store = Store.at(spark, output, "catalog")
     if not store.version:
         store.commit({"catalog": as_tracked(tables.read("products", "category_id"))})
+
     updates = staged(tracked_updates(store.read("catalog"), changes, ["product_id"]))
     if updates.rows:
         store.commit({"catalog": Upsert(updates.frame, ["product_id"])})
@@ -44,15 +50,20 @@ def merge_product_changes(spark: SparkSession, source: Source, output: str | Non
 
 
 def refresh_product_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Update the stored `features` of just those products whose order lines were changed."""
-    tables, store = open_tables(spark, source), Store.at(spark, output, "product_features")
+    """Update the stored `features` of just those products whose order lines were changed.
+
+    The feed must hold all changes since the extract, because distinct counts are taken anew.
+    """
+    tables = open_tables(spark, source)
     products, lines, headers = map(tables.read, PRODUCTS.tables)
-    latest = staged(latest_changes(tables.read("order_detail_changes"), ["order_id", "product_id"]))
+    latest = staged(latest_changes(tables.read("order_detail_changes"), _LINE_KEY))
+    store = Store.at(spark, output, "product_features")
     if not store.version:
         store.commit({"features": product_features(products, lines, headers).selectExpr("*", "false AS touched")})
 
     touched = latest.derive(latest.frame.select("product_id").distinct())
-    corrected = apply_changes(checkpoint(lookup(lines, touched, ["product_id"], "semi")), latest, ["order_id", "product_id"])
+    their_lines = checkpoint(lookup(lines, touched, ["product_id"], "semi"))
+    corrected = apply_changes(their_lines, latest, _LINE_KEY)
     features = product_features(products.join(touched.frame, "product_id", "semi"), corrected, headers)
     store.commit({"features": Upsert(features.selectExpr("*", "true AS touched"), ["product_id"])})
     return store.read("features")
@@ -61,40 +72,48 @@ def refresh_product_features(spark: SparkSession, source: Source, output: str |
 def refresh_supplier_segments(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Segment suppliers again after catalogue changes, and show who became or ceased to be unusual.
 
-    The new run is upserted into `labels`. Every run is kept in `history`, numbered from 1.
+    The new run is upserted into `labels`. Every run is kept in `history`, numbered from 1. A feed
+    that has been applied already is recognised by its fingerprint and adds no run.
     """
-    tables, store = open_tables(spark, source), Store.at(spark, output, "supplier_labels")
+    tables = open_tables(spark, source)
     suppliers, products, lines = map(tables.read, SUPPLIERS.tables)
-    latest = staged(latest_changes(tables.read("product_changes"), ["product_id"]), digest="bit_xor(xxhash64(change_id))")
-    feed = [latest.rows, latest.totals["digest"]]
+    changes = latest_changes(tables.read("product_changes"), ["product_id"])
+    latest = staged(changes, fingerprint="coalesce(bit_xor(xxhash64(change_id)), 0)")
+    store = Store.at(spark, output, "supplier_labels")
+    if store.details.get("feed") == latest.totals["fingerprint"]:
+        return store.read("labels")
 
     def labels_for(catalog: DataFrame) -> DataFrame:
         return SUPPLIERS.fit(supplier_features(suppliers, catalog, lines).drop("company_name")).labelled
 
-    def record(labels: DataFrame, earlier: DataFrame, applied: list | None) -> None:
-        compared = labels.join(earlier.selectExpr("supplier_id", "cluster AS old_cluster"), "supplier_id", "left")
-        current = compared.select("supplier_id", *SUPPLIER_FEATURES, "old_cluster", "cluster", *named(status=_OUTLIER_STATUS))
-        history = labels.selectExpr(f"{store.version + 1} AS run", "*")
-        store.commit({"labels": Upsert(current, ["supplier_id"]), "history": Append(history)}, feed=applied)
-
-    if store.details.get("feed") != feed:
-        before, after = concurrently(
-            spark,
-            lambda: store.read("labels") if store.version else labels_for(products),
-            lambda: labels_for(checkpoint(apply_changes(products, latest, ["product_id"]))),
-        )
-        if not store.version:
-            record(before, before, None)
-        record(after, before, feed)
+    before, after = concurrently(
+        spark,
+        lambda: store.read("labels") if store.version else labels_for(products),
+        lambda: labels_for(checkpoint(apply_changes(products, latest, ["product_id"]))),
+    )
+    if not store.version:
+        _record_supplier_run(store, before, before, feed=None)
+    _record_supplier_run(store, after, before, feed=latest.totals["fingerprint"])
     return store.read("labels")
 
 
-def assign_new_products(spark: SparkSession, source: Source, output: str | None = None, since: str = NEW_SINCE) -> DataFrame:
-    """Save a model of the established products, and use it to place those first sold since a date."""
-    features, location = _features_with_novelty(spark, source, since), output or fresh_folder(spark, "product_model")
-    DensityModel.of(PRODUCTS.fit(features.where("NOT is_new"))).save(location)
-    placed = DensityModel.load(spark, location).assign(features.where("is_new"), with_distance=True)
-    return placed.select("product_id", "cluster", "core_distance")
+def assign_new_products(
+    spark: SparkSession, source: Source, output: str | None = None, since: str = NEW_SINCE
+) -> DataFrame:
+    """Place the products first sold since a date with a saved model of the established products.
+
+    Publishes the `assignments` beside the model, which later runs use as it is.
+    """
+    features = _features_with_novelty(spark, source, since)
+    new = prepare_features(features.where("is_new"), "product_id", PRODUCT_FEATURES)
+    location = output or fresh_folder(spark, "product_model")
+    if not Store(spark, location).version:
+        DensityModel.of(PRODUCTS.fit(features.where("NOT is_new"))).save(location)
+
+    placed = DensityModel.load(spark, location).assign(new, with_distance=True)
+    store = Store(spark, location)
+    store.commit({"assignments": placed.select("product_id", "cluster", "core_distance")})
+    return store.read("assignments")
 
 
 def extend_product_clusters(
@@ -109,7 +128,8 @@ def extend_product_clusters(
 
     The scale, `eps` and `min_samples` are fixed when the established products are first stored.
     """
-    features, store = _features_with_novelty(spark, source, since), Store.at(spark, output, "product_clusters")
+    features = _features_with_novelty(spark, source, since)
+    store = Store.at(spark, output, "product_clusters")
     if not store.version:
         old = PRODUCTS.fit(features.where("NOT is_new"), eps, min_samples)
         if not old.space.points.rows:
@@ -117,7 +137,8 @@ def extend_product_clusters(
         points = old.points.drop("_id", *PRODUCT_FEATURES).selectExpr("*", "cluster AS old_cluster")
         store.commit({"points": points}, scale=asdict(old.space.scale), eps=eps, min_samples=min_samples)
 
-    scale, stored = Scale(**store.details["scale"]), store.read("points")
+    scale = Scale(**store.details["scale"])
+    stored = store.read("points")
     unseen = features.join(stored.select("product_id"), "product_id", "anti")
     additions = staged(scale.apply(unseen).selectExpr("*", "bigint(null) AS old_cluster"))
     if additions.rows:
@@ -126,6 +147,13 @@ def extend_product_clusters(
     return store.read("points").select("product_id", "is_new", "old_cluster", "cluster")
 
 
+def _record_supplier_run(store: Store, labels: DataFrame, earlier: DataFrame, feed: int | None) -> None:
+    compared = labels.join(earlier.selectExpr("supplier_id", "cluster AS old_cluster"), "supplier_id", "left")
+    current = compared.selectExpr("supplier_id", *SUPPLIER_FEATURES, "old_cluster", "cluster", _OUTLIER_STATUS)
+    history = labels.selectExpr(f"{store.version + 1} AS run", "*")
+    store.commit({"labels": Upsert(current, ["supplier_id"]), "history": Append(history)}, feed=feed)
+
+
 def _features_with_novelty(spark: SparkSession, source: Source, since: str) -> DataFrame:
     tables = open_tables(spark, source)
     lines = tables.read("order_details", "recorded_at")

@@ -21,7 +21,8 @@ def label_order_lines(spark: SparkSession, source: Source, output: str | None =
     A label is null where a link on the way to it is null or unknown.
     """
     tables = open_tables(spark, source)
-    lines, headers = tables.read("order_details"), tables.read("order_headers", "order_date")
+    lines = tables.read("order_details")
+    headers = tables.read("order_headers", "order_date")
     products, suppliers, orders = concurrently(
         spark,
         lambda: PRODUCTS.run(spark, tables).labels("product_cluster"),
@@ -69,7 +70,9 @@ def segment_reach_approx(spark: SparkSession, source: Source) -> DataFrame:
     buyers = tables.read("order_headers", "order_date").where("customer_id IS NOT NULL")
     buyers = buyers.selectExpr("order_id", "xxhash64(customer_id) AS customer", f"{ORDER_YEAR} AS year")
     lines = tables.read("order_details").select("order_id", "product_id")
-    sales = lookup(with_headers(lines, buyers, "inner"), PRODUCTS.run(spark, tables).labels(), ["product_id"], like=lines)
+    sales = lookup(
+        with_headers(lines, buyers, "inner"), PRODUCTS.run(spark, tables).labels(), ["product_id"], like=lines
+    )
     return (
         sales.groupBy("cluster", "year")
         .agg(*named(n_lines="count(*)", sketch=f"hll_sketch_agg(customer, {REACH_SKETCH_BITS})"))

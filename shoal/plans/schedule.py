@@ -25,10 +25,10 @@ def segment_all_flows(
     """
     if not flows or not set(flows) <= set(MAIN_FLOWS):
         raise ValueError(f"flows must be some of {', '.join(MAIN_FLOWS)}, not {flows}")
-    tables, output = open_tables(spark, source), output or fresh_folder(spark, "all_flows")
+    tables = open_tables(spark, source)
+    output = output or fresh_folder(spark, "all_flows")
     chosen = [flow for name, flow in MAIN_FLOWS.items() if name in flows]
-    for table in sorted({table for flow in chosen for table in flow.tables}):
-        tables.read(table)
+    tables.check(*sorted({table for flow in chosen for table in flow.tables}))
     concurrently(spark, *(partial(_run_unless_finished, flow, tables, f"{output}/{flow.name}") for flow in chosen))
     return _read_flows(spark, output)
 

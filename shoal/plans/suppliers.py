@@ -1,5 +1,7 @@
 """Which suppliers perform alike, and which are unusual or contribute little?"""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,19 +25,24 @@ def supplier_features(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def segment_suppliers(
-    spark: SparkSession, source: Source, output: str | None = None, eps: float | None = None, min_samples: int | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    eps: float | None = None,
+    min_samples: int | None = None,
 ) -> DataFrame:
     """Group suppliers by the sales of their products; unusual ones get cluster -1.
 
     Publishes `labels`, `report`, `stats`, `shares` and the data of two charts, all or nothing.
     """
     result = SUPPLIERS.run(spark, source, eps, min_samples)
+    chart = partial(profiles.cluster_points, result.points, "supplier_id")
     reports = {
         "report": _report(result),
         "stats": profiles.cluster_stats(result.points, SUPPLIER_FEATURES),
         "shares": profiles.cluster_shares(result.points),
-        "sales_by_price": profiles.cluster_points(result.points, "supplier_id", ["total_sales", "avg_price"]),
-        "products_by_orders": profiles.cluster_points(result.points, "supplier_id", ["product_count", "customer_count"]),
+        "sales_by_price": chart(["total_sales", "avg_price"]),
+        "products_by_orders": chart(["product_count", "customer_count"]),
     }
     return SUPPLIERS.publish(result, output, reports).read("labels")
 
@@ -78,7 +85,8 @@ def supplier_shares(spark: SparkSession, source: Source) -> DataFrame:
 
 def supplier_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish every supplier beside the size and means of its segment, ordered by segment."""
-    result, store = SUPPLIERS.run(spark, source), Store.at(spark, output, "supplier_report")
+    result = SUPPLIERS.run(spark, source)
+    store = Store.at(spark, output, "supplier_report")
     store.commit({"report": _report(result)}, **result.facts)
     return store.read("report")
 
@@ -101,7 +109,9 @@ def supplier_spanning_tree(spark: SparkSession, source: Source, min_samples: int
     return links.withColumnsRenamed({"key_a": "supplier_a", "key_b": "supplier_b"})
 
 
-def variable_density_segments(spark: SparkSession, source: Source, min_samples: int = 5, min_size: int = 5) -> DataFrame:
+def variable_density_segments(
+    spark: SparkSession, source: Source, min_samples: int = 5, min_size: int = 5
+) -> DataFrame:
     """Segment suppliers without one global radius, keeping the most lasting clusters at each density."""
     return variable_density_clusters(_space(spark, source), min_samples, min_size)
 

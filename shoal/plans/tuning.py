@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoal.features.products import PRODUCT_FEATURES
 from shoal.functions.sql import named
-from shoal.operators.approximate import SAMPLE_ROWS, approximate_dbscan, approximate_neighbor_counts, sampled_k_distances
+from shoal.operators.approximate import (
+    SAMPLE_ROWS,
+    approximate_dbscan,
+    approximate_neighbor_counts,
+    sampled_k_distances,
+)
 from shoal.operators.dbscan import dbscan, sweep_parameters
 from shoal.operators.distributions import describe_features
 from shoal.operators.knee import find_knees, k_distance_curve

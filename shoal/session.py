@@ -24,6 +24,9 @@ MAX_TASK_ROWS = "spark.shoal.maxTaskRows"
 BROADCAST_BYTES = "spark.shoal.broadcastBytes"
 LIMIT_DEFAULTS = {MIN_TASK_ROWS: 4096, MAX_TASK_ROWS: 200_000, BROADCAST_BYTES: 32 << 20}
 
+# Beyond this many tasks in a stage, the tasks grow instead.
+MAX_TASKS = 1 << 18
+
 
 def build_session(name: str = "shoal", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults; the master comes from `spark-submit`."""
@@ -43,7 +46,7 @@ def task_rows(spark: SparkSession, rows: int) -> int:
 
 def task_count(spark: SparkSession, rows: int) -> int:
     """The number of tasks over which `rows` rows are spread."""
-    return max(1, math.ceil(rows / task_rows(spark, rows)))
+    return min(max(1, math.ceil(rows / task_rows(spark, rows))), MAX_TASKS)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -53,6 +53,9 @@ COLUMNS = {
 # Columns that a source needs only for the jobs that ask for them.
 EXTRA_COLUMNS = {"category_id": ID, "company_name": TEXT, "order_date": TIME, "recorded_at": TIME}
 
+# Given as an extra column, this keeps all further columns as they are.
+ALL_COLUMNS = "*"
+
 _ACCEPTED = {
     ID: (IntegralType,),
     MEASURE: (NumericType,),
@@ -63,7 +66,7 @@ _ACCEPTED = {
 
 def columns_of(table: str, *extras: str) -> dict[str, str]:
     """The types of a table's usual columns and of the named extra ones."""
-    return {**COLUMNS[table], **{name: EXTRA_COLUMNS[name] for name in extras}}
+    return {**COLUMNS[table], **{name: EXTRA_COLUMNS[name] for name in extras if name != ALL_COLUMNS}}
 
 
 def schema_of(table: str, *extras: str) -> str:
@@ -71,8 +74,8 @@ def schema_of(table: str, *extras: str) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns_of(table, *extras).items())
 
 
-def conform(frame: DataFrame, table: str, columns: Mapping[str, str]) -> DataFrame:
-    """Keep just the given columns, widened to their types; name any that is missing or mistyped."""
+def conform(frame: DataFrame, table: str, columns: Mapping[str, str], keep_others: bool = False) -> DataFrame:
+    """The given columns, widened to their types. Fails naming every one that is missing or mistyped."""
     present = {column.name.lower(): column for column in frame.schema}
     problems = []
     for name, kind in columns.items():
@@ -82,7 +85,9 @@ def conform(frame: DataFrame, table: str, columns: Mapping[str, str]) -> DataFra
             problems.append(f"{table}.{name} is {present[name].dataType.simpleString()}, expected {kind}")
     if problems:
         raise SchemaError("; ".join(problems))
-    return frame.selectExpr(*(f"CAST({quote(present[name].name)} AS {kind}) AS {name}" for name, kind in columns.items()))
+    widened = [f"CAST({quote(present[name].name)} AS {kind}) AS {name}" for name, kind in columns.items()]
+    others = [quote(column.name) for name, column in present.items() if keep_others and name not in columns]
+    return frame.selectExpr(*widened, *others)
 
 
 def _fits(found: DataType, kind: str) -> bool:

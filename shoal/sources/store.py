@@ -3,7 +3,7 @@
 Every commit writes Parquet into a new folder and then adds a small JSON record that lists the
 folders which now make up each table. Readers follow the newest record, so they never see output
 that a failed run left behind, and the earlier result stays readable until the record is there.
-No data file is renamed or overwritten, which also holds up on object stores.
+No published file is ever renamed or overwritten.
 
     <location>/_commits/00000002.json
     <location>/00000002-<random>/<table>/...
@@ -14,7 +14,7 @@ A location has one writer at a time.
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +22,15 @@ from pyspark.sql.types import StructType
 
 from shoal.functions.sql import quote
 from shoal.operators.joins import join_null_safe
+from shoal.operators.ordering import top_rows
 from shoal.session import concurrently, fresh_folder
 from shoal.sources.folders import Folder
 
 COMMITS = "_commits"
 
-# A table that has grown to this many parts is rewritten as one by the next upsert or append.
-MAX_PARTS = 8
+# This many upserts or appends are rewritten as one part, this many of those parts again, and so on.
+# A table then has few parts, and a row is rewritten only a logarithmic number of times.
+MERGE_FAN = 4
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class Replace:
 
 @dataclass(frozen=True)
 class Upsert:
-    """The rows replace those with the same `key`. Only they are written; readers merge them in."""
+    """The rows, one per `key`, replace those with the same key. Readers merge them in."""
 
     rows: DataFrame
     key: Sequence[str]
@@ -62,15 +64,15 @@ Change = Replace | Upsert | Append
 
 
 class Store:
-    """The published tables at one location, together with `details` about the run that made them."""
+    """The published tables at one location, together with `details` about the runs that made them."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location)
         self._folder = Folder(spark, location)
-        commits = [name for name in self._folder.entries(COMMITS) if name.endswith(".json")]
-        empty = {"version": 0, "details": {}, "tables": {}}
-        self._record = json.loads(self._folder.read_text(f"{COMMITS}/{commits[-1]}")) if commits else empty
+        self._record = {"version": 0, "details": {}, "tables": {}}
+        if commits := [name for name in self._folder.entries(COMMITS) if name.endswith(".json")]:
+            self._record = json.loads(self._folder.read_text(f"{COMMITS}/{commits[-1]}"))
 
     @classmethod
     def at(cls, spark: SparkSession, location: "str | Store | None", job: str) -> "Store":
@@ -98,26 +100,20 @@ class Store:
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table."""
-        entry, rows = self._entry(table), None
-        schema = StructType.fromJson(entry["schema"])
-        for part, path in zip(entry["parts"], self.paths(table), strict=True):
-            added = self.spark.read.schema(schema).parquet(path).selectExpr(*map(quote, schema.names))
-            if rows is not None and part.get("values"):
-                rows = rows.where(~F.col(part["partition_by"]).isin(part["values"]).eqNullSafe(True))
-            rows = added if rows is None else _merged(rows, added, part.get("key"))
-        return rows
+        return _merged(self._read_parts(table), self._entry(table).get("key"))
 
     def commit(self, changes: Mapping[str, Change | DataFrame], **details) -> None:
         """Apply changes to several tables at once. A plain DataFrame replaces its table."""
-        earlier, version = self._folder.created, self.version + 1
+        version = self.version + 1
         details = json.loads(json.dumps({**self.details, **details}))
+        earlier_folders = self._folder.created
         folder = self._folder.create(f"{version:08d}")
         try:
-            writes = [partial(self._write, folder, table, change) for table, change in changes.items()]
-            tables = {**self._record["tables"], **dict(zip(changes, concurrently(self.spark, *writes), strict=True))}
+            entries = concurrently(self.spark, *(partial(self._write, folder, *change) for change in changes.items()))
         except Exception:
-            self._folder.remove_created(keep=earlier)
+            self._folder.remove_created(keep=earlier_folders)
             raise
+        tables = self._record["tables"] | dict(zip(changes, entries, strict=True))
         record = {"version": version, "details": details, "tables": tables}
         self._folder.write_text(f"{COMMITS}/{version:08d}.json", json.dumps(record, indent=1))
         self._record = record
@@ -125,8 +121,8 @@ class Store:
     def superseded(self) -> list[str]:
         """The data folders that no current table uses, for a retention policy to act on."""
         live = self._live_folders()
-        unused = [name for name in self._folder.entries() if name[:8].isdigit() and name not in live]
-        return [self._folder.path_of(name) for name in unused]
+        finished = [name for name in self._folder.entries() if name[:8].isdigit() and int(name[:8]) <= self.version]
+        return [self._folder.path_of(name) for name in finished if name not in live]
 
     def discard_own_superseded(self) -> None:
         """Remove the superseded folders that this very object wrote. Those of other runs stay."""
@@ -140,31 +136,57 @@ class Store:
             raise FileNotFoundError(f"No table {table} is published at {self.location}")
         return self._record["tables"][table]
 
+    def _read_parts(self, table: str) -> list[DataFrame]:
+        """The table's parts, oldest first, each without the partitions that later parts replace."""
+        entry, frames = self._entry(table), []
+        schema = StructType.fromJson(entry["schema"])
+        for number, path in enumerate(self.paths(table), start=1):
+            frame = self.spark.read.schema(schema).parquet(path).selectExpr(*map(quote, schema.names))
+            if replaced := [value for later in entry["parts"][number:] for value in later.get("values", [])]:
+                frame = frame.where(~F.col(entry["partition_by"]).isin(replaced).eqNullSafe(True))
+            frames.append(frame)
+        return frames
+
     def _write(self, folder: str, table: str, change: Change | DataFrame) -> dict:
-        """Write one table's new rows and return its entry for the next record."""
-        parts, part = self._record["tables"].get(table, {}).get("parts", []), {"folder": folder}
-        match Replace(change) if isinstance(change, DataFrame) else change:
-            case Replace(rows, partition_by, None):
-                parts, part["partition_by"] = [], partition_by
-            case Replace(rows, partition_by, values):
-                parts = [old for old in parts if "values" not in old or set(old["values"]) - set(values)]
-                part.update(partition_by=partition_by, values=list(values))
-            case Upsert(rows, key):
-                part["key"] = list(key)
-            case Append(rows):
-                part["key"] = None
-        if "key" in part and len(parts) >= MAX_PARTS:
-            parts, rows = [], _merged(self.read(table), rows, part["key"])
-        if partition_by := part.get("partition_by"):
-            # Rebalancing gives small partitions one file each and still splits a huge one.
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+        """Write one table's new part, and return the table's entry for the next record."""
+        change = Replace(change) if isinstance(change, DataFrame) else change
+        parts = self._entry(table)["parts"] if table in self.tables else []
+        path = self._folder.path_of(f"{folder}/{table}")
+        if isinstance(change, Replace):
+            entry = _write_replacement(change, parts, path)
         else:
-            writer = rows.write
-        writer.parquet(self._folder.path_of(f"{folder}/{table}"))
-        return {"schema": rows.schema.jsonValue(), "parts": [*parts, part]}
-
-
-def _merged(rows: DataFrame, added: DataFrame, key: Sequence[str] | None) -> DataFrame:
-    if key:
-        rows = join_null_safe(rows, added.select(*map(quote, key)), key, "anti")
-    return rows.unionByName(added)
+            entry = self._write_addition(table, change, parts, path)
+        entry["parts"][-1]["folder"] = folder
+        return {**entry, "schema": change.rows.schema.jsonValue()}
+
+    def _write_addition(self, table: str, change: Upsert | Append, parts: list[dict], path: str) -> dict:
+        key = list(change.key) if isinstance(change, Upsert) else None
+        kept, commits = parts, 1
+        while [part.get("commits") for part in kept[1 - MERGE_FAN :]] == [commits] * (MERGE_FAN - 1):
+            kept, commits = kept[: 1 - MERGE_FAN], commits * MERGE_FAN
+        absorbed = self._read_parts(table)[len(kept) :] if commits > 1 else []
+        _merged([*absorbed, change.rows], key).write.parquet(path)
+        return {"key": key, "parts": [*kept, {"commits": commits}]}
+
+
+def _write_replacement(change: Replace, parts: list[dict], path: str) -> dict:
+    if change.partition_by:
+        # Rebalancing gives small partitions one file each and still splits a huge one.
+        change.rows.hint("rebalance", change.partition_by).write.partitionBy(change.partition_by).parquet(path)
+    else:
+        change.rows.write.parquet(path)
+    if change.values is None:
+        return {"partition_by": change.partition_by, "parts": [{}]}
+    kept = [part for part in parts if "values" not in part or set(part["values"]) - set(change.values)]
+    return {"partition_by": change.partition_by, "parts": [*kept, {"values": list(change.values)}]}
+
+
+def _merged(parts: Sequence[DataFrame], key: Sequence[str] | None) -> DataFrame:
+    """All rows of the parts, or with a key the newest row of each key."""
+    if not key or len(parts) == 1:
+        return reduce(DataFrame.unionByName, parts)
+    numbered = [part.selectExpr("*", f"{number} AS _part") for number, part in enumerate(parts[1:])]
+    updates = reduce(DataFrame.unionByName, numbered)
+    newest = top_rows(updates, key, "_part DESC", 1, "_rank") if len(numbered) > 1 else updates
+    unchanged = join_null_safe(parts[0], updates.select(*map(quote, key)), key, "anti")
+    return unchanged.unionByName(newest.drop("_part", "_rank"))

@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from shoal.errors import SchemaError
-from shoal.sources.schemas import ID, MEASURE, TEXT, columns_of, conform
+from shoal.sources.schemas import ALL_COLUMNS, ID, MEASURE, TEXT, columns_of, conform
 
 
 class Tables(ABC):
@@ -17,7 +17,12 @@ class Tables(ABC):
 
     @abstractmethod
     def read(self, table: str, *extras: str) -> DataFrame:
-        """The table's usual columns and the named extra ones. The check reads no rows."""
+        """The table's usual columns and the named extra ones."""
+
+    def check(self, *tables: str) -> None:
+        """Fail if one of the tables lacks a usual column or has it mistyped. No row is read."""
+        for table in tables:
+            self.read(table)
 
     @abstractmethod
     def describe(self) -> str:
@@ -33,7 +38,7 @@ class ParquetTables(Tables):
         self._schemas = {}
 
     def read(self, table: str, *extras: str) -> DataFrame:
-        return conform(self.load(table), table, columns_of(table, *extras))
+        return conform(self.load(table), table, columns_of(table, *extras), ALL_COLUMNS in extras)
 
     def describe(self) -> str:
         return self.folder

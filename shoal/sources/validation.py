@@ -6,14 +6,13 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from shoal.functions.sql import is_finite, named, quote_all
+from shoal.functions.sql import is_finite, named, quote, quote_all
 from shoal.operators.joins import lookup
 from shoal.operators.staging import Sized, checkpoint, staged
 from shoal.session import concurrently
+from shoal.sources.schemas import ALL_COLUMNS
 from shoal.sources.tables import Tables
 
-WHOLE_ROW = "*"
-
 
 @dataclass(frozen=True)
 class Rules:
@@ -23,20 +22,20 @@ class Rules:
     filled: tuple[str, ...] = ()
     positive: tuple[str, ...] = ()
     known: tuple[str, ...] = ()
-    extra_columns: tuple[str, ...] = ()
 
 
 RULES = {
-    "products": Rules("product_id", ("supplier_id", "unit_price"), ("unit_price",), ("supplier_id",)),
-    "suppliers": Rules("supplier_id"),
-    "customers": Rules("customer_id", filled=("country",)),
-    "order_headers": Rules("order_id", filled=("customer_id",), known=("customer_id",)),
+    "products": Rules(
+        unique="product_id", filled=("supplier_id", "unit_price"), positive=("unit_price",), known=("supplier_id",)
+    ),
+    "suppliers": Rules(unique="supplier_id"),
+    "customers": Rules(unique="customer_id", filled=("country",)),
+    "order_headers": Rules(unique="order_id", filled=("customer_id",), known=("customer_id",)),
     "order_details": Rules(
-        WHOLE_ROW,
+        unique=ALL_COLUMNS,
         filled=("unit_price", "quantity"),
         positive=("unit_price", "quantity"),
         known=("order_id", "product_id"),
-        extra_columns=("recorded_at",),
     ),
 }
 
@@ -47,12 +46,12 @@ def validate(tables: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
     A failing row appears once however often it occurs, with its number of `copies` and with its
     `failed_checks`: the column, the problem, and how many of the copies fail.
     """
-    spark = tables.spark
-    frames = {table: tables.read(table, *rules.extra_columns) for table, rules in RULES.items()}
-    keyed = {rules.unique: frames[table] for table, rules in RULES.items() if rules.unique != WHOLE_ROW}
-    tallies = concurrently(spark, *(partial(_tally_keys, frame, key) for key, frame in keyed.items()))
-    keys = dict(zip(keyed, tallies, strict=True))
-    checked = concurrently(spark, *(partial(_check, table, frame, keys) for table, frame in frames.items()))
+    tables.check(*RULES)
+    frames = {table: tables.read(table, ALL_COLUMNS) for table in RULES}
+    owners = {rules.unique: frames[table] for table, rules in RULES.items() if rules.unique != ALL_COLUMNS}
+    tallies = concurrently(tables.spark, *(partial(_tally_keys, frame, key) for key, frame in owners.items()))
+    keys = dict(zip(owners, tallies, strict=True))
+    checked = concurrently(tables.spark, *(partial(_check, table, frame, keys) for table, frame in frames.items()))
     reports, failing = zip(*checked, strict=True)
     return reduce(DataFrame.unionByName, reports), dict(zip(frames, failing, strict=True))
 
@@ -62,37 +61,44 @@ def _tally_keys(frame: DataFrame, key: str) -> Sized:
 
 
 def _check(table: str, frame: DataFrame, keys: Mapping[str, Sized]) -> tuple[DataFrame, DataFrame]:
-    rules = RULES[table]
-    rows = frame.groupBy(*frame.columns).agg(*named(copies="count(*)"))
-    rows = staged(rows, total="coalesce(sum(copies), 0)")
-    total_rows, rows = rows.totals["total"], rows.frame
+    rows, bad_rows = _judge_distinct_rows(frame, RULES[table], keys)
+    failed_checks = f"filter({_as_list(bad_rows)}, one -> one.bad_rows > 0) AS failed_checks"
+    failing = rows.where(" OR ".join(f"{count} > 0" for count in bad_rows.values()))
+    failing = checkpoint(failing.selectExpr(*map(quote, frame.columns), "copies", failed_checks))
+
+    totals = {
+        (column, problem): f"coalesce(sum(if(column_name = '{column}' AND problem = '{problem}', bad_rows, 0)), 0)"
+        for column, problem in bad_rows
+    }
+    report = failing.selectExpr("inline(failed_checks)").agg(*named(checks=_as_list(totals)))
+    return report.selectExpr(f"'{table}' AS table_name", "inline(checks)", f"{frame.count()}L AS total_rows"), failing
 
+
+def _judge_distinct_rows(
+    frame: DataFrame, rules: Rules, keys: Mapping[str, Sized]
+) -> tuple[DataFrame, dict[tuple[str, str], str]]:
+    """The distinct rows, and for each (column, problem) the expression for how many of a row's copies fail."""
+    rows = frame.groupBy(*map(quote, frame.columns)).agg(*named(copies="count(*)"))
     fails = {(column, "null"): f"{column} IS NULL" for column in rules.filled}
     for column in rules.positive:
         fails[column, "out_of_range"] = f"{column} IS NOT NULL AND NOT ({column} > 0 AND {is_finite(column)})"
     for column in rules.known:
-        rows = lookup(rows, keys[column].select(column, f"true AS knows_{column}"), [column], "left")
+        rows = lookup(rows, keys[column].select(column, f"true AS knows_{column}"), [column], "left", like=frame)
         fails[column, "unknown"] = f"{column} IS NOT NULL AND knows_{column} IS NULL"
     bad_rows = {check: f"if({condition}, copies, 0)" for check, condition in fails.items()}
 
     bad_rows[rules.unique, "repeated"] = "copies - 1"
-    if rules.unique != WHOLE_ROW and keys[rules.unique].totals["repeated"]:
+    if rules.unique != ALL_COLUMNS and keys[rules.unique].totals["repeated"]:
         content = f"struct({quote_all(frame.columns)})"
         firsts = frame.groupBy(rules.unique).agg(*named(first_row=f"min({content})", uses="count(*)"))
-        rows = lookup(rows, staged(firsts.where("uses > 1")), [rules.unique], "left", null_safe=True)
+        rows = lookup(rows, staged(firsts.where("uses > 1")), [rules.unique], "left", null_safe=True, like=frame)
         bad_rows[rules.unique, "repeated"] = f"copies - int(first_row IS NULL OR first_row = {content})"
+    return rows, bad_rows
+
 
-    checks = ", ".join(
+def _as_list(bad_rows: Mapping[tuple[str, str], str]) -> str:
+    checks = [
         f"struct('{column}' AS column_name, '{problem}' AS problem, {count} AS bad_rows)"
         for (column, problem), count in bad_rows.items()
-    )
-    failed = f"filter(array({checks}), one -> one.bad_rows > 0) AS failed_checks"
-    failing = checkpoint(rows.selectExpr(*frame.columns, "copies", failed).where("size(failed_checks) > 0"))
-
-    counts = ", ".join(
-        f"struct('{column}' AS column_name, '{problem}' AS problem, "
-        f"coalesce(sum(bad_rows) FILTER (WHERE column_name = '{column}' AND problem = '{problem}'), 0) AS bad_rows)"
-        for column, problem in bad_rows
-    )
-    report = failing.selectExpr("inline(failed_checks)").agg(*named(checks=f"array({counts})"))
-    return report.selectExpr(f"'{table}' AS table_name", "inline(checks)", f"{total_rows}L AS total_rows"), failing
+    ]
+    return f"array({', '.join(checks)})"

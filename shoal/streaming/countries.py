@@ -7,14 +7,19 @@ from pyspark.sql.streaming import StreamingQuery
 from shoal.features.orders import PATTERN_FROM_TOTALS, PATTERN_TOTALS
 from shoal.features.totals import added_up
 from shoal.functions.sql import ORDER_MONTH, named
-from shoal.operators.staging import Sized, checkpoint, staged
-from shoal.sources.store import Append, Store, Upsert
-from shoal.streaming.runner import Pace, read_arrivals, start, with_event_time
+from shoal.operators.staging import staged
+from shoal.sources.store import Append, Change, Store, Upsert
+from shoal.streaming.runner import Pace, no_rows, read_arrivals, start, with_event_time
 
 MATCH_HOURS = 14 * 24
 
 _MONTH_KEY = ["order_month", "country"]
 _MONTH_TOTALS = ["n_lines", "total_orders", *PATTERN_TOTALS]
+_MONTHS = (
+    "order_month date, country string, n_lines bigint, total_orders bigint, "
+    "amount_sum double, amount_count bigint, quantity_sum double, quantity_count bigint"
+)
+_COUNTED_ORDERS = "order_id bigint, header_time timestamp"
 
 
 def start_country_months(
@@ -36,14 +41,16 @@ def start_country_months(
     headers = read_arrivals(store.spark, headers_folder, pace, "order_headers", "order_date", "recorded_at")
     joined = _match(with_event_time(lines, output, pace), with_event_time(headers, output, pace), order_parts)
 
-    def upsert(batch: Sized) -> dict:
-        arrived = batch.frame.where("NOT is_tick")
-        unmatched = arrived.where("header_time IS NULL").select(*lines.columns)
-        return {"unmatched_lines": Append(unmatched), **_add_to_months(store, arrived.where("header_time IS NOT NULL"), customers)}
-
     if not store.version:
-        store.commit(upsert(Sized(store.spark.createDataFrame([], joined.schema).limit(0), 0)))
-    return start(joined, store, "append", upsert, pace)
+        empty = {"months": _MONTHS, "counted_orders": _COUNTED_ORDERS, "unmatched_lines": lines.schema}
+        store.commit({table: no_rows(store.spark, schema) for table, schema in empty.items()})
+
+    def changes_for(batch: DataFrame) -> dict[str, Change]:
+        changes = _add_to_months(store, batch.where("header_time IS NOT NULL"), customers)
+        unmatched = batch.where("header_time IS NULL AND NOT is_tick").select(lines.columns)
+        return {**changes, "unmatched_lines": Append(unmatched)}
+
+    return start(joined, store, "append", changes_for, pace)
 
 
 def read_country_months(spark: SparkSession, output: str) -> DataFrame:
@@ -63,7 +70,8 @@ def _match(lines: DataFrame, headers: DataFrame, parts: int) -> DataFrame:
         f"explode(if(is_tick, array(-2), sequence(0, {parts - 1}))) AS header_part",
     )
     # The stamps decide. Event time only bounds the state, with room for the session zone's clock changes.
-    exact, loose = f"INTERVAL {MATCH_HOURS} HOURS", f"INTERVAL {MATCH_HOURS + 3} HOURS"
+    exact = f"INTERVAL {MATCH_HOURS} HOURS"
+    loose = f"INTERVAL {MATCH_HOURS + 3} HOURS"
     conditions = [
         "order_id = header_id AND part = header_part",
         f"coalesce(abs(header_recorded_at - recorded_at) <= {exact}, false)",
@@ -73,22 +81,25 @@ def _match(lines: DataFrame, headers: DataFrame, parts: int) -> DataFrame:
     return joined.drop("header_id", "header_recorded_at", "header_part", "part", "event_time")
 
 
-def _add_to_months(store: Store, matched: DataFrame, customers: DataFrame) -> dict:
+def _add_to_months(store: Store, matched: DataFrame, customers: DataFrame) -> dict[str, Change]:
     """Add a batch's matched lines to their months. An order counts in the first batch that matches it."""
-    totals = named(n_lines="count(*)", **PATTERN_TOTALS)
-    grouped = matched.groupBy("order_id", "header_time", "customer_id", "order_month").agg(*totals)
-    orders = staged(grouped, oldest="coalesce(unix_micros(min(header_time)), 0)")
-    counted = store.read("counted_orders") if store.version else orders.frame.limit(0)
-    recent = counted.where(f"header_time >= timestamp_micros({orders.totals['oldest']})")
-    seen = orders.frame.join(recent.selectExpr("order_id", "0L AS total_orders"), "order_id", "left")
-    seen = checkpoint(seen.fillna(1, ["total_orders"]))
-
-    per_customer = seen.groupBy("customer_id", "order_month").agg(*added_up(_MONTH_TOTALS))
-    added = per_customer.join(customers, "customer_id").selectExpr(*_MONTH_KEY, *_MONTH_TOTALS, "true AS is_touched")
-    if store.version:
-        added = added.unionByName(store.read("months"), allowMissingColumns=True)
-    months = added.groupBy(*_MONTH_KEY).agg(*added_up(_MONTH_TOTALS), *named(is_touched="bool_or(is_touched)"))
+    per_order = matched.groupBy("order_id", "header_time", "customer_id", "order_month")
+    orders = staged(per_order.agg(*named(n_lines="count(*)", **PATTERN_TOTALS)), oldest="unix_micros(min(header_time))")
+    if not orders.rows:
+        return {}
+    counted = store.read("counted_orders").where(f"header_time >= timestamp_micros({orders.totals['oldest']})")
+    marked = orders.frame.join(counted.selectExpr("order_id", "true AS is_counted"), "order_id", "left")
+    marked = marked.selectExpr("*", "bigint(is_counted IS NULL) AS total_orders")
+
+    per_customer = marked.groupBy("customer_id", "order_month").agg(*added_up(_MONTH_TOTALS))
+    months = (
+        per_customer.join(customers, "customer_id")
+        .selectExpr(*_MONTH_KEY, *_MONTH_TOTALS, "true AS is_touched")
+        .unionByName(store.read("months"), allowMissingColumns=True)
+        .groupBy(*_MONTH_KEY)
+        .agg(*added_up(_MONTH_TOTALS), *named(is_touched="bool_or(is_touched)"))
+    )
     return {
         "months": Upsert(months.where("is_touched").drop("is_touched"), _MONTH_KEY),
-        "counted_orders": Append(seen.where("total_orders = 1").select("order_id", "header_time")),
+        "counted_orders": Append(marked.where("is_counted IS NULL").select(counted.columns)),
     }

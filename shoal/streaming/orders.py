@@ -8,20 +8,23 @@ from shoal.features.orders import ORDER_FEATURES, order_features
 from shoal.functions.sql import LINE_AMOUNT, OUTLIER, named, timestamp
 from shoal.operators.joins import lookup
 from shoal.operators.model import DensityModel
-from shoal.operators.staging import Sized, staged
+from shoal.operators.staging import staged
 from shoal.plans.flows import ORDERS
 from shoal.sources.schemas import schema_of
-from shoal.sources.store import Append, Store
-from shoal.streaming.runner import Pace, read_arrivals, start, with_event_time
+from shoal.sources.store import Append, Change, Store
+from shoal.streaming.runner import Pace, no_rows, read_arrivals, start, with_event_time
 
-_BURST = "order_id bigint, started_at timestamp_ntz, amount double, units double, product_count bigint, is_outlier boolean"
+_BURST = (
+    "order_id bigint, started_at timestamp_ntz, amount double, units double, product_count bigint, is_outlier boolean"
+)
 
 
 def fit_order_model(past_lines: DataFrame, output: str) -> None:
     """Cluster the orders in past lines, and save the model that `start_order_alerts` judges by."""
-    spark, fitted = past_lines.sparkSession, ORDERS.fit(order_features(past_lines))
+    spark = past_lines.sparkSession
+    fitted = ORDERS.fit(order_features(past_lines))
     DensityModel.of(fitted).save(f"{output}/model")
-    nothing_yet = spark.createDataFrame([], _BURST).limit(0)
+    nothing_yet = no_rows(spark, _BURST)
     Store(spark, output).commit({"bursts": nothing_yet, "alerts": nothing_yet}, **fitted.facts)
 
 
@@ -31,10 +34,11 @@ def start_order_alerts(spark: SparkSession, lines_folder: str, output: str, pace
     A burst is a run of an order's lines without a gap of more than one hour. It is unusual if no
     core point of the model lies within `eps`.
     """
-    store, model = Store(spark, output), DensityModel.load(spark, f"{output}/model")
+    store = Store(spark, output)
+    model = DensityModel.load(spark, f"{output}/model")
 
-    def judge(finished: Sized) -> dict:
-        bursts = model.assign(_with_product_counts(finished.frame.where("NOT is_tick"), lines_folder))
+    def changes_for(finished: DataFrame) -> dict[str, Change]:
+        bursts = model.assign(_with_product_counts(finished.where("NOT is_tick"), lines_folder))
         judged = bursts.selectExpr("order_id", "started_at", *ORDER_FEATURES, f"cluster = {OUTLIER} AS is_outlier")
         return {"bursts": Append(judged), "alerts": Append(judged.where("is_outlier"))}
 
@@ -47,7 +51,7 @@ def start_order_alerts(spark: SparkSession, lines_folder: str, output: str, pace
             units="coalesce(sum(quantity), 0)",
         )
     )
-    return start(sessions.drop("session_window"), store, "append", judge, pace)
+    return start(sessions.drop("session_window"), store, "append", changes_for, pace)
 
 
 def read_bursts(spark: SparkSession, output: str) -> DataFrame:
@@ -66,10 +70,11 @@ def _with_product_counts(bursts: DataFrame, lines_folder: str) -> DataFrame:
     def hour(stamp: str) -> str:
         return f"unix_date(to_date({stamp})) * 24L + extract(HOUR FROM {stamp})"
 
-    first, last = bursts.agg(F.min("started_at"), F.max("ended_at")).first()
+    hours = bursts.selectExpr("*", f"explode(sequence({hour('started_at')}, {hour('ended_at')})) AS hour")
+    hours = staged(hours, first="string(min(started_at))", last="string(max(ended_at))")
+    first, last = hours.totals["first"], hours.totals["last"]
     lines = bursts.sparkSession.read.schema(schema_of("order_details", "recorded_at")).parquet(str(lines_folder))
     in_span = f"recorded_at BETWEEN {timestamp(first)} AND {timestamp(last)}" if first else "false"
-    items = lines.where(in_span).selectExpr("order_id", f"{hour('recorded_at')} AS hour", "product_id").distinct()
-    hours = bursts.selectExpr("*", f"explode(sequence({hour('started_at')}, {hour('ended_at')})) AS hour")
-    counted = lookup(items, staged(hours), ["order_id", "hour"]).groupBy("order_id", "started_at", "amount", "units")
+    items = lines.where(in_span).selectExpr("order_id", f"{hour('recorded_at')} AS hour", "product_id")
+    counted = lookup(items, hours, ["order_id", "hour"]).groupBy("order_id", "started_at", "amount", "units")
     return counted.agg(*named(product_count="count(DISTINCT product_id)"))

@@ -7,10 +7,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shoal.errors import DataError
 from shoal.functions.sql import timestamp
-from shoal.operators.staging import Sized, scratch_tables
+from shoal.operators.staging import scratch_tables
 from shoal.sources.folders import Folder
 from shoal.sources.schemas import schema_of
 from shoal.sources.store import Change, Store
@@ -20,7 +21,10 @@ CLOCK = "clock"
 
 # State lives on disk rather than on the heap, unless the session has made its own choice.
 STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -50,7 +54,8 @@ def read_arrivals(spark: SparkSession, folder: str, pace: Pace, table: str, *ext
 
 def with_event_time(arrivals: DataFrame, output: str, pace: Pace) -> DataFrame:
     """Add a watermarked `event_time`, and mix in the rows of `advance_clock`, marked by `is_tick`."""
-    spark, folder = arrivals.sparkSession, Folder(arrivals.sparkSession, output)
+    spark = arrivals.sparkSession
+    folder = Folder(arrivals.sparkSession, output)
     ticks = spark.readStream.schema("recorded_at timestamp_ntz").parquet(folder.ensure(CLOCK))
     rows = arrivals.selectExpr("*", "false AS is_tick")
     mixed = rows.unionByName(ticks.selectExpr("*", "true AS is_tick", "0L AS order_id"), allowMissingColumns=True)
@@ -67,8 +72,13 @@ def advance_clock(spark: SparkSession, output: str, now: str | datetime) -> None
     tick.write.mode("append").parquet(Folder(spark, output).path_of(CLOCK))
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table, published before the first batch so that readers always find one."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def start(
-    rows: DataFrame, store: Store, mode: str, changes_for: Callable[[Sized], Mapping[str, Change]], pace: Pace
+    rows: DataFrame, store: Store, mode: str, changes_for: Callable[[DataFrame], Mapping[str, Change]], pace: Pace
 ) -> StreamingQuery:
     """Start a stream that commits `changes_for(batch)` to the store after every batch.
 
@@ -78,11 +88,12 @@ def start(
     spark = store.spark
 
     def apply(batch: DataFrame, number: int) -> None:
-        with scratch_tables(spark) as write:
+        with scratch_tables(spark) as stage:
             # Even a repeated batch is computed in full, which is what advances the stream's state.
-            arrived = write(batch)
+            arrived = stage(batch)
             if arrived.rows and number > store.details.get("batch", -1):
-                store.commit(changes_for(arrived), batch=number)
+                store.discard_own_superseded()
+                store.commit(changes_for(arrived.frame), batch=number)
 
     folder = Folder(spark, store.location)
     if "batch" in store.details and not folder.exists(PROGRESS):

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shoal.features.suppliers import supplier_features
 from shoal.operators.changes import as_tracked, live_rows, tracked_updates
 from shoal.operators.joins import lookup
-from shoal.operators.staging import Sized, checkpoint, staged
-from shoal.sources.store import Store, Upsert
+from shoal.operators.staging import checkpoint, staged
+from shoal.sources.store import Change, Store, Upsert
 from shoal.streaming.runner import Pace, read_arrivals, start
 
 
@@ -24,9 +24,9 @@ def start_supplier_features(
     if not store.version:
         store.commit({"catalog": as_tracked(products), "features": supplier_features(suppliers, products, lines)})
 
-    def upsert(changes: Sized) -> dict:
+    def changes_for(changes: DataFrame) -> dict[str, Change]:
         catalog = store.read("catalog")
-        updates = checkpoint(tracked_updates(catalog, changes.frame, ["product_id"]))
+        updates = checkpoint(tracked_updates(catalog, changes, ["product_id"]))
         replaced, kept = (catalog.join(updates.select("product_id"), "product_id", how) for how in ("semi", "anti"))
         affected = staged(replaced.unionByName(updates).select("supplier_id").distinct())
         offered = staged(lookup(live_rows(kept.unionByName(updates)), affected, ["supplier_id"], "semi", like=catalog))
@@ -34,4 +34,5 @@ def start_supplier_features(
         features = supplier_features(suppliers.join(affected.frame, "supplier_id", "semi"), offered.frame, sold)
         return {"catalog": Upsert(updates, ["product_id"]), "features": Upsert(features, ["supplier_id"])}
 
-    return start(read_arrivals(store.spark, changes_folder, pace, "product_changes"), store, "append", upsert, pace)
+    feed = read_arrivals(store.spark, changes_folder, pace, "product_changes")
+    return start(feed, store, "append", changes_for, pace)

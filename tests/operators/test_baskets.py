@@ -15,7 +15,8 @@ def test_result_does_not_depend_on_what_counts_as_bulk(spark, bulk_size):
     wanted = []
     for product in range(60):
         met = Counter(other for order in orders if product in order for other in set(order) - {product, 99})
-        once, top = list(met.values()).count(1), min(met, key=lambda other: (-met[other], other), default=None)
+        once = list(met.values()).count(1)
+        top = min(met, key=lambda other: (-met[other], other), default=None)
         wanted.append((product, len(met), once, once / len(met) if met else None, top, met[top]))
     lines = [(number, product) for number, order in enumerate(orders) for product in order]
     lines = spark.createDataFrame(lines, "order_id long, product_id long")
@@ -25,4 +26,6 @@ def test_result_does_not_depend_on_what_counts_as_bulk(spark, bulk_size):
 def test_order_with_the_whole_catalogue_is_not_expanded(spark):
     products = spark.range(200_000).toDF("product_id")
     found = partner_statistics(products, products.selectExpr("1L AS order_id", "product_id"))
-    assert_same(found.groupBy(found.columns[1:]).count(), [(199_999, 199_999, 1, 0, 1, 199_999), (199_999, 199_999, 1, 1, 1, 1)])
+    assert_same(
+        found.groupBy(found.columns[1:]).count(), [(199_999, 199_999, 1, 0, 1, 199_999), (199_999, 199_999, 1, 1, 1, 1)]
+    )

@@ -4,7 +4,7 @@ import pytest
 from shoal.errors import DataError, SchemaError
 from shoal.operators.dbscan import dbscan, extend_clusters
 from tests.support import brute_force
-from tests.support.tables import awkward_points, by_key, point_frame
+from tests.support.tables import assert_same, awkward_points, by_key, point_frame
 
 TWO_GROUPS = [0, 1, 2, 10, 11, 12, 50]
 CASES = {
@@ -47,7 +47,7 @@ def test_link_that_no_extreme_point_shows(spark, bulge, clusters):
 def test_null_key_is_the_smallest_and_other_columns_stay(spark):
     rows = [("b", "one", 0), ("é", "two", 1), (None, "three", 9), ("z", None, 10), ("B", "", 20), ("c", "six", 21)]
     found = dbscan(spark.createDataFrame(rows, "`the key` string, note string, `a.b` int"), "the key", ["a.b"], 1, 2)
-    assert {tuple(row) for row in found.collect()} == {(*row, n, "core") for row, n in zip(rows, [2, 2, 0, 0, 1, 1], strict=True)}
+    assert_same(found, [(*row, cluster, "core") for row, cluster in zip(rows, [2, 2, 0, 0, 1, 1], strict=True)])
 
 
 def test_no_rows(spark):

@@ -51,7 +51,9 @@ def test_everything_within_each_query_s_own_reach(spark):
 
 
 def test_sums_and_minima_in_a_ball(spark):
-    points, queries, values = awkward_points(4), awkward_points(4) + 0.2, np.random.default_rng(0).integers(1, 9, 300)
+    points = awkward_points(4)
+    queries = awkward_points(4) + 0.2
+    values = np.random.default_rng(0).integers(1, 9, 300)
     index = TiledPoints.build(point_table(spark, points, _value=values))
     totals = by_key(sum_within(index, 0.6).frame, "_id")["_total"]
     np.testing.assert_array_equal(totals, (brute_force.distances(points, points) <= 0.6) @ values)

@@ -2,7 +2,7 @@ import pytest
 
 from shoal.errors import DataError
 from shoal.operators import profiles
-from shoal.operators.comparison import agreement, drift, migration
+from shoal.operators.comparison import agreement, drift, lineage, migration
 from shoal.operators.distributions import describe_features, lower_quantile, with_cumulative_share
 from tests.support.tables import assert_same
 
@@ -21,7 +21,9 @@ def test_profile_rounds_halves_to_even_and_skips_missing_values(spark):
 
 
 def test_members_are_listed_whole_or_not_at_all(spark):
-    names = spark.createDataFrame([(0, name) for name in ["é", "b, c", None, "", " a", "Z"]], "cluster long, name string")
+    names = spark.createDataFrame(
+        [(0, name) for name in ["é", "b, c", None, "", " a", "Z"]], "cluster long, name string"
+    )
     assert_same(profiles.cluster_members(names, "name"), [(0, 6, "(null), ,  a, Z, b, c, é")])
     with pytest.raises(DataError, match="cluster_report"):
         profiles.cluster_members(names, "name", max_bytes=10)
@@ -71,8 +73,24 @@ def test_migration_needs_consecutive_periods(spark):
     assert_same(found, [(2020, 0, 3, 1), (2020, -1, None, 1), (2020, None, 3, 1)])
 
 
+def test_lineage_events(spark):
+    moves = [(0, 0, 8), (0, 1, 2), (1, 2, 5), (2, 2, 4), (2, None, 9), (-1, 3, 2), (None, 3, 3), (3, -1, 6)]
+    moves = spark.createDataFrame(moves, "from_cluster long, to_cluster long, size long")
+    assert_same(
+        lineage(moves.selectExpr("1 AS from_period", "*")).drop("from_period"),
+        [
+            (0, 8, 0, 8, 0.8, "continued"),
+            (1, 2, 0, 2, 0.2, "split_off"),
+            (2, 9, 1, 5, 5 / 9, "merged"),
+            (3, 5, None, 0, 0, "new"),
+        ],
+    )
+
+
 def test_agreement_ignores_numbering(spark):
-    labellings = {"renumbered": ([0, 0, 1, -1], [5, 5, 2, -1]), "crossed": ([0, 0, 1, 1], [0, 1, 0, 1]), "one": ([0], [0])}
+    labellings = {
+        "renumbered": ([0, 0, 1, -1], [5, 5, 2, -1]), "crossed": ([0, 0, 1, 1], [0, 1, 0, 1]), "one": ([0], [0])
+    }
     rows = [(name, *pair) for name, both in labellings.items() for pair in zip(*both, strict=True)]
     found = agreement(spark.createDataFrame(rows, "g string, a long, b long"), "g", "a", "b")
     assert_same(found, [("renumbered", 4, 1, 1), ("crossed", 4, -0.5, 0), ("one", 1, 1, 0)])
@@ -80,4 +98,6 @@ def test_agreement_ignores_numbering(spark):
 
 def test_drift_ignores_rounding_and_unusable_values(spark):
     rows = [(1, 0.3), (1, 1.0), (1, NAN), (2, 0.1 + 0.2), (2, 1.0), (2, None), (3, 1.0), (3, float("inf")), (5, 9.0)]
-    assert_same(drift(spark.createDataFrame(rows, "p int, x double"), "p", ["x"]), [(1, "x", 2, 2, 0), (2, "x", 2, 1, 0.5)])
+    assert_same(
+        drift(spark.createDataFrame(rows, "p int, x double"), "p", ["x"]), [(1, "x", 2, 2, 0), (2, "x", 2, 1, 0.5)]
+    )

@@ -26,7 +26,9 @@ def test_standardize_names_the_unusable_feature(spark, value):
 
 def test_each_missing_value_is_filled_alone(spark):
     rows = [(1, None, Decimal("2.5"), "x"), (2, NAN, None, "y"), (None, 3.0, Decimal(0), "z")]
-    prepared = prepare_features(spark.createDataFrame(rows, "k long, a double, b decimal(5,1), c string"), "k", ["a", "b"])
+    prepared = prepare_features(
+        spark.createDataFrame(rows, "k long, a double, b decimal(5,1), c string"), "k", ["a", "b"]
+    )
     assert_same(prepared, [(1, 0, 2.5), (2, 0, 0), (None, 3, 0)])
     assert_same(prepare_features(prepared, "k", ["a", "b"], fill=False), prepared)
 
@@ -43,11 +45,14 @@ def test_each_missing_value_is_filled_alone(spark):
 )
 def test_preparation_rejects(spark, second_row, features, fill, error, message):
     with pytest.raises(error, match=message):
-        prepare_features(spark.createDataFrame([(1, 1.0, ""), second_row], "k long, a double, c string"), "k", features, fill)
+        prepare_features(
+            spark.createDataFrame([(1, 1.0, ""), second_row], "k long, a double, c string"), "k", features, fill
+        )
 
 
 def test_robust_scale_interpolates_and_survives_a_zero_range(spark, spread_out):
-    spread, flat = np.random.default_rng(0).standard_cauchy(202).round(1), np.r_[np.full(200, 3.0), 5, 9]
+    spread = np.random.default_rng(0).standard_cauchy(202).round(1)
+    flat = np.r_[np.full(200, 3.0), 5, 9]
     frame, axes = point_frame(spark, np.column_stack([spread, flat]))
     scaled = by_key(standardize_robust(frame, axes), "id")
     first, median, third = np.quantile(spread, [0.25, 0.5, 0.75])

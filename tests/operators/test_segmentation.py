@@ -53,9 +53,9 @@ def test_groups_of_very_different_size(spark, spread_out):
 def test_saved_model_places_new_rows(spark, two_groups, tmp_path):
     DensityModel.of(two_groups).save(tmp_path)
     model, unit = DensityModel.load(spark, tmp_path), np.std(TWO_GROUPS)
-    new, _ = point_frame(spark, [(4, 99), (6.5, 4), (14, 4), (50, 4)])
+    new, _ = point_frame(spark, [(4, 99), (6.5, 4), (14, 4), (50, 4), (np.nan, 4)])
     placed = model.assign(new, with_distance=True).drop("x0", "x1")
-    assert_same(placed, [(0, 0, 2 / unit), (1, -1, 3.5 / unit), (2, 1, 2 / unit), (3, -1, 38 / unit)])
+    assert_same(placed, [(0, 0, 2 / unit), (1, -1, 3.5 / unit), (2, 1, 2 / unit), (3, -1, 38 / unit), (4, -1, None)])
     with pytest.raises(SchemaError, match="x1 is missing"):
         model.assign(new.drop("x1"))
 

@@ -1,7 +1,10 @@
+import numpy as np
+
 from shoal.plans import buyers, plain_sql
 from shoal.sources.store import Store
+from tests.support import brute_force
 from tests.support.expected import ORDER_FEATURES_SQL, Clustered, clustered_by_group
-from tests.support.tables import assert_same
+from tests.support.tables import assert_same, matrix
 
 SALES = "customers JOIN order_headers USING (customer_id) JOIN order_details USING (order_id)"
 PATTERN = """count(DISTINCT order_id) AS total_orders, avg(unit_price * quantity) AS avg_order_amount,
@@ -25,6 +28,35 @@ def test_country_segmentation_publishes_member_lists(spark, folder, expected, tm
     assert store.details["n_clusters"] == expected.countries.labels.max() + 1
 
 
+def test_warehouse_nations(spark, folder, expected):
+    features = expected.sql(f"""
+        WITH customers AS (
+            SELECT c_custkey AS customer_id, n_name AS country
+            FROM customer LEFT JOIN nation ON c_nationkey = n_nationkey
+        ), order_headers AS (SELECT o_orderkey AS order_id, o_custkey AS customer_id FROM orders),
+        order_details AS ({plain_sql.WAREHOUSE_ORDER_LINES_SQL})
+        {plain_sql.COUNTRY_FEATURES_SQL}""")
+    assert_same(buyers.segment_nations(spark, folder), Clustered.of(features, "country", 3, 3).table)
+
+
+def test_buyers_behind_unusual_countries(spark, folder, expected):
+    fit, wanted = expected.countries, []
+    for row in np.flatnonzero(fit.labels == -1):
+        left_out = expected.sql(
+            f"""WITH sales AS (FROM {SALES} WHERE country IS NOT DISTINCT FROM (SELECT country FROM unusual))
+            SELECT buyer, {PATTERN}
+            FROM (SELECT DISTINCT customer_id AS buyer FROM sales) LEFT JOIN sales ON customer_id != buyer
+            GROUP BY buyer ORDER BY buyer""",
+            unusual=fit.entities.slice(row, 1),
+        )
+        values = matrix(left_out, left_out.column_names[1:])
+        shifts = np.linalg.norm(brute_force.z_scores(values, fit.values) - fit.points[row], axis=1)
+        for rank, buyer in enumerate(np.argsort(-np.nan_to_num(shifts, nan=np.inf), stable=True)[:3], start=1):
+            effect = (None, None) if np.isnan(shifts[buyer]) else (shifts[buyer], fit.assign(values)[buyer])
+            wanted.append((fit.entities["country"][row].as_py(), rank, left_out["buyer"][buyer].as_py(), *effect))
+    assert_same(buyers.buyers_behind_unusual_countries(spark, folder), wanted)
+
+
 def test_members(spark, folder, expected):
     assert_same(buyers.country_members(spark, folder), expected.sql(MEMBERS_SQL, labels=expected.countries.table))
 
@@ -42,7 +74,9 @@ def test_each_month_is_segmented_alone(spark, folder, expected):
         SELECT date_trunc('month', order_date)::DATE AS order_month, country, {PATTERN}
         FROM {SALES} WHERE order_date IS NOT NULL GROUP BY ALL""")
     usable = "isfinite(avg_order_amount) AND isfinite(avg_products_per_order)"
-    labels = clustered_by_group(expected.sql(f"FROM months WHERE {usable}", months=months), "order_month", "country", 3, 3)
+    labels = clustered_by_group(
+        expected.sql(f"FROM months WHERE {usable}", months=months), "order_month", "country", 3, 3
+    )
     rest = f"SELECT *, NULL FROM months WHERE ({usable}) IS NOT TRUE"
     wanted = expected.sql(f"SELECT * EXCLUDE (eps) FROM labels UNION ALL {rest}", labels=labels)
     assert_same(buyers.segment_countries_by_month(spark, folder), wanted)
@@ -59,5 +93,6 @@ def test_orders(spark, folder, expected, tmp_path):
         FROM {ORDERS} LEFT JOIN order_headers USING (order_id) LEFT JOIN customers USING (customer_id)""")
     labels = Clustered.of(features, "order_id", 3, 3).table
     assert_same(buyers.segment_orders(spark, folder, str(tmp_path)), labels)
-    counts = "SELECT country, count(*) AS n_orders, count(*) FILTER (cluster = -1) AS n_outliers FROM labels GROUP BY ALL"
+    counts = """SELECT country, count(*) AS n_orders, count(*) FILTER (cluster = -1) AS n_outliers
+        FROM labels GROUP BY country"""
     assert_same(Store(spark, tmp_path).read("by_country"), expected.sql(counts, labels=labels))

@@ -8,7 +8,9 @@ from tests.support.tables import assert_same
 
 def test_one_year_can_be_run_again(spark, folder, expected, tmp_path):
     assert_same(history.segment_products_by_year(spark, folder, str(tmp_path)), expected.products_by_year)
-    assert_same(history.segment_products_by_year(spark, folder, str(tmp_path), years=(2024,)), expected.products_by_year)
+    assert_same(
+        history.segment_products_by_year(spark, folder, str(tmp_path), years=(2024,)), expected.products_by_year
+    )
     assert [path.name for path in tmp_path.glob("00000002-*/labels/order_year=*")] == ["order_year=2024"]
     assert len(Store(spark, tmp_path).paths("labels")) == 2
 
@@ -26,6 +28,17 @@ def test_migration(spark, folder, expected):
     assert_same(history.segment_migration(spark, folder), wanted)
 
 
+def test_lineage(spark, folder, expected):
+    members = expected.products_by_year.to_pandas().query("cluster >= 0").groupby(["order_year", "cluster"])
+    members, wanted = members.product_id.agg(set), []
+    for (year, cluster), own in members.drop(members.index[0][0]).items():
+        previous = members[year - 1].map(own.intersection).map(len).idxmax()
+        shared = len(own & members[year - 1, previous])
+        joint = len(own | members[year - 1, previous])
+        wanted.append((year, cluster, len(own), previous if shared else None, shared, shared / joint))
+    assert_same(history.segment_lineage(spark, folder).drop("event"), wanted)
+
+
 def test_stability(spark, folder, expected):
     def pairs_sharing(*labels):
         return sum(comb(size, 2) for size in Counter(zip(*labels, strict=True)).values())

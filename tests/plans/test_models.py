@@ -51,7 +51,8 @@ def test_principal_components(spark, folder, expected, tmp_path):
 def test_every_clustered_product_meets_one_rule(spark, folder, expected):
     clustered = expected.products.labels >= 0
     values, labels = expected.products.values[clustered], expected.products.labels[clustered]
-    rules, met = by_key(models.segment_rules(spark, folder), "rule_id").to_pylist(), np.zeros(len(labels))
+    rules = by_key(models.segment_rules(spark, folder), "rule_id").to_pylist()
+    met = np.zeros(len(labels))
     assert [rule["rule_id"] for rule in rules] == list(range(1, len(rules) + 1)) and len(rules) <= 32
     for rule in rules:
         low, high = (np.array([rule[f"{name}_{side}"] for name in PRODUCT_FEATURES], float) for side in ("low", "high"))
@@ -73,7 +74,9 @@ def test_catalog_model_beats_the_commonest_label(spark, folder, expected, tmp_pa
     naive_errors = (test.cluster != Counter(train.cluster).most_common(1)[0][0]).mean()
     assert errors <= naive_errors / 3
     details = Store(spark, tmp_path).details
-    assert (details["test_accuracy"], details["commonest_label_accuracy"]) == pytest.approx((1 - errors, 1 - naive_errors))
+    assert (details["test_accuracy"], details["commonest_label_accuracy"]) == pytest.approx(
+        (1 - errors, 1 - naive_errors)
+    )
 
 
 def test_isolated_orders_score_high(spark, folder, expected):

@@ -94,7 +94,9 @@ def test_niche_products(spark, folder, expected):
 
 def test_chart_bins(spark, folder, expected):
     bins = "floor(x / 0.05)::BIGINT AS bin_x, floor(y / 0.05)::BIGINT AS bin_y"
-    wanted = expected.sql(f"SELECT cluster, {bins}, count(*) AS n_products FROM chart GROUP BY ALL", chart=chart(expected))
+    wanted = expected.sql(
+        f"SELECT cluster, {bins}, count(*) AS n_products FROM chart GROUP BY ALL", chart=chart(expected)
+    )
     assert_same(products.product_point_bins(spark, folder), wanted)
 
 
@@ -104,7 +106,8 @@ def test_quality(spark, folder, expected):
     centres, wanted = np.array([members.mean(axis=0) for members in clusters]), []
     for number, members in enumerate(clusters):
         totals = [brute_force.per_query(members, others, lambda rows: (rows**2).mean(axis=1)) for others in clusters]
-        own, other = totals.pop(number) * len(members) / max(len(members) - 1, 1), np.min(totals, axis=0)
+        own = totals.pop(number) * len(members) / max(len(members) - 1, 1)
+        other = np.min(totals, axis=0)
         silhouette = ((other - own) / np.maximum(own, other)).mean() if len(members) > 1 else 0
         radius = np.sqrt(((members - centres[number]) ** 2).sum(axis=1).mean())
         wanted.append((number, len(members), radius, brute_force.nearest_distances(centres, 2)[number, 1], silhouette))
@@ -112,7 +115,8 @@ def test_quality(spark, folder, expected):
 
 
 def test_typical_products(spark, folder, expected):
-    fit, found = expected.products, by_key(products.typical_products(spark, folder), "cluster", "rank").to_pandas()
+    fit = expected.products
+    found = by_key(products.typical_products(spark, folder), "cluster", "rank").to_pandas()
     assert set(found.cluster) == set(fit.labels) - {-1}
     for cluster, listed in found.groupby("cluster"):
         apart = np.linalg.norm(fit.points - fit.points[fit.labels == cluster].mean(axis=0), axis=1)

@@ -17,12 +17,15 @@ def is_new(expected):
 
 def test_catalog_merge_can_be_repeated(spark, folder, expected, tmp_path):
     for _ in range(2):
-        assert_same(refresh.merge_product_changes(spark, folder, str(tmp_path)), expected.sql(plain_sql.MERGED_CATALOG_SQL))
+        assert_same(
+            refresh.merge_product_changes(spark, folder, str(tmp_path)), expected.sql(plain_sql.MERGED_CATALOG_SQL)
+        )
     assert Store(spark, tmp_path).version == 2
 
 
 def test_late_change_cannot_undo_a_later_one(spark, tmp_path):
-    deleted, renamed = (7, 1, "delete", None, None, None, None, "2026-04-03"), (9, 2, "update", "New", 2, 1, 1, "2026-04-03")
+    deleted = (7, 1, "delete", None, None, None, None, "2026-04-03")
+    renamed = (9, 2, "update", "New", 2, 1, 1, "2026-04-03")
     stale = [(5, 1, "update", "Back", 1, 1, 1, "2026-04-02"), (8, 2, "update", "Same time", 1, 1, 1, "2026-04-03")]
     for feed in ([deleted, renamed, renamed], stale):
         source = write_tables(tmp_path, products=SMALL_SHOP["products"][:3], product_changes=feed)
@@ -54,7 +57,8 @@ def test_supplier_refresh_keeps_history(spark, folder, expected, tmp_path):
 
 def test_new_products_are_placed_by_the_saved_model(spark, folder, expected, is_new):
     everything = expected.products
-    model, values = Clustered.of(everything.entities.filter(~is_new), "product_id", 4, 5), everything.values[is_new]
+    model = Clustered.of(everything.entities.filter(~is_new), "product_id", 4, 5)
+    values = everything.values[is_new]
     points = brute_force.z_scores(values, model.values)
     wanted = {
         "product_id": everything.entities["product_id"].filter(is_new),

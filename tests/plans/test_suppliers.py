@@ -39,7 +39,9 @@ def test_real_prices_and_customers(spark, folder, expected):
         """WITH prices AS (
             SELECT supplier_id, avg(d.unit_price) AS price
             FROM products JOIN order_details d USING (product_id) GROUP BY ALL
-        ), reach AS (SELECT supplier_id, avg(unique_customers) AS buyers FROM products JOIN p USING (product_id) GROUP BY ALL)
+        ), reach AS (
+            SELECT supplier_id, avg(unique_customers) AS buyers FROM products JOIN p USING (product_id) GROUP BY ALL
+        )
         SELECT supplier_id, product_count, total_sales,
                coalesce(price, 0) AS avg_sale_price, coalesce(buyers, 0) AS avg_customers
         FROM s LEFT JOIN prices USING (supplier_id) LEFT JOIN reach USING (supplier_id)""",
@@ -101,14 +103,18 @@ def test_low_contribution(spark, folder, expected):
 
 def test_outlier_factors(spark, folder, expected):
     k_distance, factor = brute_force.local_outlier_factors(expected.suppliers.points, 5)
-    wanted = {"supplier_id": expected.suppliers.entities["supplier_id"], "k_distance": k_distance, "outlier_factor": factor}
+    wanted = {
+        "supplier_id": expected.suppliers.entities["supplier_id"], "k_distance": k_distance, "outlier_factor": factor
+    }
     assert_same(suppliers.supplier_outlier_factors(spark, folder), pa.table(wanted))
 
 
 def test_spanning_tree(spark, folder, expected):
     found = by_key(suppliers.supplier_spanning_tree(spark, folder), "step")
     weights = brute_force.link_weights(expected.suppliers.points, 5)
-    a, b = (np.searchsorted(expected.suppliers.entities["supplier_id"], found[end]) for end in ("supplier_a", "supplier_b"))
+    a, b = (
+        np.searchsorted(expected.suppliers.entities["supplier_id"], found[end]) for end in ("supplier_a", "supplier_b")
+    )
     assert found["step"].to_pylist() == list(range(1, len(weights))) and (a < b).all()
     np.testing.assert_allclose(found["weight"], weights[a, b], atol=1e-9)
     np.testing.assert_allclose(found["weight"], [link[0] for link in brute_force.spanning_tree(weights)], atol=1e-9)

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shoal.plans import extracts, plain_sql, tuning
+from shoal.plans import plain_sql, tuning
 from tests.support import brute_force
 from tests.support.tables import assert_same, by_key
 
@@ -15,8 +15,6 @@ def curve(expected):
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
-        (extracts.warehouse_order_lines, plain_sql.WAREHOUSE_ORDER_LINES_SQL),
-        (extracts.validate_sources, plain_sql.VALIDATION_REPORT_SQL),
         (tuning.prepared_products, plain_sql.PREPARED_PRODUCTS_SQL),
         (tuning.standardized_products, plain_sql.STANDARDIZED_PRODUCTS_SQL),
         (tuning.robustly_scaled_products, plain_sql.ROBUSTLY_SCALED_PRODUCTS_SQL),
@@ -36,7 +34,9 @@ def test_knee(spark, folder, curve):
 
 
 def test_radius_of_each_flow(spark, folder, expected):
-    flows = {("products", 5): expected.products, ("suppliers", 2): expected.suppliers, ("countries", 3): expected.countries}
+    flows = {
+        ("products", 5): expected.products, ("suppliers", 2): expected.suppliers, ("countries", 3): expected.countries
+    }
     wanted = [(*flow, len(fit.labels), fit.eps, fit.method) for flow, fit in flows.items()]
     assert_same(tuning.estimate_eps(spark, folder), wanted)
 
@@ -63,7 +63,8 @@ def test_given_radius(spark, folder, expected):
 
 
 def test_approximate_clusters_lie_between_two_exact_ones(spark, folder, expected):
-    points, found = expected.products.points, by_key(tuning.cluster_products_approx(spark, folder), "product_id")
+    points = expected.products.points
+    found = by_key(tuning.cluster_products_approx(spark, folder), "product_id")
     found = found["cluster"].to_numpy()
     (tight, tight_roles), (loose, loose_roles) = (brute_force.dbscan(points, eps, 5) for eps in (0.1, 0.11))
     assert (found[tight >= 0] >= 0).all() and (found[loose < 0] == -1).all()
@@ -89,6 +90,7 @@ def test_parameter_sweep(spark, folder, expected):
     for eps in (0.05, 0.1, 0.25, 0.75):
         for min_samples in (2, 3, 5):
             labels, roles = brute_force.dbscan(expected.suppliers.points, eps, min_samples)
-            sizes, counts = np.bincount(labels[labels >= 0]), map(roles.tolist().count, ("core", "border", "outlier"))
+            sizes = np.bincount(labels[labels >= 0])
+            counts = map(roles.tolist().count, ("core", "border", "outlier"))
             wanted.append((eps, min_samples, len(sizes), *counts, sizes.max(initial=0)))
     assert_same(tuning.supplier_parameter_sweep(spark, folder), wanted)

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from shoal.sources.store import MAX_PARTS, Append, Replace, Store, Upsert
+from shoal.sources.store import Append, Replace, Store, Upsert
 from tests.support.tables import assert_same
 
 
@@ -22,7 +22,9 @@ def test_failed_commit_leaves_the_earlier_result_and_no_trace(spark, table, tmp_
     store.commit({"t": table((1, "old"))}, run="first")
     before = set(tmp_path.rglob("*"))
     with pytest.raises(SparkRuntimeException, match="broken"):
-        store.commit({"t": table((1, "new")), "u": spark.range(1).selectExpr("int(raise_error('broken'))")}, run="second")
+        store.commit(
+            {"t": table((1, "new")), "u": spark.range(1).selectExpr("int(raise_error('broken'))")}, run="second"
+        )
     assert set(tmp_path.rglob("*")) == before
     assert_same(Store(spark, tmp_path).read("t"), [(1, "old")])
     assert store.details == {"run": "first"}
@@ -39,12 +41,14 @@ def test_only_own_superseded_folders_are_removed(spark, table, tmp_path):
 
 
 def test_upserts_and_appends_survive_compaction(spark, table, tmp_path):
-    store, last = Store(spark, tmp_path), MAX_PARTS + 1
+    store, last = Store(spark, tmp_path), 8
     for step in range(last + 1):
-        store.commit({"latest": Upsert(table((step // 4, str(step)), (None, str(step))), ["id"]), "log": Append(table((1, "")))})
+        store.commit(
+            {"latest": Upsert(table((step // 4, str(step)), (None, str(step))), ["id"]), "log": Append(table((1, "")))}
+        )
     assert_same(store.read("latest"), [(0, "3"), (1, "7"), (2, str(last)), (None, str(last))])
     assert store.read("log").count() == last + 1
-    assert len(store.paths("latest")) == len(store.paths("log")) == 2
+    assert len(store.paths("latest")) == len(store.paths("log")) == 3
 
 
 def test_replacing_some_partitions(spark, table, tmp_path):

@@ -4,7 +4,6 @@ import pytest
 
 from shoal.errors import SchemaError
 from shoal.plans.extracts import validate_sources
-from shoal.plans.flows import COUNTRIES
 from shoal.plans.plain_sql import VALIDATION_REPORT_SQL
 from shoal.sources.schemas import columns_of, conform
 from shoal.sources.store import Store
@@ -21,21 +20,13 @@ def test_every_problem_is_named(spark):
 
 def test_warehouse_lines_accept_other_number_types(spark, tmp_path):
     rows = [(1, 2, 3, Decimal("7.50"), 3, "extra"), (1, None, 3, Decimal(5), 0, ""), (1, 2, None, None, 4, "")]
-    schema = "L_ORDERKEY int, l_partkey long, l_suppkey short, l_extendedprice decimal(9,2), l_quantity int, l_note string"
+    schema = "L_ORDERKEY int, l_partkey long, l_suppkey short, l_extendedprice decimal(9,2), l_quantity int, x string"
     spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "lineitem.parquet"))
     lines = WarehouseTables(spark, tmp_path).read("order_details")
     assert [kind for _, kind in lines.dtypes] == ["bigint"] * 3 + ["double"] * 2
     assert_same(lines, [(1, 2, 3, 2.5, 3), (1, None, 3, None, 0), (1, 2, None, None, 4)])
 
 
-def test_warehouse_countries(spark, folder, expected):
-    wanted = expected.sql("""
-        SELECT n_name AS country, count(DISTINCT o_orderkey) AS total_orders
-        FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey
-        LEFT JOIN nation ON c_nationkey = n_nationkey GROUP BY ALL""")
-    assert_same(COUNTRIES.entities(spark, WarehouseTables(spark, folder)).select("country", "total_orders"), wanted)
-
-
 def test_validation_counts_and_quarantines(spark, tmp_path):
     # Made-up faults, including repeated keys.
     faults = {

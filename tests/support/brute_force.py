@@ -17,7 +17,9 @@ def distances(queries, points):
 
 def per_query(queries, points, summarize):
     """Apply `summarize` to the distance matrix, a few rows at a time."""
-    return np.concatenate([summarize(distances(part, points)) for part in np.array_split(queries, 1 + len(queries) // 16)])
+    return np.concatenate(
+        [summarize(distances(part, points)) for part in np.array_split(queries, 1 + len(queries) // 16)]
+    )
 
 
 def nearest_distances(points, k, queries=None):
@@ -89,7 +91,10 @@ def link_weights(points, min_samples):
 
 def spanning_tree(weights):
     """The (weight, a, b) links that Prim's method finds, lightest first."""
-    best, source, outside, links = weights[0].copy(), np.zeros(len(weights), int), np.arange(1, len(weights)), []
+    best = weights[0].copy()
+    source = np.zeros(len(weights), int)
+    outside = np.arange(1, len(weights))
+    links = []
     while len(outside):
         node = outside[best[outside].argmin()]
         links.append((best[node], source[node], node))

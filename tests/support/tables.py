@@ -52,8 +52,11 @@ def point_frame(spark, points, **columns):
 def awkward_points(seed, count=300, dimensions=3):
     """Blobs of very different density, a lattice full of ties, far strays, and a third that are copies of one point."""
     random, part = np.random.default_rng(seed), count // 9
-    blobs = [random.normal(random.uniform(-3, 3, dimensions), width, (part, dimensions)) for width in (0.01, 0.1, 0.3, 1)]
-    lattice, strays = random.integers(0, 4, (part, dimensions)) / 4, random.standard_cauchy((part, dimensions)) * 5
+    blobs = [
+        random.normal(random.uniform(-3, 3, dimensions), width, (part, dimensions)) for width in (0.01, 0.1, 0.3, 1)
+    ]
+    lattice = random.integers(0, 4, (part, dimensions)) / 4
+    strays = random.standard_cauchy((part, dimensions)) * 5
     return random.permutation(np.vstack([*blobs, lattice, strays, np.tile(blobs[2][0], (count - 6 * part, 1))]))
 
 
@@ -78,9 +81,12 @@ def assert_same(result, wanted):
     result = result.toArrow() if isinstance(result, DataFrame) else result
     wanted = wanted.toArrow() if isinstance(wanted, DataFrame) else wanted
     if isinstance(wanted, pa.Table):
-        found_columns, wanted_columns = ([(field.name, field.type) for field in side.schema] for side in (result, wanted))
+        found_columns, wanted_columns = (
+            [(field.name, field.type) for field in side.schema] for side in (result, wanted)
+        )
         assert found_columns == wanted_columns, f"{found_columns} != {wanted_columns}"
-    found, wanted = rows_of(result), rows_of(wanted) if isinstance(wanted, pa.Table) else _in_order(wanted)
+    found = rows_of(result)
+    wanted = rows_of(wanted) if isinstance(wanted, pa.Table) else _in_order(wanted)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}: {found[:9]}"
     for found_row, wanted_row in zip(found, wanted, strict=True):
         assert all(_equal(*pair) for pair in zip(found_row, wanted_row, strict=True)), f"{found_row} != {wanted_row}"

@@ -22,7 +22,15 @@ DIRT = {
 @pytest.mark.parametrize(
     ("flow", "rows"),
     [
-        (PRODUCTS, [(1, "Tea", 10, 3, 4, 2), (2, "Jam", 40, 1, 1, 1), (3, "Oil", 5.5, 2, 15, 2), (4, "Salt", None, 0, None, 0)]),
+        (
+            PRODUCTS,
+            [
+                (1, "Tea", 10, 3, 4, 2),
+                (2, "Jam", 40, 1, 1, 1),
+                (3, "Oil", 5.5, 2, 15, 2),
+                (4, "Salt", None, 0, None, 0),
+            ],
+        ),
         (SUPPLIERS, [(1, "North", 3, 13, 34, 3), (2, "South", 1, 30, 6, 2), (3, "Idle", 0, 0, 0, 0)]),
         (SUPPLIERS_BY_SALES, [(1, 3, 13, 17.5, 1), (2, 1, 30, 5.5, 2), (3, 0, 0, 0, 0)]),
         (COUNTRIES, [("X", 3, 45.6, 4.6), ("Y", 1, 100, 20)]),
@@ -49,4 +57,6 @@ def test_plans_stay_in_the_jvm_and_read_only_needed_columns(spark, folder, capsy
     flow.entities(spark, folder).explain("formatted")
     plan = capsys.readouterr().out
     assert "partial_" in plan
-    assert not [word for word in ("Python", "Arrow", "Cartesian", "NestedLoop", "Expand", "recorded_at") if word in plan]
+    assert not [
+        word for word in ("Python", "Arrow", "Cartesian", "NestedLoop", "Expand", "recorded_at") if word in plan
+    ]

@@ -22,14 +22,16 @@ def test_kmeans_with_fewer_distinct_points_than_segments(spark):
 def test_projection_of_constant_features(spark):
     frame, axes = point_frame(spark, [(1, 2)] * 3)
     space = FeatureSpace.of(frame, "id", axes)
-    assert_same(fit_projection(space).apply(space.points.frame).select("pc1", "pc2", "explained_share"), [(0, 0, None)] * 3)
+    assert_same(
+        fit_projection(space).apply(space.points.frame).select("pc1", "pc2", "explained_share"), [(0, 0, None)] * 3
+    )
 
 
 def test_rules_are_as_few_as_needed_and_as_good_as_allowed(spark):
     frame, axes = point_frame(spark, range(100), cluster=[7] * 50 + [3] * 10 + [4] * 40)
     assert_same(
         learn_rules(staged(frame), "id", axes),
-        [(1, None, 49.5, 7, 50, 50), (2, 49.5, 59.5, 3, 10, 10), (3, 59.5, None, 4, 40, 40)],
+        [(1, None, 49.50005, 7, 50, 50), (2, 49.50005, 59.50005, 3, 10, 10), (3, 59.50005, None, 4, 40, 40)],
     )
     assert sum(row.n_correct for row in learn_rules(staged(frame), "id", axes, max_rules=2).collect()) == 90
     assert_same(learn_rules(staged(frame.where("cluster = 3")), "id", axes), [(1, None, None, 3, 10, 10)])
