@@ -70,11 +70,13 @@ def agreement(pairs: DataFrame, by: str, first: str, second: str) -> DataFrame:
     """Per group, the `size`, the `adjusted_rand` index of two label columns, and `n_outliers_both`.
 
     The pairs of entities are counted from the table of label counts, in exact decimal arithmetic.
+    Rows that lack either label take no part.
     """
     group, first, second = quote(by), quote(first), quote(second)
     tallies = {"both": (first, second), "first": (first, "null"), "second": ("null", second)}
     stacked = ", ".join(f"'{kind}', bigint({a}), bigint({b})" for kind, (a, b) in tallies.items())
-    cells = pairs.selectExpr(group, f"stack(3, {stacked}) AS (kind, a, b)").groupBy(group, "kind", "a", "b").count()
+    labelled = pairs.where(f"{first} IS NOT NULL AND {second} IS NOT NULL")
+    cells = labelled.selectExpr(group, f"stack(3, {stacked}) AS (kind, a, b)").groupBy(group, "kind", "a", "b").count()
     together = "CAST(count AS decimal(16, 0)) * CAST(count - 1 AS decimal(16, 0))"
     totals = cells.groupBy(group).agg(
         *named(**{f"in_{kind}": f"double(sum({together}) FILTER (WHERE kind = '{kind}'))" for kind in tallies}),

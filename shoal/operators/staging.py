@@ -46,10 +46,10 @@ def staged(frame: DataFrame, **totals: str) -> Sized:
     return _observed(frame, totals, checkpoint)
 
 
-def measured(frame: DataFrame) -> Sized:
-    """Take the size of a table that is already stored."""
-    size = frame.agg(*named(**_size_totals(frame))).first()
-    return Sized(frame, size.rows, size.text_bytes)
+def measured(frame: DataFrame, **totals: str) -> Sized:
+    """Take the size and the named aggregates of a table that is already stored."""
+    seen = frame.agg(*named(**_size_totals(frame), **totals)).first().asDict()
+    return Sized(frame, seen.pop("rows"), seen.pop("text_bytes"), seen)
 
 
 @contextmanager

@@ -1,56 +1,71 @@
-"""Join orders and their lines as both arrive, and keep each country's monthly ordering pattern current."""
+"""Join orders and their lines as both arrive, and keep each country's monthly ordering pattern current.
+
+The two streams meet batch by batch, and what is still waiting is kept in published tables. A
+stateful stream join would hold every line for the whole matching window, and all lines of a huge
+order in one task. Here only the lines without a header wait, and hot orders are salted.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoal.features.orders import PATTERN_FROM_TOTALS, PATTERN_TOTALS
 from shoal.features.totals import added_up
-from shoal.functions.sql import ORDER_MONTH, named
-from shoal.operators.staging import staged
-from shoal.sources.store import Append, Change, Store, Upsert
-from shoal.streaming.runner import Pace, no_rows, read_arrivals, start, with_event_time
+from shoal.functions.sql import ORDER_MONTH, named, timestamp
+from shoal.operators.joins import lookup
+from shoal.operators.staging import Sized, checkpoint, measured
+from shoal.sources.schemas import columns_of
+from shoal.sources.store import Append, Change, Replace, Store, Upsert
+from shoal.streaming.runner import Pace, no_rows, read_arrivals, read_clock, start
 
-MATCH_HOURS = 14 * 24
+MATCH_DAYS = 14
 
+_LINE_COLUMNS = list(columns_of("order_details", "recorded_at"))
 _MONTH_KEY = ["order_month", "country"]
 _MONTH_TOTALS = ["n_lines", "total_orders", *PATTERN_TOTALS]
 _MONTHS = (
     "order_month date, country string, n_lines bigint, total_orders bigint, "
     "amount_sum double, amount_count bigint, quantity_sum double, quantity_count bigint"
 )
-_COUNTED_ORDERS = "order_id bigint, header_time timestamp"
 
 
 def start_country_months(
-    customers: DataFrame,
-    headers_folder: str,
-    lines_folder: str,
-    output: str,
-    pace: Pace = Pace(),
-    order_parts: int = 4,
+    customers: DataFrame, headers_folder: str, lines_folder: str, output: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Maintain the totals that `read_country_months` reports.
 
-    A line counts if its order's header is recorded at most 14 days before or after it. The other
-    lines go to the table `unmatched_lines` once that time has passed. The lines of each order are
-    dealt out over `order_parts` join keys, so that a huge order does not fill one task's state.
+    A line counts if its order's header is recorded at most 14 days before or after it. It goes to
+    the table `unmatched_lines` if the header is further off, or if the headers have moved on by that
+    time plus the allowed lateness without it.
     """
     store = Store(customers.sparkSession, output)
     lines = read_arrivals(store.spark, lines_folder, pace, "order_details", "recorded_at")
     headers = read_arrivals(store.spark, headers_folder, pace, "order_headers", "order_date", "recorded_at")
-    joined = _match(with_event_time(lines, output, pace), with_event_time(headers, output, pace), order_parts)
-
+    # A tick of the clock is a header without an order. The day lets readers skip old files.
+    headers = headers.unionByName(read_clock(store.spark, output), allowMissingColumns=True).selectExpr(
+        "order_id",
+        "customer_id",
+        f"{ORDER_MONTH} AS order_month",
+        "recorded_at AS header_time",
+        "to_date(recorded_at) AS header_day",
+    )
     if not store.version:
-        empty = {"months": _MONTHS, "counted_orders": _COUNTED_ORDERS, "unmatched_lines": lines.schema}
-        store.commit({table: no_rows(store.spark, schema) for table, schema in empty.items()})
+        schemas = {
+            "months": _MONTHS,
+            "headers": headers.schema,
+            "counted_orders": "order_id bigint, header_day date",
+            "waiting_lines": lines.schema,
+            "unmatched_lines": lines.schema,
+        }
+        store.commit({table: no_rows(store.spark, schema) for table, schema in schemas.items()})
 
     def changes_for(batch: DataFrame) -> dict[str, Change]:
-        changes = _add_to_months(store, batch.where("header_time IS NOT NULL"), customers)
-        unmatched = batch.where("header_time IS NULL AND NOT is_tick").select(lines.columns)
-        return {**changes, "unmatched_lines": Append(unmatched)}
+        new_lines = batch.where("header_time IS NULL").select(_LINE_COLUMNS)
+        new_headers = batch.where("header_time IS NOT NULL").select(headers.columns)
+        open_lines = measured(store.read("waiting_lines").union(new_lines), oldest="min(recorded_at)")
+        settled = _match(store, open_lines, new_headers, customers, pace.lateness) if open_lines.rows else {}
+        return {"headers": Append(new_headers), **settled}
 
-    return start(joined, store, "append", changes_for, pace)
+    return start(lines.unionByName(headers, allowMissingColumns=True), store, "append", changes_for, pace)
 
 
 def read_country_months(spark: SparkSession, output: str) -> DataFrame:
@@ -58,48 +73,44 @@ def read_country_months(spark: SparkSession, output: str) -> DataFrame:
     return Store(spark, output).read("months").selectExpr(*_MONTH_KEY, "n_lines", *PATTERN_FROM_TOTALS)
 
 
-def _match(lines: DataFrame, headers: DataFrame, parts: int) -> DataFrame:
-    # The ticks of the two sides get different parts, so that they match nothing.
-    lines = lines.selectExpr("*", f"if(is_tick, -1, pmod(hash(product_id, recorded_at), {parts})) AS part")
-    headers = headers.selectExpr(
-        "order_id AS header_id",
-        "event_time AS header_time",
-        "recorded_at AS header_recorded_at",
-        "customer_id",
-        f"{ORDER_MONTH} AS order_month",
-        f"explode(if(is_tick, array(-2), sequence(0, {parts - 1}))) AS header_part",
+def _match(store: Store, lines: Sized, new_headers: DataFrame, customers: DataFrame, lateness: str) -> dict:
+    """Sort the open lines into those that count, those that never will, and those that wait on."""
+    window = f"INTERVAL {24 * MATCH_DAYS} HOURS"
+    is_recent = f"header_day >= to_date({timestamp(lines.totals['oldest'])} - {window})"
+    headers = measured(store.read("headers").where(is_recent).union(new_headers), newest="max(header_time)")
+    joined = checkpoint(lookup(lines.frame, headers, ["order_id"], "left"))
+
+    is_matched = f"abs(header_time - recorded_at) <= {window}"
+    is_overdue = "false"
+    if headers.rows:
+        is_overdue = f"recorded_at + {window} + INTERVAL '{lateness}' < {timestamp(headers.totals['newest'])}"
+    is_unmatched = f"coalesce(NOT {is_matched}, {is_overdue})"
+    counted = store.read("counted_orders").where(is_recent)
+    return {
+        **_add_to_months(store.read("months"), joined.where(is_matched), counted, customers),
+        "unmatched_lines": Append(joined.where(is_unmatched).select(_LINE_COLUMNS)),
+        "waiting_lines": Replace(joined.where(f"header_time IS NULL AND NOT {is_unmatched}").select(_LINE_COLUMNS)),
+    }
+
+
+def _add_to_months(months: DataFrame, matched: DataFrame, counted: DataFrame, customers: DataFrame) -> dict:
+    """Add matched lines to their months. An order counts in the first batch that matches it."""
+    orders = checkpoint(
+        matched.groupBy("order_id", "header_day", "customer_id", "order_month")
+        .agg(*named(n_lines="count(*)", **PATTERN_TOTALS))
+        .join(counted.selectExpr("order_id", "true AS is_counted"), "order_id", "left")
+        .selectExpr("*", "bigint(is_counted IS NULL) AS total_orders")
     )
-    # The stamps decide. Event time only bounds the state, with room for the session zone's clock changes.
-    exact = f"INTERVAL {MATCH_HOURS} HOURS"
-    loose = f"INTERVAL {MATCH_HOURS + 3} HOURS"
-    conditions = [
-        "order_id = header_id AND part = header_part",
-        f"coalesce(abs(header_recorded_at - recorded_at) <= {exact}, false)",
-        f"header_time >= event_time - {loose} AND header_time <= event_time + {loose}",
-    ]
-    joined = lines.join(headers, F.expr(" AND ".join(conditions)), "left")
-    return joined.drop("header_id", "header_recorded_at", "header_part", "part", "event_time")
-
-
-def _add_to_months(store: Store, matched: DataFrame, customers: DataFrame) -> dict[str, Change]:
-    """Add a batch's matched lines to their months. An order counts in the first batch that matches it."""
-    per_order = matched.groupBy("order_id", "header_time", "customer_id", "order_month")
-    orders = staged(per_order.agg(*named(n_lines="count(*)", **PATTERN_TOTALS)), oldest="unix_micros(min(header_time))")
-    if not orders.rows:
-        return {}
-    counted = store.read("counted_orders").where(f"header_time >= timestamp_micros({orders.totals['oldest']})")
-    marked = orders.frame.join(counted.selectExpr("order_id", "true AS is_counted"), "order_id", "left")
-    marked = marked.selectExpr("*", "bigint(is_counted IS NULL) AS total_orders")
-
-    per_customer = marked.groupBy("customer_id", "order_month").agg(*added_up(_MONTH_TOTALS))
-    months = (
-        per_customer.join(customers, "customer_id")
+    totals = (
+        orders.groupBy("customer_id", "order_month")
+        .agg(*added_up(_MONTH_TOTALS))
+        .join(customers, "customer_id")
         .selectExpr(*_MONTH_KEY, *_MONTH_TOTALS, "true AS is_touched")
-        .unionByName(store.read("months"), allowMissingColumns=True)
+        .unionByName(months, allowMissingColumns=True)
         .groupBy(*_MONTH_KEY)
         .agg(*added_up(_MONTH_TOTALS), *named(is_touched="bool_or(is_touched)"))
     )
     return {
-        "months": Upsert(months.where("is_touched").drop("is_touched"), _MONTH_KEY),
-        "counted_orders": Append(marked.where("is_counted IS NULL").select(counted.columns)),
+        "months": Upsert(totals.where("is_touched").drop("is_touched"), _MONTH_KEY),
+        "counted_orders": Append(orders.where("is_counted IS NULL").select(counted.columns)),
     }

@@ -5,27 +5,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoal.features.orders import ORDER_FEATURES, order_features
-from shoal.functions.sql import LINE_AMOUNT, OUTLIER, named, timestamp
+from shoal.functions.sql import LINE_AMOUNT, OUTLIER, named
 from shoal.operators.joins import lookup
 from shoal.operators.model import DensityModel
 from shoal.operators.staging import staged
 from shoal.plans.flows import ORDERS
 from shoal.sources.schemas import schema_of
 from shoal.sources.store import Append, Change, Store
-from shoal.streaming.runner import Pace, no_rows, read_arrivals, start, with_event_time
+from shoal.streaming.runner import Pace, no_rows, read_arrivals, read_clock, start
 
 _BURST = (
     "order_id bigint, started_at timestamp_ntz, amount double, units double, product_count bigint, is_outlier boolean"
 )
 
+# Watermarks need an instant. Stamps carry no zone, so they count as UTC in any session time zone.
+_EVENT_TIME = "timestamp_seconds(CAST(recorded_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(24, 6)))"
+_CLOCK_HOUR = "unix_date(to_date(recorded_at)) * 24L + hour(recorded_at)"
+_DELIVERED_AT = "_metadata.file_modification_time"
+
 
 def fit_order_model(past_lines: DataFrame, output: str) -> None:
     """Cluster the orders in past lines, and save the model that `start_order_alerts` judges by."""
-    spark = past_lines.sparkSession
     fitted = ORDERS.fit(order_features(past_lines))
     DensityModel.of(fitted).save(f"{output}/model")
-    nothing_yet = no_rows(spark, _BURST)
-    Store(spark, output).commit({"bursts": nothing_yet, "alerts": nothing_yet}, **fitted.facts)
+    nothing_yet = no_rows(past_lines.sparkSession, _BURST)
+    Store(past_lines.sparkSession, output).commit({"bursts": nothing_yet, "alerts": nothing_yet}, **fitted.facts)
 
 
 def start_order_alerts(spark: SparkSession, lines_folder: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -34,24 +38,32 @@ def start_order_alerts(spark: SparkSession, lines_folder: str, output: str, pace
     A burst is a run of an order's lines without a gap of more than one hour. It is unusual if no
     core point of the model lies within `eps`.
     """
-    store = Store(spark, output)
     model = DensityModel.load(spark, f"{output}/model")
 
     def changes_for(finished: DataFrame) -> dict[str, Change]:
-        bursts = model.assign(_with_product_counts(finished.where("NOT is_tick"), lines_folder))
+        bursts = model.assign(_with_product_counts(finished.where("order_id IS NOT NULL"), lines_folder))
         judged = bursts.selectExpr("order_id", "started_at", *ORDER_FEATURES, f"cluster = {OUTLIER} AS is_outlier")
         return {"bursts": Append(judged), "alerts": Append(judged.where("is_outlier"))}
 
-    lines = with_event_time(read_arrivals(spark, lines_folder, pace, "order_details", "recorded_at"), output, pace)
-    sessions = lines.groupBy("order_id", "is_tick", F.session_window("event_time", "1 hour")).agg(
-        *named(
-            started_at="min(recorded_at)",
-            ended_at="max(recorded_at)",
-            amount=f"coalesce(sum({LINE_AMOUNT}), 0)",
-            units="coalesce(sum(quantity), 0)",
-        )
+    totals = named(
+        started_at="min(recorded_at)",
+        amount=f"coalesce(sum({LINE_AMOUNT}), 0)",
+        units="coalesce(sum(quantity), 0)",
+        first_hour=f"min({_CLOCK_HOUR})",
+        last_hour=f"max({_CLOCK_HOUR})",
+        first_delivery="min(delivered_at)",
+    )
+    sessions = (
+        read_arrivals(spark, lines_folder, pace, "order_details", "recorded_at")
+        .selectExpr("*", f"{_DELIVERED_AT} AS delivered_at")
+        .unionByName(read_clock(spark, output), allowMissingColumns=True)
+        .selectExpr("*", f"{_EVENT_TIME} AS event_time")
+        .withWatermark("event_time", pace.lateness)
+        .groupBy("order_id", F.session_window("event_time", "1 hour"))
+        .agg(*totals)
+        .drop("session_window")
     )
-    return start(sessions.drop("session_window"), store, "append", changes_for, pace)
+    return start(sessions, Store(spark, output), "append", changes_for, pace)
 
 
 def read_bursts(spark: SparkSession, output: str) -> DataFrame:
@@ -61,20 +73,18 @@ def read_bursts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _with_product_counts(bursts: DataFrame, lines_folder: str) -> DataFrame:
-    """Count the distinct products of finished bursts from the arrived files of their time span.
+    """Count the distinct products of finished bursts, from just the files delivered since they began.
 
     A set of products in the stream's state would have no bound. Two bursts of an order are more than
     an hour apart, so the order and the clock hour of a line tell its burst.
     """
-
-    def hour(stamp: str) -> str:
-        return f"unix_date(to_date({stamp})) * 24L + extract(HOUR FROM {stamp})"
-
-    hours = bursts.selectExpr("*", f"explode(sequence({hour('started_at')}, {hour('ended_at')})) AS hour")
-    hours = staged(hours, first="string(min(started_at))", last="string(max(ended_at))")
-    first, last = hours.totals["first"], hours.totals["last"]
-    lines = bursts.sparkSession.read.schema(schema_of("order_details", "recorded_at")).parquet(str(lines_folder))
-    in_span = f"recorded_at BETWEEN {timestamp(first)} AND {timestamp(last)}" if first else "false"
-    items = lines.where(in_span).selectExpr("order_id", f"{hour('recorded_at')} AS hour", "product_id")
-    counted = lookup(items, hours, ["order_id", "hour"]).groupBy("order_id", "started_at", "amount", "units")
-    return counted.agg(*named(product_count="count(DISTINCT product_id)"))
+    hours = bursts.selectExpr("*", "explode(sequence(first_hour, last_hour)) AS hour")
+    hours = staged(hours, since="coalesce(unix_micros(min(first_delivery)), 0)")
+    items = (
+        bursts.sparkSession.read.schema(schema_of("order_details", "recorded_at"))
+        .parquet(str(lines_folder))
+        .where(f"{_DELIVERED_AT} >= timestamp_micros({hours.totals['since']})")
+        .selectExpr("order_id", f"{_CLOCK_HOUR} AS hour", "product_id")
+    )
+    per_burst = lookup(items, hours, ["order_id", "hour"]).groupBy("order_id", "started_at", "amount", "units")
+    return per_burst.agg(*named(product_count="count(DISTINCT product_id)"))

@@ -1,4 +1,4 @@
-"""What all streams share: reading arrivals, event time, and committing each batch exactly once."""
+"""What all streams share: reading arrivals, keeping time, and committing each batch exactly once."""
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -19,18 +19,17 @@ from shoal.sources.store import Change, Store
 PROGRESS = "progress"
 CLOCK = "clock"
 
-# State lives on disk rather than on the heap, unless the session has made its own choice.
+# State lives on disk rather than on the heap, and sessions are merged before their shuffle, unless
+# the Spark session has made its own choice.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# Watermarks need an instant. Stamps carry no zone, so they count as UTC in any session time zone.
-_EVENT_TIME = "timestamp_seconds(CAST(recorded_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(24, 6))) AS event_time"
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -52,14 +51,9 @@ def read_arrivals(spark: SparkSession, folder: str, pace: Pace, table: str, *ext
     return spark.readStream.schema(schema_of(table, *extras)).options(**options).parquet(str(folder))
 
 
-def with_event_time(arrivals: DataFrame, output: str, pace: Pace) -> DataFrame:
-    """Add a watermarked `event_time`, and mix in the rows of `advance_clock`, marked by `is_tick`."""
-    spark = arrivals.sparkSession
-    folder = Folder(arrivals.sparkSession, output)
-    ticks = spark.readStream.schema("recorded_at timestamp_ntz").parquet(folder.ensure(CLOCK))
-    rows = arrivals.selectExpr("*", "false AS is_tick")
-    mixed = rows.unionByName(ticks.selectExpr("*", "true AS is_tick", "0L AS order_id"), allowMissingColumns=True)
-    return mixed.selectExpr("*", _EVENT_TIME).withWatermark("event_time", pace.lateness)
+def read_clock(spark: SparkSession, output: str) -> DataFrame:
+    """The ticks of `advance_clock`, as a stream with the one column `recorded_at`."""
+    return spark.readStream.schema("recorded_at timestamp_ntz").parquet(Folder(spark, output).ensure(CLOCK))
 
 
 def advance_clock(spark: SparkSession, output: str, now: str | datetime) -> None:

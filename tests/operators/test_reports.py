@@ -89,7 +89,8 @@ def test_lineage_events(spark):
 
 def test_agreement_ignores_numbering(spark):
     labellings = {
-        "renumbered": ([0, 0, 1, -1], [5, 5, 2, -1]), "crossed": ([0, 0, 1, 1], [0, 1, 0, 1]), "one": ([0], [0])
+        "renumbered": ([0, 0, 1, -1], [5, 5, 2, -1]), "crossed": ([0, 0, 1, 1], [0, 1, 0, 1]), "one": ([0], [0]),
+        "unlabelled": ([None, None], [0, 1])
     }
     rows = [(name, *pair) for name, both in labellings.items() for pair in zip(*both, strict=True)]
     found = agreement(spark.createDataFrame(rows, "g string, a long, b long"), "g", "a", "b")

@@ -31,7 +31,9 @@ def test_migration(spark, folder, expected):
 def test_lineage(spark, folder, expected):
     members = expected.products_by_year.to_pandas().query("cluster >= 0").groupby(["order_year", "cluster"])
     members, wanted = members.product_id.agg(set), []
-    for (year, cluster), own in members.drop(members.index[0][0]).items():
+    for (year, cluster), own in members.items():
+        if year - 1 not in members.index.levels[0]:
+            continue
         previous = members[year - 1].map(own.intersection).map(len).idxmax()
         shared = len(own & members[year - 1, previous])
         joint = len(own | members[year - 1, previous])
