@@ -22,18 +22,26 @@ def with_headers(lines: DataFrame, headers: DataFrame, how: str = "left") -> Dat
     return lookup(lines, measured(headers), ["order_id"], how)
 
 
-def product_totals(sales: DataFrame, by: Sequence[str] = (), **latest: str) -> DataFrame:
-    """The `PRODUCT_TOTALS` of each sold product, from lines that carry their `customer_id`.
+def product_reach(sales: DataFrame, by: Sequence[str] = (), latest: Sequence[str] = ()) -> DataFrame:
+    """The `order_count` and `unique_customers` of each sold product, from lines `with_headers`.
 
-    Each keyword adds the largest value of an expression over the product's lines.
+    The header columns in `by` divide the result, and of those in `latest` it keeps the largest value.
     """
     keys = [*by, "product_id"]
-    largest = {name: f"max({value})" for name, value in latest.items()}
-    again = [*added_up(LINE_TOTALS), *named(**{name: f"max({name})" for name in latest})]
-    orders = sales.groupBy(*keys, "customer_id", "order_id").agg(*named(**LINE_TOTALS, **largest))
-    customers = orders.groupBy(*keys, "customer_id").agg(*again, *named(order_count="count(order_id)"))
+    largest = named(**{column: f"max({column})" for column in latest})
+    orders = sales.select(*keys, "customer_id", "order_id", *latest).distinct()
+    customers = orders.groupBy(*keys, "customer_id").agg(*named(order_count="count(*)"), *largest)
     counts = named(order_count="sum(order_count)", unique_customers="count(customer_id)")
-    return customers.groupBy(*keys).agg(*again, *counts)
+    return customers.groupBy(*keys).agg(*counts, *largest)
+
+
+def product_totals(lines: DataFrame, headers: DataFrame, **further: str) -> DataFrame:
+    """The `PRODUCT_TOTALS` of each sold product, and any `further` aggregates over its lines.
+
+    Prices and quantities are summed straight from the scan, so only ids go through the large shuffles.
+    """
+    sales = with_headers(lines.select("order_id", "product_id"), headers.select("order_id", "customer_id"))
+    return lines.groupBy("product_id").agg(*named(**LINE_TOTALS, **further)).join(product_reach(sales), "product_id")
 
 
 def features_from_totals(totals: DataFrame) -> DataFrame:
@@ -54,7 +62,7 @@ def product_features(products: DataFrame, lines: DataFrame, headers: DataFrame)
     line and null without values. `order_count` counts distinct orders, with or without a header,
     and `unique_customers` their distinct known buyers.
     """
-    totals = product_totals(with_headers(lines, headers.select("order_id", "customer_id")))
+    totals = product_totals(lines, headers)
     return features_from_totals(products.select("product_id", "product_name").join(totals, "product_id", "left"))
 
 
@@ -64,15 +72,16 @@ def yearly_product_features(
     """The features per `order_year`, for the products sold in it. Undated orders are left out."""
     dated = headers.selectExpr("order_id", "customer_id", f"{ORDER_YEAR} AS order_year")
     dated = dated.where(dated.order_year.isNotNull() if years is None else dated.order_year.isin(list(years)))
-    totals = product_totals(with_headers(lines, dated, "inner"), by=["order_year"])
+    sales = with_headers(lines, dated, "inner")
+    keys = ["order_year", "product_id"]
+    totals = sales.groupBy(keys).agg(*named(**LINE_TOTALS)).join(product_reach(sales, by=["order_year"]), keys)
     known = totals.join(products.select("product_id"), "product_id", "semi")
     return features_from_totals(known).select("order_year", "product_id", *PRODUCT_FEATURES)
 
 
 def features_with_novelty(products: DataFrame, lines: DataFrame, headers: DataFrame, since: str) -> DataFrame:
     """The features with `is_new`: the product has lines, and none was recorded before `since`."""
-    sales = with_headers(lines, headers.select("order_id", "customer_id"))
-    totals = product_totals(sales, sold_before=f"recorded_at < {timestamp(since)}")
+    totals = product_totals(lines, headers, sold_before=f"min(recorded_at) < {timestamp(since)}")
     features = features_from_totals(products.select("product_id").join(totals, "product_id", "left"))
     return features.selectExpr("product_id", *PRODUCT_FEATURES, "sold_before IS FALSE AS is_new")
 

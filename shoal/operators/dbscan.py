@@ -26,6 +26,7 @@ from shoal.operators.ordering import number_rows
 from shoal.operators.scaling import require_numeric, require_unique
 from shoal.operators.staging import Sized, checkpoint, staged
 from shoal.operators.tiles import MAX_COORDINATE, TiledPoints, is_point, point_of, with_ids
+from shoal.session import task_count
 
 # A distance equal to eps counts whatever rounding makes of it. It matters because a radius taken
 # from the k-distance curve is itself the distance of some pair.
@@ -183,6 +184,8 @@ def _number_cells(cores: DataFrame, key: str, coordinates: Sequence[str]) -> Siz
     members = cells.frame.join(components.frame, "node", "left")
     keys = cell_keys(coordinates)
     members = checkpoint(members.selectExpr(*keys, "first_key", "coalesce(component, node) AS component"))
-    clusters = staged(members.groupBy("_group", "component").agg(*named(first_key="min(first_key)")))
+    clusters = cells.derive(members.groupBy("_group", "component").agg(*named(first_key="min(first_key)")))
+    if task_count(cores.sparkSession, clusters.rows) > 1:
+        clusters = staged(clusters.frame)
     numbers = number_rows(clusters, ["first_key"], "cluster", ["_group"]).select("component", "cluster")
     return cells.derive(lookup(members, clusters.derive(numbers), ["component"]).select(*keys, "cluster"))

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoal.features.products import (
     PRODUCT_FEATURES,
     features_from_summaries,
-    features_from_totals,
     monthly_summaries,
-    product_totals,
+    product_reach,
     seasonal_profiles,
     with_headers,
 )
@@ -122,10 +121,10 @@ def slow_selling_products(spark: SparkSession, source: Source, percent: int = 20
     """List the given percentage of products with the fewest orders, ties included, and their last order day."""
     tables = open_tables(spark, source)
     products = tables.read("products").select("product_id", "product_name")
-    sales = with_headers(tables.read("order_details"), tables.read("order_headers", "order_date"))
-    totals = product_totals(sales, last_order_day="to_date(order_date)")
-    columns = "product_id", "product_name", "order_count", "unique_customers", "last_order_day"
-    activity = checkpoint(features_from_totals(products.join(totals, "product_id", "left")).select(*columns))
+    headers = tables.read("order_headers", "order_date")
+    days = headers.selectExpr("order_id", "customer_id", "to_date(order_date) AS last_order_day")
+    reach = product_reach(with_headers(tables.read("order_details"), days), latest=["last_order_day"])
+    activity = checkpoint(products.join(reach, "product_id", "left").fillna(0, ["order_count", "unique_customers"]))
     threshold = lower_quantile(activity, "order_count", percent) or 0
     return activity.where(f"order_count <= {threshold}").selectExpr("*", f"{threshold}L AS threshold")
 

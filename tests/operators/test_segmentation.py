@@ -5,6 +5,7 @@ from shoal.errors import DataError, SchemaError
 from shoal.operators.geometry import cluster_quality, explain_outliers, most_similar
 from shoal.operators.model import DensityModel
 from shoal.operators.segmentation import FeatureSpace, segment, segment_groups
+from shoal.session import MIN_TASK_ROWS
 from tests.support.expected import clustered_by_group
 from tests.support.tables import assert_same, by_key, point_frame
 
@@ -50,6 +51,16 @@ def test_groups_of_very_different_size(spark, spread_out):
     assert_same(segment_groups(frame, "id", axes, ["g"], 3), clustered_by_group(frame.toArrow(), "g", "id", 2, 3))
 
 
+def test_many_random_shapes_side_by_side(spark, settings):
+    settings({MIN_TASK_ROWS: 500})
+    random = np.random.default_rng(0)
+    shapes = [random.normal, random.uniform, random.lognormal, lambda size: random.normal(size=size).cumsum(axis=0)]
+    groups = [shapes[number % 4](size=(size, 3)) for number, size in enumerate(random.integers(3, 200, 120))]
+    frame, axes = point_frame(spark, np.vstack(groups), g=np.arange(120).repeat([len(group) for group in groups]))
+    frame = frame.select("g", "id", *axes)
+    assert_same(segment_groups(frame, "id", axes, ["g"], 4), clustered_by_group(frame.toArrow(), "g", "id", 3, 4))
+
+
 def test_saved_model_places_new_rows(spark, two_groups, tmp_path):
     DensityModel.of(two_groups).save(tmp_path)
     model, unit = DensityModel.load(spark, tmp_path), np.std(TWO_GROUPS)
