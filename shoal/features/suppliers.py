@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from shoal.features.products import product_totals, with_headers
+from shoal.features.products import product_totals
 from shoal.features.totals import MEAN_PRICE, PRICE_TOTALS, added_up
 from shoal.functions.sql import named
 from shoal.operators.joins import lookup
@@ -45,7 +45,7 @@ def supplier_sales_features(
     `avg_sale_price` is the mean price over all lines of its products, and `avg_customers` the mean
     number of distinct buyers per product, an unsold one counting as 0.
     """
-    totals = product_totals(with_headers(lines, headers.select("order_id", "customer_id")))
+    totals = product_totals(lines, headers)
     ranges = (
         products.join(totals, "product_id", "left")
         .groupBy("supplier_id")

@@ -64,7 +64,7 @@ def approximate_dbscan(space: FeatureSpace, eps: float, min_samples: int, slack:
 
 
 def approximate_most_similar(
-    vectors: DataFrame, key: str, vector: str, count: int, rotations: int = 6, seed: int = 0
+    vectors: DataFrame, key: str, vector: str, count: int, rotations: int = 4, seed: int = 0
 ) -> DataFrame:
     """For each whole-number `key`, `count` others with a near `vector`: `rank`, `similar_id`, true `distance`.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from shoal.functions.sql import named
 from shoal.operators.joins import HotKeys, lookup
 from shoal.operators.staging import Sized, checkpoint, measured, staged
+from shoal.session import MAX_TASKS
 
 BULK_ORDER_LINES = 1000
 
@@ -109,5 +110,7 @@ def _overlaps(bulk_items: DataFrame, classes: Sized, task_classes: int) -> Sized
     held = lookup(bulk_items.selectExpr("order_id", "product_id AS class"), classes.select("class"), ["class"], "semi")
     held = checkpoint(held)
     hot = HotKeys.find(held, ["order_id"], task_classes)
-    met = hot.deal(held).join(hot.copy(held.withColumnRenamed("class", "other")), ["order_id", "_salt"])
+    tasks = min(held.sparkSession.sparkContext.defaultParallelism + hot.salts, MAX_TASKS)
+    dealt = hot.deal(held).repartition(tasks, "order_id", "_salt")
+    met = dealt.join(hot.copy(held.withColumnRenamed("class", "other")), ["order_id", "_salt"])
     return staged(met.groupBy("class", "other").agg(*named(orders="count(*)")))

@@ -107,6 +107,6 @@ def drift(history: DataFrame, period: str, features: Sequence[str]) -> DataFrame
     tally = staged(sides.groupBy(*keys, "value").agg(*counts))
     sizes = tally.frame.groupBy(*keys).agg(*named(n_from="sum(earlier)", n_to="sum(later)"))
     through = running(tally, ["value"], {"earlier_through": "earlier", "later_through": "later"}, keys)
-    shares = lookup(through, staged(sizes.where("n_from > 0 AND n_to > 0")), keys)
+    shares = lookup(through, staged(sizes.where("n_from > 0 AND n_to > 0")), keys, like=tally.frame)
     gap = "max(abs(earlier_through / n_from - later_through / n_to))"
     return shares.groupBy(*keys, "n_from", "n_to").agg(*named(max_gap=gap))

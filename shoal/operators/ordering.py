@@ -34,9 +34,9 @@ def running(
 
     ranged = checkpoint(ranged)
     carries = Sized(_carries(ranged, values, by, how), ranges, table.text_bytes)
-    scanned = lookup(ranged.select("*", *within_range), carries, keys, "left", null_safe=True, like=ranged)
+    scanned = ranged.repartitionById(ranges, "_range").select("*", *within_range)
     results = {name: _WITH_CARRY[how].format(own=name, carry=f"_carry_{name}") for name in values}
-    return scanned.select(*columns, *named(**results))
+    return lookup(scanned, carries, keys, "left", null_safe=True, like=ranged).select(*columns, *named(**results))
 
 
 def _carries(ranged: DataFrame, values: Mapping[str, str], by: Sequence[str], how: str) -> DataFrame:
@@ -68,7 +68,8 @@ def exact_quantiles(frame: DataFrame, by: Sequence[str], value: str, quantiles:
     groups = [quote(column) for column in by]
     tally = staged(frame.groupBy(*groups, *named(_value=quote(value))).agg(*named(_copies="count(*)")))
     sizes = staged(tally.frame.groupBy(*groups).agg(*named(_last="sum(_copies) - 1")))
-    placed = lookup(running(tally, ["_value"], {"_through": "_copies"}, by), sizes, by, null_safe=True)
+    counted = running(tally, ["_value"], {"_through": "_copies"}, by)
+    placed = lookup(counted, sizes, by, null_safe=True, like=tally.frame)
 
     def interpolated(quantile: float) -> str:
         position = f"{double(quantile)} * _last"

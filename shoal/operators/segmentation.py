@@ -15,7 +15,7 @@ from shoal.operators.dbscan import (
     search_neighbors,
     with_radius,
 )
-from shoal.operators.joins import lookup
+from shoal.operators.joins import fits_broadcast, lookup
 from shoal.operators.knee import find_knees
 from shoal.operators.scaling import Scale, require_numeric, standardize_groups, z_columns
 from shoal.operators.staging import Sized, checkpoint, staged
@@ -140,6 +140,9 @@ def segment_groups(
     usable = knees.frame.where(f"eps >= {double(MIN_EPS)}")
     radii = knees.derive(usable.selectExpr("_group", "eps", f"eps * {double(RADIUS_TOLERANCE)} AS _radius"))
     points = lookup(searched.frame, radii, ["_group"], "left")
+    if not fits_broadcast(radii):
+        # Labelling reads the points several times, and should not repeat a shuffled join.
+        points = checkpoint(points)
 
     columns = [*map(quote, entities.columns), "eps"]
     labelled = label_points(points.where("eps IS NOT NULL"), key, coordinates, min_samples).frame

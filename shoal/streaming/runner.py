@@ -18,6 +18,7 @@ from shoal.sources.store import Change, Store
 
 PROGRESS = "progress"
 CLOCK = "clock"
+POLL_SECONDS = 10
 
 # State lives on disk rather than on the heap, and sessions are merged before their shuffle, unless
 # the Spark session has made its own choice.
@@ -100,10 +101,12 @@ def start(
 
 def finish(query: StreamingQuery) -> None:
     """Wait until a stream stops. Fail if it failed, or if it had to drop rows for being too late."""
-    query.awaitTermination()
-    late = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-    if late:
-        raise DataError(f"{late} rows came later than the allowed lateness; raise it and run into a new output")
+    has_stopped = False
+    while not has_stopped:
+        has_stopped = query.awaitTermination(POLL_SECONDS)
+        if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
+            query.stop()
+            raise DataError("Rows came later than the allowed lateness; raise it and run into a new output")
 
 
 @contextmanager
