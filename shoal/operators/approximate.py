@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoal.functions.arrow import to_axes, to_lists
 from shoal.functions.sql import double, in_sample, named, quote
 from shoal.operators.boxtree import kd_order
-from shoal.operators.dbscan import cluster_points, require_parameters
+from shoal.operators.dbscan import cluster_checked, require_parameters
 from shoal.operators.joins import lookup
 from shoal.operators.neighbors import nearest, sum_within
 from shoal.operators.segmentation import FeatureSpace, k_distances
@@ -58,7 +58,7 @@ def approximate_dbscan(space: FeatureSpace, eps: float, min_samples: int, slack:
     points, axes = _snap(space, move=eps * slack / 4)
     sites = points.groupBy(*axes).agg(*named(first=f"min({quote(space.key)})", copies="count(*)"))
     kept = sites.selectExpr(*axes, "first", f"explode(sequence(1, least(copies, {min_samples}))) AS copy")
-    labelled = cluster_points(staged(with_ids(kept)), "first", axes, eps * (1 + slack / 2), min_samples)
+    labelled = cluster_checked(staged(with_ids(kept)), "first", axes, eps * (1 + slack / 2), min_samples)
     labels = labelled.derive(labelled.frame.where("copy = 1").select(*axes, "cluster"))
     return lookup(points, labels, axes).drop(*axes)
 

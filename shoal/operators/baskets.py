@@ -1,10 +1,18 @@
 """Which products are ordered together, counted exactly for orders of any size.
 
 An ordinary order adds a bounded number of partners per line, and those are counted one by one. A
-bulk order may hold much of the catalogue, so it is never expanded. Instead the products that lie in
-exactly the same bulk orders form a class, and partners are counted from the sizes of the classes.
+bulk order may hold much of the catalogue, so its products are never paired. Instead the products
+that lie in exactly the same bulk orders form a class, and partners are counted from class sizes.
+
+Bulk orders are taken in tiers, the largest first. A tier's classes depend only on orders of its own
+size and above, so smaller orders never break up the classes of a huge one. Each tier, and last the
+ordinary orders, adds a *tally* of what it changes in the counts of the tiers before it.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from shoal.functions.sql import named
@@ -13,6 +21,21 @@ from shoal.operators.staging import Sized, checkpoint, measured, staged
 from shoal.session import MAX_TASKS
 
 BULK_ORDER_LINES = 1000
+TIER_GROWTH = 4
+
+# An order with more classes than this is shared out over several tasks.
+TASK_CLASSES = 1000
+
+# What sharing `orders` more orders does to a pair that already shares `earlier` ones.
+_NEW_PARTNER = "bigint(earlier = 0)"
+_NEW_ONE_OFF = "(bigint(earlier + orders = 1) - bigint(earlier = 1))"
+
+
+class _Tier(NamedTuple):
+    """Each product's `class`, and how many of the tier's `orders` the classes `a` and `b` share."""
+
+    members: Sized
+    overlaps: Sized
 
 
 def partner_statistics(products: DataFrame, lines: DataFrame, bulk_size: int = BULK_ORDER_LINES) -> DataFrame:
@@ -24,19 +47,23 @@ def partner_statistics(products: DataFrame, lines: DataFrame, bulk_size: int = B
     """
     catalog = measured(products.select("product_id"))
     items = lookup(lines.select("order_id", "product_id"), catalog, ["product_id"], "semi")
-    bulk = staged(lines.groupBy("order_id").count().where(f"count > {bulk_size}").select("order_id"))
+    sizes = lines.groupBy("order_id").count().where(f"count > {bulk_size}")
+    tiered = sizes.selectExpr("order_id", f"floor(log({TIER_GROWTH}, count / {bulk_size})) AS tier")
+    bulk = staged(tiered, tiers="collect_set(tier)")
+
     if bulk.rows:
-        pairs = _count_pairs(lookup(items, bulk, ["order_id"], "anti", like=lines))
-        bulk_items = checkpoint(lookup(items, bulk, ["order_id"], "semi", like=lines).distinct())
-        tallies = _tallies_with_bulk_orders(checkpoint(pairs), bulk_items, bulk_size)
+        bulk_items = checkpoint(lookup(items, bulk, ["order_id"], like=lines).distinct())
+        tiers, tallies = _tally_bulk_orders(bulk_items, bulk.totals["tiers"])
+        pairs = checkpoint(_count_pairs(lookup(items, bulk, ["order_id"], "anti", like=lines)))
     else:
-        tallies = _pair_tallies(_count_pairs(items).selectExpr("*", "0L AS bulk_orders"))
-
-    # The large first step has only plain numbers to combine, which Spark does without sorting.
-    sums = named(partners="sum(partners)", one_offs="sum(one_offs)")
-    by_frequency = tallies.groupBy("product_id", "orders").agg(*sums, *named(partner="min(partner)"))
-    top = named(partner="max_by(partner, orders)", orders="max(orders)")
-    totals = by_frequency.groupBy("product_id").agg(*sums, *top)
+        tiers, tallies, pairs = [], [], _count_pairs(items)
+    pair_tally = _with_earlier_orders(pairs, tiers).selectExpr(
+        "stack(2, a, b, b, a) AS (product_id, partner)",
+        "earlier + orders AS orders",
+        f"{_NEW_PARTNER} AS partners",
+        f"{_NEW_ONE_OFF} AS one_offs",
+    )
+    totals = _add_up(reduce(DataFrame.unionByName, tallies, pair_tally))
     return catalog.frame.join(totals, "product_id", "left").selectExpr(
         "product_id",
         "coalesce(partners, 0) AS n_partners",
@@ -56,61 +83,70 @@ def _count_pairs(items: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(*named(orders="count(*)"))
 
 
-def _pair_tallies(pairs: DataFrame) -> DataFrame:
-    """What each counted pair adds for its two products, beyond what their `bulk_orders` already gave."""
-    return pairs.selectExpr(
-        "stack(2, a, b, b, a) AS (product_id, partner)",
-        "bigint(bulk_orders = 0) AS partners",
-        "bigint(orders + bulk_orders = 1) - bigint(bulk_orders = 1) AS one_offs",
-        "orders + bulk_orders AS orders",
-    )
+def _with_earlier_orders(pairs: DataFrame, tiers: Sequence[_Tier]) -> DataFrame:
+    """Append `earlier`: how many orders of the given tiers hold both of the products `a` and `b`."""
+    counted = pairs.selectExpr("*", "0L AS earlier")
+    for members, overlaps in tiers:
+        for end in ("a", "b"):
+            class_of = members.select(f"product_id AS {end}", f"class AS class_{end}")
+            counted = lookup(counted, class_of, [end], "left", like=pairs)
+        shared = overlaps.select("a AS class_a", "b AS class_b", "orders AS shared")
+        counted = lookup(counted, shared, ["class_a", "class_b"], "left")
+        counted = counted.selectExpr(*pairs.columns, "earlier + coalesce(shared, 0) AS earlier")
+    return counted
 
 
-def _tallies_with_bulk_orders(pairs: DataFrame, bulk_items: DataFrame, bulk_size: int) -> DataFrame:
-    members, classes = _classes(bulk_items)
-    overlaps = _overlaps(bulk_items, classes, bulk_size)
-
-    classified = pairs
-    for end in "ab":
-        class_of = members.select(f"product_id AS {end}", f"class AS class_{end}")
-        classified = lookup(classified, class_of, [end], "left", like=pairs)
-    shared = overlaps.select("class AS class_a", "other AS class_b", "orders AS bulk_orders")
-    corrected = lookup(classified, shared, ["class_a", "class_b"], "left").fillna(0, ["bulk_orders"])
-
-    met = lookup(overlaps.frame, classes.select("class AS other", "size", "second"), ["other"])
-    per_class = met.groupBy("class").agg(
-        *named(
-            partners="sum(size) - 1",
-            one_offs="sum(if(orders = 1, size - int(class = other), 0))",
-            top="min(struct(-orders AS fewest, other AS partner))",
-            top_of_first="min(struct(-orders AS fewest, if(class = other, second, other) AS partner)) "
-            "FILTER (WHERE class != other OR size > 1)",
-        )
-    )
-    top = "if(product_id = class, top_of_first, top)"
-    from_classes = lookup(members.frame, classes.derive(per_class), ["class"]).selectExpr(
-        "product_id", f"{top}.partner AS partner", "partners", "one_offs", f"-{top}.fewest AS orders"
-    )
-    return _pair_tallies(corrected).unionByName(from_classes)
+def _add_up(tallies: DataFrame) -> DataFrame:
+    # The large first step has only plain numbers to combine, which Spark does without sorting.
+    sums = named(partners="sum(partners)", one_offs="sum(one_offs)")
+    by_frequency = tallies.groupBy("product_id", "orders").agg(*sums, *named(partner="min(partner)"))
+    top = named(partner="max_by(partner, orders)", orders="max(orders)")
+    return by_frequency.groupBy("product_id").agg(*sums, *top)
+
 
+def _tally_bulk_orders(items: DataFrame, numbers: Sequence[int]) -> tuple[list[_Tier], list[DataFrame]]:
+    tiers, tallies = [], []
+    for number in sorted(numbers, reverse=True):
+        members, classes = _classes(items.where(f"tier >= {number}"))
+        overlaps = _overlaps(items.where(f"tier = {number}"), classes)
+        tallies.append(_tally_classes(_with_earlier_orders(overlaps.frame, tiers), members, classes))
+        tiers.append(_Tier(members, overlaps))
+    return tiers, tallies
 
-def _classes(bulk_items: DataFrame) -> tuple[Sized, Sized]:
+
+def _classes(items: DataFrame) -> tuple[Sized, Sized]:
     """Each product's `class`, named by its lowest product, and each class's `size` and `second` lowest."""
     # Three independent 64-bit fingerprints stand for a product's set of orders, which has no bound.
     prints = {f"print{seed}": f"bit_xor(xxhash64({seed}, order_id))" for seed in range(3)}
-    signed = staged(bulk_items.groupBy("product_id").agg(*named(**prints)))
-    names = staged(signed.frame.groupBy(*prints).agg(*named(**{"class": "min(product_id)"})))
-    members = staged(lookup(signed.frame, names, list(prints)).select("product_id", "class"))
+    signed = checkpoint(items.groupBy("product_id").agg(*named(**prints)))
+    names = staged(signed.groupBy(*prints).agg(*named(lowest="min(product_id)")))
+    members = staged(lookup(signed, names, list(prints)).selectExpr("product_id", "lowest AS class"))
     sizes = named(size="count(*)", second="min(nullif(product_id, class))")
     return members, staged(members.frame.groupBy("class").agg(*sizes))
 
 
-def _overlaps(bulk_items: DataFrame, classes: Sized, task_classes: int) -> Sized:
-    """The number of bulk `orders` that a `class` shares with an `other`, or with itself."""
-    held = lookup(bulk_items.selectExpr("order_id", "product_id AS class"), classes.select("class"), ["class"], "semi")
-    held = checkpoint(held)
-    hot = HotKeys.find(held, ["order_id"], task_classes)
+def _overlaps(items: DataFrame, classes: Sized) -> Sized:
+    """The number of `orders` that class `a` shares with class `b`, or with itself."""
+    held = checkpoint(lookup(items.selectExpr("order_id", "product_id AS a"), classes.select("class AS a"), ["a"]))
+    hot = HotKeys.find(held, ["order_id"], TASK_CLASSES)
     tasks = min(held.sparkSession.sparkContext.defaultParallelism + hot.salts, MAX_TASKS)
     dealt = hot.deal(held).repartition(tasks, "order_id", "_salt")
-    met = dealt.join(hot.copy(held.withColumnRenamed("class", "other")), ["order_id", "_salt"])
-    return staged(met.groupBy("class", "other").agg(*named(orders="count(*)")))
+    met = dealt.join(hot.copy(held.withColumnRenamed("a", "b")), ["order_id", "_salt"])
+    return staged(met.groupBy("a", "b").agg(*named(orders="count(*)")))
+
+
+def _tally_classes(overlaps: DataFrame, members: Sized, classes: Sized) -> DataFrame:
+    """One row per product. The lowest of a class has its own top partner, as it cannot name itself."""
+    others = "(size - int(a = b))"
+    lowest_other = "if(a = b, second, b)"
+    gains = named(
+        partners=f"sum({others} * {_NEW_PARTNER})",
+        one_offs=f"sum({others} * {_NEW_ONE_OFF})",
+        orders=f"max(earlier + orders) FILTER (WHERE {others} > 0)",
+        top=f"min_by(b, struct(-earlier - orders, b)) FILTER (WHERE {others} > 0)",
+        top_of_lowest=f"min_by({lowest_other}, struct(-earlier - orders, {lowest_other})) FILTER (WHERE {others} > 0)",
+    )
+    per_class = lookup(overlaps, classes.select("class AS b", "size", "second"), ["b"]).groupBy("a").agg(*gains)
+    return lookup(members.frame, classes.derive(per_class.withColumnRenamed("a", "class")), ["class"]).selectExpr(
+        "product_id", "if(product_id = class, top_of_lowest, top) AS partner", "orders", "partners", "one_offs"
+    )

@@ -37,7 +37,7 @@ def dbscan(frame: DataFrame, key: str, coordinates: Sequence[str], eps: float, m
     """Append `cluster` and `role` (`core`, `border` or `outlier`) to every row."""
     require_parameters(eps, min_samples)
     points = checked_points(frame, key, coordinates)
-    labelled = cluster_points(points, key, coordinates, eps, min_samples)
+    labelled = cluster_checked(points, key, coordinates, eps, min_samples)
     return labelled.frame.select(*map(quote, frame.columns), "cluster", "role")
 
 
@@ -54,7 +54,7 @@ def extend_clusters(
     new = join_null_safe(additions, clustered.select(quote(key)), [key], "anti").select(*columns)
     old = clustered.selectExpr(*columns, "if(role = 'core', cluster, null) AS _settled")
     points = checked_points(old.unionByName(new, allowMissingColumns=True), key, coordinates)
-    reach = f"if(_settled IS NULL, {double(radius_of(eps) ** 2)}, -1D) AS _reach2"
+    reach = f"if(_settled IS NULL, {_reach2(eps)}, -1D) AS _reach2"
     searched = search_neighbors(points.select("*", reach), coordinates, min_samples)
     labelled = label_points(with_radius(searched.frame, eps), key, coordinates, min_samples)
     return labelled.frame.select(*columns, "cluster", "role")
@@ -71,8 +71,7 @@ def sweep_parameters(
     for setting in settings:
         require_parameters(*setting)
     points = checked_points(frame.select(*map(quote, [key, *coordinates])), key, coordinates)
-    reach = f"{double(radius_of(max(radii)) ** 2)} AS _reach2"
-    searched = search_neighbors(points.select("*", reach), coordinates, max(thresholds))
+    searched = search_neighbors(points.select("*", f"{_reach2(max(radii))} AS _reach2"), coordinates, max(thresholds))
     rows = [f"{group}L, {double(eps)}, {double(radius_of(eps))}, {k}" for group, (eps, k) in enumerate(settings)]
     each = f"stack({len(rows)}, {', '.join(rows)}) AS (_group, eps, _radius, min_samples)"
     labelled = label_points(searched.frame.selectExpr("* EXCEPT (_group)", each), key, coordinates, "min_samples")
@@ -130,10 +129,9 @@ def search_neighbors(points: Sized, coordinates: Sequence[str], k: int) -> Sized
     return found.derive(found.frame.drop("_point", "_reach2"))
 
 
-def cluster_points(points: Sized, key: str, coordinates: Sequence[str], eps: float, min_samples: int) -> Sized:
+def cluster_checked(points: Sized, key: str, coordinates: Sequence[str], eps: float, min_samples: int) -> Sized:
     """`dbscan` for rows that are already checked and have a stable `_id`."""
-    reach = f"{double(radius_of(eps) ** 2)} AS _reach2"
-    searched = search_neighbors(points.select("*", reach), coordinates, min_samples)
+    searched = search_neighbors(points.select("*", f"{_reach2(eps)} AS _reach2"), coordinates, min_samples)
     return label_points(with_radius(searched.frame, eps), key, coordinates, min_samples)
 
 
@@ -165,6 +163,10 @@ def label_points(searched: DataFrame, key: str, coordinates: Sequence[str], min_
     return staged(labelled, n_clusters="coalesce(max(cluster) + 1, 0)", n_outliers=f"count_if(cluster = {OUTLIER})")
 
 
+def _reach2(eps: float) -> str:
+    return double(radius_of(eps) ** 2)
+
+
 def _border_clusters(others: DataFrame, cores: DataFrame, clusters: DataFrame, cell: list[str]) -> DataFrame:
     """The lowest `cluster` among each point's core neighbours. Few sparse points fit around any one cell."""
     neighbors = "filter(_near, point -> point.dist2 <= _radius * _radius).id"
@@ -186,6 +188,7 @@ def _number_cells(cores: DataFrame, key: str, coordinates: Sequence[str]) -> Siz
     members = checkpoint(members.selectExpr(*keys, "first_key", "coalesce(component, node) AS component"))
     clusters = cells.derive(members.groupBy("_group", "component").agg(*named(first_key="min(first_key)")))
     if task_count(cores.sparkSession, clusters.rows) > 1:
+        # The number of cells is only a bound; the true count usually spares the distributed sort.
         clusters = staged(clusters.frame)
     numbers = number_rows(clusters, ["first_key"], "cluster", ["_group"]).select("component", "cluster")
     return cells.derive(lookup(members, clusters.derive(numbers), ["component"]).select(*keys, "cluster"))

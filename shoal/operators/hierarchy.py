@@ -53,7 +53,7 @@ def _dendrogram(links: Sized, stage: Stage) -> Sized:
 
     A node is a point, or the piece that link number `-node` forms. The links are cut by weight into
     bands of one task each. To work alone, a band must know which pieces the lighter links have formed:
-    the lighter half of all bands is contracted for the heavier half, and so on within each half.
+    the lighter half of all bands is collapsed for the heavier half, and so on within each half.
     """
     bands = task_count(links.frame.sparkSession, links.rows)
     band = f"int((step - 1) * {bands} div {max(links.rows, 1)}) AS band"
@@ -61,14 +61,14 @@ def _dendrogram(links: Sized, stage: Stage) -> Sized:
     for bit in reversed(range((bands - 1).bit_length())):
         lighter = banded.frame.where(f"getbit(band, {bit}) = 0")
         heavier = banded.frame.where(f"getbit(band, {bit}) = 1")
-        banded = stage(lighter.unionByName(_contract(banded.derive(lighter), heavier, stage)))
+        banded = stage(lighter.unionByName(_collapse(banded.derive(lighter), heavier, stage)))
 
     schema = "node bigint, size bigint, parent bigint, parent_level double"
     nodes = banded.frame.repartitionById(bands, "band").groupBy("band").applyInArrow(_merge_in_order, schema)
     return stage(nodes.join(links.frame.selectExpr("-step AS node", "level"), "node", "left"))
 
 
-def _contract(lighter: Sized, heavier: DataFrame, stage: Stage) -> DataFrame:
+def _collapse(lighter: Sized, heavier: DataFrame, stage: Stage) -> DataFrame:
     """The heavier links, with each end replaced by the piece that the lighter links make it part of."""
     ends = lighter.frame.selectExpr("step", "stack(2, a, size_a, b, size_b) AS (part, size)")
     distinct = ends.groupBy("part", "size").agg(*named(step="max(step)"))

@@ -9,7 +9,7 @@ from shoal.errors import DataError
 from shoal.functions.sql import double, named, quote
 from shoal.operators.dbscan import (
     RADIUS_TOLERANCE,
-    cluster_points,
+    cluster_checked,
     label_points,
     require_parameters,
     search_neighbors,
@@ -118,7 +118,7 @@ def segment(
         labelled = label_points(with_radius(searched.frame, eps), space.key, space.scale.columns, min_samples)
     else:
         method = "given"
-        labelled = cluster_points(space.points, space.key, space.scale.columns, eps, min_samples)
+        labelled = cluster_checked(space.points, space.key, space.scale.columns, eps, min_samples)
     return Segmentation(replace(space, points=labelled), min_samples, eps, method)
 
 

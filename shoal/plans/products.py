@@ -56,7 +56,7 @@ def segment_parts(spark: SparkSession, folder: str, output: str | None = None) -
 
 
 def segment_products_by_category(spark: SparkSession, source: Source) -> DataFrame:
-    """Segment each category on its own, so that a product is judged against its peers."""
+    """Segment each category on its own, so that a product is compared with its peers."""
     tables = open_tables(spark, source)
     placed = tables.read("products", "category_id").select("product_id", "category_id")
     categories = tables.read("categories")

@@ -70,9 +70,8 @@ def segment_reach_approx(spark: SparkSession, source: Source) -> DataFrame:
     buyers = tables.read("order_headers", "order_date").where("customer_id IS NOT NULL")
     buyers = buyers.selectExpr("order_id", "xxhash64(customer_id) AS customer", f"{ORDER_YEAR} AS year")
     lines = tables.read("order_details").select("order_id", "product_id")
-    sales = lookup(
-        with_headers(lines, buyers, "inner"), PRODUCTS.run(spark, tables).labels(), ["product_id"], like=lines
-    )
+    products = PRODUCTS.run(spark, tables).labels()
+    sales = lookup(with_headers(lines, buyers, "inner"), products, ["product_id"], like=lines)
     return (
         sales.groupBy("cluster", "year")
         .agg(*named(n_lines="count(*)", sketch=f"hll_sketch_agg(customer, {REACH_SKETCH_BITS})"))

@@ -61,7 +61,7 @@ def _tally_keys(frame: DataFrame, key: str) -> Sized:
 
 
 def _check(table: str, frame: DataFrame, keys: Mapping[str, Sized]) -> tuple[DataFrame, DataFrame]:
-    rows, bad_rows = _judge_distinct_rows(frame, RULES[table], keys)
+    rows, bad_rows = _check_distinct_rows(frame, RULES[table], keys)
     failed_checks = f"filter({_as_list(bad_rows)}, one -> one.bad_rows > 0) AS failed_checks"
     failing = rows.where(" OR ".join(f"{count} > 0" for count in bad_rows.values()))
     failing = checkpoint(failing.selectExpr(*map(quote, frame.columns), "copies", failed_checks))
@@ -74,7 +74,7 @@ def _check(table: str, frame: DataFrame, keys: Mapping[str, Sized]) -> tuple[Dat
     return report.selectExpr(f"'{table}' AS table_name", "inline(checks)", f"{frame.count()}L AS total_rows"), failing
 
 
-def _judge_distinct_rows(
+def _check_distinct_rows(
     frame: DataFrame, rules: Rules, keys: Mapping[str, Sized]
 ) -> tuple[DataFrame, dict[tuple[str, str], str]]:
     """The distinct rows, and for each (column, problem) the expression for how many of a row's copies fail."""

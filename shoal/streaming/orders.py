@@ -25,7 +25,7 @@ _DELIVERED_AT = "_metadata.file_modification_time"
 
 
 def fit_order_model(past_lines: DataFrame, output: str) -> None:
-    """Cluster the orders in past lines, and save the model that `start_order_alerts` judges by."""
+    """Cluster the orders in past lines, and save the model that `start_order_alerts` compares with."""
     fitted = ORDERS.fit(order_features(past_lines))
     DensityModel.of(fitted).save(f"{output}/model")
     nothing_yet = no_rows(past_lines.sparkSession, _BURST)
@@ -42,8 +42,8 @@ def start_order_alerts(spark: SparkSession, lines_folder: str, output: str, pace
 
     def changes_for(finished: DataFrame) -> dict[str, Change]:
         bursts = model.assign(_with_product_counts(finished.where("order_id IS NOT NULL"), lines_folder))
-        judged = bursts.selectExpr("order_id", "started_at", *ORDER_FEATURES, f"cluster = {OUTLIER} AS is_outlier")
-        return {"bursts": Append(judged), "alerts": Append(judged.where("is_outlier"))}
+        flagged = bursts.selectExpr("order_id", "started_at", *ORDER_FEATURES, f"cluster = {OUTLIER} AS is_outlier")
+        return {"bursts": Append(flagged), "alerts": Append(flagged.where("is_outlier"))}
 
     totals = named(
         started_at="min(recorded_at)",

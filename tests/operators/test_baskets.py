@@ -25,7 +25,9 @@ def test_result_does_not_depend_on_what_counts_as_bulk(spark, bulk_size):
 
 def test_order_with_the_whole_catalogue_is_not_expanded(spark):
     products = spark.range(200_000).toDF("product_id")
-    found = partner_statistics(products, products.selectExpr("1L AS order_id", "product_id"))
-    assert_same(
-        found.groupBy(found.columns[1:]).count(), [(199_999, 199_999, 1, 0, 1, 199_999), (199_999, 199_999, 1, 1, 1, 1)]
-    )
+    # Every product is in the one huge order, and in one of 50,000 bulk orders of four.
+    lines = products.selectExpr("explode(array(-1L, product_id div 4)) AS order_id", "product_id")
+    found = partner_statistics(products, lines, bulk_size=3)
+    is_lowest_mate = "top_partner_id = product_id div 4 * 4 + int(product_id % 4 = 0) AS is_lowest_mate"
+    kinds = found.selectExpr("n_partners", "one_off_partners", "top_partner_orders", is_lowest_mate)
+    assert_same(kinds.groupBy(kinds.columns).count(), [(199_999, 199_996, 2, True, 200_000)])
