@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from shoal.errors import SchemaError
 from shoal.features.products import product_totals
 from shoal.features.totals import MEAN_PRICE, PRICE_TOTALS, added_up
 from shoal.functions.sql import named
@@ -19,6 +20,8 @@ def supplier_features(suppliers: DataFrame, products: DataFrame, lines: DataFram
     lines and an unsold one by 1. `customer_count` counts distinct orders, despite its name;
     `supplier_sales_features` has real sale prices and real customers instead.
     """
+    if "supplier_id" not in products.columns:
+        raise SchemaError("products.supplier_id is missing; where order lines name the supplier, segment by line")
     supplied = products.where("supplier_id IS NOT NULL")
     sold = lines.groupBy("product_id").agg(*named(line_count="count(*)", units="sum(quantity)"))
     owners = measured(supplied.select("product_id", "supplier_id"))

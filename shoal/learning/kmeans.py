@@ -43,7 +43,7 @@ class Centres:
         )
 
 
-def fit_kmeans(space: FeatureSpace, k: int, restarts: int = 3, seed: int = 0) -> Centres:
+def fit_kmeans(space: FeatureSpace, k: int, restarts: int = 5, seed: int = 0) -> Centres:
     """The best of several k-means runs, with segments numbered by their smallest key.
 
     Every segment has members, and there are k of them unless there are fewer distinct points.

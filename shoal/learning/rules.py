@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from shoal.functions.sql import double, named, quote
 from shoal.learning.inputs import in_fixed_layout
+from shoal.operators.ordering import number_rows
 from shoal.operators.staging import Sized
 
 TREE_DEPTH = 12
@@ -47,8 +48,9 @@ def learn_rules(
     tally = rows.groupBy("cluster", *named(rule=f"CASE {' '.join(cases)} END")).count()
     verdict = named(cluster="min_by(cluster, struct(-count, cluster))", size="sum(count)", n_correct="max(count)")
     limits = [f"element_at(array({', '.join(values)}), rule) AS {quote(name)}" for name, values in bounds.items()]
-    met = tally.groupBy("rule").agg(*verdict).orderBy("rule").limit(max_rules)
-    return met.selectExpr("int(monotonically_increasing_id()) + 1 AS rule_id", *limits, "cluster", "size", "n_correct")
+    met = Sized(tally.groupBy("rule").agg(*verdict), len(rules))
+    numbered = number_rows(met, ["rule"], "rule_id", start=1)
+    return numbered.selectExpr("int(rule_id) AS rule_id", *limits, "cluster", "size", "n_correct")
 
 
 def _choose_rules(rows: DataFrame, features: Sequence[str], max_rules: int, enough: float) -> list[Rule]:

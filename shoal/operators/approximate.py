@@ -91,6 +91,7 @@ def approximate_most_similar(
 
 
 def _nearest_in_buckets(tile: pa.Table, count: int) -> pa.Table:
+    tile = tile.sort_by("key")
     keys, rotation = tile["key"].to_numpy(), tile["rotation"].to_numpy()
     vectors, points = to_axes(tile["vector"]).T, to_axes(tile["_point"])
     pairs = []

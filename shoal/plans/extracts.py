@@ -6,11 +6,19 @@ from shoal.functions.sql import double, is_finite
 from shoal.operators.joins import lookup
 from shoal.operators.ordering import exact_quantiles
 from shoal.operators.staging import staged
+from shoal.sources.schemas import ALL_COLUMNS, COLUMNS
 from shoal.sources.store import Store
 from shoal.sources.tables import Source, WarehouseTables, open_tables
 from shoal.sources.validation import validate
 
 
+def extract_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    """Read one source table with all its columns, checked; from a database, in parallel ranges."""
+    if table not in COLUMNS:
+        raise ValueError(f"table must be one of {', '.join(COLUMNS)}, not {table}")
+    return open_tables(spark, source).read(table, ALL_COLUMNS)
+
+
 def warehouse_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read a warehouse's `lineitem` files as checked order lines, with a price per unit."""
     return WarehouseTables(spark, folder).read("order_details")

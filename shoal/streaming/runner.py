@@ -1,7 +1,6 @@
 """What all streams share: reading arrivals, keeping time, and committing each batch exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,6 +11,7 @@ from pyspark.sql.types import StructType
 from shoal.errors import DataError
 from shoal.functions.sql import timestamp
 from shoal.operators.staging import scratch_tables
+from shoal.session import default_settings
 from shoal.sources.folders import Folder
 from shoal.sources.schemas import schema_of
 from shoal.sources.store import Change, Store
@@ -95,7 +95,7 @@ def start(
         raise FileNotFoundError(f"{store.location} holds streamed rows, but the stream's saved progress is gone")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", folder.path_of(PROGRESS))
-    with _defaults(spark, STATE_DEFAULTS):
+    with default_settings(spark, STATE_DEFAULTS):
         return writer.trigger(**trigger).foreachBatch(apply).start()
 
 
@@ -107,15 +107,3 @@ def finish(query: StreamingQuery) -> None:
         if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
             query.stop()
             raise DataError("Rows came later than the allowed lateness; raise it and run into a new output")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
