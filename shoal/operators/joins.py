@@ -108,8 +108,15 @@ class HotKeys:
         return self._with_salt(table, f"explode({salts})")
 
     def _with_salt(self, side: DataFrame, salt: str) -> DataFrame:
-        runs = F.broadcast(side.sparkSession.createDataFrame(self.runs))
-        marked = side.join(runs, F.expr(f"_hot = {_key_hash(side, self.keys)}"), "left")
+        key_hash = _key_hash(side, self.keys)
+        if len(self.runs) == 1:
+            # One hot key, the usual case, needs no join.
+            [run] = self.runs.to_pylist()
+            values = {name: f"if({key_hash} = {run['_hot']}L, {value}L, null)" for name, value in run.items()}
+            marked = side.select("*", *named(**values))
+        else:
+            runs = F.broadcast(side.sparkSession.createDataFrame(self.runs))
+            marked = side.join(runs, F.expr(f"_hot = {key_hash}"), "left")
         return marked.withColumn("_salt", F.expr(salt)).drop(*self.runs.column_names)
 
 
