@@ -1,7 +1,7 @@
 """What all streams share: reading arrivals, keeping time, and committing each batch exactly once."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,6 +99,18 @@ def start(
         return writer.trigger(**trigger).foreachBatch(apply).start()
 
 
+def run_up_to(
+    spark: SparkSession, output: str, now: str | None, begin: Callable[[Pace], StreamingQuery], pace: Pace
+) -> None:
+    """Run the stream that `begin` starts, having advanced its clock to `now` if that is given."""
+    if now:
+        if pace.max_bytes:
+            # A tick enters the very next batch, and must not overtake the files that wait for later ones.
+            finish(begin(replace(pace, interval=None)))
+        advance_clock(spark, output, now)
+    finish(begin(pace))
+
+
 def finish(query: StreamingQuery) -> None:
     """Wait until a stream stops. Fail if it failed, or if it had to drop rows for being too late."""
     has_stopped = False
