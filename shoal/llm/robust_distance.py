@@ -14,10 +14,14 @@ from shoal.functions.sql import double, named
 from shoal.operators.joins import lookup
 from shoal.operators.ordering import top_rows
 from shoal.operators.staging import Sized, scratch_tables, staged
+from shoal.session import task_count
 
 # Rows are ranked in bins of log(1 + squared distance), so that a step sums them and never sorts them.
 BINS_PER_LOG_UNIT = 64
 
+# All starts take this many steps, and then only the best one of each group goes on.
+TRIAL_STEPS = 2
+
 
 def robust_distances(
     points: Sized,
@@ -25,6 +29,7 @@ def robust_distances(
     axes: Sequence[str],
     *,
     support: float = 0.7,
+    random_starts: int = 12,
     max_steps: int = 20,
     tolerance: float = 0.02,
 ) -> DataFrame:
@@ -33,22 +38,28 @@ def robust_distances(
     `support` is the share of a group's rows that its estimate rests on; the others may be anything.
     The `axes` must be finite and measured in units of the smallest difference that matters: 1 is added to
     every variance (as in Boudt et al. 2020), so that an axis on which most rows agree keeps a scale.
-    Each group starts from its mean and from its median, and stops when its log determinant changes by
-    at most `tolerance` or after `max_steps`; the smaller determinant wins. Rows of a null group get null.
+    Each group starts from its median and from `random_starts` small sets of rows. The start with the smallest
+    determinant goes on until its logarithm changes by at most `tolerance`, or for `max_steps`. Every step uses
+    all rows. Rows of a null group get null.
     """
     if not 0.5 <= support < 1:
         raise ValueError("support must be at least 0.5 and below 1")
-    rows = points.frame.select(group, *axes).where(f"{group} IS NOT NULL")
-    with scratch_tables(rows.sparkSession) as stage:
-        moving = stage(_starts(rows, group, axes))
-        settled = moving.frame.limit(0)
+    spark = points.frame.sparkSession
+    with scratch_tables(spark) as stage:
+        rows = stage(points.frame.select(group, *axes).where(f"{group} IS NOT NULL"))
+        rows = rows.frame.coalesce(task_count(spark, rows.rows))
+        trials = _starts(rows, group, axes, random_starts)
+        for _ in range(TRIAL_STEPS):
+            trials = _concentrate(rows, stage(trials), group, axes, support)
+        estimates = top_rows(trials, [group], "_log_det, _start", 1, "_rank").drop("_rank")
         for _ in range(max_steps):
-            if not moving.rows:
+            step = stage(estimates, moving=f"count_if(_change > {tolerance})")
+            estimates = step.frame.where(f"_change <= {tolerance}")
+            if not step.totals["moving"]:
                 break
-            step = stage(_concentrate(rows, moving, group, axes, support), moving=f"count_if(_change > {tolerance})")
-            settled = settled.unionByName(step.frame.where(f"_change <= {tolerance}"))
             moving = Sized(step.frame.where(f"_change > {tolerance}"), step.totals["moving"])
-        best = staged(top_rows(settled.unionByName(moving.frame), [group], "_log_det, _start", 1, "_rank"))
+            estimates = estimates.unionByName(_concentrate(rows, moving, group, axes, support))
+        best = staged(estimates)
     scored = _with_squared_distance(lookup(points.frame, best, [group], "left"), axes)
     return scored.select(*points.frame.columns, *named(distance="sqrt(_distance2)"))
 
@@ -72,13 +83,20 @@ def _lower_triangle(axes: Sequence[str]) -> list[tuple[int, int]]:
     return [(i, j) for i in range(len(axes)) for j in range(i + 1)]
 
 
-def _starts(rows: DataFrame, group: str, axes: Sequence[str]) -> DataFrame:
-    """Two unit balls per group. Rounding bounds the distinct values that the median has to keep."""
-    centres = {f"_mean{i}": f"array(avg({axis}), median(rint({axis} * 8)) / 8)" for i, axis in enumerate(axes)}
-    both = rows.groupBy(group).agg(*named(**centres)).selectExpr("*", "explode(array(0, 1)) AS _start")
-    factor = {f"_factor{i}_{j}": double(i == j) for i, j in _lower_triangle(axes)}
-    means = {name: f"{name}[_start]" for name in centres}
-    return both.select(group, "_start", *named(**means, **factor, _log_det="double('inf')", _change="double('inf')"))
+def _moments(axes: Sequence[str]) -> dict[str, str]:
+    """The expressions whose means give a mean vector and a covariance matrix."""
+    products = {f"_product{i}_{j}": f"{axes[i]} * {axes[j]}" for i, j in _lower_triangle(axes)}
+    return {f"_mean{i}": axis for i, axis in enumerate(axes)} | products
+
+
+def _starts(rows: DataFrame, group: str, axes: Sequence[str], random_starts: int) -> DataFrame:
+    """Per group, a unit ball around its median, and estimates from just enough rows each to span all axes."""
+    # Rounding bounds the distinct values that a median has to keep.
+    medians = rows.groupBy(group).agg(*named(**{axis: f"median(rint({axis} * 8)) / 8" for axis in axes}, _start="-1L"))
+    drawn = top_rows(rows, [group], f"xxhash64({', '.join(axes)})", random_starts * (len(axes) + 1), "_rank")
+    members = medians.union(drawn.selectExpr(group, *axes, f"(_rank - 1) div {len(axes) + 1}"))
+    means = named(**{name: f"avg({value})" for name, value in _moments(axes).items()}, _last_log_det="double('inf')")
+    return _estimates(members.groupBy(group, "_start").agg(*means), group, axes, 1)
 
 
 def _with_squared_distance(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
@@ -94,27 +112,32 @@ def _concentrate(rows: DataFrame, estimates: Sized, group: str, axes: Sequence[s
     """One step: new estimates from the nearest rows. The bin in which their share ends counts in part."""
     keys = [group, "_start", "_last_log_det"]
     scored = _with_squared_distance(lookup(rows, estimates, [group]), axes).withColumnRenamed("_log_det", keys[-1])
-    moments = {f"_mean{i}": axis for i, axis in enumerate(axes)}
-    moments |= {f"_product{i}_{j}": f"{axes[i]} * {axes[j]}" for i, j in _lower_triangle(axes)}
+    moments = _moments(axes)
     bins = scored.groupBy(*keys, *named(_bin=f"floor(log1p(_distance2) * {BINS_PER_LOG_UNIT})")).agg(
-        *named(_rows="count(*)", **{name: f"avg({value})" for name, value in moments.items()})
+        *named(_rows="count(*)", **{name: f"sum({value})" for name, value in moments.items()})
     )
 
     estimate = f"PARTITION BY {group}, _start"
     nearer = f"sum(_rows) OVER ({estimate} ORDER BY _bin) - _rows"
     wanted = f"{double(support)} * sum(_rows) OVER ({estimate})"
-    bins = bins.selectExpr("*", f"least(_rows, {wanted} - ({nearer})) AS _taken").where("_taken > 0")
-    subsets = bins.groupBy(*keys).agg(*named(**{name: f"sum({name} * _taken) / sum(_taken)" for name in moments}))
+    bins = bins.selectExpr("*", f"least(1, ({wanted} - ({nearer})) / _rows) / ({wanted}) AS _weight")
+    means = named(**{name: f"sum({name} * _weight)" for name in moments})
+    subsets = bins.where("_weight > 0").groupBy(*keys).agg(*means)
 
     # The nearest rows of a normal population spread less than all of them, by this factor.
     consistency = support / _chi_square_share(chi_square_quantile(support, len(axes)), len(axes) + 2)
+    return _estimates(subsets, group, axes, consistency)
+
+
+def _estimates(moments: DataFrame, group: str, axes: Sequence[str], inflation: float) -> DataFrame:
+    """Turn mean `_moments` into the Cholesky factor of `inflation` times their covariance plus the identity."""
     factor = {}
     for i, j in _lower_triangle(axes):
-        rest = f"{double(consistency)} * (_product{i}_{j} - _mean{i} * _mean{j})"
+        rest = f"{double(inflation)} * (_product{i}_{j} - _mean{i} * _mean{j})"
         rest += "".join(f" - _factor{i}_{k} * _factor{j}_{k}" for k in range(j))
         factor[f"_factor{i}_{j}"] = f"sqrt(1 + {rest})" if i == j else f"({rest}) / _factor{j}_{j}"
     log_det = " + ".join(f"2 * ln(_factor{i}_{i})" for i in range(len(axes)))
     means = [f"_mean{i}" for i in range(len(axes))]
-    return subsets.select(
+    return moments.select(
         group, "_start", *means, *named(**factor, _log_det=log_det, _change="abs(_last_log_det - _log_det)")
     )
