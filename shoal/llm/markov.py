@@ -34,7 +34,8 @@ class HiddenMarkovModel:
         start, transition, emission = counts[0], counts[1 : states + 1], counts[states + 1 :]
         overall = _normalized(emission.sum(axis=1, keepdims=True) + 1, 0)
         # A state with few tokens leans on the overall distribution more.
-        emission = emission + overall * (EMISSION_SMOOTHING * emission.sum(axis=0) + len(emission) / states)
+        prior_tokens = 1 + emission.any(axis=1).sum() / states
+        emission = emission + overall * (EMISSION_SMOOTHING * emission.sum(axis=0) + prior_tokens)
         return cls(_normalized(start + 0.1, 0), _normalized(transition + 0.1, 1), _normalized(emission, 0))
 
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
