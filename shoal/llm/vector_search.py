@@ -83,7 +83,7 @@ class HashIndex:
         smallest radius that holds the share `recall` of their true neighbours is used. A query that finds fewer
         than `neighbors` rows is repeated with a wider radius, until it has them or has seen all rows.
         """
-        waiting = staged(_with_codes(_usable(queries, self.id_column, self.vector_column), self.coder, as_queries=True))
+        waiting = self._coded(queries)
         if self.rows.rows <= neighbors:
             radius = BITS
         elif radius is None:
@@ -91,8 +91,7 @@ class HashIndex:
 
         answered, widening = None, TABLES
         while True:
-            ranked = top_rows(self._within(waiting, radius, neighbors), ["query_id"], _NEAREST_FIRST, neighbors)
-            found = staged(ranked.select("query_id", "rank", "vec_id", "score"))
+            found = staged(self._probe(waiting, radius, neighbors))
             if radius >= BITS or found.rows == waiting.rows * neighbors:
                 return found.frame if answered is None else answered.union(found.frame)
             complete = found.frame.where(f"rank = {neighbors}").select("query_id")
@@ -101,6 +100,13 @@ class HashIndex:
             waiting = staged(waiting.frame.join(complete.toDF("id"), "id", "anti"))
             radius, widening = radius + widening, 2 * widening
 
+    def within(self, queries: DataFrame, radius: int, neighbors: int) -> DataFrame:
+        """Like `search`, but among exactly the rows whose code differs from the query's in at most `radius` bits."""
+        return self._probe(self._coded(queries), radius, neighbors)
+
+    def _coded(self, queries: DataFrame) -> Sized:
+        return staged(_with_codes(_usable(queries, self.id_column, self.vector_column), self.coder, as_queries=True))
+
     def _radius_for(self, trials: pa.Table, neighbors: int, recall: float) -> int:
         """Scan all rows for the true neighbours of the trial queries, and take a quantile of their code distances."""
         dimensions = self.coder.dimensions
@@ -121,8 +127,8 @@ class HashIndex:
         distances = top_rows(found, ["query_id"], _NEAREST_FIRST, neighbors).toArrow()["distance"].to_numpy()
         return int(np.quantile(distances, recall, method="higher")) if len(distances) else BITS
 
-    def _within(self, queries: Sized, radius: int, neighbors: int) -> DataFrame:
-        """For each query and task, the best rows among all whose code lies within the radius."""
+    def _probe(self, queries: Sized, radius: int, neighbors: int) -> DataFrame:
+        """Send each query to the cells within its reach, and rank the best rows that each task finds for it."""
         spark, dimensions = queries.frame.sparkSession, self.coder.dimensions
         cell_bits = min(math.ceil(math.log2(max(self.rows.rows / self.cell_rows, 1))), SUBSTRING_BITS)
         key_bits = SUBSTRING_BITS - cell_bits
@@ -150,7 +156,8 @@ class HashIndex:
             cell_table = _CellTable(indexed, task[0].as_py(), task[1].as_py(), key_bits, dimensions)
             return cell_table.nearest(asking, radius, neighbors)
 
-        return dealt(entries, "shard", "block").cogroup(dealt(visits, "block", "shard")).applyInArrow(probe, _FOUND)
+        found = dealt(entries, "shard", "block").cogroup(dealt(visits, "block", "shard")).applyInArrow(probe, _FOUND)
+        return top_rows(found, ["query_id"], _NEAREST_FIRST, neighbors).select("query_id", "rank", "vec_id", "score")
 
 
 class _CellTable:
