@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StringType
 
 from shoal.functions.sql import named, quote
-from shoal.session import shared_folder
+from shoal.session import BROADCAST_BYTES, shared_folder, size_limit
 from shoal.sources.folders import Folder
 
+UNKNOWN_ROWS = 1 << 62
+
 
 @dataclass(frozen=True)
 class Sized:
@@ -52,6 +54,12 @@ def measured(frame: DataFrame, **totals: str) -> Sized:
     return Sized(frame, seen.pop("rows"), seen.pop("text_bytes"), seen)
 
 
+def sized_if_small(frame: DataFrame) -> Sized:
+    """A stored table for a lookup, read only once: staged, unless the size of its files rules out a broadcast."""
+    estimate = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return staged(frame) if estimate <= size_limit(frame.sparkSession, BROADCAST_BYTES) else Sized(frame, UNKNOWN_ROWS)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
     """Yield a function like `staged` that writes Parquet tables, which last until the block ends.
@@ -60,17 +68,17 @@ def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
     so that planning slows down with each pass; a written table starts from its true size.
     """
     folder, numbers = Folder(spark, shared_folder(spark)), count()
-    scratch = folder.path_of(folder.create("scratch"))
+    scratch = folder.create("scratch")
 
     def write(frame: DataFrame) -> DataFrame:
-        path = f"{scratch}/table-{next(numbers)}"
+        path = folder.path_of(f"{scratch}/table-{next(numbers)}")
         frame.write.parquet(path)
         return spark.read.schema(frame.schema).parquet(path)
 
     try:
         yield lambda frame, **totals: _observed(frame, totals, write)
     finally:
-        folder.remove_created()
+        folder.remove_if_own(scratch)
 
 
 def _size_totals(frame: DataFrame) -> dict[str, str]:

@@ -58,9 +58,13 @@ def segment_suppliers_by_sales(spark: SparkSession, source: Source) -> DataFrame
 
 
 def publish_supplier_clusters(
-    spark: SparkSession, source: Source, output: str | Store | None = None, eps: float | None = None
+    spark: SparkSession, source: Source, output: str | None = None, eps: float | None = None
 ) -> DataFrame:
-    """Publish the labelled suppliers with one folder per cluster, in place of any earlier result."""
+    """Publish the labelled suppliers with one folder per cluster, in place of any earlier result.
+
+    An earlier result of the same run is removed, so a plain Parquet reader finds just the new rows. That of
+    another run is hidden from `Store.read` and listed by `Store.superseded`, but never deleted.
+    """
     store = Store.at(spark, output, "supplier_clusters")
     result = SUPPLIERS.run(spark, source, eps)
     store.commit({"labels": Replace(result.labelled, partition_by="cluster")}, **result.facts)

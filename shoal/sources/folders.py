@@ -1,19 +1,21 @@
 """Small file operations on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
+# A run is one process. It may remove only the subfolders that it has made, whose full paths it keeps here.
+RUN_ID = uuid.uuid4().hex
+_MADE_IN_THIS_RUN: set[str] = set()
+
 
 class Folder:
-    """A folder on a Hadoop file system. An instance removes only what it has created itself."""
+    """A folder on a Hadoop file system."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._created: list[str] = []
 
     def path_of(self, name: str) -> str:
         """The full path of an entry."""
@@ -61,16 +63,14 @@ class Folder:
         """Make an empty subfolder whose name starts with `prefix` and is new; return that name."""
         name = f"{prefix}-{uuid.uuid4().hex}"
         self.ensure(name)
-        self._created.append(name)
+        _MADE_IN_THIS_RUN.add(self._qualified(name))
         return name
 
-    def remove_created(self, keep: Collection[str] = ()) -> None:
-        """Remove the subfolders that this instance has created, except those in `keep`."""
-        for name in [name for name in self._created if name not in keep]:
-            self._files.delete(self._path(self.path_of(name)), True)
-            self._created.remove(name)
+    def remove_if_own(self, name: str) -> None:
+        """Remove a subfolder if this run has made it with `create`. Any other stays."""
+        if (path := self._qualified(name)) in _MADE_IN_THIS_RUN:
+            self._files.delete(self._path(path), True)
+            _MADE_IN_THIS_RUN.discard(path)
 
-    @property
-    def created(self) -> tuple[str, ...]:
-        """The subfolders that this instance has created and not removed."""
-        return tuple(self._created)
+    def _qualified(self, name: str) -> str:
+        return self._files.makeQualified(self._path(self.path_of(name))).toString()

@@ -12,7 +12,7 @@ A location has one writer at a time.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -24,7 +24,7 @@ from shoal.functions.sql import quote
 from shoal.operators.joins import join_null_safe
 from shoal.operators.ordering import top_rows
 from shoal.session import concurrently, fresh_folder
-from shoal.sources.folders import Folder
+from shoal.sources.folders import RUN_ID, Folder
 
 COMMITS = "_commits"
 
@@ -60,7 +60,15 @@ class Append:
     rows: DataFrame
 
 
-Change = Replace | Upsert | Append
+@dataclass(frozen=True)
+class Summary:
+    """The table becomes a function of the rows that the same commit writes for the table `source`."""
+
+    source: str
+    summarize: Callable[[DataFrame], DataFrame]
+
+
+Change = Replace | Upsert | Append | Summary
 
 
 class Store:
@@ -75,9 +83,9 @@ class Store:
             self._record = json.loads(self._folder.read_text(f"{COMMITS}/{commits[-1]}"))
 
     @classmethod
-    def at(cls, spark: SparkSession, location: "str | Store | None", job: str) -> "Store":
+    def at(cls, spark: SparkSession, location: str | None, job: str) -> "Store":
         """The store at `location`, or without one a new store in the shared folder."""
-        return location if isinstance(location, Store) else cls(spark, location or fresh_folder(spark, job))
+        return cls(spark, location or fresh_folder(spark, job))
 
     @property
     def version(self) -> int:
@@ -106,30 +114,35 @@ class Store:
         """Apply changes to several tables at once. A plain DataFrame replaces its table."""
         version = self.version + 1
         details = json.loads(json.dumps({**self.details, **details}))
-        earlier_folders = self._folder.created
         folder = self._folder.create(f"{version:08d}")
+        direct = {table: change for table, change in changes.items() if not isinstance(change, Summary)}
         try:
-            entries = concurrently(self.spark, *(partial(self._write, folder, *change) for change in changes.items()))
+            written = concurrently(self.spark, *(partial(self._write, folder, *change) for change in direct.items()))
+            entries = dict(zip(direct, written, strict=True))
+            for table in changes.keys() - direct.keys():
+                reader = self.spark.read.schema(StructType.fromJson(entries[changes[table].source]["schema"]))
+                source = reader.parquet(self._folder.path_of(f"{folder}/{changes[table].source}"))
+                entries[table] = self._write(folder, table, changes[table].summarize(source))
         except Exception:
-            self._folder.remove_created(keep=earlier_folders)
+            self._folder.remove_if_own(folder)
             raise
-        tables = self._record["tables"] | dict(zip(changes, entries, strict=True))
-        record = {"version": version, "details": details, "tables": tables}
+        record = {"version": version, "run": RUN_ID, "details": details, "tables": self._record["tables"] | entries}
         self._folder.write_text(f"{COMMITS}/{version:08d}.json", json.dumps(record, indent=1))
         self._record = record
 
     def superseded(self) -> list[str]:
         """The data folders that no current table uses, for a retention policy to act on."""
-        live = self._live_folders()
-        finished = [name for name in self._folder.entries() if name[:8].isdigit() and int(name[:8]) <= self.version]
-        return [self._folder.path_of(name) for name in finished if name not in live]
+        return [self._folder.path_of(name) for name in self._superseded_names()]
 
     def discard_own_superseded(self) -> None:
-        """Remove the superseded folders that this very object wrote. Those of other runs stay."""
-        self._folder.remove_created(keep=self._live_folders())
+        """Remove the superseded folders that this run wrote, through whichever object. Those of other runs stay."""
+        for name in self._superseded_names():
+            self._folder.remove_if_own(name)
 
-    def _live_folders(self) -> set[str]:
-        return {part["folder"] for entry in self._record["tables"].values() for part in entry["parts"]}
+    def _superseded_names(self) -> list[str]:
+        live = {part["folder"] for entry in self._record["tables"].values() for part in entry["parts"]}
+        finished = [name for name in self._folder.entries() if name[:8].isdigit() and int(name[:8]) <= self.version]
+        return [name for name in finished if name not in live]
 
     def _entry(self, table: str) -> dict:
         if table not in self._record["tables"]:

@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -30,12 +32,16 @@ def test_failed_commit_leaves_the_earlier_result_and_no_trace(spark, table, tmp_
     assert store.details == {"run": "first"}
 
 
-def test_only_own_superseded_folders_are_removed(spark, table, tmp_path):
-    Store(spark, tmp_path).commit({"t": table((1, "of another run"))})
-    store = Store(spark, tmp_path)
+def test_only_own_superseded_folders_are_removed(spark, table, tmp_path, tmp_path_factory):
+    elsewhere = tmp_path_factory.mktemp("elsewhere")
+    Store(spark, elsewhere).commit({"t": table((1, "of another run"))})
+    shutil.copytree(elsewhere, tmp_path, dirs_exist_ok=True)
     for name in ("own and superseded", "current"):
-        store.commit({"t": table((1, name))})
-    store.discard_own_superseded()
+        outdated = Store(spark, tmp_path)
+        Store(spark, tmp_path).commit({"t": table((1, name))})
+    outdated.discard_own_superseded()
+    Store(spark, f"file://{tmp_path}/").discard_own_superseded()
+    store = Store(spark, tmp_path)
     assert sorted(path.name[:8] for path in tmp_path.iterdir()) == ["00000001", "00000003", "_commits"]
     assert store.superseded() == [str(path) for path in tmp_path.glob("00000001-*")]
 
