@@ -1,75 +1,91 @@
-"""A naive Bayes classifier held in tables, so that an input may have any number of distinct values."""
+"""A naive Bayes classifier held in tables, so that there may be any number of labels and of input values."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from shoal.functions.sql import named, quote
+from shoal.functions.sql import named
 from shoal.operators.joins import lookup
-from shoal.operators.staging import measured
+from shoal.operators.staging import checkpoint, measured, staged
 from shoal.sources.store import Store
 
-# Smaller clusters have too few examples to be predicted; this also bounds the rows joined per input.
-MAX_LABELS = 64
-
 # Log-likelihoods are whole numbers of this unit, so that their sum does not depend on row order.
 WEIGHT_UNIT = 1e-6
 
 
 @dataclass(frozen=True)
 class BayesModel:
-    """`inputs` are SQL expressions with whole-number values. `priors` pairs each label with its count.
+    """`inputs` are SQL expressions with whole-number values, those with the fewest distinct values first.
 
-    `evidence` holds the `weight` that each `value` of each `input` gives to each `cluster` seen with
-    it. Every value counts as having one more example, spread like the priors, so that a rare value
-    says little and an unseen or null one nothing.
+    `evidence` holds the `weight` that each `value` of each `input` gives to each `cluster` seen with it, and
+    that cluster's `prior` relative to the `commonest` one. Every value counts as having one more example,
+    spread like the priors, so that a rare value says little and an unseen or null one nothing.
     """
 
     inputs: Mapping[str, str]
-    priors: list[list[int]]
+    commonest: int | None
     evidence: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame, inputs: Mapping[str, str]) -> "BayesModel":
         """Count the inputs' values by `cluster`."""
-        commonest = examples.groupBy("cluster").count().orderBy(["count", "cluster"], ascending=[False, True])
-        priors = [list(row) for row in commonest.take(MAX_LABELS)]
-        tally = _observations(examples, "cluster", inputs).groupBy("input", "value", "cluster").count()
-        weight = f"bigint(log1p(count / {_prior_share(priors)}) / {WEIGHT_UNIT}) AS weight"
-        return cls(inputs, priors, tally.selectExpr("input", "value", "cluster", weight).where("weight IS NOT NULL"))
+        priors = staged(
+            examples.groupBy("cluster").agg(*named(examples="count(*)")),
+            total="coalesce(sum(examples), 1)",
+            largest="coalesce(max(examples), 1)",
+            commonest="min_by(cluster, struct(-examples, cluster))",
+        )
+        pairs = ", ".join(f"{name!r}, bigint({value})" for name, value in inputs.items())
+        seen = examples.selectExpr("cluster", f"stack({len(inputs)}, {pairs}) AS (input, value)")
+        tally = checkpoint(seen.where("value IS NOT NULL").groupBy("input", "value", "cluster").count())
+        weights = named(
+            weight=f"bigint(log1p(count / examples * {priors.totals['total']}) / {WEIGHT_UNIT})",
+            prior=f"bigint(ln(examples / {priors.totals['largest']}) / {WEIGHT_UNIT})",
+        )
+        evidence = lookup(tally, priors, ["cluster"]).select("input", "value", "cluster", *weights)
+        variety = dict(tally.groupBy("input").agg(*named(values="count(DISTINCT value)")).take(len(inputs)))
+        ordered = {name: inputs[name] for name in sorted(inputs, key=lambda name: variety.get(name, 0))}
+        return cls(ordered, priors.totals["commonest"], evidence)
 
     @classmethod
     def load(cls, store: Store) -> "BayesModel":
         """The model last saved in a store."""
-        return cls(store.details["inputs"], store.details["priors"], store.read("evidence"))
+        return cls(store.details["inputs"], store.details["commonest"], store.read("evidence"))
 
     def save(self, store: Store) -> None:
         """Publish the model."""
-        store.commit({"evidence": self.evidence}, inputs=dict(self.inputs), priors=self.priors)
+        store.commit({"evidence": self.evidence}, inputs=dict(self.inputs), commonest=self.commonest)
 
     @property
     def commonest_label(self) -> str:
         """The commonest training label as an SQL literal, which is null if there were no examples."""
-        return f"{self.priors[0][0]}L" if self.priors else "bigint(null)"
-
-    def predict(self, rows: DataFrame, key: str) -> DataFrame:
-        """Append the likeliest label as `predicted_cluster`; the lowest wins a tie."""
-        clues = lookup(_observations(rows, quote(key), self.inputs), measured(self.evidence), ["input", "value"])
-        default = rows.selectExpr(quote(key), f"{self.commonest_label} AS cluster", "0L AS weight")
-        score = f"sum(weight) + bigint(ln({_prior_share(self.priors)}) / {WEIGHT_UNIT})"
-        weights = default.unionByName(clues.select(default.columns))
-        scores = weights.groupBy(quote(key), "cluster").agg(*named(score=score))
-        likeliest = named(predicted_cluster="min_by(cluster, struct(-score, cluster))")
-        return rows.join(scores.groupBy(quote(key)).agg(*likeliest), key)
-
-
-def _observations(rows: DataFrame, column: str, inputs: Mapping[str, str]) -> DataFrame:
-    pairs = ", ".join(f"{name!r}, bigint({value})" for name, value in inputs.items())
-    return rows.selectExpr(column, f"stack({len(inputs)}, {pairs}) AS (input, value)").where("value IS NOT NULL")
-
-
-def _prior_share(priors: list[list[int]]) -> str:
-    total = sum(examples for _, examples in priors)
-    cases = " ".join(f"WHEN {label} THEN {examples} / {total}" for label, examples in priors)
-    return f"CASE cluster {cases} END" if priors else "double(null)"
+        return "bigint(null)" if self.commonest is None else f"{self.commonest}L"
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Append the likeliest label as `predicted_cluster`; the lowest wins a tie.
+
+        The inputs are taken in one by one, for each distinct combination of values. No weight is negative,
+        so only a label that was seen with the new value can overtake the best one so far. The long label
+        lists of coarse inputs thus meet few combinations, and no row is ever paired with every label.
+        """
+        values = {f"_value{number}": f"bigint({value})" for number, value in enumerate(self.inputs.values())}
+        observed, evidence = rows.select("*", *named(**values)), measured(self.evidence)
+        combinations = checkpoint(observed.select(*values).distinct())
+
+        keys, clues, best = [], [], None
+        for key, name in zip(values, self.inputs, strict=True):
+            cases = combinations.select(*keys, key).distinct()
+            if best is None:
+                leaders = cases.select("*", *named(cluster=self.commonest_label, score="0L"))
+            else:
+                leaders = lookup(cases, best, keys, null_safe=True)
+            seen = evidence.derive(evidence.frame.where(f"input = {name!r}").withColumnRenamed("value", key))
+            rivals = lookup(cases, seen.select(key, "cluster", "prior + weight AS score"), [key])
+            for earlier, clue in zip(keys, clues, strict=True):
+                rivals = lookup(rivals, clue, [earlier, "cluster"], "left")
+                rivals = rivals.selectExpr(*keys, key, "cluster", "score + coalesce(weight, 0) AS score")
+            keys, clues = [*keys, key], [*clues, seen.select(key, "cluster", "weight")]
+            likeliest = named(cluster="min_by(cluster, struct(-score, cluster))", score="max(score)")
+            best = staged(leaders.unionByName(rivals).groupBy(*keys).agg(*likeliest))
+        return lookup(observed, best.select(*keys, "cluster AS predicted_cluster"), keys, null_safe=True).drop(*keys)

@@ -1,7 +1,10 @@
-"""An isolation forest (Liu, Ting and Zhou 2008): rows that few random splits set apart are unusual."""
+"""An isolation forest (Liu, Ting and Zhou 2008): rows that few random splits set apart are unusual.
 
-import math
-from collections.abc import Sequence
+The rows are dealt out to the trees by hash, so that every row helps to grow at least one. All trees grow
+together, one level per pass, from nothing but the count and the feature ranges of each node.
+"""
+
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,87 +14,90 @@ from pyspark.sql import functions as F
 
 from shoal.errors import DataError
 from shoal.functions.arrow import to_axes
-from shoal.functions.sql import in_sample, quote
-from shoal.operators.ordering import top_rows
+from shoal.functions.sql import named, quote
 from shoal.operators.staging import Sized
 from shoal.operators.tiles import point_of
 
-TREE_ROWS = 256
-TREE_DEPTH = 8
+# In a small table, several trees share their rows so that each has about this many.
+MIN_TREE_ROWS = 256
 
 
 @dataclass(frozen=True)
 class IsolationForest:
     """Complete binary trees, one per row of each array; the children of node i are 2i and 2i + 1.
 
-    `paths` holds, for each bottom node, the path length relative to that of an ordinary row.
+    `sizes` counts the rows that reached each node. A node that was not split has an infinite cut.
     """
 
     features: Sequence[str]
     axes: np.ndarray
     cuts: np.ndarray
-    paths: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
-    def fit(cls, rows: Sized, key: str, features: Sequence[str], trees: int = 100, seed: int = 0) -> "IsolationForest":
-        """Grow each tree in a task, from its own small sample. Small samples are part of the method."""
+    def fit(
+        cls, rows: Sized, key: str, features: Sequence[str], trees: int = 100, depth: int = 10, seed: int = 0
+    ) -> "IsolationForest":
+        """Grow the trees from all rows. The model's size depends on `trees` and `depth` alone."""
         if rows.rows < 2:
             raise DataError(f"At least 2 rows of {key} are needed, but there are {rows.rows}")
-        pool_rows = min(rows.rows, trees * TREE_ROWS)
-        pool = rows.frame.where(in_sample(f"{quote(key)}, {seed}", pool_rows / rows.rows))
-        offered = pool.selectExpr(quote(key), point_of(features), f"explode(sequence(0, {trees - 1})) AS tree")
-        draw = f"{quote(key)}, tree, {seed}"
-        candidates = offered.where(in_sample(draw, 2 * TREE_ROWS / pool_rows))
-        drawn = top_rows(candidates, ["tree"], f"xxhash64({draw})", TREE_ROWS)
-
-        schema = "tree int, axes array<bigint>, cuts array<double>, paths array<double>"
-        spread = drawn.repartition(min(trees, drawn.sparkSession.sparkContext.defaultParallelism), "tree")
-        grown = spread.groupBy("tree").applyInArrow(lambda sample: _grow(sample, seed), schema)
-        forest = grown.toArrow().sort_by("tree")
-        return cls(features, *(to_axes(forest[part]).T.copy() for part in ("axes", "cuts", "paths")))
+        shards = min(max(rows.rows // MIN_TREE_ROWS, 1), trees)
+        own_trees = f"sequence(pmod(xxhash64({quote(key)}, {seed}), {shards}), {trees - 1}, {shards})"
+        examples = rows.frame.selectExpr(point_of(features), f"explode({own_trees}) AS tree")
+
+        random, inner = np.random.default_rng(seed), (trees, 2**depth)
+        forest = cls(features, np.zeros(inner, int), np.full(inner, np.inf), np.zeros((trees, 2 ** (depth + 1)), int))
+        for level in range(depth + 1):
+            nodes = forest._nodes_at(level, examples)
+            tree, node = nodes["tree"].to_numpy(), nodes["node"].to_numpy()
+            forest.sizes[tree, node] = nodes["size"].to_numpy()
+            if level < depth:
+                lows, highs = to_axes(nodes["lows"]), to_axes(nodes["highs"])
+                axis = (random.random(lows.shape) + (lows < highs)).argmax(axis=0)
+                low, high = (ends[axis, np.arange(len(axis))] for ends in (lows, highs))
+                cut = np.minimum(random.uniform(low, high), np.nextafter(high, -np.inf))
+                forest.axes[tree, node], forest.cuts[tree, node] = axis, np.where(low < high, cut, np.inf)
+        return forest
 
     def score(self, frame: DataFrame) -> DataFrame:
         """Append `outlier_score`, which is near 1 for unusual rows and 0.5 or less for ordinary ones."""
+        trees, width = self.cuts.shape
+        depth, bottom = width.bit_length() - 1, np.arange(width, 2 * width)
+        splits = sum(np.isfinite(self.cuts[:, bottom >> up]).astype(int) for up in range(1, depth + 1))
+        paths = (splits + _expected_path(self.sizes[:, bottom])) / _expected_path(self.sizes[:, [1]])
 
         @F.arrow_udf("double")
         def outlier_score(column: pa.Array) -> pa.Array:
             points = to_axes(column)
-            row = np.arange(len(column))
-            total = np.zeros(len(column))
-            for axes, cuts, paths in zip(self.axes, self.cuts, self.paths, strict=True):
-                node = np.ones(len(column), dtype=np.int64)
-                for _ in range(TREE_DEPTH):
-                    node = 2 * node + (points.take(axes.take(node) * len(column) + row) > cuts.take(node))
-                total += paths.take(node - len(paths))
-            return pa.array(2 ** (-total / len(self.paths)))
+            total = sum(paths[tree].take(self._descend(points, tree, depth) - width) for tree in range(trees))
+            return pa.array(2 ** (-total / trees))
 
         scored = frame.selectExpr("*", point_of(self.features)).withColumn("outlier_score", outlier_score("_point"))
         return scored.drop("_point")
 
+    def _descend(self, points: np.ndarray, tree: int | np.ndarray, levels: int) -> np.ndarray:
+        """The node that each point reaches in its tree after some levels."""
+        row, node = np.arange(points.shape[1]), np.ones(points.shape[1], np.int64)
+        for _ in range(levels):
+            at = tree * self.cuts.shape[1] + node
+            node = 2 * node + (points.take(self.axes.take(at) * len(row) + row) > self.cuts.take(at))
+        return node
+
+    def _nodes_at(self, level: int, examples: DataFrame) -> pa.Table:
+        """The `size`, `lows` and `highs` of the nodes of one level that have rows."""
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                nodes = self._descend(to_axes(batch["_point"]), batch["tree"].to_numpy(), level)
+                yield batch.append_column("node", pa.array(nodes))
+
+        lows, highs = (", ".join(f"{end}(_point[{n}])" for n in range(len(self.features))) for end in ("min", "max"))
+        placed = examples.mapInArrow(place, "_point array<double>, tree bigint, node bigint").groupBy("tree", "node")
+        nodes = placed.agg(*named(size="count(*)", lows=f"array({lows})", highs=f"array({highs})")).toArrow()
+        return nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
+
 
-def _grow(sample: pa.Table, seed: int) -> pa.Table:
-    tree, points = sample["tree"][0].as_py(), to_axes(sample["_point"])
-    random, width = np.random.default_rng([seed, tree]), 2**TREE_DEPTH
-    axes = np.zeros(width, dtype=np.int64)
-    cuts = np.full(width, np.inf)
-    paths = np.zeros(width)
-    waiting = [(1, 0, points)]
-    while waiting:
-        node, depth, block = waiting.pop()
-        low, high = block.min(axis=1), block.max(axis=1)
-        varying = np.flatnonzero(low < high)
-        if depth == TREE_DEPTH or not len(varying):
-            # Below an unsplit node every row goes left, down to one bottom node.
-            paths[(node << (TREE_DEPTH - depth)) - width] = depth + _expected_path(block.shape[1])
-            continue
-        axis = axes[node] = varying[random.integers(len(varying))]
-        cuts[node] = min(random.uniform(low[axis], high[axis]), np.nextafter(high[axis], -np.inf))
-        right = block[axis] > cuts[node]
-        waiting += [(2 * node, depth + 1, block[:, ~right]), (2 * node + 1, depth + 1, block[:, right])]
-    relative = paths / _expected_path(len(sample))
-    return pa.table({"tree": pa.array([tree], pa.int32()), "axes": [axes], "cuts": [cuts], "paths": [relative]})
-
-
-def _expected_path(rows: int) -> float:
-    """The mean depth of a leaf in a random binary tree over this many rows."""
-    return 2 * math.fsum(1 / step for step in range(2, rows + 1))
+def _expected_path(rows: np.ndarray) -> np.ndarray:
+    """The mean depth of a leaf in a random binary tree over this many rows: twice their harmonic number, less 2."""
+    count = np.maximum(rows, 1.0)
+    return np.where(rows > 1, 2 * (np.log(count) + np.euler_gamma + 1 / (2 * count) - 1 / (12 * count**2) - 1), 0)

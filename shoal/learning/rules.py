@@ -1,102 +1,185 @@
-"""A few readable range rules that tell the segments apart, from a pruned decision tree."""
+"""A few readable range rules that tell the segments apart, from a pruned decision tree.
+
+The tree grows at the leaves with the most errors. Spark counts their rows between candidate cuts, which
+are chosen anew for each leaf and include the ends of its clusters, so a gap is found however narrow it is.
+"""
 
-import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import count
+from dataclasses import dataclass, field
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoal.functions.sql import double, named, quote
-from shoal.learning.inputs import in_fixed_layout
-from shoal.operators.ordering import number_rows
+from shoal.operators.ordering import number_rows, top_rows
 from shoal.operators.staging import Sized
 
-TREE_DEPTH = 12
-TREE_BINS = 256
-BOUND_DIGITS = 6
+# The tree may grow to this many times the allowed rules, so that pruning has a choice.
+OVERGROWTH = 4
+CUTS_PER_CLUSTER = 17
+
+# Values this close, relatively, may be equal but for the order of a sum, and are never cut apart.
+ROUNDING = 1e-12
+
+_ENDS = ("min", "max")
+
+# The (low, high] range of some features. None is no limit.
+Rule = dict[str, tuple[float | None, float | None]]
+
 
-# The (low, high] range of some features, by their position. None is no limit.
-Rule = dict[int, tuple[float | None, float | None]]
+@dataclass
+class _Node:
+    """A rule, the number of rows that meet it, and the size and feature ranges of its largest clusters."""
 
+    rule: Rule
+    size: int = 0
+    clusters: pd.DataFrame | None = None
+    children: list["_Node"] = field(default_factory=list)
 
-def learn_rules(
-    labelled: Sized, key: str, features: Sequence[str], max_rules: int = 32, accuracy: float = 0.99
-) -> DataFrame:
+    @property
+    def correct(self) -> int:
+        return int(self.clusters["_size"].max()) if self.size else 0
+
+
+def learn_rules(labelled: DataFrame, features: Sequence[str], max_rules: int = 32, accuracy: float = 0.99) -> DataFrame:
     """Rules of which every row meets exactly one, each naming the commonest `cluster` among its rows.
 
     A row meets a rule if each feature is above `<feature>_low` and at most `<feature>_high`. `size`
     counts those rows and `n_correct` those in the named cluster. The result has the fewest rules
     that reach `accuracy`, or else the most accurate set within `max_rules`.
     """
-    rows = in_fixed_layout(labelled, key)
-    rules = _choose_rules(rows, features, max_rules, accuracy * labelled.rows)
+    rules = _choose_rules(labelled, features, max_rules, accuracy)
+    limits = {}
+    for feature in features:
+        for side, name in enumerate(("low", "high")):
+            bounds = (rule.get(feature, (None, None))[side] for rule in rules)
+            literals = ", ".join("double(null)" if bound is None else double(bound) for bound in bounds)
+            limits[f"{feature}_{name}"] = f"array({literals})[_rule]"
+
+    tally = _with_rule(labelled, rules).groupBy("_rule", "cluster").count()
+    verdict = named(cluster="min_by(cluster, struct(-count, cluster))", size="sum(count)", n_correct="max(count)")
+    numbered = number_rows(Sized(tally.groupBy("_rule").agg(*verdict), len(rules)), ["_rule"], "rule_id", start=1)
+    return numbered.select(*named(rule_id="int(rule_id)", **limits), "cluster", "size", "n_correct")
 
+
+def _with_rule(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows that meet one of the rules, with its position as `_rule`."""
     cases = []
-    bounds = {f"{feature}_{side}": [] for feature in features for side in ("low", "high")}
-    for number, rule in enumerate(rules, start=1):
-        conditions = ["true"]
-        for position, feature in enumerate(features):
-            for side, test, bound in zip(("low", "high"), (">", "<="), rule.get(position, (None, None)), strict=True):
-                bounds[f"{feature}_{side}"].append("double(null)" if bound is None else double(bound))
-                if bound is not None:
-                    conditions.append(f"{quote(feature)} {test} {double(bound)}")
-        cases.append(f"WHEN {' AND '.join(conditions)} THEN {number}")
-
-    tally = rows.groupBy("cluster", *named(rule=f"CASE {' '.join(cases)} END")).count()
-    verdict = named(cluster="min_by(cluster, struct(-count, cluster))", size="sum(count)", n_correct="max(count)")
-    limits = [f"element_at(array({', '.join(values)}), rule) AS {quote(name)}" for name, values in bounds.items()]
-    met = Sized(tally.groupBy("rule").agg(*verdict), len(rules))
-    numbered = number_rows(met, ["rule"], "rule_id", start=1)
-    return numbered.selectExpr("int(rule_id) AS rule_id", *limits, "cluster", "size", "n_correct")
-
-
-def _choose_rules(rows: DataFrame, features: Sequence[str], max_rules: int, enough: float) -> list[Rule]:
-    # Each rule names one cluster, so the tree needs to tell apart only as many as there are rules.
-    largest = rows.groupBy("cluster").count().orderBy(["count", "cluster"], ascending=[False, True]).take(max_rules)
-    if len(largest) < 2:
-        return [{}]
-    label = f"double(array_position(array({', '.join(f'{row.cluster}L' for row in largest)}), cluster)) AS _label"
-    examples = VectorAssembler(inputCols=list(features), outputCol="_vector").transform(rows.selectExpr("*", label))
-    tree = DecisionTreeClassifier(
-        featuresCol="_vector", labelCol="_label", leafCol="_leaf", maxDepth=TREE_DEPTH, maxBins=TREE_BINS, seed=0
-    ).fit(examples)
-
-    leaves = defaultdict(Counter)
-    tally = tree.transform(examples).where("_label > 0").groupBy("_leaf", "_label").count()
-    for leaf, cluster, members in tally.take(2**TREE_DEPTH * max_rules):
-        leaves[leaf][cluster] = members
-    nodes = iter(re.findall(r"If \(feature (\d+) <= (\S+)\)|Predict", tree.toDebugString))
-    _, options = _prunings(nodes, (leaves[leaf] for leaf in count()), {}, max_rules)
-    return min(options.values(), key=lambda option: (-min(option[0], enough), len(option[1])))[1]
-
-
-def _readable_bound(threshold: float) -> float:
-    """A few digits and then a 5, so that no round price or mean lies on the bound, where last bits would decide."""
-    digits, exponent = f"{threshold:.{BOUND_DIGITS - 1}e}".split("e")
-    return float(f"{digits}5e{exponent}")
-
-
-def _prunings(
-    nodes: Iterator[tuple[str, str]], leaves: Iterator[Counter], rule: Rule, max_rules: int
-) -> tuple[Counter, dict[int, tuple[int, list[Rule]]]]:
-    """Consume one subtree in preorder. Return its label counts and, per number of rules, the best set."""
-    feature, threshold = next(nodes)
-    options = {}
-    if feature:
-        position, bound = int(feature), _readable_bound(float(threshold))
-        low, high = rule.get(position, (None, None))
-        below, left = _prunings(nodes, leaves, {**rule, position: (low, bound)}, max_rules)
-        above, right = _prunings(nodes, leaves, {**rule, position: (bound, high)}, max_rules)
-        labels = below + above
+    for number, rule in enumerate(rules):
+        conditions = [
+            f"{quote(feature)} {test} {double(bound)}"
+            for feature, bounds in rule.items()
+            for test, bound in zip((">", "<="), bounds, strict=True)
+            if bound is not None
+        ]
+        cases.append(f"WHEN {' AND '.join(conditions) or 'true'} THEN {number}")
+    return rows.selectExpr("*", f"CASE {' '.join(cases)} END AS _rule").where("_rule IS NOT NULL")
+
+
+def _choose_rules(rows: DataFrame, features: Sequence[str], max_rules: int, accuracy: float) -> list[Rule]:
+    root = _Node({})
+    fresh, mixed, room = [root], [], OVERGROWTH * max_rules - 1
+    while True:
+        if fresh:
+            _measure(rows, fresh, features, max_rules)
+        enough, options = accuracy * root.size, _prunings(root, max_rules).values()
+        correct, rules = min(options, key=lambda option: (-min(option[0], enough), len(option[1])))
+        mixed += [leaf for leaf in fresh if leaf.correct < leaf.size]
+        if correct >= enough or not mixed or not room:
+            return rules
+
+        mixed.sort(key=lambda leaf: leaf.correct - leaf.size)
+        growing, mixed = mixed[: min(room, max_rules)], mixed[min(room, max_rules) :]
+        for leaf, histogram in _histograms(rows, growing, features):
+            leaf.children = _split(leaf, histogram)
+        fresh = [child for leaf in growing for child in leaf.children]
+        room -= len(fresh) // 2
+
+
+def _measure(rows: DataFrame, leaves: Sequence[_Node], features: Sequence[str], max_rules: int) -> None:
+    """Fill in each leaf's size and its largest clusters; the rules below it cannot name more than `max_rules`."""
+    ends = {f"_{end}{axis}": f"double({end}({quote(name)}))" for axis, name in enumerate(features) for end in _ENDS}
+    clusters = _with_rule(rows, [leaf.rule for leaf in leaves]).rollup("_rule", "cluster")
+    clusters = clusters.agg(*named(_level="grouping_id()", _size="count(*)", **ends)).where("_level < 2")
+    # The first row of each leaf is its total.
+    largest = top_rows(clusters, ["_rule"], "_level DESC, _size DESC, cluster", max_rules + 1, "_rank")
+    for number, found in largest.toArrow().to_pandas().sort_values("_rank").groupby("_rule"):
+        leaves[number].size, leaves[number].clusters = int(found["_size"].iloc[0]), found.iloc[1:]
+
+
+def _histograms(
+    rows: DataFrame, leaves: Sequence[_Node], features: Sequence[str]
+) -> Iterator[tuple[_Node, pd.DataFrame]]:
+    """Per leaf: the `rows`, `low` and `high` of each `feature`, `bin` and `label`; 0 stands for the small clusters."""
+    cuts = [_candidate_cuts(leaf.clusters, axis) for leaf in leaves for axis in range(len(features))]
+
+    @F.arrow_udf("int")
+    def bin_of(scales: pa.Array, values: pa.Array) -> pa.Array:
+        scales, values, bins = scales.to_numpy(), values.to_numpy(), np.empty(len(values), np.int32)
+        for scale in np.unique(scales):
+            bins[scales == scale] = np.searchsorted(cuts[scale], values[scales == scale])
+        return pa.array(bins)
+
+    lists = ", ".join(f"array({', '.join(f'{int(one)}L' for one in leaf.clusters['cluster'])})" for leaf in leaves)
+    values = ", ".join(f"double({quote(feature)})" for feature in features)
+    cells = _with_rule(rows, [leaf.rule for leaf in leaves]).selectExpr(
+        "_rule",
+        f"array_position(array({lists})[_rule], cluster) AS label",
+        f"posexplode(array({values})) AS (axis, value)",
+    )
+    cells = cells.withColumn("bin", bin_of(F.expr(f"_rule * {len(features)} + axis"), "value"))
+    totals = named(rows="count(*)", low="min(value)", high="max(value)")
+    counted = cells.groupBy("_rule", "axis", "bin", "label").agg(*totals).toArrow().to_pandas()
+    counted["feature"] = np.array(features)[counted["axis"]]
+    return ((leaves[number], histogram) for number, histogram in counted.groupby("_rule"))
+
+
+def _candidate_cuts(clusters: pd.DataFrame, axis: int) -> np.ndarray:
+    low, high = (clusters[f"_{end}{axis}"].to_numpy() for end in _ENDS)
+    steps = np.linspace(low, high, CUTS_PER_CLUSTER).ravel()
+    return np.union1d(np.nextafter(low - ROUNDING * np.abs(low), -np.inf), steps + ROUNDING * np.abs(steps))
+
+
+def _split(leaf: _Node, histogram: pd.DataFrame) -> list[_Node]:
+    """The two halves of the leaf that leave the least entropy; none if no feature tells its rows apart."""
+    choices = []
+    for feature, cells in histogram.groupby("feature"):
+        counts = cells.pivot(index="bin", columns="label", values="rows").fillna(0).to_numpy()
+        bins, left = cells.groupby("bin"), counts.cumsum(axis=0)[:-1]
+        below, above = bins["high"].max().to_numpy()[:-1], bins["low"].min().to_numpy()[1:]
+        entropy = _entropy(left) + _entropy(counts.sum(axis=0) - left)
+        gaps = np.flatnonzero(above - below > ROUNDING * np.abs(above))
+        choices += [(entropy[gap], feature, below[gap], above[gap]) for gap in gaps]
+    if not choices:
+        return []
+    _, feature, below, above = min(choices)
+    bound, (low, high) = _readable_bound(below, above), leaf.rule.get(feature, (None, None))
+    return [_Node({**leaf.rule, feature: bounds}) for bounds in ((low, bound), (bound, high))]
+
+
+def _entropy(counts: np.ndarray) -> np.ndarray:
+    """For each row of label counts, their sum times their entropy."""
+    return -(counts * np.log(np.maximum(counts, 1) / counts.sum(axis=1, keepdims=True))).sum(axis=1)
+
+
+def _readable_bound(below: float, above: float) -> float:
+    """The number with the fewest digits in the middle half of a gap, where the last bits of a mean cannot matter."""
+    middle = (below + above) / 2
+    rounded = (float(f"{middle:.{digits}e}") for digits in range(17))
+    return next(bound for bound in rounded if abs(bound - middle) <= (above - below) / 4)
+
+
+def _prunings(node: _Node, max_rules: int) -> dict[int, tuple[int, list[Rule]]]:
+    """For each number of rules that the subtree can be pruned to, the most correct rows and those rules."""
+    options = {1: (node.correct, [node.rule])}
+    if node.children:
+        left, right = (_prunings(child, max_rules) for child in node.children)
         for left_correct, left_rules in left.values():
             for right_correct, right_rules in right.values():
-                correct = left_correct + right_correct
-                rules = left_rules + right_rules
+                correct, rules = left_correct + right_correct, left_rules + right_rules
                 if len(rules) <= max_rules and correct > options.get(len(rules), (-1,))[0]:
                     options[len(rules)] = correct, rules
-    else:
-        labels = next(leaves)
-    return labels, {1: (max(labels.values(), default=0), [rule]), **options}
+    return options

@@ -59,8 +59,7 @@ def segment_rules(spark: SparkSession, source: Source, max_rules: int = 32) -> D
     result = PRODUCTS.run(spark, source)
     values = [f"{feature_value(feature, fill=True)} AS {feature}" for feature in PRODUCT_FEATURES]
     members = result.points.where(f"cluster != {OUTLIER}").selectExpr("product_id", *values, "cluster")
-    clustered = Sized(members, result.facts["n_entities"] - result.facts["n_outliers"])
-    return learn_rules(clustered, "product_id", PRODUCT_FEATURES, max_rules).withColumnRenamed("size", "n_products")
+    return learn_rules(members, PRODUCT_FEATURES, max_rules).withColumnRenamed("size", "n_products")
 
 
 def predict_segment_from_catalog(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -80,7 +79,7 @@ def predict_segment_from_catalog(spark: SparkSession, source: Source, output: st
 
     model = BayesModel.load(store)
     predictions = staged(
-        model.predict(products, "product_id").select("product_id", "role", "cluster", "predicted_cluster"),
+        model.predict(products).select("product_id", "role", "cluster", "predicted_cluster"),
         test_rows="count_if(role = 'test')",
         test_accuracy="avg(if(role = 'test', double(cluster = predicted_cluster), null))",
         commonest_label_accuracy=f"avg(if(role = 'test', double(cluster = {model.commonest_label}), null))",
@@ -90,13 +89,13 @@ def predict_segment_from_catalog(spark: SparkSession, source: Source, output: st
     return predictions.frame
 
 
-def order_outlier_scores(spark: SparkSession, source: Source, trees: int = 100) -> DataFrame:
+def order_outlier_scores(spark: SparkSession, source: Source, trees: int = 100, depth: int = 10) -> DataFrame:
     """Score every order with an isolation forest, a second opinion that needs no neighbour search.
 
-    An order whose amount or units are not finite gets no score.
+    Every order helps to grow the trees, except that one whose amount or units are not finite gets no score.
     """
     usable = is_point(ORDER_FEATURES)
     orders = staged(ORDERS.entities(spark, source), usable=f"count_if({usable})")
     examples = Sized(orders.frame.where(usable), orders.totals["usable"])
-    scored = IsolationForest.fit(examples, "order_id", ORDER_FEATURES, trees).score(examples.frame)
+    scored = IsolationForest.fit(examples, "order_id", ORDER_FEATURES, trees, depth).score(examples.frame)
     return scored.unionByName(orders.frame.where(f"NOT {usable}"), allowMissingColumns=True)

@@ -8,7 +8,7 @@ from shoal.plans import models
 from shoal.sources.store import Store
 from tests.support import brute_force
 from tests.support.expected import ORDER_FEATURES_SQL
-from tests.support.tables import assert_same, by_key, matrix
+from tests.support.tables import assert_same, by_key, matrix, write_tables
 
 
 def kmeans_cost(points, k, seed):
@@ -79,6 +79,29 @@ def test_catalog_model_beats_the_commonest_label(spark, folder, expected, tmp_pa
     )
 
 
+def family_shop(folder, sizes):
+    """Families of products that differ in price and supplier, each product sold once, and three far outliers."""
+    offers = [(family, 100 * family + 0.01 * member) for family, size in enumerate(sizes, 1) for member in range(size)]
+    offers += [(0, 100 * len(sizes) + 500 * step) for step in (1, 2, 3)]
+    return write_tables(
+        folder,
+        products=[(number, "", supplier, price, 1) for number, (supplier, price) in enumerate(offers)],
+        order_headers=[(0, "A")],
+        order_details=[(0, number, price, 1) for number, (_, price) in enumerate(offers)],
+    )
+
+
+def test_each_of_hundreds_of_segments_can_be_predicted(spark, tmp_path):
+    found = models.predict_segment_from_catalog(spark, family_shop(tmp_path, [10] * 300)).toPandas()
+    test = found[found.role == "test"]
+    assert len(test) == 600 and test.cluster.nunique() == 300 and (test.predicted_cluster == test.cluster).mean() > 0.99
+
+
+def test_rules_for_twenty_uneven_families(spark, tmp_path):
+    rules = models.segment_rules(spark, family_shop(tmp_path, range(40, 20, -1))).toPandas()
+    assert len(rules) == 20 and rules.n_correct.sum() == rules.n_products.sum() == 610
+
+
 def test_isolated_orders_score_high(spark, folder, expected):
     found = by_key(models.order_outlier_scores(spark, folder), "order_id")
     assert_same(found.drop_columns("outlier_score"), expected.sql(ORDER_FEATURES_SQL.format(lines="order_details")))

@@ -29,19 +29,41 @@ def test_projection_of_constant_features(spark):
 
 def test_rules_are_as_few_as_needed_and_as_good_as_allowed(spark):
     frame, axes = point_frame(spark, range(100), cluster=[7] * 50 + [3] * 10 + [4] * 40)
-    assert_same(
-        learn_rules(staged(frame), "id", axes),
-        [(1, None, 49.50005, 7, 50, 50), (2, 49.50005, 59.50005, 3, 10, 10), (3, 59.50005, None, 4, 40, 40)],
-    )
-    assert sum(row.n_correct for row in learn_rules(staged(frame), "id", axes, max_rules=2).collect()) == 90
-    assert_same(learn_rules(staged(frame.where("cluster = 3")), "id", axes), [(1, None, None, 3, 10, 10)])
+    wanted = [(1, None, 49.5, 7, 50, 50), (2, 49.5, 59.5, 3, 10, 10), (3, 59.5, None, 4, 40, 40)]
+    assert_same(learn_rules(frame, axes), wanted)
+    assert sum(row.n_correct for row in learn_rules(frame, axes, max_rules=2).collect()) == 90
+    assert_same(learn_rules(frame.where("cluster = 3"), axes), [(1, None, None, 3, 10, 10)])
+    assert_same(learn_rules(frame.limit(0), axes), [])
+
+
+def test_all_rules_are_spent_on_families_that_differ_in_the_seventh_digit(spark):
+    family = np.repeat(np.arange(32), np.arange(32) + 20)
+    noise = np.random.default_rng(0).random((len(family), 2))
+    frame, axes = point_frame(spark, noise * [1e-4, 1e6] + np.outer(1000 + family / 1000, [1, 0]), cluster=family)
+    assert_same(learn_rules(frame, axes).select("cluster", "n_correct"), [(n, n + 20) for n in range(32)])
+
+
+def test_bayes_equals_scoring_every_label(spark, spread_out):
+    random = np.random.default_rng(0)
+    labels = random.integers(0, 90, 900)
+    inputs = {name: (labels // width + random.integers(0, 3, 900)) for name, width in (("a", 1), ("b", 30), ("c", 6))}
+    rows, _ = point_frame(spark, labels, cluster=labels, **inputs)
+    shares = np.bincount(labels[:700]) / 700
+    scores = np.tile(np.log(shares), (900, 1))
+    for values in inputs.values():
+        counts = np.zeros((100, 90))
+        np.add.at(counts, (values[:700], labels[:700]), 1)
+        scores += np.log1p(counts / shares)[values]
+    model = BayesModel.fit(rows.where("id < 700"), {name: name for name in inputs})
+    predicted = by_key(model.predict(rows), "id")["predicted_cluster"].to_numpy()
+    np.testing.assert_allclose(scores[np.arange(900), predicted], scores.max(axis=1), atol=1e-5)
 
 
 def test_bayes_falls_back_on_the_commonest_label(spark):
     examples = spark.createDataFrame([(1, 5)] * 6 + [(2, 9)] * 4, "maker long, cluster long")
     unseen = spark.createDataFrame([(0, 1), (1, 2), (2, 3), (3, None)], "id long, maker long")
     for rows, wanted in ((examples, [5, 9, 5, 5]), (examples.limit(0), [None] * 4)):
-        predicted = BayesModel.fit(rows, {"maker": "maker"}).predict(unseen, "id")
+        predicted = BayesModel.fit(rows, {"maker": "maker"}).predict(unseen)
         assert by_key(predicted, "id")["predicted_cluster"].to_pylist() == wanted
 
 
@@ -57,6 +79,12 @@ def test_isolation_forest_finds_planted_rows_whatever_the_layout(spark):
     np.testing.assert_array_equal(first, second)
 
 
+def test_every_row_grows_a_tree_of_a_forest_of_fixed_size(spark):
+    frame, axes = point_frame(spark, np.random.default_rng(0).normal(size=(60_000, 2)))
+    forest = IsolationForest.fit(staged(frame), "id", axes, trees=10, depth=4)
+    assert forest.cuts.shape == (10, 16) and forest.sizes[:, 1].sum() == forest.sizes[:, 16:].sum() == 60_000
+
+
 def test_similar_vectors_when_there_are_few(spark):
     vectors = spark.createDataFrame([(1, [0.0, 0.0]), (2, [0.0, 0.0]), (3, [3.0, 4.0])], "id long, v array<double>")
     found = approximate_most_similar(vectors, "id", "v", 5).drop("similar_id")
