@@ -8,11 +8,12 @@ The hierarchy can be as deep as the table is long, so no step walks it link by l
 halves or doubles its reach, and needs a number of passes that is logarithmic in the table's size.
 """
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shoal.functions.sql import OUTLIER, double, named, quote
-from shoal.operators.components import connected_components, with_component
+from shoal.operators.components import connected_components, merge_labels, with_component
 from shoal.operators.joins import lookup
 from shoal.operators.ordering import number_rows
 from shoal.operators.segmentation import FeatureSpace
@@ -85,18 +86,20 @@ def _collapse(lighter: Sized, heavier: DataFrame, stage: Stage) -> DataFrame:
 
 
 def _merge_in_order(band: pa.Table) -> pa.Table:
-    """Join the two pieces of each link in turn; `above` leads from a node towards its current piece."""
-    above, sizes, nodes = {}, {}, []
-    for link in band.sort_by("step").to_pylist():
-        parent = -link["step"]
-        for node, size in ((link["a"], link["size_a"]), (link["b"], link["size_b"])):
-            while node in above:
-                above[node], node = parent, above[node]
-            size = sizes.get(node, size)
-            above[node] = parent
-            sizes[parent] = sizes.get(parent, 0) + size
-            nodes.append({"node": node, "size": size, "parent": parent, "parent_level": link["level"]})
-    return pa.Table.from_pylist(nodes)
+    """Find the two pieces that each link joins, by the halving of `_collapse`, carried on down to single links."""
+    band = band.sort_by("step")
+    position, steps = np.tile(np.arange(len(band)), 2), np.tile(band["step"].to_numpy(), 2)
+    ends, sizes = (np.concatenate([band[f"{prefix}a"], band[f"{prefix}b"]]) for prefix in ("", "size_"))
+    for bit in reversed(range((len(band) - 1).bit_length())):
+        is_lighter = (position >> bit) & 1 == 0
+        parts, first_use, part = np.unique(ends, return_index=True, return_inverse=True)
+        piece = merge_labels(np.arange(len(parts)), *part[is_lighter].reshape(2, -1))
+        last_step = np.zeros(len(parts), np.int64)
+        np.maximum.at(last_step, piece[part[is_lighter]], steps[is_lighter])
+        moved = ~is_lighter & (last_step[piece[part]] > 0)
+        piece_sizes = np.bincount(piece, sizes[first_use]).astype(np.int64)
+        ends[moved], sizes[moved] = -last_step[piece[part[moved]]], piece_sizes[piece[part[moved]]]
+    return pa.table({"node": ends, "size": sizes, "parent": -steps, "parent_level": np.tile(band["level"], 2)})
 
 
 def _condense(nodes: Sized, min_size: int, stage: Stage) -> Sized:
