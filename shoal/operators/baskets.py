@@ -1,41 +1,26 @@
 """Which products are ordered together, counted exactly for orders of any size.
 
-An ordinary order adds a bounded number of partners per line, and those are counted one by one. A
-bulk order may hold much of the catalogue, so its products are never paired. Instead the products
-that lie in exactly the same bulk orders form a class, and partners are counted from class sizes.
-
 Bulk orders are taken in tiers, the largest first. A tier's classes depend only on orders of its own
 size and above, so smaller orders never break up the classes of a huge one. Each tier, and last the
 ordinary orders, adds a *tally* of what it changes in the counts of the tiers before it.
 """
 
-from collections.abc import Sequence
 from functools import reduce
-from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shoal.functions.sql import named
-from shoal.operators.joins import HotKeys, lookup
-from shoal.operators.staging import Sized, checkpoint, measured, staged
-from shoal.session import MAX_TASKS
+from shoal.operators.bulk_orders import BULK_ORDER_LINES, classes_of, count_pairs, meet, shared_orders, split_orders
+from shoal.operators.joins import lookup
+from shoal.operators.staging import staged
 
-BULK_ORDER_LINES = 1000
 TIER_GROWTH = 4
 
-# An order with more classes than this is shared out over several tasks.
-TASK_CLASSES = 1000
-
-# What sharing `orders` more orders does to a pair that already shares `earlier` ones.
+# What sharing `shared` more orders does to a pair that already shares `earlier` ones.
 _NEW_PARTNER = "bigint(earlier = 0)"
-_NEW_ONE_OFF = "(bigint(earlier + orders = 1) - bigint(earlier = 1))"
-
-
-class _Tier(NamedTuple):
-    """Each product's `class`, and how many of the tier's `orders` the classes `a` and `b` share."""
-
-    members: Sized
-    overlaps: Sized
+_NEW_ONE_OFF = "(bigint(earlier + shared = 1) - bigint(earlier = 1))"
 
 
 def partner_statistics(products: DataFrame, lines: DataFrame, bulk_size: int = BULK_ORDER_LINES) -> DataFrame:
@@ -45,26 +30,16 @@ def partner_statistics(products: DataFrame, lines: DataFrame, bulk_size: int = B
     `top_partner_id` is the one it meets most often, the lowest id on ties. `bulk_size` changes only
     how orders are counted, never the result.
     """
-    catalog = measured(products.select("product_id"))
-    items = lookup(lines.select("order_id", "product_id"), catalog, ["product_id"], "semi")
-    sizes = lines.groupBy("order_id").count().where(f"count > {bulk_size}")
-    tiered = sizes.selectExpr("order_id", f"floor(log({TIER_GROWTH}, count / {bulk_size})) AS tier")
-    bulk = staged(tiered, tiers="collect_set(tier)")
-
-    if bulk.rows:
-        bulk_items = checkpoint(lookup(items, bulk, ["order_id"], like=lines).distinct())
-        tiers, tallies = _tally_bulk_orders(bulk_items, bulk.totals["tiers"])
-        pairs = checkpoint(_count_pairs(lookup(items, bulk, ["order_id"], "anti", like=lines)))
-    else:
-        tiers, tallies, pairs = [], [], _count_pairs(items)
-    pair_tally = _with_earlier_orders(pairs, tiers).selectExpr(
-        "stack(2, a, b, b, a) AS (product_id, partner)",
-        "earlier + orders AS orders",
-        f"{_NEW_PARTNER} AS partners",
-        f"{_NEW_ONE_OFF} AS one_offs",
-    )
-    totals = _add_up(reduce(DataFrame.unionByName, tallies, pair_tally))
-    return catalog.frame.join(totals, "product_id", "left").selectExpr(
+    ordinary, bulk = split_orders(products, lines, bulk_size)
+    pairs = count_pairs(ordinary, bulk).withColumnsRenamed({"orders": "shared", "bulk_orders": "earlier"})
+    gains = "earlier + shared AS orders", f"{_NEW_PARTNER} AS partners", f"{_NEW_ONE_OFF} AS one_offs"
+    tallies = [pairs.selectExpr("stack(2, a, b, b, a) AS (product_id, partner)", *gains)]
+    if bulk is not None:
+        tiered = bulk.selectExpr("*", f"floor(log({TIER_GROWTH}, count / {bulk_size})) AS tier")
+        tallies += [_tally_tier(tiered, tier) for tier in tiered.selectExpr("collect_set(tier)").first()[0]]
+
+    totals = products.select("product_id").join(_add_up(reduce(DataFrame.unionByName, tallies)), "product_id", "left")
+    return totals.selectExpr(
         "product_id",
         "coalesce(partners, 0) AS n_partners",
         "coalesce(one_offs, 0) AS one_off_partners",
@@ -74,28 +49,6 @@ def partner_statistics(products: DataFrame, lines: DataFrame, bulk_size: int = B
     )
 
 
-def _count_pairs(items: DataFrame) -> DataFrame:
-    """The number of `orders` that hold both `a` and the higher `b`. No order here exceeds the bulk size."""
-    orders = items.repartition("order_id").groupBy("order_id")
-    baskets = orders.agg(*named(basket="sort_array(collect_set(product_id))"))
-    firsts = baskets.selectExpr("basket", "posexplode(basket) AS (place, a)")
-    pairs = firsts.selectExpr("a", "explode(slice(basket, place + 2, size(basket))) AS b")
-    return pairs.groupBy("a", "b").agg(*named(orders="count(*)"))
-
-
-def _with_earlier_orders(pairs: DataFrame, tiers: Sequence[_Tier]) -> DataFrame:
-    """Append `earlier`: how many orders of the given tiers hold both of the products `a` and `b`."""
-    counted = pairs.selectExpr("*", "0L AS earlier")
-    for members, overlaps in tiers:
-        for end in ("a", "b"):
-            class_of = members.select(f"product_id AS {end}", f"class AS class_{end}")
-            counted = lookup(counted, class_of, [end], "left", like=pairs)
-        shared = overlaps.select("a AS class_a", "b AS class_b", "orders AS shared")
-        counted = lookup(counted, shared, ["class_a", "class_b"], "left")
-        counted = counted.selectExpr(*pairs.columns, "earlier + coalesce(shared, 0) AS earlier")
-    return counted
-
-
 def _add_up(tallies: DataFrame) -> DataFrame:
     # The large first step has only plain numbers to combine, which Spark does without sorting.
     sums = named(partners="sum(partners)", one_offs="sum(one_offs)")
@@ -104,49 +57,41 @@ def _add_up(tallies: DataFrame) -> DataFrame:
     return by_frequency.groupBy("product_id").agg(*sums, *top)
 
 
-def _tally_bulk_orders(items: DataFrame, numbers: Sequence[int]) -> tuple[list[_Tier], list[DataFrame]]:
-    tiers, tallies = [], []
-    for number in sorted(numbers, reverse=True):
-        members, classes = _classes(items.where(f"tier >= {number}"))
-        overlaps = _overlaps(items.where(f"tier = {number}"), classes)
-        tallies.append(_tally_classes(_with_earlier_orders(overlaps.frame, tiers), members, classes))
-        tiers.append(_Tier(members, overlaps))
-    return tiers, tallies
-
-
-def _classes(items: DataFrame) -> tuple[Sized, Sized]:
-    """Each product's `class`, named by its lowest product, and each class's `size` and `second` lowest."""
-    # Three independent 64-bit fingerprints stand for a product's set of orders, which has no bound.
-    prints = {f"print{seed}": f"bit_xor(xxhash64({seed}, order_id))" for seed in range(3)}
-    signed = checkpoint(items.groupBy("product_id").agg(*named(**prints)))
-    names = staged(signed.groupBy(*prints).agg(*named(lowest="min(product_id)")))
-    members = staged(lookup(signed, names, list(prints)).selectExpr("product_id", "lowest AS class"))
-    sizes = named(size="count(*)", second="min(nullif(product_id, class))")
-    return members, staged(members.frame.groupBy("class").agg(*sizes))
-
-
-def _overlaps(items: DataFrame, classes: Sized) -> Sized:
-    """The number of `orders` that class `a` shares with class `b`, or with itself."""
-    held = checkpoint(lookup(items.selectExpr("order_id", "product_id AS a"), classes.select("class AS a"), ["a"]))
-    hot = HotKeys.find(held, ["order_id"], TASK_CLASSES)
-    tasks = min(held.sparkSession.sparkContext.defaultParallelism + hot.salts, MAX_TASKS)
-    dealt = hot.deal(held).repartition(tasks, "order_id", "_salt")
-    met = dealt.join(hot.copy(held.withColumnRenamed("a", "b")), ["order_id", "_salt"])
-    return staged(met.groupBy("a", "b").agg(*named(orders="count(*)")))
-
-
-def _tally_classes(overlaps: DataFrame, members: Sized, classes: Sized) -> DataFrame:
-    """One row per product. The lowest of a class has its own top partner, as it cannot name itself."""
-    others = "(size - int(a = b))"
-    lowest_other = "if(a = b, second, b)"
-    gains = named(
-        partners=f"sum({others} * {_NEW_PARTNER})",
-        one_offs=f"sum({others} * {_NEW_ONE_OFF})",
-        orders=f"max(earlier + orders) FILTER (WHERE {others} > 0)",
-        top=f"min_by(b, struct(-earlier - orders, b)) FILTER (WHERE {others} > 0)",
-        top_of_lowest=f"min_by({lowest_other}, struct(-earlier - orders, {lowest_other})) FILTER (WHERE {others} > 0)",
+def _tally_tier(items: DataFrame, tier: int) -> DataFrame:
+    """What one tier's orders add for each product: among the members of its own class, and from other classes."""
+    lists = {
+        name: f"sort_array(collect_list(if(tier {test} {tier}, order_id, null)))"
+        for name, test in (("orders", "="), ("larger_orders", ">"))
+    }
+    members, classes = classes_of(items.groupBy("product_id").agg(*named(**lists)).where("size(orders) > 0"))
+
+    within = classes.select("class", "size", "second", "size(orders) AS shared", "size(larger_orders) AS earlier")
+    inner = lookup(members.frame, within, ["class"]).where("size > 1")
+    inner = inner.selectExpr(
+        "product_id",
+        "if(product_id = class, second, class) AS partner",
+        "bigint(earlier + shared) AS orders",
+        f"(size - 1) * {_NEW_PARTNER} AS partners",
+        f"(size - 1) * {_NEW_ONE_OFF} AS one_offs",
     )
-    per_class = lookup(overlaps, classes.select("class AS b", "size", "second"), ["b"]).groupBy("a").agg(*gains)
-    return lookup(members.frame, classes.derive(per_class.withColumnRenamed("a", "class")), ["class"]).selectExpr(
-        "product_id", "if(product_id = class, top_of_lowest, top) AS partner", "orders", "partners", "one_offs"
+    between = _add_up(meet(classes.frame, _tally_tile, ", ".join(f"{column} bigint" for column in inner.columns)))
+    outer = lookup(members.frame, staged(between.withColumnRenamed("product_id", "class")), ["class"])
+    return inner.unionByName(outer.drop("class"))
+
+
+def _tally_tile(left: pa.Table, right: pa.Table, a: np.ndarray, b: np.ndarray, shared: np.ndarray) -> pa.Table:
+    """One tally row for each class on the left; the pairs come ordered by it."""
+    earlier = shared_orders(left["larger_orders"], right["larger_orders"], a, b)
+    total, sizes, starts = earlier + shared, right["size"].to_numpy()[b], np.flatnonzero(np.diff(a, prepend=-1))
+    most = np.maximum.reduceat(total, starts)
+    is_top = total == np.repeat(most, np.diff(starts, append=len(a)))
+    tops = np.where(is_top, right["class"].to_numpy()[b], np.iinfo(np.int64).max)
+    return pa.table(
+        {
+            "product_id": left["class"].to_numpy()[a[starts]],
+            "partner": np.minimum.reduceat(tops, starts),
+            "orders": most.astype(np.int64),
+            "partners": np.add.reduceat(sizes * (earlier == 0), starts),
+            "one_offs": np.add.reduceat(sizes * ((total == 1).view(np.int8) - (earlier == 1)), starts),
+        }
     )

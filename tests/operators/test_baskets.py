@@ -1,10 +1,11 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shoal.operators.baskets import partner_statistics
-from tests.support.tables import assert_same
+from tests.support.tables import assert_same, by_key
 
 
 @pytest.mark.parametrize("bulk_size", [1, 6, 1000])
@@ -31,3 +32,14 @@ def test_order_with_the_whole_catalogue_is_not_expanded(spark):
     is_lowest_mate = "top_partner_id = product_id div 4 * 4 + int(product_id % 4 = 0) AS is_lowest_mate"
     kinds = found.selectExpr("n_partners", "one_off_partners", "top_partner_orders", is_lowest_mate)
     assert_same(kinds.groupBy(kinds.columns).count(), [(199_999, 199_996, 2, True, 200_000)])
+
+
+def test_unrelated_bulk_orders_are_counted_exactly_without_a_pair_table(spark):
+    holds = np.random.default_rng(0).random((20_000, 40)) < 0.5
+    lines = spark.createDataFrame(pa.table(list(np.nonzero(holds)), ["product_id", "order_id"]))
+    found = by_key(partner_statistics(spark.range(len(holds)).toDF("product_id"), lines), "product_id")
+    for block in np.split(np.arange(len(holds)), 20):
+        shared = holds[block].astype(np.float32) @ holds.T.astype(np.float32)
+        shared[np.arange(len(block)), block] = 0
+        wanted = [block, (shared > 0).sum(1), (shared == 1).sum(1), shared.argmax(1), shared.max(1)]
+        np.testing.assert_array_equal(found.drop_columns("one_off_share").take(block).columns, wanted)
