@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 
 from shoal.features.totals import MEAN_PRICE, MEAN_QUANTITY, PRICE_TOTALS, QUANTITY_TOTALS, added_up
 from shoal.functions.sql import ORDER_YEAR, named, timestamp
-from shoal.operators.joins import lookup
-from shoal.operators.staging import measured
+from shoal.operators.changes import apply_changes, latest_changes
+from shoal.operators.joins import HotKeys, fits_broadcast, lookup
+from shoal.operators.staging import checkpoint, sized_if_small, staged
+from shoal.session import MAX_TASK_ROWS, size_limit
+from shoal.sources.schemas import LINE_KEY
 
 PRODUCT_FEATURES = ("avg_price", "order_count", "avg_quantity_per_order", "unique_customers")
 LINE_TOTALS = {**PRICE_TOTALS, **QUANTITY_TOTALS}
@@ -19,7 +22,7 @@ SKETCH_BITS = 13
 
 def with_headers(lines: DataFrame, headers: DataFrame, how: str = "left") -> DataFrame:
     """Order lines with the columns of their order's header."""
-    return lookup(lines, measured(headers), ["order_id"], how)
+    return lookup(lines, sized_if_small(headers), ["order_id"], how)
 
 
 def product_reach(sales: DataFrame, by: Sequence[str] = (), latest: Sequence[str] = ()) -> DataFrame:
@@ -35,13 +38,39 @@ def product_reach(sales: DataFrame, by: Sequence[str] = (), latest: Sequence[str
     return customers.groupBy(*keys).agg(*counts, *largest)
 
 
-def product_totals(lines: DataFrame, headers: DataFrame, **further: str) -> DataFrame:
-    """The `PRODUCT_TOTALS` of each sold product, and any `further` aggregates over its lines.
+def product_totals(lines: DataFrame, headers: DataFrame, earliest: Sequence[str] = ()) -> DataFrame:
+    """The `PRODUCT_TOTALS` of each sold product, and the smallest value of each column in `earliest`.
 
-    Prices and quantities are summed straight from the scan, so only ids go through the large shuffles.
+    The lines are scanned twice. Prices and quantities are summed straight from the first scan, which also
+    samples the hot orders if the headers are too large to broadcast. Only ids go through the large shuffles.
     """
-    sales = with_headers(lines.select("order_id", "product_id"), headers.select("order_id", "customer_id"))
-    return lines.groupBy("product_id").agg(*named(**LINE_TOTALS, **further)).join(product_reach(sales), "product_id")
+    buyers, hot_orders = sized_if_small(headers.select("order_id", "customer_id")), None
+    smallest = named(**{column: f"min({column})" for column in earliest})
+    if fits_broadcast(buyers):
+        sums = lines.groupBy("product_id").agg(*named(**LINE_TOTALS), *smallest)
+    else:
+        task_rows = size_limit(lines.sparkSession, MAX_TASK_ROWS)
+        drawn = lines.selectExpr("*", f"if(rand(0) < {HotKeys.sample_share(task_rows)}, order_id, null) AS drawn")
+        parts = checkpoint(drawn.groupBy("product_id", "drawn").agg(*named(**LINE_TOTALS, lines="count(*)"), *smallest))
+        sample = parts.where("drawn IS NOT NULL").withColumnRenamed("drawn", "order_id")
+        hot_orders = HotKeys.in_sample(sample, ["order_id"], task_rows, "lines")
+        sums = parts.groupBy("product_id").agg(*added_up(LINE_TOTALS), *smallest)
+    sales = lookup(lines.select("order_id", "product_id"), buyers, ["order_id"], "left", like=hot_orders)
+    return sums.join(product_reach(sales), "product_id")
+
+
+def corrected_totals(
+    lines: DataFrame, headers: DataFrame, earlier: DataFrame, changes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """For the products that new `changes` of order lines name: the changes that now count, and their totals.
+
+    `earlier` holds the changes that counted so far. A product without any line left has null totals.
+    """
+    touched = staged(changes.select("product_id").distinct())
+    known = lookup(earlier, touched, ["product_id"], "semi").unionByName(changes)
+    latest = staged(latest_changes(known, LINE_KEY).select(changes.columns))
+    corrected = apply_changes(checkpoint(lookup(lines, touched, ["product_id"], "semi")), latest, LINE_KEY)
+    return latest.frame, checkpoint(touched.frame.join(product_totals(corrected, headers), "product_id", "left"))
 
 
 def features_from_totals(totals: DataFrame) -> DataFrame:
@@ -56,14 +85,13 @@ def features_from_totals(totals: DataFrame) -> DataFrame:
 
 
 def product_features(products: DataFrame, lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """One row per product, sold or not, with its name and the `PRODUCT_FEATURES`.
+    """One row per product, sold or not, with its given columns and the `PRODUCT_FEATURES`.
 
     `avg_price` is the mean sale price and `avg_quantity_per_order` the mean quantity, both per order
     line and null without values. `order_count` counts distinct orders, with or without a header,
     and `unique_customers` their distinct known buyers.
     """
-    totals = product_totals(lines, headers)
-    return features_from_totals(products.select("product_id", "product_name").join(totals, "product_id", "left"))
+    return features_from_totals(products.join(product_totals(lines, headers), "product_id", "left"))
 
 
 def yearly_product_features(
@@ -81,9 +109,10 @@ def yearly_product_features(
 
 def features_with_novelty(products: DataFrame, lines: DataFrame, headers: DataFrame, since: str) -> DataFrame:
     """The features with `is_new`: the product has lines, and none was recorded before `since`."""
-    totals = product_totals(lines, headers, sold_before=f"min(recorded_at) < {timestamp(since)}")
+    totals = product_totals(lines, headers, earliest=["recorded_at"])
     features = features_from_totals(products.select("product_id").join(totals, "product_id", "left"))
-    return features.selectExpr("product_id", *PRODUCT_FEATURES, "sold_before IS FALSE AS is_new")
+    is_new = f"(recorded_at >= {timestamp(since)}) IS TRUE AS is_new"
+    return features.selectExpr("product_id", *PRODUCT_FEATURES, is_new)
 
 
 def monthly_summaries(lines: DataFrame, headers: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from shoal.features.products import product_totals
 from shoal.features.totals import MEAN_PRICE, PRICE_TOTALS, added_up
 from shoal.functions.sql import named
 from shoal.operators.joins import lookup
-from shoal.operators.staging import measured
+from shoal.operators.staging import sized_if_small
 
 SUPPLIER_FEATURES = ("product_count", "total_sales", "avg_price", "customer_count")
 SUPPLIER_SALES_FEATURES = ("product_count", "total_sales", "avg_sale_price", "avg_customers")
@@ -23,10 +23,9 @@ def supplier_features(suppliers: DataFrame, products: DataFrame, lines: DataFram
     if "supplier_id" not in products.columns:
         raise SchemaError("products.supplier_id is missing; where order lines name the supplier, segment by line")
     supplied = products.where("supplier_id IS NOT NULL")
-    sold = lines.groupBy("product_id").agg(*named(line_count="count(*)", units="sum(quantity)"))
-    owners = measured(supplied.select("product_id", "supplier_id"))
+    owners = sized_if_small(supplied.select("product_id", "supplier_id"))
     orders = lookup(lines.select("order_id", "product_id"), owners, ["product_id"])
-    return _assemble(suppliers, supplied.join(sold, "product_id", "left"), orders)
+    return features_from_offers(suppliers, supplied.join(product_sales(lines), "product_id", "left"), orders)
 
 
 def supplier_features_by_line(suppliers: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
@@ -34,10 +33,10 @@ def supplier_features_by_line(suppliers: DataFrame, products: DataFrame, lines:
 
     A sale is credited only to the supplier on its line. Lines of unknown products count nowhere.
     """
-    prices = measured(products.select("product_id", "unit_price"))
+    prices = sized_if_small(products.select("product_id", "unit_price"))
     sales = lookup(lines.select("order_id", "product_id", "supplier_id", "quantity"), prices, ["product_id"])
     totals = named(line_count="count(*)", units="sum(quantity)", unit_price="max(unit_price)")
-    return _assemble(suppliers, sales.groupBy("supplier_id", "product_id").agg(*totals), sales)
+    return features_from_offers(suppliers, sales.groupBy("supplier_id", "product_id").agg(*totals), sales)
 
 
 def supplier_sales_features(
@@ -63,7 +62,12 @@ def supplier_sales_features(
     )
 
 
-def _assemble(suppliers: DataFrame, offers: DataFrame, orders: DataFrame) -> DataFrame:
+def product_sales(lines: DataFrame) -> DataFrame:
+    """The `line_count` and `units` of each sold product."""
+    return lines.groupBy("product_id").agg(*named(line_count="count(*)", units="sum(quantity)"))
+
+
+def features_from_offers(suppliers: DataFrame, offers: DataFrame, orders: DataFrame) -> DataFrame:
     """Combine one row per supplier and product with the (`supplier_id`, `order_id`) of all lines."""
     weight = "coalesce(line_count, 1)"
     ranges = offers.groupBy("supplier_id").agg(
@@ -76,4 +80,4 @@ def _assemble(suppliers: DataFrame, offers: DataFrame, orders: DataFrame) -> Dat
     reach = orders.groupBy("supplier_id").agg(*named(customer_count="count(DISTINCT order_id)"))
     joined = suppliers.join(ranges, "supplier_id", "left").join(reach, "supplier_id", "left")
     zero_filled = (f"coalesce({feature}, 0) AS {feature}" for feature in SUPPLIER_FEATURES)
-    return joined.selectExpr("supplier_id", "company_name", *zero_filled)
+    return joined.selectExpr(*suppliers.columns, *zero_filled)

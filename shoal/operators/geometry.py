@@ -65,6 +65,7 @@ def cluster_representatives(segmentation: Segmentation, count: int) -> DataFrame
     members, _ = _around_centres(segmentation)
     columns = [quote(column) for column in segmentation.space.columns]
     typical = top_rows(members, ["cluster"], f"centre_dist2, {quote(segmentation.space.key)}", count)
+    typical = segmentation.space.described(typical, "cluster", "rank", "centre_dist2")
     return typical.selectExpr("cluster", "rank", *columns, "sqrt(centre_dist2) AS distance")
 
 

@@ -46,18 +46,19 @@ def lookup(
     how: str = "inner",
     *,
     null_safe: bool = False,
-    like: DataFrame | None = None,
+    like: "DataFrame | HotKeys | None" = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be very uneven, to a table with few rows per key.
 
     A table that is proven small is broadcast. Otherwise the hot keys are salted. They are found in a
-    sample of `rows`, or of a table `like` it that has the same keys and is cheaper to read.
-    `how` is `inner`, `left`, `semi` or `anti`.
+    sample of `rows`, or of a table `like` it that has the same keys and is cheaper to read, unless
+    `like` names them already. `how` is `inner`, `left`, `semi` or `anti`.
     """
     join = join_null_safe if null_safe else _join_plain
     if fits_broadcast(table):
         return join(rows, F.broadcast(table.frame), keys, how)
-    hot = HotKeys.find(rows if like is None else like, keys, size_limit(rows.sparkSession, MAX_TASK_ROWS))
+    task_rows = size_limit(rows.sparkSession, MAX_TASK_ROWS)
+    hot = like if isinstance(like, HotKeys) else HotKeys.find(rows if like is None else like, keys, task_rows)
     if not hot.salts:
         return join(rows, table.frame, keys, how)
     return join(hot.deal(rows), hot.copy(table.frame), [*keys, "_salt"], how).drop("_salt")
@@ -76,9 +77,19 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], task_rows: int) -> "HotKeys":
         """Count the keys in a sample, and give each one salt per `task_rows` of its rows."""
-        fraction = min(1.0, SAMPLED_ROWS_PER_TASK / task_rows)
-        parts = f"least(ceil(count(*) / {double(fraction * task_rows)}), {MAX_SALTS_PER_KEY})"
-        sample = rows.select(*named(_hot=_key_hash(rows, keys))).sample(fraction, seed=0)
+        sample = rows.select(*map(quote, keys)).sample(cls.sample_share(task_rows), seed=0)
+        return cls.in_sample(sample, keys, task_rows)
+
+    @staticmethod
+    def sample_share(task_rows: int) -> float:
+        """The share of all rows that a sample needs."""
+        return min(1.0, SAMPLED_ROWS_PER_TASK / task_rows)
+
+    @classmethod
+    def in_sample(cls, sample: DataFrame, keys: Sequence[str], task_rows: int, copies: str = "1") -> "HotKeys":
+        """Like `find`, for a sample that was drawn on the way and whose rows each stand for some `copies`."""
+        parts = f"least(ceil(sum(_copies) / {double(cls.sample_share(task_rows) * task_rows)}), {MAX_SALTS_PER_KEY})"
+        sample = sample.select(*named(_hot=_key_hash(sample, keys), _copies=copies))
         counted = sample.groupBy("_hot").agg(*named(_parts=parts)).where("_parts > 1")
         hottest = counted.orderBy("_parts", ascending=False).limit(MAX_HOT_KEYS).toArrow()
         return cls(keys, hottest.append_column("_last_salt", pc.cumulative_sum(hottest["_parts"])))

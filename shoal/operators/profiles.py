@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import IntegralType
 
 from shoal.errors import DataError
@@ -10,7 +10,7 @@ from shoal.functions.sql import CLUSTER_LABEL, OUTLIER, double, named, nan_to_nu
 from shoal.operators.joins import lookup
 from shoal.operators.ordering import running
 from shoal.operators.scaling import require_numeric
-from shoal.operators.staging import staged
+from shoal.operators.staging import Sized, staged
 
 MAX_MEMBER_LIST_BYTES = 16 << 20
 
@@ -55,14 +55,19 @@ def cluster_members(labelled: DataFrame, name: str, max_bytes: int = MAX_MEMBER_
     """Each cluster's `member_count` and its `members` as one sorted text; a null name comes first.
 
     A list is a single value, so its size is checked before it is built. It is never cut short:
-    a cluster that is too large fails, and `cluster_report` lists it with one row per member.
+    a cluster that is too large fails, and `member_lists` or `cluster_report` list it in several rows.
     """
-    member, shown = quote(name), f"coalesce(string({quote(name)}), '(null)')"
-    sizes = labelled.groupBy("cluster").agg(*named(bytes=f"sum(octet_length({shown}) + 2)"))
+    sizes = labelled.groupBy("cluster").agg(*named(bytes=f"sum({_listed_bytes(name)})"))
     if too_large := sizes.where(f"bytes > {max_bytes}").take(1):
         raise DataError(f"The names in cluster {too_large[0].cluster} exceed {max_bytes} bytes; use cluster_report")
-    members = f"array_join(sort_array(collect_list(struct({member}, {shown} AS shown))).shown, ', ')"
-    return labelled.groupBy("cluster").agg(*named(member_count="count(*)", members=members))
+    return labelled.groupBy("cluster").agg(*_member_list(name))
+
+
+def member_lists(labelled: Sized, name: str, part_bytes: int = MAX_MEMBER_LIST_BYTES) -> DataFrame:
+    """Like `cluster_members` for clusters of any size: a list goes on in a further `part` after about `part_bytes`."""
+    placed = running(labelled.select("cluster", quote(name)), [name], {"_through": _listed_bytes(name)}, ["cluster"])
+    part = f"(_through - {_listed_bytes(name)}) div {part_bytes}"
+    return placed.groupBy("cluster", *named(part=part)).agg(*_member_list(name))
 
 
 def cluster_shares(labelled: DataFrame) -> DataFrame:
@@ -106,3 +111,16 @@ def cluster_report(labelled: DataFrame, key: str, features: Sequence[str]) -> Da
     overall = [f"{profile.totals[name]}L AS {name}" for name in _SUMMARY_OF_CLUSTERS]
     columns = map(quote, [*rows.columns, *clusters.frame.columns[1:]])
     return lookup(rows, clusters, ["cluster"]).selectExpr(*columns, *overall).orderBy("cluster", quote(key))
+
+
+def _shown(name: str) -> str:
+    return f"coalesce(string({quote(name)}), '(null)')"
+
+
+def _listed_bytes(name: str) -> str:
+    return f"(octet_length({_shown(name)}) + 2)"
+
+
+def _member_list(name: str) -> list[Column]:
+    members = f"array_join(sort_array(collect_list(struct({quote(name)}, {_shown(name)} AS shown))).shown, ', ')"
+    return named(member_count="count(*)", members=members)

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoal.errors import DataError
+from shoal.errors import DataError, SchemaError
 from shoal.functions.sql import double, named, quote
 from shoal.operators.dbscan import (
     RADIUS_TOLERANCE,
@@ -27,20 +28,37 @@ MIN_EPS = 1e-9
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """Entities with their z-scores and a stable `_id`: the starting point of every search."""
+    """The starting point of every search: each entity's key, features and z-scores, with a stable `_id`.
+
+    Names and other further columns take no part in a search. They wait in `extras`, beside the same `_id`.
+    """
 
     points: Sized
     key: str
     columns: Sequence[str]
     scale: Scale
+    extras: Sized
 
     @classmethod
     def of(cls, entities: DataFrame, key: str, features: Sequence[str], fill: bool = False) -> "FeatureSpace":
         """Scale a table with one row per `key`. With `fill`, missing features count as 0."""
         require_numeric(entities, features)
+        if key not in entities.columns:
+            raise SchemaError(f"Key column {key} is missing")
         rows = staged(with_ids(entities))
         scale = Scale.fit(rows.frame, features, fill)
-        return cls(rows.derive(scale.apply(rows.frame)), key, entities.columns, scale)
+        extras = [column for column in entities.columns if column not in (key, *features)]
+        points = rows.derive(scale.apply(rows.frame.drop(*extras)))
+        return cls(points, key, entities.columns, scale, rows.select("_id", *map(quote, extras)))
+
+    def described(self, points: DataFrame, *results: str) -> DataFrame:
+        """The entities of some of the points, with all the columns they were given and the named `results`."""
+        extras = self.extras.frame
+        own = [column for column in self.columns if column not in extras.columns]
+        rows = points.select("_id", *map(quote, [*own, *results]))
+        if len(own) < len(self.columns):
+            rows = rows.join(F.broadcast(extras) if fits_broadcast(self.extras) else extras, "_id")
+        return rows.select(*map(quote, [*self.columns, *results]))
 
     def require_rows(self, count: int) -> None:
         """Fail if there are fewer than `count` entities."""
@@ -70,13 +88,13 @@ class Segmentation:
 
     @property
     def points(self) -> DataFrame:
-        """The entities with their z-scores, `cluster` and `role`."""
+        """The keys and features with their z-scores, `cluster` and `role`."""
         return self.space.points.frame
 
     @property
     def labelled(self) -> DataFrame:
         """The entities as they were given, plus `cluster`."""
-        return self.points.select(*map(quote, self.space.columns), "cluster")
+        return self.space.described(self.points, "cluster")
 
     @property
     def facts(self) -> dict:

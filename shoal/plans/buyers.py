@@ -14,10 +14,11 @@ from shoal.features.orders import (
 from shoal.features.totals import added_up
 from shoal.functions.sql import OUTLIER, is_finite, named
 from shoal.operators.influence import most_influential
-from shoal.operators.profiles import cluster_members, cluster_points
+from shoal.operators.profiles import MAX_MEMBER_LIST_BYTES, cluster_members, cluster_points, member_lists
 from shoal.operators.segmentation import segment_groups
 from shoal.operators.staging import checkpoint
 from shoal.plans.flows import COUNTRIES, COUNTRIES_PER_ORDER, CUSTOMERS, ORDERS
+from shoal.sources.store import Summary
 from shoal.sources.tables import Source, WarehouseTables, open_tables
 
 
@@ -32,14 +33,16 @@ def segment_countries(
     output: str | None = None,
     eps: float | None = None,
     min_samples: int | None = None,
+    list_bytes: int = MAX_MEMBER_LIST_BYTES,
 ) -> DataFrame:
     """Group countries by ordering pattern; unusual ones get cluster -1.
 
     Publishes `labels`, the `members` of each cluster and the chart data `points`, all or nothing.
+    A member list goes on in a further `part` after about `list_bytes`.
     """
     result = COUNTRIES.run(spark, source, eps, min_samples)
     reports = {
-        "members": cluster_members(result.points, "country"),
+        "members": member_lists(result.space.points, "country", list_bytes),
         "points": cluster_points(result.points, "country", PATTERN_FEATURES),
     }
     return COUNTRIES.publish(result, output, reports).read("labels")
@@ -53,15 +56,15 @@ def segment_nations(spark: SparkSession, folder: str, output: str | None = None)
 def buyers_behind_unusual_countries(spark: SparkSession, source: Source, count: int = 3) -> DataFrame:
     """Name the customers that do most to make a country unusual, and the segment it would join without each."""
     tables = open_tables(spark, source)
-    customers = checkpoint(pattern_totals(*map(tables.read, COUNTRIES.tables), ["country", "customer_id"]))
+    customers = checkpoint(pattern_totals(*COUNTRIES.read(tables), ["country", "customer_id"]))
     countries = customers.groupBy("country").agg(*added_up(["total_orders", *PATTERN_TOTALS]))
     fitted = COUNTRIES.fit(countries.selectExpr("country", *PATTERN_FROM_TOTALS))
     return most_influential(fitted, customers, "customer_id", PATTERN_FROM_TOTALS, count)
 
 
-def country_members(spark: SparkSession, source: Source) -> DataFrame:
-    """List the countries of each segment, and the unusual ones."""
-    return cluster_members(COUNTRIES.run(spark, source).points, "country")
+def country_members(spark: SparkSession, source: Source, list_bytes: int = MAX_MEMBER_LIST_BYTES) -> DataFrame:
+    """List the countries of each segment, and the unusual ones, each as one text of at most `list_bytes`."""
+    return cluster_members(COUNTRIES.run(spark, source).points, "country", list_bytes)
 
 
 def segment_countries_per_order(spark: SparkSession, source: Source) -> DataFrame:
@@ -99,6 +102,7 @@ def segment_orders(
     countries = order_countries(tables.read("customers"), tables.read("order_headers"))
     result = ORDERS.run(spark, tables, eps, min_samples)
     located = result.labelled.join(countries, "order_id", "left")
-    labels = checkpoint(located.select("order_id", "country", *ORDER_FEATURES, "cluster"))
-    counts = labels.groupBy("country").agg(*named(n_orders="count(*)", n_outliers=f"count_if(cluster = {OUTLIER})"))
-    return ORDERS.publish(result, output, {"labels": labels, "by_country": counts}).read("labels")
+    labels = located.select("order_id", "country", *ORDER_FEATURES, "cluster")
+    counts = named(n_orders="count(*)", n_outliers=f"count_if(cluster = {OUTLIER})")
+    by_country = Summary("labels", lambda written: written.groupBy("country").agg(*counts))
+    return ORDERS.publish(result, output, {"labels": labels, "by_country": by_country}).read("labels")

@@ -26,14 +26,17 @@ from shoal.features.suppliers import (
 from shoal.operators.dbscan import require_parameters
 from shoal.operators.segmentation import FeatureSpace, Segmentation, segment
 from shoal.sources.store import Change, Store
-from shoal.sources.tables import Source, open_tables
+from shoal.sources.tables import Source, Tables, open_tables
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Flow:
-    """One segmentation. `build` turns the `tables`, in their order, into one row per `key`."""
+    """One segmentation. `build` turns the `tables`, in their order, into one row per `key`.
+
+    Of the catalogue it needs only the `product_columns`.
+    """
 
     name: str
     tables: Sequence[str]
@@ -43,11 +46,20 @@ class Flow:
     min_samples: int
     fill: bool = False
     require_knee: bool = False
+    product_columns: Sequence[str] = ("product_id",)
+
+    def check(self, tables: Tables) -> None:
+        """Fail if a column that the flow uses is missing or mistyped."""
+        for table in self.tables:
+            tables.check(table, self._columns_of(table))
+
+    def read(self, tables: Tables) -> list[DataFrame]:
+        """The flow's tables, checked and with just the columns in use."""
+        return [tables.read(table, only=self._columns_of(table)) for table in self.tables]
 
     def entities(self, spark: SparkSession, source: Source) -> DataFrame:
         """Read and check the tables, and build the feature table."""
-        tables = open_tables(spark, source)
-        return self.build(*map(tables.read, self.tables))
+        return self.build(*self.read(open_tables(spark, source)))
 
     def space(self, entities: DataFrame) -> FeatureSpace:
         """Scale a feature table of this flow."""
@@ -76,6 +88,9 @@ class Flow:
         log.info("Published %s at %s", ", ".join(store.tables), store.location)
         return store
 
+    def _columns_of(self, table: str) -> Sequence[str] | None:
+        return self.product_columns if table == "products" else None
+
 
 PRODUCTS = Flow(
     name="products",
@@ -86,6 +101,7 @@ PRODUCTS = Flow(
     min_samples=5,
     fill=True,
     require_knee=True,
+    product_columns=("product_id", "product_name"),
 )
 SUPPLIERS = Flow(
     name="suppliers",
@@ -94,6 +110,7 @@ SUPPLIERS = Flow(
     key="supplier_id",
     features=SUPPLIER_FEATURES,
     min_samples=2,
+    product_columns=("product_id", "supplier_id", "unit_price"),
 )
 COUNTRIES = Flow(
     name="countries",
@@ -120,6 +137,7 @@ SUPPLIERS_BY_SALES = replace(
     tables=(*SUPPLIERS.tables, "order_headers"),
     build=supplier_sales_features,
     features=SUPPLIER_SALES_FEATURES,
+    product_columns=("product_id", "supplier_id"),
 )
 COUNTRIES_PER_ORDER = replace(
     COUNTRIES,

@@ -61,8 +61,8 @@ def feature_drift(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _yearly_features(tables: Tables, years: tuple[int, ...] | None = None) -> DataFrame:
-    headers = tables.read("order_headers", "order_date")
-    return yearly_product_features(tables.read("products"), tables.read("order_details"), headers, years)
+    products, headers = tables.read("products", only=["product_id"]), tables.read("order_headers", "order_date")
+    return yearly_product_features(products, tables.read("order_details"), headers, years)
 
 
 def _yearly_labels(tables: Tables, years: tuple[int, ...] | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Which products have a similar order history, and which are niche goods?"""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoal.features.products import (
@@ -13,13 +15,14 @@ from shoal.features.products import (
 from shoal.operators import geometry, profiles
 from shoal.operators.approximate import approximate_most_similar
 from shoal.operators.baskets import partner_statistics
+from shoal.operators.co_purchases import Affinity, co_purchase_clusters
 from shoal.operators.distributions import lower_quantile
 from shoal.operators.joins import lookup
 from shoal.operators.segmentation import segment_groups
 from shoal.operators.staging import checkpoint, measured
 from shoal.plans.flows import PRODUCTS
 from shoal.sources.store import Replace, Store
-from shoal.sources.tables import Source, WarehouseTables, open_tables
+from shoal.sources.tables import Source, Tables, WarehouseTables, open_tables
 
 OUTLIER_COLUMNS = ("product_id", "product_name", "avg_price", "order_count")
 CHART_AXES = ("z_avg_price", "z_order_count")
@@ -44,7 +47,7 @@ def segment_products(
     result = PRODUCTS.run(spark, source, eps, min_samples)
     reports = {
         "profile": profiles.cluster_profile(result.points, PRODUCT_FEATURES),
-        "outliers": profiles.outliers(result.points, OUTLIER_COLUMNS),
+        "outliers": profiles.outliers(result.labelled, OUTLIER_COLUMNS),
         "points": profiles.cluster_points(result.points, "product_id", CHART_AXES),
     }
     return PRODUCTS.publish(result, output, reports).read("labels")
@@ -58,9 +61,9 @@ def segment_parts(spark: SparkSession, folder: str, output: str | None = None) -
 def segment_products_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """Segment each category on its own, so that a product is compared with its peers."""
     tables = open_tables(spark, source)
-    placed = tables.read("products", "category_id").select("product_id", "category_id")
+    placed = tables.read("products", "category_id", only=["product_id"])
     categories = tables.read("categories")
-    entities = PRODUCTS.entities(spark, tables).drop("product_name").join(placed, "product_id")
+    entities = PRODUCTS.build(placed, tables.read("order_details"), tables.read("order_headers"))
     labelled = segment_groups(
         entities, "product_id", PRODUCT_FEATURES, ["category_id"], PRODUCTS.min_samples, fill=True
     )
@@ -75,7 +78,7 @@ def product_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 def niche_products(spark: SparkSession, source: Source) -> DataFrame:
     """List the products that belong to no segment."""
-    return profiles.outliers(PRODUCTS.run(spark, source).points, OUTLIER_COLUMNS)
+    return profiles.outliers(PRODUCTS.run(spark, source).labelled, OUTLIER_COLUMNS)
 
 
 def product_points(spark: SparkSession, source: Source, axes: tuple[str, ...] = CHART_AXES) -> DataFrame:
@@ -113,14 +116,14 @@ def similar_demand_approx(spark: SparkSession, source: Source, count: int = 5) -
     """Name products whose orders are spread over the months of the year in nearly the same way."""
     tables = open_tables(spark, source)
     headers = tables.read("order_headers", "order_date")
-    seasons = seasonal_profiles(tables.read("products"), tables.read("order_details"), headers)
+    seasons = seasonal_profiles(*_ids_in_orders(tables), headers)
     return approximate_most_similar(seasons, "product_id", "profile", count)
 
 
 def slow_selling_products(spark: SparkSession, source: Source, percent: int = 20) -> DataFrame:
     """List the given percentage of products with the fewest orders, ties included, and their last order day."""
     tables = open_tables(spark, source)
-    products = tables.read("products").select("product_id", "product_name")
+    products = tables.read("products", only=PRODUCTS.product_columns)
     headers = tables.read("order_headers", "order_date")
     days = headers.selectExpr("order_id", "customer_id", "to_date(order_date) AS last_order_day")
     reach = product_reach(with_headers(tables.read("order_details"), days), latest=["last_order_day"])
@@ -131,15 +134,37 @@ def slow_selling_products(spark: SparkSession, source: Source, percent: int = 20
 
 def unusual_product_combinations(spark: SparkSession, source: Source) -> DataFrame:
     """Show how many of the products that each product is ordered with are met only once."""
-    tables = open_tables(spark, source)
-    return partner_statistics(tables.read("products"), tables.read("order_details"))
+    return partner_statistics(*_ids_in_orders(open_tables(spark, source)))
+
+
+def co_purchase_groups(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    min_orders: int = Affinity.min_orders,
+    one_in: int = Affinity.one_in,
+    min_samples: int = 5,
+) -> DataFrame:
+    """Group products that keep appearing in the same orders; those in no such group get cluster -1.
+
+    Two products are neighbours if they share at least `min_orders` orders, and at least one in `one_in` of
+    the orders that hold either. Publishes the `labels`.
+    """
+    affinity, store = Affinity(min_orders, one_in), Store.at(spark, output, "co_purchases")
+    labels = co_purchase_clusters(*_ids_in_orders(open_tables(spark, source)), affinity, min_samples)
+    store.commit({"labels": labels}, **asdict(affinity), min_samples=min_samples)
+    return store.read("labels")
 
 
 def product_features_approx(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish mergeable `monthly_summaries`, and derive the features from them with estimated counts."""
     tables = open_tables(spark, source)
-    products = tables.read("products")
+    products = tables.read("products", only=PRODUCTS.product_columns)
     store = Store.at(spark, output, "product_summaries")
     summaries = monthly_summaries(tables.read("order_details", "recorded_at"), tables.read("order_headers"))
     store.commit({"monthly_summaries": Replace(summaries, partition_by="recorded_month")})
     return features_from_summaries(products, store.read("monthly_summaries"))
+
+
+def _ids_in_orders(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    return tables.read("products", only=["product_id"]), tables.read("order_details", only=["order_id", "product_id"])

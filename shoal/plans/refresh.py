@@ -5,27 +5,33 @@ applies what has changed since. Running a job again on the same input changes no
 """
 
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoal.errors import DataError
-from shoal.features.products import PRODUCT_FEATURES, features_with_novelty, product_features
+from shoal.features.products import (
+    PRODUCT_FEATURES,
+    corrected_totals,
+    features_from_totals,
+    features_with_novelty,
+    product_features,
+)
 from shoal.features.suppliers import SUPPLIER_FEATURES, supplier_features
 from shoal.functions.sql import OUTLIER
 from shoal.operators.changes import apply_changes, as_tracked, latest_changes, live_rows, tracked_updates
 from shoal.operators.dbscan import extend_clusters
-from shoal.operators.joins import lookup
 from shoal.operators.model import DensityModel
 from shoal.operators.scaling import Scale, prepare_features
 from shoal.operators.staging import checkpoint, staged
 from shoal.plans.flows import PRODUCTS, SUPPLIERS
 from shoal.session import concurrently, fresh_folder
+from shoal.sources.schemas import LINE_KEY
 from shoal.sources.store import Append, Store, Upsert
 from shoal.sources.tables import Source, open_tables
 
 NEW_SINCE = "2025-01-01"
 
-_LINE_KEY = ("order_id", "product_id")
 _OUTLIER_STATUS = f"""CASE
     WHEN cluster = {OUTLIER} THEN if(old_cluster = {OUTLIER}, 'still_outlier', 'new_outlier')
     ELSE if(old_cluster = {OUTLIER}, 'former_outlier', 'clustered')
@@ -52,39 +58,40 @@ def merge_product_changes(spark: SparkSession, source: Source, output: str | Non
 def refresh_product_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Update the stored `features` of just those products whose order lines were changed.
 
-    The feed must hold all changes since the extract, because distinct counts are taken anew.
+    The `corrections` so far are stored too, so the feed may hold all changes or only the recent ones.
     """
     tables = open_tables(spark, source)
-    products, lines, headers = map(tables.read, PRODUCTS.tables)
-    latest = staged(latest_changes(tables.read("order_detail_changes"), _LINE_KEY))
+    products, lines, headers = PRODUCTS.read(tables)
+    changes = tables.read("order_detail_changes")
     store = Store.at(spark, output, "product_features")
     if not store.version:
-        store.commit({"features": product_features(products, lines, headers).selectExpr("*", "false AS touched")})
+        features = product_features(products, lines, headers).selectExpr("*", "false AS touched")
+        store.commit({"features": features, "corrections": changes.limit(0)})
 
-    touched = latest.derive(latest.frame.select("product_id").distinct())
-    their_lines = checkpoint(lookup(lines, touched, ["product_id"], "semi"))
-    corrected = apply_changes(their_lines, latest, _LINE_KEY)
-    features = product_features(products.join(touched.frame, "product_id", "semi"), corrected, headers)
-    store.commit({"features": Upsert(features.selectExpr("*", "true AS touched"), ["product_id"])})
+    corrections, totals = corrected_totals(lines, headers, store.read("corrections"), changes)
+    features = features_from_totals(products.join(totals, "product_id")).selectExpr("*", "true AS touched")
+    store.commit({"features": Upsert(features, ["product_id"]), "corrections": Upsert(corrections, LINE_KEY)})
     return store.read("features")
 
 
 def refresh_supplier_segments(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Segment suppliers again after catalogue changes, and show who became or ceased to be unusual.
 
-    The new run is upserted into `labels`. Every run is kept in `history`, numbered from 1. A feed
-    that has been applied already is recognised by its fingerprint and adds no run.
+    The new run is upserted into `labels`. Every run is kept in `history`, numbered from 1. The `changes` so
+    far are stored too, so the feed may hold only the recent ones. If neither they nor any source table differ
+    from the last run's, as their fingerprints show, no run is added.
     """
-    tables = open_tables(spark, source)
-    suppliers, products, lines = map(tables.read, SUPPLIERS.tables)
-    changes = latest_changes(tables.read("product_changes"), ["product_id"])
-    latest = staged(changes, fingerprint="coalesce(bit_xor(xxhash64(change_id)), 0)")
-    store = Store.at(spark, output, "supplier_labels")
-    if store.details.get("feed") == latest.totals["fingerprint"]:
+    tables, store = open_tables(spark, source), Store.at(spark, output, "supplier_labels")
+    suppliers, products, lines = SUPPLIERS.read(tables)
+    feed = tables.read("product_changes").drop("product_name", "category_id")
+    latest = staged(latest_changes(feed.unionByName(store.read("changes")) if store.version else feed, ["product_id"]))
+    inputs = (suppliers.select("supplier_id"), products, lines, latest.frame)
+    fingerprints = concurrently(spark, *(partial(_fingerprint, table) for table in inputs))
+    if store.details.get("fingerprints") == fingerprints:
         return store.read("labels")
 
     def labels_for(catalog: DataFrame) -> DataFrame:
-        return SUPPLIERS.fit(supplier_features(suppliers, catalog, lines).drop("company_name")).labelled
+        return SUPPLIERS.fit(supplier_features(suppliers.select("supplier_id"), catalog, lines)).labelled
 
     before, after = concurrently(
         spark,
@@ -92,8 +99,8 @@ def refresh_supplier_segments(spark: SparkSession, source: Source, output: str |
         lambda: labels_for(checkpoint(apply_changes(products, latest, ["product_id"]))),
     )
     if not store.version:
-        _record_supplier_run(store, before, before, feed=None)
-    _record_supplier_run(store, after, before, feed=latest.totals["fingerprint"])
+        _record_supplier_run(store, before, before, latest.frame.limit(0), None)
+    _record_supplier_run(store, after, before, latest.frame, fingerprints)
     return store.read("labels")
 
 
@@ -147,11 +154,20 @@ def extend_product_clusters(
     return store.read("points").select("product_id", "is_new", "old_cluster", "cluster")
 
 
-def _record_supplier_run(store: Store, labels: DataFrame, earlier: DataFrame, feed: int | None) -> None:
+def _fingerprint(table: DataFrame) -> str:
+    """A sum of row hashes, which ignores the order of the rows but not their repeats or where their nulls are."""
+    values = ", ".join(f"{column}, {column} IS NULL" for column in table.columns)
+    return str(table.selectExpr(f"sum(CAST(xxhash64({values}) AS decimal(28)))").first()[0])
+
+
+def _record_supplier_run(
+    store: Store, labels: DataFrame, earlier: DataFrame, changes: DataFrame, fingerprints: list[str] | None
+) -> None:
     compared = labels.join(earlier.selectExpr("supplier_id", "cluster AS old_cluster"), "supplier_id", "left")
     current = compared.selectExpr("supplier_id", *SUPPLIER_FEATURES, "old_cluster", "cluster", _OUTLIER_STATUS)
     history = labels.selectExpr(f"{store.version + 1} AS run", "*")
-    store.commit({"labels": Upsert(current, ["supplier_id"]), "history": Append(history)}, feed=feed)
+    tables = {"labels": Upsert(current, ["supplier_id"]), "history": Append(history), "changes": changes}
+    store.commit(tables, fingerprints=fingerprints)
 
 
 def _features_with_novelty(spark: SparkSession, source: Source, since: str) -> DataFrame:

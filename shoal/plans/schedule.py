@@ -28,7 +28,8 @@ def segment_all_flows(
     tables = open_tables(spark, source)
     output = output or fresh_folder(spark, "all_flows")
     chosen = [flow for name, flow in MAIN_FLOWS.items() if name in flows]
-    tables.check(*sorted({table for flow in chosen for table in flow.tables}))
+    for flow in chosen:
+        flow.check(tables)
     concurrently(spark, *(partial(_run_unless_finished, flow, tables, f"{output}/{flow.name}") for flow in chosen))
     return _read_flows(spark, output)
 

@@ -12,11 +12,11 @@ from shoal.operators.approximate import (
     approximate_neighbor_counts,
     sampled_k_distances,
 )
-from shoal.operators.dbscan import dbscan, sweep_parameters
+from shoal.operators.dbscan import require_parameters, sweep_parameters
 from shoal.operators.distributions import describe_features
 from shoal.operators.knee import find_knees, k_distance_curve
-from shoal.operators.scaling import prepare_features, standardize, standardize_robust
-from shoal.operators.segmentation import FeatureSpace, choose_eps, k_distances
+from shoal.operators.scaling import prepare_features, require_unique, standardize, standardize_robust
+from shoal.operators.segmentation import FeatureSpace, choose_eps, k_distances, segment
 from shoal.plans.flows import MAIN_FLOWS, PRODUCTS, SUPPLIERS, Flow
 from shoal.session import concurrently
 from shoal.sources.tables import Source, open_tables
@@ -73,7 +73,11 @@ def estimate_eps_sampled(spark: SparkSession, source: Source, k: int = 5, sample
 
 
 def core_share_radii(
-    spark: SparkSession, source: Source, k: int = 5, percents: tuple[int, ...] = (50, 75, 90, 95)
+    spark: SparkSession,
+    source: Source,
+    k: int = 5,
+    percents: tuple[int, ...] = (50, 75, 90, 95),
+    sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """Estimate from a sample the radii at which the given percentages of the products are core points."""
     space = _space(spark, source)
@@ -82,14 +86,16 @@ def core_share_radii(
         f"percentile_approx(k_distance, {percent / 100}) AS eps)"
         for percent in percents
     )
-    return sampled_k_distances(space, k).frame.agg(*named(rows=f"array({rows})")).selectExpr("inline(rows)")
+    sample = sampled_k_distances(space, k, sample_rows).frame
+    return sample.agg(*named(rows=f"array({rows})")).selectExpr("inline(rows)")
 
 
 def cluster_products(spark: SparkSession, source: Source, eps: float = 0.05, min_samples: int = 5) -> DataFrame:
     """Cluster the products with a given radius, and mark core, border and outlier points."""
+    require_parameters(eps, min_samples)
     space = _space(spark, source)
-    points = space.points.frame.select("product_id", *space.scale.columns)
-    return dbscan(points, "product_id", space.scale.columns, eps, min_samples).select("product_id", "cluster", "role")
+    require_unique(space.points.frame, "product_id")
+    return segment(space, min_samples, eps).points.select("product_id", "cluster", "role")
 
 
 def cluster_products_approx(spark: SparkSession, source: Source, eps: float = 0.1, min_samples: int = 5) -> DataFrame:

@@ -1,6 +1,6 @@
 """The tables that the jobs read, and the check that gives an input their columns and types."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
@@ -21,7 +21,7 @@ from shoal.functions.sql import quote
 
 ID, MEASURE, TEXT, TIME = "bigint", "double", "string", "timestamp_ntz"
 
-# The columns that every job needs from a table.
+# The usual columns of each table. A job may ask for fewer.
 COLUMNS = {
     "products": {"product_id": ID, "product_name": TEXT, "supplier_id": ID, "unit_price": MEASURE},
     "suppliers": {"supplier_id": ID, "company_name": TEXT},
@@ -50,9 +50,15 @@ COLUMNS = {
     },
 }
 
+# A change of order lines concerns all lines with these values.
+LINE_KEY = ("order_id", "product_id")
+
 # Columns that a source needs only for the jobs that ask for them.
 EXTRA_COLUMNS = {"category_id": ID, "company_name": TEXT, "order_date": TIME, "recorded_at": TIME}
 
+# These ids are text in some sources and whole numbers in others. They keep the kind that they have.
+TEXT_OR_NUMBER = ("customer_id",)
+
 # Given as an extra column, this keeps all further columns as they are.
 ALL_COLUMNS = "*"
 
@@ -64,19 +70,22 @@ _ACCEPTED = {
 }
 
 
-def columns_of(table: str, *extras: str) -> dict[str, str]:
-    """The types of a table's usual columns and of the named extra ones."""
-    return {**COLUMNS[table], **{name: EXTRA_COLUMNS[name] for name in extras if name != ALL_COLUMNS}}
+def columns_of(table: str, *extras: str, only: Sequence[str] | None = None) -> dict[str, str]:
+    """The types of a table's usual columns, or of `only` some of them, and of the named extra ones."""
+    usual = {name: COLUMNS[table][name] for name in only or COLUMNS[table]}
+    return usual | {name: EXTRA_COLUMNS[name] for name in extras if name != ALL_COLUMNS}
 
 
-def schema_of(table: str, *extras: str) -> str:
-    """The same columns as a schema for a reader."""
-    return ", ".join(f"{name} {kind}" for name, kind in columns_of(table, *extras).items())
+def schema_of(table: str, *extras: str, **kinds: str) -> str:
+    """The same columns as a schema for a reader, with other `kinds` for some of them."""
+    return ", ".join(f"{name} {kind}" for name, kind in (columns_of(table, *extras) | kinds).items())
 
 
 def conform(frame: DataFrame, table: str, columns: Mapping[str, str], keep_others: bool = False) -> DataFrame:
     """The given columns, widened to their types. Fails naming every one that is missing or mistyped."""
     present = {column.name.lower(): column for column in frame.schema}
+    numeric = {name for name in TEXT_OR_NUMBER if name in present and _fits(present[name].dataType, ID)}
+    columns = {name: ID if name in numeric else kind for name, kind in columns.items()}
     problems = []
     for name, kind in columns.items():
         if name not in present:

@@ -1,12 +1,18 @@
 """Sources of the sales tables. Whatever their origin, jobs get the same checked columns."""
 
 import os
+import re
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoal.errors import SchemaError
-from shoal.sources.schemas import ALL_COLUMNS, ID, MEASURE, TEXT, columns_of, conform
+from shoal.functions.sql import quote
+from shoal.operators.joins import lookup
+from shoal.operators.staging import measured
+from shoal.sources.folders import Folder
+from shoal.sources.schemas import ALL_COLUMNS, ID, MEASURE, TEXT, TEXT_OR_NUMBER, columns_of, conform
 
 
 class Tables(ABC):
@@ -14,20 +20,31 @@ class Tables(ABC):
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
+        self._id_kinds: dict[str, str] = {}
 
     @abstractmethod
-    def read(self, table: str, *extras: str) -> DataFrame:
-        """The table's usual columns and the named extra ones."""
+    def read(self, table: str, *extras: str, only: Sequence[str] | None = None) -> DataFrame:
+        """The table's usual columns, or `only` some of them, and the named extra ones. No other need exist."""
 
-    def check(self, *tables: str) -> None:
-        """Fail if one of the tables lacks a usual column or has it mistyped. No row is read."""
-        for table in tables:
-            self.read(table)
+    def check(self, table: str, only: Sequence[str] | None = None) -> None:
+        """Fail if the table lacks one of the columns or has it mistyped."""
+        self.read(table, only=only)
+
+    @abstractmethod
+    def query(self, statement: str, key: str) -> DataFrame:
+        """The result of an SQL statement over the source's own tables. Its `key` may be used to read it in parallel."""
 
     @abstractmethod
     def describe(self) -> str:
         """What identifies the source in logs and records. It holds no secret."""
 
+    def _with_matching_ids(self, table: str, rows: DataFrame) -> DataFrame:
+        """Refuse an id that is text in one table and a number in another, since a join would have to guess."""
+        for name, kind in rows.dtypes:
+            if name in TEXT_OR_NUMBER and self._id_kinds.setdefault(name, kind) != kind:
+                raise SchemaError(f"{table}.{name} is {kind}, but {self._id_kinds[name]} in another table")
+        return rows
+
 
 class ParquetTables(Tables):
     """Extracts that lie in one folder as `<table>.parquet`, each a file or a folder of files."""
@@ -37,8 +54,18 @@ class ParquetTables(Tables):
         self.folder = os.fspath(folder).rstrip("/")
         self._schemas = {}
 
-    def read(self, table: str, *extras: str) -> DataFrame:
-        return conform(self.load(table), table, columns_of(table, *extras), ALL_COLUMNS in extras)
+    def read(self, table: str, *extras: str, only: Sequence[str] | None = None) -> DataFrame:
+        rows = conform(self.load(table), table, columns_of(table, *extras, only=only), ALL_COLUMNS in extras)
+        return self._with_matching_ids(table, rows)
+
+    def query(self, statement: str, key: str) -> DataFrame:
+        """The tables are bound for this statement alone, so the session's views stay as they are."""
+        words = set(re.findall(r"\w+", statement.lower()))
+        files = [name for name in Folder(self.spark, self.folder).entries() if name.endswith(".parquet")]
+        tables = [name for file in files if (name := file.removesuffix(".parquet")).lower() in words]
+        bound = [f"{name} AS (SELECT * FROM parquet.{quote(f'{self.folder}/{name}.parquet')})" for name in tables]
+        result = f"SELECT * FROM ({statement.strip().rstrip(';')}\n)"
+        return self.spark.sql(f"WITH {', '.join(bound)} {result}" if bound else result)
 
     def describe(self) -> str:
         return self.folder
@@ -86,19 +113,20 @@ class WarehouseTables(ParquetTables):
         ),
     }
 
-    def read(self, table: str, *extras: str) -> DataFrame:
+    def read(self, table: str, *extras: str, only: Sequence[str] | None = None) -> DataFrame:
         if extras or table not in (*self._RENAMED, "customers"):
             raise SchemaError(f"The warehouse has no counterpart of {' with '.join([table, *extras])}")
         if table == "customers":
             return self._customers()
         name, columns, renamed = self._RENAMED[table]
-        return conform(self.load(name), name, columns).selectExpr(*renamed)
+        wanted = [value for value in renamed if only is None or value.rpartition(" AS ")[2] in only]
+        needed = {column: kind for column, kind in columns.items() if any(column in value for value in wanted)}
+        return conform(self.load(name), name, needed).selectExpr(*wanted)
 
     def _customers(self) -> DataFrame:
         customers = conform(self.load("customer"), "customer", {"c_custkey": ID, "c_nationkey": ID})
-        nations = conform(self.load("nation"), "nation", {"n_nationkey": ID, "n_name": TEXT})
-        joined = customers.toDF("customer_id", "nation").join(nations.toDF("nation", "country"), "nation", "left")
-        return joined.drop("nation")
+        nations = conform(self.load("nation"), "nation", {"n_nationkey": ID, "n_name": TEXT}).toDF("nation", "country")
+        return lookup(customers.toDF("customer_id", "nation"), measured(nations), ["nation"], "left").drop("nation")
 
 
 Source = Tables | str | os.PathLike

@@ -46,7 +46,8 @@ def validate(tables: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
     A failing row appears once however often it occurs, with its number of `copies` and with its
     `failed_checks`: the column, the problem, and how many of the copies fail.
     """
-    tables.check(*RULES)
+    for table in RULES:
+        tables.check(table)
     frames = {table: tables.read(table, ALL_COLUMNS) for table in RULES}
     owners = {rules.unique: frames[table] for table, rules in RULES.items() if rules.unique != ALL_COLUMNS}
     tallies = concurrently(tables.spark, *(partial(_tally_keys, frame, key) for key, frame in owners.items()))

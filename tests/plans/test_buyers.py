@@ -24,10 +24,19 @@ def test_country_features(spark, folder, expected):
 def test_country_segmentation_publishes_member_lists(spark, folder, expected, tmp_path):
     assert_same(buyers.segment_countries(spark, folder, str(tmp_path)), expected.countries.table)
     store = Store(spark, tmp_path)
-    assert_same(store.read("members"), expected.sql(MEMBERS_SQL, labels=expected.countries.table))
+    assert_same(store.read("members").drop("part"), expected.sql(MEMBERS_SQL, labels=expected.countries.table))
     assert store.details["n_clusters"] == expected.countries.labels.max() + 1
 
 
+def test_long_member_lists_are_published_in_parts(spark, folder, expected, tmp_path, spread_out):
+    buyers.segment_countries(spark, folder, str(tmp_path), list_bytes=50)
+    parts = Store(spark, tmp_path).read("members").toArrow()
+    assert max(map(len, parts["members"].to_pylist())) < 100
+    joined = "sum(member_count)::BIGINT AS member_count, string_agg(members, ', ' ORDER BY part) AS members"
+    whole = expected.sql(f"SELECT cluster, {joined} FROM parts GROUP BY cluster", parts=parts)
+    assert_same(whole, expected.sql(MEMBERS_SQL, labels=expected.countries.table))
+
+
 def test_warehouse_nations(spark, folder, expected):
     features = expected.sql(f"""
         WITH customers AS (

@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 
 from shoal.errors import DataError
-from shoal.features.products import PRODUCT_FEATURES
+from shoal.features.products import PRODUCT_FEATURES, features_from_summaries, monthly_summaries
 from shoal.plans import plain_sql, products
 from shoal.sources.store import Store
 from tests.support import brute_force
@@ -167,12 +167,36 @@ def test_combinations(spark, folder, expected):
     assert_same(products.unusual_product_combinations(spark, folder), expected.sql(plain_sql.PRODUCT_PARTNERS_SQL))
 
 
+def test_co_purchase_groups(spark, folder, expected, tmp_path):
+    lines = zip(*expected.sql("SELECT order_id, product_id FROM order_details").to_pydict().values(), strict=True)
+    wanted = brute_force.co_purchase_labels(expected.products.entities["product_id"].to_pylist(), lines)
+    assert_same(products.co_purchase_groups(spark, folder, str(tmp_path)), wanted)
+    assert Store(spark, tmp_path).tables == ["labels"]
+
+
+def assert_estimates(found, truth):
+    error, sold = np.abs(found - truth), truth[:, 0] > 0
+    assert (error <= np.maximum(0.06 * truth, 1)).all() and not error[truth == 0].any()
+    assert ((error <= np.maximum(0.05 * truth, 1))[sold].mean(axis=0) >= 0.95).all()
+
+
+def test_sketches_estimate_counts_that_are_too_large_to_keep_exactly(spark):
+    month = "make_timestamp_ntz(2025, 1 + pmod(hash(id, product_id), 3), 1, 0, 0, 0) AS recorded_at"
+    lines = spark.range(60_000).selectExpr("id", "explode(sequence(0L, 39)) AS product_id")
+    lines = lines.selectExpr("id div 2 + 5000 * product_id AS order_id", "product_id", month)
+    headers = spark.range(250_000).selectExpr("id AS order_id", "id div 2 AS customer_id")
+    summaries = monthly_summaries(lines.selectExpr("*", "1D AS unit_price", "1D AS quantity"), headers)
+    catalog = spark.range(40).selectExpr("id AS product_id", "'' AS product_name")
+    found = matrix(features_from_summaries(catalog, summaries).toArrow(), ["order_count", "unique_customers"])
+    assert_estimates(found, np.tile([30_000, 15_000], (40, 1)))
+    assert (found != [30_000, 15_000]).mean() > 0.9
+
+
 def test_features_from_summaries(spark, folder, expected, tmp_path):
     exact = expected.products.entities
     found = by_key(products.product_features_approx(spark, folder, str(tmp_path)), "product_id")
     counts = ["order_count", "unique_customers"]
     assert_same(found.drop_columns(counts), exact.drop_columns(counts))
     assert found["order_count"].type == pa.int64()
-    truth, error = matrix(exact, counts), np.abs(matrix(found, counts) - matrix(exact, counts))
-    assert (error <= np.maximum(0.06 * truth, 1)).all() and not error[truth == 0].any()
+    assert_estimates(matrix(found, counts), matrix(exact, counts))
     assert Store(spark, tmp_path).tables == ["monthly_summaries"]

@@ -55,6 +55,23 @@ def test_supplier_refresh_keeps_history(spark, folder, expected, tmp_path):
     assert_same(Store(spark, tmp_path).read("history").groupBy("run").count(), [(1, len(wanted)), (2, len(wanted))])
 
 
+def test_second_feed_keeps_the_first_one_s_corrections(spark, tmp_path):
+    first = [(2, 10, 1, "update", 20, 2, "2026-04-02"), (3, 10, 2, "delete", None, None, "2026-04-02")]
+    second = [(4, 11, 1, "delete", None, None, "2026-04-03"), (1, 10, 1, "update", 99, 9, "2026-04-01")]
+    for feed in (first, second):
+        source = write_tables(tmp_path, **SMALL_SHOP, order_detail_changes=feed)
+        features = refresh.refresh_product_features(spark, source, str(tmp_path / "features"))
+    assert_same(features.where("touched"), [(1, "Tea", 16, 2, 4, 2, True), (2, "Jam", None, 0, None, 0, True)])
+
+
+def test_changed_lines_trigger_a_supplier_refresh_that_keeps_earlier_changes(spark, tmp_path):
+    moved, lines = (1, 3, "update", "Oil", 3, 6, 1, "2026-04-02"), SMALL_SHOP["order_details"]
+    for feed, extra, units in (([moved], [], 30), ([], lines[-1:] * 2, 70)):
+        source = write_tables(tmp_path, **{**SMALL_SHOP, "order_details": lines + extra}, product_changes=feed)
+        labels = refresh.refresh_supplier_segments(spark, source, str(tmp_path / "labels"))
+        assert_same(labels.select("supplier_id", "total_sales"), [(1, 13), (2, 0), (3, units)])
+
+
 def test_new_products_are_placed_by_the_saved_model(spark, folder, expected, is_new):
     everything = expected.products
     model = Clustered.of(everything.entities.filter(~is_new), "product_id", 4, 5)

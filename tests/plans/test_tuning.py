@@ -4,7 +4,7 @@ import pytest
 
 from shoal.plans import plain_sql, tuning
 from tests.support import brute_force
-from tests.support.tables import assert_same, by_key
+from tests.support.tables import assert_same, by_key, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +56,21 @@ def test_radii_for_core_shares(spark, folder, curve):
         assert low - 1e-9 <= row.eps <= high + 1e-9
 
 
+def test_radii_from_a_sample_keep_their_rank_when_density_follows_the_id(spark, tmp_path):
+    prices = np.cumsum(np.arange(1.0, 24_001))
+    source = write_tables(
+        tmp_path,
+        products=[(number,) for number in range(len(prices))],
+        order_headers=[(0, "A")],
+        order_details=[(0, number, price, 1) for number, price in enumerate(prices)],
+    )
+    around = np.lib.stride_tricks.sliding_window_view(np.pad(prices, 4, constant_values=np.inf), 9)
+    whole_curve = np.sort(np.abs(around - prices[:, None]), axis=1)[:, 4] / prices.std()
+    found = tuning.core_share_radii(spark, source, sample_rows=8000).collect()
+    misses = [abs(100 * (whole_curve <= row.eps).mean() - row.percent) for row in found]
+    assert 0.02 < max(misses) <= 2
+
+
 def test_given_radius(spark, folder, expected):
     labels, roles = brute_force.dbscan(expected.products.points, 0.05, 5)
     wanted = pa.table({"product_id": expected.products.entities["product_id"], "cluster": labels, "role": roles})

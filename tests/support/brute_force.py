@@ -76,6 +76,26 @@ def dbscan(points, eps, min_samples):
     return labels, np.where(core, "core", np.where(labels >= 0, "border", "outlier"))
 
 
+def co_purchase_labels(products, lines, one_in=20):
+    """Each product's orders, neighbours, role and cluster, from all pairs of products."""
+    orders = {product: set() for product in sorted(products)}
+    for order, product in lines:
+        orders.get(product, set()).add(order)
+
+    def are_neighbors(a, b):
+        return a != b and (shared := len(orders[a] & orders[b])) >= 2 and shared * one_in >= len(orders[a] | orders[b])
+
+    neighbors, labels = {a: {b for b in orders if are_neighbors(a, b)} for a in orders}, {}
+    cores = {product for product in orders if len(neighbors[product]) >= 4}
+    for seed in sorted(cores):
+        number, reached = max(labels.values(), default=-1) + 1, {seed} - labels.keys()
+        while reached:
+            labels |= dict.fromkeys(reached, number)
+            reached = {other for core in reached & cores for other in neighbors[core]} - labels.keys()
+    roles = dict.fromkeys(labels, "border") | dict.fromkeys(cores, "core")
+    return [(a, len(orders[a]), len(neighbors[a]), roles.get(a, "outlier"), labels.get(a, -1)) for a in orders]
+
+
 def local_outlier_factors(points, k):
     between = distances(points, points) + np.diag(np.full(len(points), np.inf))
     k_distance = np.sort(between, axis=1)[:, k - 1]

@@ -70,9 +70,10 @@ class Expected:
             self._database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
 
     def sql(self, statement, **tables):
-        for name, table in tables.items():
-            self._database.register(name, table)
-        return self._database.sql(statement).to_arrow_table()
+        with self._database.cursor() as session:
+            for name, table in tables.items():
+                session.register(name, table)
+            return session.sql(statement).to_arrow_table()
 
     @cached_property
     def products(self):

@@ -1,7 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
+from shoal.errors import SchemaError
 from shoal.plans.flows import COUNTRIES, COUNTRIES_PER_ORDER, PRODUCTS, SUPPLIERS, SUPPLIERS_BY_SALES
 from shoal.plans.plain_sql import COUNTRY_FEATURES_SQL, PRODUCT_FEATURES_SQL, SUPPLIER_FEATURES_SQL
+from shoal.session import BROADCAST_BYTES
+from shoal.sources.tables import ParquetTables
 from tests.support.expected import Expected
 from tests.support.tables import SMALL_SHOP, assert_same, write_tables
 
@@ -60,3 +64,38 @@ def test_plans_stay_in_the_jvm_and_read_only_needed_columns(spark, folder, capsy
     assert not [
         word for word in ("Python", "Arrow", "Cartesian", "NestedLoop", "Expand", "recorded_at") if word in plan
     ]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_product_features_scan_the_lines_twice_and_the_headers_once(spark, settings, tmp_path, broadcast_bytes):
+    settings({BROADCAST_BYTES: broadcast_bytes})
+    tables, scanned = PRODUCTS.read(ParquetTables(spark, write_tables(tmp_path, **SMALL_SHOP))), []
+
+    def counted(table):
+        scanned.append(rows := spark.sparkContext.accumulator(0))
+        return table.where(F.udf(lambda: rows.add(1) is None, "boolean").asNondeterministic()())
+
+    PRODUCTS.build(*map(counted, tables)).collect()
+    assert [rows.value / table.count() for rows, table in zip(scanned, tables, strict=True)] == [1, 2, 1]
+
+
+def test_names_stay_out_of_the_neighbour_search(spark, tmp_path):
+    result = PRODUCTS.run(spark, write_tables(tmp_path, **SMALL_SHOP), eps=9, min_samples=2)
+    assert "product_name" not in result.points.columns
+    assert_same(result.labelled.select("product_id", "product_name"), [row[:2] for row in SMALL_SHOP["products"]])
+
+
+@pytest.mark.parametrize("flow", [PRODUCTS, SUPPLIERS, COUNTRIES], ids=lambda flow: flow.name)
+def test_integer_customer_ids_and_only_the_columns_in_use(spark, tmp_path, flow):
+    usual, lean = ParquetTables(spark, write_tables(tmp_path, **SMALL_SHOP)), tmp_path / "lean"
+    for name, rows in zip(flow.tables, flow.read(usual), strict=True):
+        numbered = {column: F.ascii(column) for column in rows.columns if column == "customer_id"}
+        rows.withColumns(numbered).write.parquet(str(lean / f"{name}.parquet"))
+    assert_same(*(flow.run(spark, source, eps=2, min_samples=2).labelled for source in (lean, usual)))
+
+
+def test_customer_ids_of_two_kinds_are_refused(spark, tmp_path):
+    folder = write_tables(tmp_path, order_headers=SMALL_SHOP["order_headers"], order_details=[])
+    spark.sql("SELECT 1 AS customer_id, 'X' AS country").write.parquet(f"{folder}/customers.parquet")
+    with pytest.raises(SchemaError, match="order_headers.customer_id is string, but bigint"):
+        COUNTRIES.entities(spark, folder)
