@@ -6,7 +6,6 @@ order in one task. Here only the lines without a header wait, and hot orders are
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from shoal.features.orders import PATTERN_FROM_TOTALS, PATTERN_TOTALS
 from shoal.features.totals import added_up
@@ -15,7 +14,7 @@ from shoal.operators.joins import lookup
 from shoal.operators.staging import Sized, checkpoint, measured
 from shoal.sources.schemas import columns_of
 from shoal.sources.store import Append, Change, Replace, Store, Upsert
-from shoal.streaming.runner import Pace, no_rows, read_arrivals, read_clock, start
+from shoal.streaming.runner import Pace, Streams, no_rows, read_arrivals, read_clock, start
 
 MATCH_DAYS = 14
 
@@ -30,7 +29,7 @@ _MONTHS = (
 
 def start_country_months(
     customers: DataFrame, headers_folder: str, lines_folder: str, output: str, pace: Pace = Pace()
-) -> StreamingQuery:
+) -> Streams:
     """Maintain the totals that `read_country_months` reports.
 
     A line counts if its order's header is recorded at most 14 days before or after it. It goes to
@@ -39,7 +38,8 @@ def start_country_months(
     """
     store = Store(customers.sparkSession, output)
     lines = read_arrivals(store.spark, lines_folder, pace, "order_details", "recorded_at")
-    headers = read_arrivals(store.spark, headers_folder, pace, "order_headers", "order_date", "recorded_at")
+    id_kind = dict(customers.select("customer_id").dtypes)
+    headers = read_arrivals(store.spark, headers_folder, pace, "order_headers", "order_date", "recorded_at", **id_kind)
     # A tick of the clock is a header without an order. The day lets readers skip old files.
     headers = headers.unionByName(read_clock(store.spark, output), allowMissingColumns=True).selectExpr(
         "order_id",

@@ -1,69 +1,74 @@
-"""Assemble orders from arriving lines, and raise an alert for those unlike any usual past order."""
+"""Assemble orders from arriving lines, and raise an alert for those unlike any usual past order.
+
+Unfinished bursts are kept in a published table, with one row per order, clock hour and product. So a batch
+needs no file that was delivered before, a huge order is spread over many tasks, and no line is ever dropped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from shoal.features.orders import ORDER_FEATURES, order_features
-from shoal.functions.sql import LINE_AMOUNT, OUTLIER, named
+from shoal.functions.sql import LINE_AMOUNT, OUTLIER, named, timestamp
 from shoal.operators.joins import lookup
 from shoal.operators.model import DensityModel
-from shoal.operators.staging import staged
+from shoal.operators.staging import Sized, checkpoint, staged
 from shoal.plans.flows import ORDERS
 from shoal.sources.schemas import schema_of
-from shoal.sources.store import Append, Change, Store
-from shoal.streaming.runner import Pace, no_rows, read_arrivals, read_clock, start
-
-_BURST = (
-    "order_id bigint, started_at timestamp_ntz, amount double, units double, product_count bigint, is_outlier boolean"
-)
-
-# Watermarks need an instant. Stamps carry no zone, so they count as UTC in any session time zone.
-_EVENT_TIME = "timestamp_seconds(CAST(recorded_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(24, 6)))"
-_CLOCK_HOUR = "unix_date(to_date(recorded_at)) * 24L + hour(recorded_at)"
-_DELIVERED_AT = "_metadata.file_modification_time"
+from shoal.sources.store import Append, Change, Replace, Store
+from shoal.streaming.runner import Pace, Streams, no_rows, read_arrivals, read_clock, start
+
+_GAP = "INTERVAL 1 HOUR"
+_BURST = """order_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, last_hour bigint,
+    amount double, units double, product_count bigint, is_outlier boolean"""
+_ITEM = """order_id bigint, hour bigint, product_id bigint,
+    first_at timestamp_ntz, last_at timestamp_ntz, amount double, units double"""
+_SPAN = {"first_at": "min(first_at)", "last_at": "max(last_at)"}
+_BURST_TOTALS = {
+    "last_hour": "max(hour)",
+    "amount": "coalesce(sum(amount), 0)",
+    "units": "coalesce(sum(units), 0)",
+    "product_count": "count(DISTINCT product_id)",
+}
 
 
 def fit_order_model(past_lines: DataFrame, output: str) -> None:
     """Cluster the orders in past lines, and save the model that `start_order_alerts` compares with."""
-    fitted = ORDERS.fit(order_features(past_lines))
+    spark, fitted = past_lines.sparkSession, ORDERS.fit(order_features(past_lines))
     DensityModel.of(fitted).save(f"{output}/model")
-    nothing_yet = no_rows(past_lines.sparkSession, _BURST)
-    Store(past_lines.sparkSession, output).commit({"bursts": nothing_yet, "alerts": nothing_yet}, **fitted.facts)
+    lines = schema_of("order_details", "recorded_at")
+    schemas = {"bursts": _BURST, "alerts": _BURST, "open_items": _ITEM, "late_lines": lines}
+    Store(spark, output).commit({table: no_rows(spark, schema) for table, schema in schemas.items()}, **fitted.facts)
 
 
-def start_order_alerts(spark: SparkSession, lines_folder: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
+def start_order_alerts(spark: SparkSession, lines_folder: str, output: str, pace: Pace = Pace()) -> Streams:
     """Append every finished burst to the table `bursts`, and the unusual ones also to `alerts`.
 
-    A burst is a run of an order's lines without a gap of more than one hour. It is unusual if no
-    core point of the model lies within `eps`.
+    A burst is a run of an order's lines without a gap of more than one hour. It is finished once the stream
+    has moved on by that hour and the allowed lateness, and unusual if no core point of the model lies within
+    `eps`. A line that comes later still forms a burst of its own, unless it belongs to one that has been
+    reported already; then it goes to the table `late_lines`.
     """
-    model = DensityModel.load(spark, f"{output}/model")
-
-    def changes_for(finished: DataFrame) -> dict[str, Change]:
-        bursts = model.assign(_with_product_counts(finished.where("order_id IS NOT NULL"), lines_folder))
-        flagged = bursts.selectExpr("order_id", "started_at", *ORDER_FEATURES, f"cluster = {OUTLIER} AS is_outlier")
-        return {"bursts": Append(flagged), "alerts": Append(flagged.where("is_outlier"))}
-
-    totals = named(
-        started_at="min(recorded_at)",
-        amount=f"coalesce(sum({LINE_AMOUNT}), 0)",
-        units="coalesce(sum(quantity), 0)",
-        first_hour=f"min({_CLOCK_HOUR})",
-        last_hour=f"max({_CLOCK_HOUR})",
-        first_delivery="min(delivered_at)",
-    )
-    sessions = (
-        read_arrivals(spark, lines_folder, pace, "order_details", "recorded_at")
-        .selectExpr("*", f"{_DELIVERED_AT} AS delivered_at")
-        .unionByName(read_clock(spark, output), allowMissingColumns=True)
-        .selectExpr("*", f"{_EVENT_TIME} AS event_time")
-        .withWatermark("event_time", pace.lateness)
-        .groupBy("order_id", F.session_window("event_time", "1 hour"))
-        .agg(*totals)
-        .drop("session_window")
-    )
-    return start(sessions, Store(spark, output), "append", changes_for, pace)
+    store, model = Store(spark, output), DensityModel.load(spark, f"{output}/model")
+
+    def changes_for(batch: DataFrame) -> dict[str, Change]:
+        lines = _with_lateness(batch, store.read("bursts"))
+        items = _merged_items(store.read("open_items"), lines.where("NOT is_late"))
+        placed = lookup(items.frame, _burst_spans(items.frame), ["order_id", "hour"], null_safe=True)
+        is_finished = f"ended_at + {_GAP} + INTERVAL '{pace.lateness}' < {timestamp(items.totals['newest'])}"
+
+        finished = placed.where(f"order_id IS NOT NULL AND {is_finished}")
+        bursts = finished.groupBy("order_id", "started_at", "ended_at").agg(*named(**_BURST_TOTALS))
+        flagged = model.assign(bursts).selectExpr(*bursts.columns, f"cluster = {OUTLIER} AS is_outlier")
+        return {
+            "bursts": Append(flagged),
+            "alerts": Append(flagged.where("is_outlier")),
+            "open_items": Replace(placed.where(f"NOT {is_finished}").select(items.frame.columns)),
+            "late_lines": Append(lines.where("is_late").select(batch.columns)),
+        }
+
+    # A tick of the clock is a line without an order. The newest line is never finished, so it keeps the time.
+    arrivals = read_arrivals(spark, lines_folder, pace, "order_details", "recorded_at")
+    arrivals = arrivals.unionByName(read_clock(spark, output), allowMissingColumns=True)
+    return start(arrivals, store, "append", changes_for, pace)
 
 
 def read_bursts(spark: SparkSession, output: str) -> DataFrame:
@@ -72,19 +77,36 @@ def read_bursts(spark: SparkSession, output: str) -> DataFrame:
     return Store(spark, output).read("bursts").selectExpr("order_id", number, *ORDER_FEATURES, "is_outlier")
 
 
-def _with_product_counts(bursts: DataFrame, lines_folder: str) -> DataFrame:
-    """Count the distinct products of finished bursts, from just the files delivered since they began.
+def _hour_of(moment: str) -> str:
+    """The clock hours since 1970 of a stamp without zone."""
+    return f"(unix_date(to_date({moment})) * 24L + hour({moment}))"
 
-    A set of products in the stream's state would have no bound. Two bursts of an order are more than
-    an hour apart, so the order and the clock hour of a line tell its burst.
-    """
-    hours = bursts.selectExpr("*", "explode(sequence(first_hour, last_hour)) AS hour")
-    hours = staged(hours, since="coalesce(unix_micros(min(first_delivery)), 0)")
-    items = (
-        bursts.sparkSession.read.schema(schema_of("order_details", "recorded_at"))
-        .parquet(str(lines_folder))
-        .where(f"{_DELIVERED_AT} >= timestamp_micros({hours.totals['since']})")
-        .selectExpr("order_id", f"{_CLOCK_HOUR} AS hour", "product_id")
-    )
-    per_burst = lookup(items, hours, ["order_id", "hour"]).groupBy("order_id", "started_at", "amount", "units")
-    return per_burst.agg(*named(product_count="count(DISTINCT product_id)"))
+
+def _with_lateness(lines: DataFrame, reported: DataFrame) -> DataFrame:
+    """Append each line's clock `hour`, and `is_late`: it lies within an hour of a reported burst of its order."""
+    lines = lines.selectExpr("*", f"{_hour_of('recorded_at')} AS hour")
+    # Parquet's statistics skip all older bursts, which for a punctual batch is all of them.
+    recent = reported.where(f"last_hour >= {lines.selectExpr('min(hour) - 1').first()[0]}")
+    hours = recent.selectExpr("*", f"explode(sequence({_hour_of('started_at')} - 1, last_hour + 1)) AS hour")
+    nearby = staged(hours.groupBy("order_id", "hour").agg(*named(bursts="collect_list(struct(started_at, ended_at))")))
+    if not nearby.rows:
+        return lines.selectExpr("*", "false AS is_late")
+    is_late = f"exists(bursts, burst -> recorded_at BETWEEN burst.started_at - {_GAP} AND burst.ended_at + {_GAP})"
+    judged = lookup(lines, nearby, ["order_id", "hour"], "left")
+    return checkpoint(judged.selectExpr(*lines.columns, f"{is_late} IS TRUE AS is_late"))
+
+
+def _merged_items(open_items: DataFrame, lines: DataFrame) -> Sized:
+    new = lines.selectExpr("order_id", "hour", "product_id", "recorded_at", "recorded_at", LINE_AMOUNT, "quantity")
+    items = open_items.union(new).groupBy("order_id", "hour", "product_id")
+    return staged(items.agg(*named(**_SPAN, amount="sum(amount)", units="sum(units)")), newest="max(last_at)")
+
+
+def _burst_spans(items: DataFrame) -> Sized:
+    """For each order and clock hour, when its burst `started_at` and `ended_at`. No gap fits within one hour."""
+    by_time = "PARTITION BY order_id ORDER BY hour"
+    hours = items.groupBy("order_id", "hour").agg(*named(**_SPAN))
+    hours = hours.selectExpr("*", f"if(first_at <= lag(last_at) OVER ({by_time}) + {_GAP}, null, first_at) AS start")
+    hours = hours.selectExpr("*", f"max(start) OVER ({by_time}) AS started_at")
+    ended_at = "max(last_at) OVER (PARTITION BY order_id, started_at) AS ended_at"
+    return staged(hours.selectExpr("order_id", "hour", "started_at", ended_at))

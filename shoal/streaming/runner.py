@@ -1,6 +1,6 @@
 """What all streams share: reading arrivals, keeping time, and committing each batch exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shoal.errors import DataError
 from shoal.functions.sql import timestamp
 from shoal.operators.staging import scratch_tables
 from shoal.session import default_settings
@@ -20,15 +19,13 @@ PROGRESS = "progress"
 CLOCK = "clock"
 POLL_SECONDS = 10
 
-# State lives on disk rather than on the heap, and sessions are merged before their shuffle, unless
-# the Spark session has made its own choice.
+# State lives on disk rather than on the heap, unless the Spark session has made its own choice.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -45,11 +42,42 @@ class Pace:
     max_bytes: int | None = None
     lateness: str = "1 day"
 
+    @property
+    def reader_options(self) -> dict[str, int]:
+        """The options that make a file source keep to `max_bytes`."""
+        return {"maxBytesPerTrigger": self.max_bytes} if self.max_bytes else {}
 
-def read_arrivals(spark: SparkSession, folder: str, pace: Pace, table: str, *extras: str) -> DataFrame:
-    """The Parquet files arriving in a folder, as a stream with the table's declared schema."""
-    options = {"maxBytesPerTrigger": pace.max_bytes} if pace.max_bytes else {}
-    return spark.readStream.schema(schema_of(table, *extras)).options(**options).parquet(str(folder))
+
+@dataclass(frozen=True)
+class Streams:
+    """The running queries of one job, each feeding the next."""
+
+    queries: Sequence[StreamingQuery]
+
+    def catch_up(self) -> None:
+        """Wait until all that has arrived so far is published."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def finish(self) -> None:
+        """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+        running = self.queries
+        try:
+            while running:
+                running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop all queries; a later start continues from their saved progress."""
+        for query in self.queries:
+            query.stop()
+
+
+def read_arrivals(spark: SparkSession, folder: str, pace: Pace, table: str, *extras: str, **kinds: str) -> DataFrame:
+    """The Parquet files arriving in a folder, as a stream with the table's declared schema and any other `kinds`."""
+    reader = spark.readStream.schema(schema_of(table, *extras, **kinds))
+    return reader.options(**pace.reader_options).parquet(str(folder))
 
 
 def read_clock(spark: SparkSession, output: str) -> DataFrame:
@@ -74,48 +102,42 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def start(
     rows: DataFrame, store: Store, mode: str, changes_for: Callable[[DataFrame], Mapping[str, Change]], pace: Pace
-) -> StreamingQuery:
+) -> Streams:
     """Start a stream that commits `changes_for(batch)` to the store after every batch.
 
     The batch number is committed with the tables, so a batch that Spark repeats after a failure is
     recognised and skipped.
     """
-    spark = store.spark
 
     def apply(batch: DataFrame, number: int) -> None:
-        with scratch_tables(spark) as stage:
+        with scratch_tables(store.spark) as stage:
             # Even a repeated batch is computed in full, which is what advances the stream's state.
             arrived = stage(batch)
             if arrived.rows and number > store.details.get("batch", -1):
                 store.discard_own_superseded()
                 store.commit(changes_for(arrived.frame), batch=number)
 
-    folder = Folder(spark, store.location)
-    if "batch" in store.details and not folder.exists(PROGRESS):
+    return start_batches(rows, store, PROGRESS, mode, apply, pace)
+
+
+def start_batches(
+    rows: DataFrame, store: Store, progress: str, mode: str, handle: Callable[[DataFrame, int], None], pace: Pace
+) -> Streams:
+    """Start a stream that passes each batch and its number to `handle`, saving its `progress` beside the store."""
+    folder = Folder(store.spark, store.location)
+    if "batch" in store.details and not folder.exists(progress):
         raise FileNotFoundError(f"{store.location} holds streamed rows, but the stream's saved progress is gone")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", folder.path_of(PROGRESS))
-    with default_settings(spark, STATE_DEFAULTS):
-        return writer.trigger(**trigger).foreachBatch(apply).start()
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", folder.path_of(progress))
+    with default_settings(store.spark, STATE_DEFAULTS):
+        return Streams([writer.trigger(**trigger).foreachBatch(handle).start()])
 
 
-def run_up_to(
-    spark: SparkSession, output: str, now: str | None, begin: Callable[[Pace], StreamingQuery], pace: Pace
-) -> None:
+def run_up_to(spark: SparkSession, output: str, now: str | None, begin: Callable[[Pace], Streams], pace: Pace) -> None:
     """Run the stream that `begin` starts, having advanced its clock to `now` if that is given."""
     if now:
         if pace.max_bytes:
             # A tick enters the very next batch, and must not overtake the files that wait for later ones.
-            finish(begin(replace(pace, interval=None)))
+            begin(replace(pace, interval=None)).finish()
         advance_clock(spark, output, now)
-    finish(begin(pace))
-
-
-def finish(query: StreamingQuery) -> None:
-    """Wait until a stream stops. Fail if it failed, or if it had to drop rows for being too late."""
-    has_stopped = False
-    while not has_stopped:
-        has_stopped = query.awaitTermination(POLL_SECONDS)
-        if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
-            query.stop()
-            raise DataError("Rows came later than the allowed lateness; raise it and run into a new output")
+    begin(pace).finish()

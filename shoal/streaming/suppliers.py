@@ -1,38 +1,67 @@
 """Keep supplier features current while products are added, repriced, moved or withdrawn."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
-from shoal.features.suppliers import supplier_features
+from shoal.features.suppliers import features_from_offers, product_sales, supplier_features
+from shoal.functions.sql import named
 from shoal.operators.changes import as_tracked, live_rows, tracked_updates
 from shoal.operators.joins import lookup
-from shoal.operators.staging import checkpoint, staged
+from shoal.operators.staging import checkpoint, measured, staged
+from shoal.sources.ranged import RangedTable, Ranges
 from shoal.sources.store import Change, Store, Upsert
-from shoal.streaming.runner import Pace, read_arrivals, start
+from shoal.streaming.runner import Pace, Streams, read_arrivals, start
 
 
 def start_supplier_features(
     suppliers: DataFrame, products: DataFrame, lines: DataFrame, changes_folder: str, output: str, pace: Pace = Pace()
-) -> StreamingQuery:
+) -> Streams:
     """Maintain the tables `catalog` and `features` from the product change feed.
 
-    Only the suppliers that gain, lose or reprice a product are computed again; a product that moves
-    takes all its lines along. The catalogue remembers each product's last change, so the feed may
-    come in any order and with repeats.
+    The lines are read only at the first start, and stored as totals and distinct orders by ranges of products.
+    A batch reads the totals of the suppliers that it affects, and the orders of only those that gain or lose a
+    product. The catalogue remembers each product's last change, so the feed may come in any order and with repeats.
     """
     store = Store(products.sparkSession, output)
     if not store.version:
-        store.commit({"catalog": as_tracked(products), "features": supplier_features(suppliers, products, lines)})
+        ranges = Ranges.of(measured(lines.select("product_id")), "product_id")
+        tables = {
+            "catalog": as_tracked(products),
+            "features": supplier_features(suppliers, products, lines),
+            "product_sales": ranges.stored(product_sales(lines)),
+            "product_orders": ranges.stored(lines.select("product_id", "order_id").distinct()),
+        }
+        store.commit(tables, product_ranges=asdict(ranges))
+    sales, orders = (RangedTable.open(store, name, "product_ranges") for name in ("product_sales", "product_orders"))
 
     def changes_for(changes: DataFrame) -> dict[str, Change]:
-        catalog = store.read("catalog")
-        updates = checkpoint(tracked_updates(catalog, changes, ["product_id"]))
-        replaced, kept = (catalog.join(updates.select("product_id"), "product_id", how) for how in ("semi", "anti"))
-        affected = staged(replaced.unionByName(updates).select("supplier_id").distinct())
-        offered = staged(lookup(live_rows(kept.unionByName(updates)), affected, ["supplier_id"], "semi", like=catalog))
-        sold = checkpoint(lookup(lines, offered.select("product_id"), ["product_id"], "semi"))
-        features = supplier_features(suppliers.join(affected.frame, "supplier_id", "semi"), offered.frame, sold)
-        return {"catalog": Upsert(updates, ["product_id"]), "features": Upsert(features, ["supplier_id"])}
+        catalog, mentioned = store.read("catalog"), staged(changes.select("product_id").distinct())
+        before = checkpoint(lookup(catalog, mentioned, ["product_id"], "semi"))
+        updates = staged(tracked_updates(before, changes, ["product_id"]))
+        affected = staged(_affected_suppliers(before.join(updates.frame, "product_id", "semi"), updates.frame))
+
+        current = lookup(catalog, updates.select("product_id"), ["product_id"], "anti").unionByName(updates.frame)
+        prices = live_rows(current).select("product_id", "supplier_id", "unit_price")
+        offers = staged(lookup(prices, affected, ["supplier_id"], like=catalog))
+        recounted = offers.derive(offers.frame.where("has_new_range").select("product_id", "supplier_id"))
+        earlier = lookup(store.read("features"), affected, ["supplier_id"]).selectExpr(
+            "supplier_id", "company_name", "if(has_new_range, 0, customer_count) AS kept_count"
+        )
+        features = features_from_offers(
+            earlier,
+            offers.frame.join(sales.near(offers.frame), "product_id", "left"),
+            lookup(orders.near(recounted.frame), recounted, ["product_id"]),
+        )
+        features = features.withColumn("customer_count", F.expr("customer_count + kept_count")).drop("kept_count")
+        return {"catalog": Upsert(updates.frame, ["product_id"]), "features": Upsert(features, ["supplier_id"])}
 
     feed = read_arrivals(store.spark, changes_folder, pace, "product_changes")
     return start(feed, store, "append", changes_for, pace)
+
+
+def _affected_suppliers(replaced: DataFrame, updates: DataFrame) -> DataFrame:
+    """The suppliers of changed products, old and new. One `has_new_range` if it gains or loses any."""
+    offers = live_rows(replaced.unionByName(updates)).groupBy("supplier_id", "product_id").count()
+    return offers.where("supplier_id IS NOT NULL").groupBy("supplier_id").agg(*named(has_new_range="min(count) = 1"))
