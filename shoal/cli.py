@@ -16,7 +16,22 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from shoal.errors import ConvergenceError
-from shoal.plans import buyers, extracts, history, live, models, products, refresh, sales, schedule, suppliers, tuning
+from shoal.plans import (
+    buyers,
+    decisions,
+    extracts,
+    history,
+    live,
+    models,
+    products,
+    refresh,
+    sales,
+    schedule,
+    statements,
+    suppliers,
+    tuning,
+    versions,
+)
 from shoal.session import build_session
 from shoal.sources.database import Connection, DatabaseTables
 from shoal.sources.store import Store
@@ -24,7 +39,22 @@ from shoal.sources.tables import ParquetTables, Tables, WarehouseTables
 
 log = logging.getLogger("shoal")
 
-_JOB_MODULES = (products, suppliers, buyers, schedule, history, sales, refresh, live, tuning, models, extracts)
+_JOB_MODULES = (
+    products,
+    suppliers,
+    buyers,
+    statements,
+    schedule,
+    history,
+    sales,
+    decisions,
+    refresh,
+    versions,
+    live,
+    tuning,
+    models,
+    extracts,
+)
 
 
 def jobs() -> dict[str, Callable]:

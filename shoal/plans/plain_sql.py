@@ -189,6 +189,48 @@ SELECT *, product_id IN (SELECT product_id FROM latest) AS touched
 FROM ({PRODUCT_FEATURES_TEMPLATE.format(lines="corrected")})
 """
 
+SUPPLIER_EXIT_TEMPLATE = f"""
+WITH judged AS ({LOW_CONTRIBUTION_SUPPLIERS_SQL}),
+sold AS (
+    SELECT points.*, supplier_id, category_id, is_low
+    FROM ({STANDARDIZED_PRODUCTS_SQL}) points JOIN products USING (product_id) JOIN judged USING (supplier_id)
+    WHERE product_id IN (SELECT product_id FROM order_details)
+),
+replaceable AS (
+    SELECT a.product_id FROM sold a JOIN sold b ON a.category_id IS NOT DISTINCT FROM b.category_id AND NOT b.is_low
+    WHERE sqrt({_per_product_feature("(a.z_{0} - b.z_{0}) ** 2", " + ")}) <= {{eps}} * (1 + 1e-10)
+),
+risks AS (
+    SELECT supplier_id, count(DISTINCT product_id) AS products, sum(unit_price * quantity) AS revenue,
+           count(DISTINCT customer_id) AS customers
+    FROM sold ANTI JOIN replaceable USING (product_id) JOIN order_details USING (product_id)
+    LEFT JOIN order_headers USING (order_id)
+    GROUP BY supplier_id
+)
+SELECT supplier_id, (SELECT count(*) FROM sold WHERE sold.supplier_id = judged.supplier_id) AS n_sold,
+       coalesce(products, 0) AS n_irreplaceable, coalesce(revenue, 0) AS revenue_at_risk,
+       coalesce(customers, 0) AS customers_at_risk
+FROM judged LEFT JOIN risks USING (supplier_id) WHERE is_low
+"""
+
+# `country_labels` is the result of the country segmentation.
+PEER_RECOMMENDATIONS_SQL = """
+WITH members AS (
+    SELECT customer_id, dense_rank() OVER (ORDER BY cluster, if(cluster = -1, c.country, '')) AS market
+    FROM customers c JOIN country_labels l ON c.country IS NOT DISTINCT FROM l.country
+),
+bought AS (
+    SELECT DISTINCT customer_id, market, product_id
+    FROM members JOIN order_headers USING (customer_id) JOIN order_details USING (order_id)
+    SEMI JOIN products USING (product_id)
+),
+popular AS (SELECT market, product_id, count(*) AS n_buyers FROM bought GROUP BY ALL)
+SELECT customer_id, (row_number() OVER (PARTITION BY customer_id ORDER BY n_buyers DESC, product_id))::INT AS rank,
+       product_id, n_buyers
+FROM members JOIN popular USING (market) ANTI JOIN bought USING (customer_id, product_id)
+QUALIFY rank <= 5
+"""
+
 MISPRICED_ORDER_LINES_SQL = """
 SELECT order_id, product_id, unit_price, quantity, median(unit_price) OVER (PARTITION BY product_id) AS median_price,
        unit_price / median_price AS price_ratio
