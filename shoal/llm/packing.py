@@ -1,6 +1,6 @@
 """Pack pieces of documents into as few training sequences as possible, without cutting them further.
 
-Spark counts the pieces of each length, and the whole corpus is planned from that histogram, whose size
+Spark counts the pieces of each length, and any number of them is planned from that histogram, whose size
 is the capacity. The plan is a list of slots ordered by length. Pieces are ranked by length in parallel,
 and the n-th piece takes the n-th slot. So no space is lost at the borders of partitions.
 """
@@ -9,37 +9,47 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from shoal.errors import DataError
 from shoal.functions.sql import named, quote
 from shoal.llm.batches import offsets_of
-from shoal.llm.bin_patterns import Pattern, pack_histogram
+from shoal.llm.bin_patterns import pack_histogram
 from shoal.llm.expressions import boxed, content_hash
-from shoal.operators.ordering import number_rows
-from shoal.operators.staging import staged
+from shoal.operators.joins import lookup
+from shoal.operators.ordering import number_rows, running
+from shoal.operators.staging import Sized, staged
+from shoal.session import task_count, task_rows
 
+_RUN_COLUMNS = ("_length", "first_sequence", "first_offset", "per_sequence", "sequences", "first_slot")
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, keys: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
+
+def pack_pieces(
+    pieces: DataFrame, capacity: int = 2048, keys: Sequence[str] = ("doc_id", "piece"), stretch: str | None = None
+) -> DataFrame:
     """Append `sequence_id`, from 0, and `offset`, gapless from 0 in each sequence, to rows with a `length`.
 
     Dominant sets are fixed first (Martello-Toth reduction) and the rest is packed by best fit decreasing.
+    With a `stretch` column, such as the phase of a curriculum, only pieces with the same value share a
+    sequence, and the sequences are numbered in the order of these values, null first.
+
     Among pieces of equal length, a hash of the `keys` decides, so reruns agree. Repeated rows and null keys
     are packed like all others. A length that is null or outside 1 to `capacity` is an error. Input columns
     with the two new names are replaced, and an empty table gives an empty result.
     """
-    rows = boxed(pieces, _length="bigint(length)", _order=content_hash(*keys), _copy="monotonically_increasing_id()")
-    rows = staged(rows, fitting=f"count_if(_length BETWEEN 1 AND {capacity})")
+    order = {
+        "_stretch": quote(stretch) if stretch else "0",
+        "_length": "bigint(length)",
+        "_order": content_hash(*keys),
+        "_copy": "monotonically_increasing_id()",
+    }
+    rows = staged(boxed(pieces, **order), fitting=f"count_if(_length BETWEEN 1 AND {capacity})")
     if misfits := rows.rows - rows.totals["fitting"]:
         raise DataError(f"{misfits} pieces do not have a length from 1 to {capacity}")
 
-    histogram, counts = rows.frame.groupBy("_length").count().toArrow(), np.zeros(capacity + 1, np.int64)
-    counts[histogram["_length"].to_numpy()] = histogram["count"].to_numpy()
-    ranked = number_rows(rows, ["_length", "_order", "_copy"], "_slot")
-    placed = ranked.withColumn("_place", _place_of(F.col("_slot"), pack_histogram(counts)))
+    placed = number_rows(rows, list(order), "_slot").join(_slots(rows, capacity), "_slot")
     kept = [f"_row.{quote(column)}" for column in pieces.columns if column.lower() not in ("sequence_id", "offset")]
-    return placed.select(*kept, "_place.*")
+    return placed.select(*kept, "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -52,23 +62,40 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _place_of(slot: Column, patterns: Sequence[Pattern]) -> Column:
-    """The sequence and offset of a slot. Each length of each pattern is one run of consecutive slots."""
-    runs, sequences = [], 0
-    for pattern in patterns:
+def _slots(rows: Sized, capacity: int) -> DataFrame:
+    """The `sequence_id` and `offset` of every `_slot`; slots are numbered by stretch and then by length."""
+    spark, histograms = rows.frame.sparkSession, rows.frame.groupBy("_stretch", "_length").count()
+    schema = ", ".join([f"_stretch {histograms.dtypes[0][1]}", *(f"{column} bigint" for column in _RUN_COLUMNS)])
+    runs = staged(histograms.groupBy("_stretch").applyInArrow(lambda counts: _plan(counts, capacity), schema)).frame
+
+    sizes = named(all_sequences="max(first_sequence + sequences)", all_slots="sum(per_sequence * sequences)")
+    stretches = staged(runs.groupBy("_stretch").agg(*sizes))
+    ends = running(stretches, ["_stretch"], {"sequences_through": "all_sequences", "slots_through": "all_slots"})
+    runs = lookup(runs, stretches.derive(ends), ["_stretch"], null_safe=True)
+
+    # One run can hold most of all slots, so runs are spread over tasks in chunks before they are expanded.
+    last, chunk = "per_sequence * sequences - 1", max(task_rows(spark, rows.rows) // 8, 1)
+    chunks = runs.selectExpr("*", f"explode(sequence(0, {last}, {chunk})) AS chunk")
+    chunks = chunks.repartition(task_count(spark, rows.rows), "_stretch", "first_slot", "chunk")
+    slots = chunks.selectExpr("*", f"explode(sequence(chunk, least(chunk + {chunk - 1}, {last}))) AS n").selectExpr(
+        "slots_through - all_slots + first_slot + n AS _slot",
+        "sequences_through - all_sequences + first_sequence + n div per_sequence AS sequence_id",
+        "first_offset + n % per_sequence * _length AS offset",
+    )
+    # Spark sizes the slots by their few runs, and must not take them for a table to broadcast.
+    return slots.hint("merge")
+
+
+def _plan(histogram: pa.Table, capacity: int) -> pa.Table:
+    """Pack one histogram. Each length of each pattern becomes one run of consecutive slots."""
+    counts, runs, sequences = np.zeros(capacity + 1, np.int64), [], 0
+    counts[histogram["_length"].to_numpy()] = histogram["count"].to_numpy()
+    for pattern in pack_histogram(counts):
         filled = 0
         for length, times in pattern.contents:
             runs.append((length, sequences, filled, times, pattern.bins))
             filled += length * times
         sequences += pattern.bins
-    lengths, first_sequences, first_offsets, per_sequence, bins = np.array(sorted(runs), np.int64).reshape(-1, 5).T
-    first_slots = offsets_of(per_sequence * bins)
-
-    @F.arrow_udf("sequence_id bigint, offset bigint")
-    def place(slots: pa.Array) -> pa.Array:
-        run = np.searchsorted(first_slots, slots.to_numpy(), "right") - 1
-        sequence, within = np.divmod(slots.to_numpy() - first_slots[run], per_sequence[run])
-        fields = [first_sequences[run] + sequence, first_offsets[run] + within * lengths[run]]
-        return pa.StructArray.from_arrays(fields, ["sequence_id", "offset"])
-
-    return place(slot)
+    *_, per_sequence, bins = columns = np.array(sorted(runs), np.int64).T.copy()
+    stretch, first_slots = pa.repeat(histogram["_stretch"][0], len(runs)), offsets_of(per_sequence * bins)[:-1]
+    return pa.table([stretch, *columns, first_slots], ["_stretch", *_RUN_COLUMNS])

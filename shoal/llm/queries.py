@@ -66,14 +66,17 @@ def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:
     return rated.select("doc_id", "expected_severity", "grade", "toxic_probability", "is_toxic")
 
 
-def packing_manifest(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+def packing_manifest(docs: DataFrame, tokenizer_folder: str | None = None, stretch: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids.
 
-    The tokenizer is taken from `tokenizer_folder`, by default the folder that TOKENIZER_DIR names.
+    The tokenizer is taken from `tokenizer_folder`, by default the folder that TOKENIZER_DIR names. A `stretch`
+    column keeps parts of the corpus apart and in order.
     """
     tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, tokenizer, max_tokens=SEQUENCE_TOKENS)
-    return pack_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), SEQUENCE_TOKENS)
+    grouping = [stretch] if stretch else []
+    pieces = token_pieces(docs, tokenizer, max_tokens=SEQUENCE_TOKENS, keep=["doc_id", *grouping])
+    pieces = pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32")
+    return pack_pieces(pieces, SEQUENCE_TOKENS, stretch=stretch).drop(*grouping)
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

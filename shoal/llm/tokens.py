@@ -2,7 +2,7 @@
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 from pathlib import Path
 
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from shoal.functions.sql import named, quote
+from shoal.functions.sql import named, quote_all
 from shoal.llm.batches import (
     binary_column,
     bounded_slices,
@@ -37,13 +37,13 @@ def token_pieces(
     *,
     max_tokens: int = 2048,
     end_id: int = 0,
-    id_column: str = "doc_id",
+    keep: Sequence[str] = ("doc_id",),
     text_column: str = "text",
 ) -> DataFrame:
     """Tokenize each whole text with a `tokenizers` file, append `end_id`, and cut what exceeds `max_tokens`.
 
-    One row per piece: the id, `piece` from 0, `start` (the document's tokens before it), `length`, and
-    `ids` as little-endian unsigned 32-bit numbers. All pieces but a document's last are full. A null or
+    One row per piece: the `keep` columns, `piece` from 0, `start` (the document's tokens before it), `length`,
+    and `ids` as little-endian unsigned 32-bit numbers. All pieces but a document's last are full. A null or
     empty text is the end token alone. Every row is a document, also if it is repeated or its id is null.
     Other columns are ignored, and an empty table gives an empty result. Executors need not have the file.
     """
@@ -61,7 +61,7 @@ def token_pieces(
             lengths = np.minimum(sizes[document] - piece * max_tokens, max_tokens)
             yield pa.record_batch(
                 {
-                    id_column: batch["id"].take(document),
+                    "kept": batch["kept"].take(document),
                     "piece": piece.astype(np.int32),
                     "start": piece * max_tokens,
                     "length": lengths,
@@ -69,9 +69,9 @@ def token_pieces(
                 }
             )
 
-    texts = docs.select(*named(id=quote(id_column), text=plain_text(text_column)))
-    schema = f"{quote(id_column)} {texts.dtypes[0][1]}, piece int, start bigint, length bigint, ids binary"
-    return texts.mapInArrow(cut, schema)
+    texts = docs.select(*named(kept=f"struct({quote_all(keep)})", text=plain_text(text_column)))
+    schema = f"{texts.select('kept').schema.toDDL()}, piece int, start bigint, length bigint, ids binary"
+    return texts.mapInArrow(cut, schema).select("kept.*", "piece", "start", "length", "ids")
 
 
 class Encoder:

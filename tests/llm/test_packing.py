@@ -120,3 +120,11 @@ def test_odd_rows_round_trip_through_sequences(spark, spread_out):
 def test_pieces_that_cannot_fit_are_refused(spark):
     with pytest.raises(DataError, match="3 pieces"):
         pack_pieces(spark.createDataFrame([(None,), (0,), (8,), (9,)], "length long"), 8, keys=[])
+
+
+def test_stretches_are_packed_apart_and_in_order(spark, spread_out):
+    pieces = spark.range(400).selectExpr("id", "1 + id % 9 AS length", "nullif(id % 4, 0) AS phase")
+    placed = pack_pieces(pieces, 10, ["id"], "phase").collect()
+    assert_gapless(placed, 10)
+    sequences, phases = zip(*sorted({(piece.sequence_id, piece.phase or 0) for piece in placed}), strict=True)
+    assert len(placed) == 400 and sequences == tuple(range(len(sequences))) and list(phases) == sorted(phases)

@@ -29,6 +29,14 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert kept["mixing"] == kept["packing"] == sorted([*clean, *range(0, 60, 2)])
 
 
+def test_curriculum_outlasts_the_packing(spark, tmp_path, spread_out):
+    docs = spark.range(400).selectExpr("id AS doc_id", "repeat('word ', 500) AS text", "string(id % 2) AS source")
+    corpus_pipeline.mix_sources(spark, docs, "").write.parquet(str(tmp_path / "mixed"))
+    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(str(tmp_path / "mixed")), "")
+    fading = packed.orderBy("sequence_id").toPandas().doc_id % 2
+    assert fading[:120].mean() > 0.5 and fading[-120:].mean() < 0.25
+
+
 def test_run_on_the_sample_corpus(spark, folder):
     packed = corpus_pipeline.run(spark, folder).toPandas()
     assert 0.99 < packed.length.sum() / (2048 * packed.sequence_id.nunique()) <= 1
