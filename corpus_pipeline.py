@@ -4,6 +4,7 @@ Each stage takes the session, what the stage before it kept, and the folder of t
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoal.llm.curriculum import mix_documents
 from shoal.llm.jaccard import drop_near_duplicates
@@ -33,8 +34,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences; a document that the mix repeats is packed once for each use."""
-    return packing_manifest(docs)
+    """Place every row's tokens in sequences; a document that the mix repeats is packed once for each use.
+
+    Each numbered file of the mix is one stretch of training. The sequences follow their order, so that the
+    curriculum outlasts the packing.
+    """
+    file_number = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).try_cast("bigint")
+    return packing_manifest(docs.withColumn("stretch", file_number), stretch="stretch")
 
 
 STAGES = [
