@@ -1,6 +1,8 @@
 """Session defaults, the shared working folder, and the size limits that steer the operators."""
 
+import atexit
 import math
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -66,7 +68,7 @@ def task_count(spark: SparkSession, rows: int) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, taken from `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until the process ends.
     """
     context = spark.sparkContext
     active = context.getCheckpointDir()
@@ -75,6 +77,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shoal-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if active is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
