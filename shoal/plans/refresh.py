@@ -141,7 +141,7 @@ def extend_product_clusters(
         old = PRODUCTS.fit(features.where("NOT is_new"), eps, min_samples)
         if not old.space.points.rows:
             raise DataError(f"All products are new since {since}, so there is no clustering to extend")
-        points = old.points.drop("_id", *PRODUCT_FEATURES).selectExpr("*", "cluster AS old_cluster")
+        points = old.points.drop("_id", *PRODUCT_FEATURES).selectExpr("*", "false AS is_new", "cluster AS old_cluster")
         store.commit({"points": points}, scale=asdict(old.space.scale), eps=eps, min_samples=min_samples)
 
     scale = Scale(**store.details["scale"])
