@@ -1,5 +1,14 @@
+import pytest
 from hypothesis import settings
 
+from tests.support.expected import Expected
+
 # The first call into Arrow loads its libraries, which can take longer than the default deadline.
 settings.register_profile("untimed", deadline=None)
 settings.load_profile("untimed")
+
+
+@pytest.fixture
+def expected(folder):
+    """A connection of its own, in which no result of another test hides the `labels` table."""
+    return Expected(folder)
