@@ -1,6 +1,8 @@
 """Helpers for code inside tasks: slices of bounded size, ragged arrays, words, and groups of sorted rows."""
 
+import ctypes
 import math
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -9,7 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text is worked on in slices of this size, since the arrays made from it are several times larger.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 4_500_000
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Workers outlive their tasks, and Arrow and NumPy each hoard their own."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def bounded_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
@@ -33,6 +42,7 @@ def text_slices(
     for batch in batches:
         for rows in bounded_slices(byte_lengths(batch[column]), limit):
             yield batch[rows]
+        release_memory()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -119,3 +129,4 @@ def whole_groups(
             yield rows[: offsets[-2]], offsets[:-1]
     if held is not None:
         yield held, np.array([0, len(held)])
+    release_memory()

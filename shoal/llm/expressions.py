@@ -1,6 +1,6 @@
-"""SQL expressions that several corpus operators share."""
+"""SQL expressions and projections that several corpus operators share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.functions.sql import named, quote
@@ -8,12 +8,29 @@ from shoal.functions.sql import named, quote
 # A word is a run of characters other than ASCII white space.
 WORD = r"r'[^\x20\x09-\x0D]+'"
 
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def plain_text(column: str) -> str:
     """A column as text that any task can decode: null becomes empty, and broken UTF-8 becomes U+FFFD."""
     return f"make_valid_utf8(coalesce(string({quote(column)}), ''))"
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, give it one on the bytes that go to a Python worker at once.
+
+    Each batch is held several times outside the JVM's heap, and Spark's default is sized for short rows.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
+def task_texts(docs: DataFrame, column: str, **carried: str) -> DataFrame:
+    """The `carried` expressions and a column as plain `text`, ready for Python tasks."""
+    bound_arrow_batches(docs.sparkSession)
+    return docs.select(*named(**carried, text=plain_text(column)))
+
+
 def content_hash(*columns: str) -> str:
     """A 64-bit hash of columns that also depends on which of them are null."""
     values = [f"string({quote(column)}), {quote(column)} IS NULL" for column in columns]

@@ -32,7 +32,7 @@ from shoal.llm.batches import (
     text_slices,
     whole_groups,
 )
-from shoal.llm.expressions import boxed, content_hash, plain_text
+from shoal.llm.expressions import boxed, content_hash, task_texts
 from shoal.llm.minhash import HASHES, BayesianPruner, band_width, overlaps, shingle_sets, signatures_of
 from shoal.operators.components import connected_components, merge_labels
 from shoal.operators.joins import lookup
@@ -98,7 +98,7 @@ def drop_near_duplicates(
 
 def _classes(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> Sized:
     identity = {"id": f"bigint({quote(id_column)})", "content": content_hash(text_column)}
-    texts = docs.select(*named(**identity, text=plain_text(text_column))).where("id IS NOT NULL")
+    texts = task_texts(docs, text_column, **identity).where("id IS NOT NULL")
     pruner = BayesianPruner.of(similarity.threshold, similarity.tolerance)
 
     with scratch_tables(docs.sparkSession) as stage:

@@ -28,7 +28,7 @@ from shoal.llm.batches import (
     split_words,
     text_slices,
 )
-from shoal.llm.expressions import plain_text
+from shoal.llm.expressions import ARROW_BATCH_BYTES, task_texts
 from shoal.llm.markov import HiddenMarkovModel
 from shoal.operators.joins import lookup
 from shoal.operators.staging import Sized, scratch_tables, staged
@@ -116,7 +116,7 @@ class LanguageModel:
         """
         if END + word_symbols >= 1 << 16:
             raise ValueError(f"word_symbols must be below {(1 << 16) - END}")
-        texts = docs.select(*named(text=plain_text(text_column)))
+        texts = task_texts(docs, text_column)
         vocabulary = texts.mapInArrow(_tally_words, "word string, word_class int, count bigint")
         vocabulary = vocabulary.groupBy("word").agg(*named(word_class="min(word_class)", count="sum(count)"))
         vocabulary = staged(vocabulary, words="coalesce(sum(count), 0)")
@@ -144,12 +144,13 @@ class LanguageModel:
         lexicon, markov = self.lexicon, self.markov
 
         def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches, 16 << 20):
+            # The recursion takes a step per token of the longest text, so it is given whole batches.
+            for batch in text_slices(batches, 2 * ARROW_BATCH_BYTES):
                 encoded = pa.concat_batches([lexicon.encode(part["text"]) for part in text_slices([batch])])
                 likelihoods = markov.log10_likelihoods(*numbers_in(encoded["symbols"], np.uint16))
                 yield encoded.set_column(0, "kept", batch["kept"]).append_column("log_symbols", pa.array(likelihoods))
 
-        texts = docs.select(*named(kept=f"struct({quote_all(keep)})", text=plain_text(text_column)))
+        texts = task_texts(docs, text_column, kept=f"struct({quote_all(keep)})")
         figures = "n_tokens bigint, n_known bigint, log_counts double, log_choices double, rare_words array<string>"
         scored = texts.mapInArrow(forward, f"{texts.select('kept').schema.toDDL()}, {figures}, log_symbols double")
         scored = staged(scored.withColumn("row", F.monotonically_increasing_id()))

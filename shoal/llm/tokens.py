@@ -1,6 +1,5 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
-import json
 import os
 from collections.abc import Iterator, Sequence
 from itertools import chain
@@ -8,10 +7,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from shoal.functions.sql import named, quote_all
+from shoal.functions.sql import quote_all
 from shoal.llm.batches import (
     binary_column,
     bounded_slices,
@@ -22,13 +22,13 @@ from shoal.llm.batches import (
     split_words,
     text_slices,
 )
-from shoal.llm.expressions import plain_text
+from shoal.llm.expressions import task_texts
 
-TEXT_BYTES_PER_STEP = 8 << 20
-CACHED_WORDS = 1 << 20
+CACHE_BYTES = 32 << 20
+CACHE_PARTS = 256
 
 # The tokenizer's results take some hundred bytes per token, so it is given this much text at a time.
-TOKENIZER_CALL_BYTES = 128 << 10
+TOKENIZER_CALL_BYTES = 8 << 10
 
 
 def token_pieces(
@@ -53,7 +53,7 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        for batch in text_slices(batches, TEXT_BYTES_PER_STEP):
+        for batch in text_slices(batches):
             ids, offsets = shared.value["encoder"].encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-sizes // max_tokens)
@@ -69,7 +69,7 @@ def token_pieces(
                 }
             )
 
-    texts = docs.select(*named(kept=f"struct({quote_all(keep)})", text=plain_text(text_column)))
+    texts = task_texts(docs, text_column, kept=f"struct({quote_all(keep)})")
     schema = f"{texts.select('kept').schema.toDDL()}, piece int, start bigint, length bigint, ids binary"
     return texts.mapInArrow(cut, schema).select("kept.*", "piece", "start", "length", "ids")
 
@@ -82,23 +82,32 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.by_word = _treats_words_apart(self._tokenizer, json.loads(definition))
-        self._words, self._word_ids = pa.array([], pa.string()), self._tokenize(pa.array([], pa.string()))
+        self.by_word = _treats_words_apart(self._tokenizer)
+        self._cache = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without special tokens added, and the offset of each text in them."""
         if not self.by_word:
             ids = self._tokenize(texts)
             return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
-        words = split_words(texts, self._words)
-        word_ids = pa.concat_arrays([self._word_ids, self._tokenize(words.dictionary[len(self._words) :])])
-        # Common words tend to appear early, so a full cache keeps its older half.
-        kept = len(word_ids) if len(word_ids) <= CACHED_WORDS else CACHED_WORDS // 2
-        kept = min(kept, np.searchsorted(np.cumsum(byte_lengths(words.dictionary)), 16 * CACHED_WORDS))
-        self._words, self._word_ids = words.dictionary[:kept], word_ids[:kept]
-        ids = word_ids.take(words.codes)
+        words = split_words(texts)
+        ids = self._cached_ids(words.dictionary).take(words.codes)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets].astype(np.int64)
 
+    def _cached_ids(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. The cache is looked up in them, since a hash table of the cache would be large."""
+        seen_as, is_new = pc.index_in(self._cache["word"], words), np.ones(len(words), bool)
+        is_new[known := seen_as.drop_null().to_numpy()] = False
+        new_words = words.filter(is_new)
+        new_ids = self._tokenize(new_words)
+        ids = pa.concat_arrays([*self._cache["ids"].filter(seen_as.is_valid()).chunks, new_ids])
+
+        parts = [*self._cache.to_batches(), pa.record_batch([new_words, new_ids], self._cache.schema)]
+        # Common words tend to appear early, so a full cache keeps its older part.
+        is_full = sum(part.nbytes for part in parts) > CACHE_BYTES or len(parts) > CACHE_PARTS
+        self._cache = pa.Table.from_batches(parts[: len(parts) * 7 // 8] if is_full else parts, self._cache.schema)
+        return ids.take(np.argsort(np.concatenate([known, np.flatnonzero(is_new)])))
+
     def _tokenize(self, texts: pa.Array) -> pa.ListArray:
         ids, lengths = [np.empty(0, np.uint32)], []
         for rows in bounded_slices(byte_lengths(texts), TOKENIZER_CALL_BYTES):
@@ -109,10 +118,10 @@ class Encoder:
         return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), np.concatenate(ids))
 
 
-def _treats_words_apart(tokenizer: Tokenizer, definition: dict) -> bool:
+def _treats_words_apart(tokenizer: Tokenizer) -> bool:
     """Whether a text's ids are those of its words: no token is random or spans a gap, and trial texts agree."""
-    spans_gap = any(len(token["content"].split()) != 1 for token in definition.get("added_tokens", []))
-    if spans_gap or definition["model"].get("dropout") or tokenizer.pre_tokenizer is None:
+    spans_gap = any(len(token.content.split()) != 1 for token in tokenizer.get_added_tokens_decoder().values())
+    if spans_gap or getattr(tokenizer.model, "dropout", None) or tokenizer.pre_tokenizer is None:
         return False
 
     def ids(text: str) -> list[int]:

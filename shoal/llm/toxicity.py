@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shoal.functions.arrow import to_lists
 from shoal.functions.sql import double, in_sample, named, quote
 from shoal.llm.batches import offsets_of, ragged_range, split_words, text_slices
-from shoal.llm.expressions import plain_text
+from shoal.llm.expressions import bound_arrow_batches, plain_text, task_texts
 from shoal.llm.ordinal import OrdinalModel, SparseRows
 from shoal.operators.joins import lookup
 from shoal.operators.staging import Sized, Stage, scratch_tables
@@ -62,7 +62,7 @@ class ToxicityModel:
         """
         with scratch_tables(docs.sparkSession) as stage:
             chosen = _choose_labels(labels, id_column, grade_column, max_examples, stage)
-            texts = docs.select(*named(id=quote(id_column), text=plain_text(text_column)))
+            texts = task_texts(docs, text_column, id=quote(id_column))
             examples = lookup(texts, chosen, ["id"]).groupBy("id", "grade").agg(*named(text="max(text)"))
             examples = stage(examples, toxic="count_if(grade > 0)")
             if not 0 < examples.totals["toxic"] < examples.rows:
@@ -80,7 +80,7 @@ class ToxicityModel:
         Whole texts are read; null and empty ones are rated like any text without markers. Every row stays,
         repeated ones included, and input columns with these four names are replaced.
         """
-        score, grades = self._score(text_column), self.regression.grades
+        score, grades = self._score(docs, text_column), self.regression.grades
         thresholds, rises = self.regression.thresholds.tolist(), np.diff(grades).tolist()
         above = [0.5 + 0.5 * F.tanh((score - threshold) / 2) for threshold in thresholds]
         passed = [(score > threshold).cast("int") for threshold in thresholds]
@@ -97,9 +97,11 @@ class ToxicityModel:
     def keep_harmless(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """The rows that `rate` does not call toxic, with their columns unchanged."""
         thresholds = self.regression.thresholds
-        return docs.where(self._score(text_column) <= float(thresholds[0])) if len(thresholds) else docs
+        return docs.where(self._score(docs, text_column) <= float(thresholds[0])) if len(thresholds) else docs
+
+    def _score(self, docs: DataFrame, text_column: str) -> Column:
+        bound_arrow_batches(docs.sparkSession)
 
-    def _score(self, text_column: str) -> Column:
         @F.arrow_udf("double")
         def severity_score(texts: pa.Array) -> pa.Array:
             parts = text_slices([pa.record_batch({"text": texts})])

@@ -77,7 +77,7 @@ def test_billions_of_pieces_need_few_patterns():
 
 @pytest.mark.parametrize(("name", "by_word"), [(queries.TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
 def test_encoder_equals_the_tokenizer_also_when_its_cache_overflows(name, by_word, monkeypatch):
-    monkeypatch.setattr(tokens, "CACHED_WORDS", 50)
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 1000)
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder = Encoder(tokenizer.to_str())
     assert encoder.by_word == by_word
