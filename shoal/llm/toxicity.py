@@ -184,10 +184,12 @@ def _marker_counts(examples: DataFrame, markers: pa.Array) -> tuple[SparseRows,
         for batch in text_slices(batches):
             _, found = count_terms(batch["text"], markers)
             lists = [to_lists(found.rows, pa.array(part, pa.int32()), len(batch)) for part in found[2:]]
-            yield pa.record_batch([batch["grade"], *lists], ["grade", "markers", "counts"])
+            yield pa.record_batch([batch["place"], batch["grade"], *lists], ["place", "grade", "markers", "counts"])
 
-    table = examples.mapInArrow(count, "grade int, markers array<int>, counts array<int>")
-    table = table.orderBy(*table.columns).toArrow()
+    # A fixed order of the examples makes the fit repeat itself exactly.
+    placed = examples.selectExpr("xxhash64(id) AS place", "grade", "text")
+    table = placed.mapInArrow(count, "place bigint, grade int, markers array<int>, counts array<int>")
+    table = table.toArrow().sort_by("place")
     rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["markers"]).to_numpy())
     columns, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("markers", "counts"))
     return SparseRows(len(table), rows, columns, counts), table["grade"].to_numpy()
