@@ -23,7 +23,7 @@ from shoal.llm.binary_codes import BITS, BinaryCoder, hamming_weight, to_matrix
 from shoal.operators.joins import lookup
 from shoal.operators.ordering import top_rows
 from shoal.operators.staging import Sized, scratch_tables, staged
-from shoal.session import task_rows
+from shoal.session import MAX_TASKS, task_rows
 
 TABLES = 4
 SUBSTRING_BITS = BITS // TABLES
@@ -145,12 +145,14 @@ class HashIndex:
         block_rows = min(task_rows(spark, queries.rows * reach.rows), self.cell_rows)
         shards = entries.groupBy("table", "cell").agg(*named(shards=f"ceil(count(*) / {self.cell_rows})"))
         blocks = visits.groupBy("table", "cell").agg(*named(blocks=f"ceil(count(*) / {block_rows})"))
-        grids = staged(shards.join(blocks, ["table", "cell"]))
+        grids = staged(shards.join(blocks, ["table", "cell"]), tasks="coalesce(sum(shards * blocks), 1)")
+        # Probing costs far more than its input's size suggests, so Spark must not merge these partitions.
+        partitions = min(2 * grids.totals["tasks"], MAX_TASKS)
 
         def dealt(side: DataFrame, own: str, other: str) -> GroupedData:
             places = [f"pmod(xxhash64(id), {own}s) AS {own}", f"explode(sequence(0, {other}s - 1)) AS {other}"]
             placed = lookup(side, grids, ["table", "cell"]).selectExpr("*", *places)
-            return placed.select(*_TASK, "id", "vector", "code").groupBy(*_TASK)
+            return placed.select(*_TASK, "id", "vector", "code").repartition(partitions, *_TASK).groupBy(*_TASK)
 
         def probe(task: tuple, indexed: pa.Table, asking: pa.Table) -> pa.Table:
             cell_table = _CellTable(indexed, task[0].as_py(), task[1].as_py(), key_bits, dimensions)
