@@ -29,6 +29,9 @@ AXES = {
     "_non_letters": ("sqrt(n_non_letters / word_chars)", 0.07),
 }
 
+# Copies agree in the smallest and the largest hash of their word windows, and near copies nearly always in one.
+_FAMILIES = {"_lowest_window": "array_min(_hashes)", "_highest_window": "array_max(_hashes)"}
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -39,7 +42,7 @@ class QualityRules:
     equal values in the `peers` columns. Groups of fewer than `min_peers` texts are pooled by all but the
     last of these columns; a pool that is still too small has no estimate and is kept. A text is rejected
     beyond the distance that a normal population exceeds with probability `tail`. Up to 1 - `support` of
-    a group may be junk without moving its estimate.
+    a group may be junk without moving its estimate, where all copies of a text together count once.
     """
 
     min_words: int = 20
@@ -58,27 +61,7 @@ def text_statistics(docs: DataFrame, window: int = 8, text_column: str = "text",
     lines that hold a word, and `n_dup_lines` those that equal an earlier one. `n_repeat_words` counts the
     words covered by a window of `window` words that occurs more than once, its first occurrence included.
     """
-    text = f"coalesce(string({quote(text_column)}), '')"
-    parts = docs.select(
-        *named(
-            **carried,
-            _text=text,
-            _words=f"regexp_extract_all({text}, {WORD}, 0)",
-            _lines=rf"filter(split({text}, '\n'), line -> line RLIKE {WORD})",
-        )
-    )
-    counts = {
-        "n_words": "size(_words)",
-        "word_chars": "length(concat_ws('', _words))",
-        "n_symbols": "regexp_count(_text, '[#*$%&|<>]')",
-        "n_dup_lines": "size(_lines) - size(array_distinct(_lines))",
-        "n_repeat_words": _repeated_words("_words", window),
-        "n_distinct_words": "size(array_distinct(_words))",
-        "n_lines": "size(_lines)",
-        "n_capitals": r"regexp_count(_text, r'\p{Lu}')",
-        "n_non_letters": r"regexp_count(_text, r'[^\p{L}\s\p{M}]')",
-    }
-    return parts.select(*carried, *named(**{name: f"bigint({counts[name]})" for name in STATISTICS}))
+    return _measurements(docs, window, text_column, **carried).drop(*_FAMILIES)
 
 
 def assess_quality(
@@ -87,6 +70,7 @@ def assess_quality(
     """One row per document: its id, the `STATISTICS`, `base_failed`, `kept` and its robust `distance`.
 
     Every text that passes the base rules takes part in its group's minimum-covariance-determinant estimate.
+    Exact and near copies do so together, as one observation, so that a flood of them cannot become the norm.
     Null and empty texts fail the base rules; they, and texts without enough peers, have a null distance.
     Null is a language or source like any other. Repeated rows and null ids keep their rows, equal texts of
     one group get the same verdict, other columns are ignored, and an empty table gives an empty result.
@@ -106,13 +90,40 @@ def keep_quality(
     return lookup(boxed(docs, **keys), rejected, list(keys), "anti", null_safe=True, like=verdicts).select("_row.*")
 
 
+def _measurements(docs: DataFrame, window: int, text_column: str, **carried: str) -> DataFrame:
+    """The `text_statistics` and the `_FAMILIES` of each text. A text shorter than a window is one window."""
+    text = f"coalesce(string({quote(text_column)}), '')"
+    parts = docs.select(
+        *named(
+            **carried,
+            _text=text,
+            _words=f"regexp_extract_all({text}, {WORD}, 0)",
+            _lines=rf"filter(split({text}, '\n'), line -> line RLIKE {WORD})",
+        )
+    )
+    starts = f"sequence(1, greatest(size(_words) - {window - 1}, 1))"
+    parts = parts.selectExpr("*", f"transform({starts}, start -> xxhash64(slice(_words, start, {window}))) AS _hashes")
+    counts = {
+        "n_words": "size(_words)",
+        "word_chars": "length(concat_ws('', _words))",
+        "n_symbols": "regexp_count(_text, '[#*$%&|<>]')",
+        "n_dup_lines": "size(_lines) - size(array_distinct(_lines))",
+        "n_repeat_words": _repeated_words("_words", "_hashes", window),
+        "n_distinct_words": "size(array_distinct(_words))",
+        "n_lines": "size(_lines)",
+        "n_capitals": r"regexp_count(_text, r'\p{Lu}')",
+        "n_non_letters": r"regexp_count(_text, r'[^\p{L}\s\p{M}]')",
+    }
+    return parts.select(*carried, *named(**{name: f"bigint({counts[name]})" for name in STATISTICS}, **_FAMILIES))
+
+
 def _row_keys(rules: QualityRules, id_column: str, text_column: str) -> dict[str, str]:
     return {"_id": quote(id_column), "_content": content_hash(text_column, *rules.peers)}
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules, id_column: str, text_column: str) -> DataFrame:
     groups = {"_peers": content_hash(*rules.peers), "_pool": content_hash(*rules.peers[:-1])}
-    counted = text_statistics(docs, rules.window, text_column, **_row_keys(rules, id_column, text_column), **groups)
+    counted = _measurements(docs, rules.window, text_column, **_row_keys(rules, id_column, text_column), **groups)
     failed = f"n_words < {max(rules.min_words, 1)} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     counted = staged(counted.select("*", *named(base_failed=f"({failed})")))
 
@@ -124,18 +135,19 @@ def _verdicts(docs: DataFrame, rules: QualityRules, id_column: str, text_column:
     axes = {name: f"if(base_failed, null, {value} / {double(unit)})" for name, (value, unit) in AXES.items()}
     points = lookup(counted.frame, placed, ["_peers"], "left")
     points = points.select("*", *named(_fitted_group="if(base_failed, null, _group)", **axes))
-    scored = robust_distances(counted.derive(points), "_fitted_group", list(AXES), support=rules.support)
+    scored = robust_distances(
+        counted.derive(points), "_fitted_group", list(AXES), families=list(_FAMILIES), support=rules.support
+    )
     limit = chi_square_quantile(1 - rules.tail, len(AXES)) ** 0.5
     return scored.selectExpr("*", f"NOT base_failed AND coalesce(distance <= {double(limit)}, true) AS kept")
 
 
-def _repeated_words(words: str, window: int) -> str:
+def _repeated_words(words: str, hashes: str, window: int) -> str:
     """Count the words in repeated windows in O(n log n), by sorting the windows.
 
-    Most texts need no sort: if the hashes of all windows differ, so do the windows.
+    Most texts need no sort: if the `hashes` of all windows differ, so do the windows.
     """
     starts, at_start = f"sequence(1, size(words) - {window - 1})", f"slice(words, start, {window})"
-    hashes = f"transform({starts}, start -> xxhash64({at_start}))"
     windows = f"sort_array(transform({starts}, start -> struct(concat_ws(' ', {at_start}) AS text, start AS start)))"
     has_twin = "(one, i) -> one.text = get(windows, i - 1).text OR one.text = get(windows, i + 1).text"
     repeated = let("windows", windows, f"sort_array(filter(windows, {has_twin}).start)")

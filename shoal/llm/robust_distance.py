@@ -22,12 +22,16 @@ BINS_PER_LOG_UNIT = 64
 # All starts take this many steps, and then only the best one of each group goes on.
 TRIAL_STEPS = 2
 
+# Coordinates are rounded to this many steps per unit, so that their sums are exact in any order.
+GRID_STEPS = 1 << 12
+
 
 def robust_distances(
     points: Sized,
     group: str,
     axes: Sequence[str],
     *,
+    families: Sequence[str] = (),
     support: float = 0.7,
     random_starts: int = 12,
     max_steps: int = 20,
@@ -41,12 +45,15 @@ def robust_distances(
     Each group starts from its median and from `random_starts` small sets of rows. The start with the smallest
     determinant goes on until its logarithm changes by at most `tolerance`, or for `max_steps`. Every step uses
     all rows. Rows of a null group get null.
+
+    Rows of a group that agree in a `families` column are one observation, their mean, so that a flood of
+    copies cannot become the centre. The columns are applied in turn. Every row still gets its own distance.
     """
     if not 0.5 <= support < 1:
         raise ValueError("support must be at least 0.5 and below 1")
     spark = points.frame.sparkSession
     with scratch_tables(spark) as stage:
-        rows = stage(points.frame.select(group, *axes).where(f"{group} IS NOT NULL"))
+        rows = stage(_observations(points.frame, group, axes, families))
         rows = rows.frame.coalesce(task_count(spark, rows.rows))
         trials = _starts(rows, group, axes, random_starts)
         for _ in range(TRIAL_STEPS):
@@ -79,6 +86,20 @@ def _chi_square_share(value: float, degrees: int) -> float:
     return math.fsum(math.exp(power * math.log(value / 2) - value / 2 - math.lgamma(power + 1)) for power in powers)
 
 
+def _on_grid(value: str) -> str:
+    return f"rint({value} * {GRID_STEPS}) / {GRID_STEPS}"
+
+
+def _observations(points: DataFrame, group: str, axes: Sequence[str], families: Sequence[str]) -> DataFrame:
+    """The rows that the estimates rest on, with each family merged into one."""
+    rows = points.select(group, *families, *named(**{axis: _on_grid(axis) for axis in axes}))
+    rows = rows.where(f"{group} IS NOT NULL")
+    means = {axis: _on_grid(f"avg({axis})") for axis in axes}
+    for done, family in enumerate(families, 1):
+        rows = rows.groupBy(group, family).agg(*named(**means, **{later: f"min({later})" for later in families[done:]}))
+    return rows.select(group, *axes)
+
+
 def _lower_triangle(axes: Sequence[str]) -> list[tuple[int, int]]:
     return [(i, j) for i in range(len(axes)) for j in range(i + 1)]
 
@@ -104,7 +125,7 @@ def _with_squared_distance(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
     whitened = {}
     for i, axis in enumerate(axes):
         explained = "".join(f" - _factor{i}_{j} * _white{j}" for j in range(i))
-        whitened[f"_white{i}"] = f"({axis} - _mean{i}{explained}) / _factor{i}_{i}"
+        whitened[f"_white{i}"] = f"({_on_grid(axis)} - _mean{i}{explained}) / _factor{i}_{i}"
     return rows.select("*", *named(**whitened, _distance2=" + ".join(f"{name} * {name}" for name in whitened)))
 
 

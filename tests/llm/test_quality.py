@@ -78,6 +78,17 @@ def test_text_is_judged_against_its_own_source(spark):
     assert_same(keep_quality(docs), with_clashes(spark.createDataFrame(kept, DOCUMENT)))
 
 
+def test_flood_of_copies_does_not_become_the_norm(spark):
+    random = generator()
+    # The spam is made up for this test. Its exact or near copies fill a third or nine tenths of a source.
+    spam = prose(random, 200).upper().replace(" ", "$$ ")
+    clean = [(number, prose(random, 200), "en", "abcd"[number % 4]) for number in range(240)]
+    flood = [(1000 + number, spam, "en", "a" if number < 30 else "b") for number in range(570)]
+    for number, place in enumerate(random.integers(0, len(spam), 570)):
+        flood.append((2000 + number, f"{spam[:place]}{number}{spam[place:]}", "en", "c" if number < 30 else "d"))
+    assert_same(keep_quality(spark.createDataFrame(clean + flood, DOCUMENT)), clean)
+
+
 def test_equal_texts_and_empty_table(spark):
     docs = documents(spark, [prose(generator(), 50)] * 20)
     assert_same(assess_quality(docs).select("kept", "distance"), [(True, 0)] * 20)
