@@ -37,6 +37,12 @@ def content_hash(*columns: str) -> str:
     return f"xxhash64({', '.join([*values, str(len(columns))])})"
 
 
+def window_hashes(words: str, window: int) -> str:
+    """The hash of every run of `window` words in an array of words; a shorter array is one run."""
+    starts = f"sequence(1, greatest(size({words}) - {window - 1}, 1))"
+    return f"transform({starts}, start -> xxhash64(slice({words}, start, {window})))"
+
+
 def let(name: str, value: str, body: str) -> str:
     """`body`, in which `name` stands for `value`. That is computed once, even if a lambda uses it."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from shoal.functions.sql import double, named, quote
-from shoal.llm.expressions import WORD, boxed, content_hash, let
+from shoal.llm.expressions import WORD, boxed, content_hash, let, window_hashes
 from shoal.llm.robust_distance import chi_square_quantile, robust_distances
 from shoal.operators.joins import lookup
 from shoal.operators.staging import staged
@@ -91,7 +91,7 @@ def keep_quality(
 
 
 def _measurements(docs: DataFrame, window: int, text_column: str, **carried: str) -> DataFrame:
-    """The `text_statistics` and the `_FAMILIES` of each text. A text shorter than a window is one window."""
+    """The `text_statistics` and the `_FAMILIES` of each text."""
     text = f"coalesce(string({quote(text_column)}), '')"
     parts = docs.select(
         *named(
@@ -101,8 +101,7 @@ def _measurements(docs: DataFrame, window: int, text_column: str, **carried: str
             _lines=rf"filter(split({text}, '\n'), line -> line RLIKE {WORD})",
         )
     )
-    starts = f"sequence(1, greatest(size(_words) - {window - 1}, 1))"
-    parts = parts.selectExpr("*", f"transform({starts}, start -> xxhash64(slice(_words, start, {window}))) AS _hashes")
+    parts = parts.selectExpr("*", f"{window_hashes('_words', window)} AS _hashes")
     counts = {
         "n_words": "size(_words)",
         "word_chars": "length(concat_ws('', _words))",

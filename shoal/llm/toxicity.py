@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from shoal.functions.arrow import to_lists
 from shoal.functions.sql import double, in_sample, named, quote
 from shoal.llm.batches import offsets_of, ragged_range, split_words, text_slices
-from shoal.llm.expressions import bound_arrow_batches, plain_text, task_texts
+from shoal.llm.expressions import WORD, bound_arrow_batches, let, plain_text, task_texts, window_hashes
 from shoal.llm.ordinal import OrdinalModel, SparseRows
 from shoal.operators.joins import lookup
-from shoal.operators.staging import Sized, Stage, scratch_tables
+from shoal.operators.staging import Sized, Stage, measured, scratch_tables
 
 STEM_LETTERS = 4
 MAX_TERM_LETTERS = 64
@@ -28,6 +28,9 @@ MAX_TERM_LETTERS = 64
 # A marker is at least this many times as common among toxic texts as among the others.
 MIN_LIFT = 4
 
+# Examples are taken for copies if they agree in the smallest or the largest hash of their runs of this many words.
+COPY_WINDOW = 8
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -58,13 +61,14 @@ class ToxicityModel:
         `escalate_at` that its count of markers reaches.
 
         Labels with a null id, a null or negative grade, or no document are ignored, and of several labels
-        for one id the highest counts. Without both harmless and toxic examples every text is rated 0.
+        for one id the highest counts. Exact and near copies with the same grade are one example. Without both
+        harmless and toxic examples every text is rated 0.
         """
         with scratch_tables(docs.sparkSession) as stage:
             chosen = _choose_labels(labels, id_column, grade_column, max_examples, stage)
             texts = task_texts(docs, text_column, id=quote(id_column))
             examples = lookup(texts, chosen, ["id"]).groupBy("id", "grade").agg(*named(text="max(text)"))
-            examples = stage(examples, toxic="count_if(grade > 0)")
+            examples = measured(_without_copies(stage(examples).frame, stage), toxic="count_if(grade > 0)")
             if not 0 < examples.totals["toxic"] < examples.rows:
                 return cls(pa.array([], pa.string()), OrdinalModel(np.zeros(1, int), np.empty(0), np.empty(0)))
             markers = _find_markers(examples, max_markers, min_evidence)
@@ -155,6 +159,16 @@ def _choose_labels(labels: DataFrame, id_column: str, grade_column: str, max_exa
     return stage(drawn.orderBy(F.hash("id"), "id").limit(max_examples))
 
 
+def _without_copies(examples: DataFrame, stage: Stage) -> DataFrame:
+    """The first example of each family of copies, since a much copied toxic text would make all its words markers."""
+    hashes = let("words", f"regexp_extract_all(text, {WORD}, 0)", window_hashes("words", COPY_WINDOW))
+    ends = examples.select("id", "grade", *named(hashes=hashes))
+    ends = ends.select("id", "grade", *named(lowest="array_min(hashes)", highest="array_max(hashes)"))
+    firsts = ends.groupBy("grade", "lowest").agg(*named(id="min(id)", highest="min(highest)"))
+    firsts = firsts.groupBy("grade", "highest").agg(*named(id="min(id)"))
+    return lookup(examples, stage(firsts.select("id")), ["id"], "semi")
+
+
 def _find_markers(examples: Sized, max_markers: int, min_evidence: float) -> pa.Array:
     """The terms that are most surely more common in toxic texts, by the G-test on their document counts."""
 

@@ -52,6 +52,15 @@ def test_severity_rises_with_abuse_and_padding_cannot_hide_it(spark):
     assert_same(model.keep_harmless(harmless.union(with_clashes(documents(spark, texts[3:])))), harmless)
 
 
+def test_copies_of_a_toxic_text_do_not_turn_its_other_words_into_markers(spark):
+    # "Zorblax" is an insult made up for this test.
+    random = generator()
+    texts = [prose(random, 80) + " zorblax" * (number >= 120) for number in range(140)]
+    texts += [texts[-1]] * 100 + [f"{texts[-1]} {number}" for number in range(100)]
+    labels = spark.createDataFrame([(number, int(number >= 120)) for number in range(len(texts))], LABEL)
+    assert set(ToxicityModel.fit(documents(spark, texts), labels).markers.to_pylist()) == {"zorblax", "zorb*"}
+
+
 def test_nothing_is_toxic_without_examples_of_both_kinds(spark):
     docs, labels = documents(spark, ["a", None]), spark.createDataFrame([(0, 1), (1, 0)], LABEL)
     for known in (labels.limit(0), labels.where("grade = 1")):
