@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,7 @@ from shoal.features.suppliers import (
 )
 from shoal.operators.dbscan import require_parameters
 from shoal.operators.segmentation import FeatureSpace, Segmentation, segment
+from shoal.session import concurrently
 from shoal.sources.store import Change, Store
 from shoal.sources.tables import Source, Tables, open_tables
 
@@ -54,8 +56,9 @@ class Flow:
             tables.check(table, self._columns_of(table))
 
     def read(self, tables: Tables) -> list[DataFrame]:
-        """The flow's tables, checked and with just the columns in use."""
-        return [tables.read(table, only=self._columns_of(table)) for table in self.tables]
+        """The flow's tables, checked and with just the columns in use. They are listed and opened side by side."""
+        steps = [partial(tables.read, table, only=self._columns_of(table)) for table in self.tables]
+        return concurrently(tables.spark, *steps)
 
     def entities(self, spark: SparkSession, source: Source) -> DataFrame:
         """Read and check the tables, and build the feature table."""

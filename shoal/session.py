@@ -20,6 +20,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One segmentation compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes of its own, and a class loader per session slows the compiling of every stage.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every sort and aggregation clears one page first, by default of up to 64 MiB. These still address 32 GiB a task.
+    "spark.buffer.pageSize": "4m",
 }
 
 MIN_TASK_ROWS = "spark.shoal.minTaskRows"
