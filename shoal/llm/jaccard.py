@@ -7,6 +7,9 @@
    has one home block and learns only the homes of its surviving partners.
 4. The shingles of these texts meet once per pair of homes. There the survivors are verified exactly, and
    are reduced to a count of links per text and a spanning forest, whose components are the classes.
+
+A crowded bucket is first searched for `cliques`, whose links are proven without looking at any pair. Its
+largest clique gets blocks of its own, which meet the other blocks but not each other.
 """
 
 from collections.abc import Iterator
@@ -32,6 +35,7 @@ from shoal.llm.batches import (
     text_slices,
     whole_groups,
 )
+from shoal.llm.cliques import find_cliques
 from shoal.llm.expressions import boxed, content_hash, task_texts
 from shoal.llm.minhash import HASHES, BayesianPruner, band_width, overlaps, shingle_sets, signatures_of
 from shoal.operators.components import connected_components, merge_labels
@@ -42,10 +46,14 @@ from shoal.operators.staging import Sized, Stage, scratch_tables, staged
 SHINGLES_PER_ROW = 1000
 PAIRS_PER_STEP = 1 << 17
 
+# Up to this many blocks, comparing a bucket's pairs is cheaper than searching it for cliques.
+CROWDED_BLOCKS = 2
+
 # Small slices keep the shingles in the processor's cache while they are hashed many times.
 SKETCH_BYTES = 1 << 20
 
 _TILE = ["bucket", "low", "high"]
+_LOAD = {"members": "count(*)", "weight": f"sum(1 + size div {SHINGLES_PER_ROW})"}
 
 
 @dataclass(frozen=True)
@@ -114,9 +122,12 @@ def _classes(docs: DataFrame, similarity: Similarity, id_column: str, text_colum
         distinct = distinct.agg(*named(copies="count(*)", first="min(struct(id, content, size, signature))"))
         distinct = stage(distinct.select("fingerprint", "copies", "first.*"))
 
-        candidates = stage(_candidates(distinct.frame, similarity, pruner, stage))
+        buckets, crowded = _shared_buckets(distinct.frame, similarity, stage)
+        families = _families(distinct.frame, crowded, similarity, stage)
+        cliques = find_cliques(texts, families, similarity.threshold, similarity.width, stage)
+        candidates = stage(_candidates(distinct.frame, buckets, cliques, similarity, pruner))
         verified = stage(_verify_candidates(texts, candidates, similarity, pruner)).frame
-        linked = stage(_link_classes(verified, stage))
+        linked = stage(_link_classes(verified.unionByName(cliques.frame.withColumnRenamed("clique", "root")), stage))
 
         placed = lookup(distinct.frame.select("fingerprint", "id", "copies"), linked, ["id"], "left").selectExpr(
             "fingerprint", "coalesce(class_id, id) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links"
@@ -130,27 +141,77 @@ def _classes(docs: DataFrame, similarity: Similarity, id_column: str, text_colum
         )
 
 
-def _candidates(distinct: DataFrame, similarity: Similarity, pruner: BayesianPruner, stage: Stage) -> DataFrame:
-    """The texts with a partner that survives pruning, each with its `home` and its `partner_homes`."""
+def _bands(distinct: DataFrame, similarity: Similarity, *columns: str) -> DataFrame:
+    """The `columns` of each text beside its `bucket` in every band."""
     width = band_width(similarity.threshold, similarity.tolerance)
-    bands = distinct.selectExpr("*", f"explode(sequence(0, {HASHES // width - 1})) AS band").selectExpr(
-        "id", "size", f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket"
+    bands = distinct.selectExpr("*", f"explode(sequence(0, {HASHES // width - 1})) AS band")
+    return bands.selectExpr(*columns, f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket")
+
+
+def _shared_buckets(distinct: DataFrame, similarity: Similarity, stage: Stage) -> tuple[Sized, Sized]:
+    """The `_LOAD` of the buckets with several texts, and of the crowded ones among them."""
+    is_crowded = f"weight > {CROWDED_BLOCKS * similarity.block_rows}"
+    buckets = _bands(distinct, similarity, "size").groupBy("bucket").agg(*named(**_LOAD)).where("members > 1")
+    buckets = stage(buckets, crowded=f"count_if({is_crowded})")
+    return buckets, Sized(buckets.frame.where(is_crowded), buckets.totals["crowded"])
+
+
+def _families(distinct: DataFrame, crowded: Sized, similarity: Similarity, stage: Stage) -> Sized:
+    """The texts in crowded buckets, each with its `family`.
+
+    A text chooses its largest bucket and then follows the commonest choice there, so that a copy whose edit
+    keeps it out of its group's largest bucket still ends up with the group.
+    """
+    text = ["id", "content", "copies"]
+    if not crowded.rows:
+        return Sized(distinct.selectExpr(*text, "0L AS family").limit(0), 0)
+    seats = lookup(_bands(distinct, similarity, *text), crowded, ["bucket"]).groupBy(*text)
+    choices = seats.agg(*named(buckets="collect_list(bucket)", choice="max(struct(members, bucket)).bucket"))
+    choices = stage(choices).frame
+    votes = choices.selectExpr("choice AS family", "explode(buckets) AS choice").groupBy("choice", "family")
+    winners = votes.count().groupBy("choice").agg(*named(family="max(struct(count, family)).family"))
+    return stage(lookup(choices, crowded.derive(winners), ["choice"]).select(*text, "family"))
+
+
+def _block_counts(buckets: Sized, in_cliques: DataFrame, similarity: Similarity) -> Sized:
+    """Per bucket with pairs to compare: the `closed_blocks` of its `largest_clique`, and `open_blocks` for the rest."""
+    parts = _bands(in_cliques, similarity, "clique", "size").groupBy("bucket", "clique").agg(*named(**_LOAD))
+    largest = parts.groupBy("bucket").agg(*named(closed="max(struct(weight, members, clique))"))
+
+    def blocks(weight: str, members: str) -> str:
+        return f"least(ceil(({weight}) / {similarity.block_rows}), {members})"
+
+    counts = named(
+        largest_clique="closed.clique",
+        closed_blocks=f"nvl({blocks('closed.weight', 'closed.members')}, 0)",
+        open_blocks=blocks("weight - nvl(closed.weight, 0)", "members - nvl(closed.members, 0)"),
     )
-    blocks = f"least(ceil(sum(1 + size div {SHINGLES_PER_ROW}) / {similarity.block_rows}), count(*))"
-    buckets = stage(bands.groupBy("bucket").agg(*named(members="count(*)", blocks=blocks)).where("members > 1"))
+    counted = buckets.frame.join(largest, "bucket", "left").select("bucket", "members", *counts)
+    return buckets.derive(counted.where("open_blocks > 0"))
+
+
+def _candidates(
+    distinct: DataFrame, buckets: Sized, cliques: Sized, similarity: Similarity, pruner: BayesianPruner
+) -> DataFrame:
+    """The texts with a partner outside their `clique` that survives pruning, with their `home` and `partner_homes`."""
+    blocks = _block_counts(buckets, lookup(distinct, cliques, ["id"]), similarity)
+    distinct = lookup(distinct, cliques, ["id"], "left").selectExpr("* EXCEPT (clique)", "nvl(clique, id) AS clique")
 
     # A text has at most one seat per band. Its home is its block in its largest bucket, where its partners are too.
-    seat = "struct(members, bucket, blocks, pmod(xxhash64(id), blocks) AS block)"
-    seats = lookup(bands.drop("size"), buckets, ["bucket"]).groupBy("id").agg(*named(seats=f"collect_list({seat})"))
-    seats = seats.join(distinct.select("id", "signature"), "id").selectExpr(
-        "id", "signature", "xxhash64(array_max(seats)) AS home", "inline(seats)"
+    is_closed = "clique <=> largest_clique"
+    block = f"if({is_closed}, open_blocks + pmod(xxhash64(id), closed_blocks), pmod(xxhash64(id), open_blocks))"
+    seat = f"struct(members, bucket, open_blocks + if({is_closed}, 0, closed_blocks) AS blocks_met, {block} AS block)"
+    seats = lookup(_bands(distinct, similarity, "id", "clique"), blocks, ["bucket"])
+    seats = seats.groupBy("id").agg(*named(seats=f"collect_list({seat})"))
+    seats = seats.join(distinct.select("id", "clique", "signature"), "id").selectExpr(
+        "id", "clique", "signature", "xxhash64(array_max(seats)) AS home", "inline(seats)"
     )
-    tiles = _tiles(seats, "sequence(0, blocks - 1)", ["id", "signature", "home"])
+    tiles = _tiles(seats, "sequence(0, blocks_met - 1)", ["id", "clique", "signature", "home"])
     found = tiles.mapInArrow(partial(_screen, pruner=pruner), "id bigint, home bigint, partner_homes array<bigint>")
     found = found.groupBy("id").agg(
         *named(home="min(home)", partner_homes="array_distinct(flatten(collect_set(partner_homes)))")
     )
-    return found.join(distinct.select("id", "content", "copies", "signature"), "id")
+    return found.join(distinct.select("id", "content", "copies", "clique", "signature"), "id")
 
 
 def _verify_candidates(
@@ -165,9 +226,10 @@ def _verify_candidates(
 
     needed = lookup(texts, candidates.select("id", "content"), ["id", "content"], "semi")
     needed = needed.select("id", "text").dropDuplicates(["id"]).join(candidates.frame, "id")
-    needed = needed.selectExpr("id", "copies", "signature", "0L AS bucket", "home AS block", "partner_homes", "text")
+    carried = ["id", "copies", "clique", "signature"]
+    needed = needed.selectExpr(*carried, "0L AS bucket", "home AS block", "partner_homes", "text")
     sets = needed.mapInArrow(with_shingles, needed.drop("text").schema.add("shingles", "binary"))
-    tiles = _tiles(sets, "partner_homes", ["id", "copies", "signature", "shingles"])
+    tiles = _tiles(sets, "partner_homes", [*carried, "shingles"])
     verify = partial(_verify, pruner=pruner, threshold=similarity.threshold)
     return tiles.mapInArrow(verify, "id bigint, links bigint, root bigint")
 
@@ -200,15 +262,17 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
 def _surviving_pairs(
     tiles: pa.RecordBatch, offsets: np.ndarray, pruner: BayesianPruner
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of rows that survive pruning: across a tile's two blocks, or within it if it has only one."""
-    signatures = raw_bytes(tiles["signature"])[0].reshape(-1, HASHES)
+    """The pairs from different cliques that survive pruning: across a tile's two blocks, or within its only one."""
+    signatures, clique = raw_bytes(tiles["signature"])[0].reshape(-1, HASHES), tiles["clique"].to_numpy()
     blocks = group_offsets(tiles, [*_TILE, "block"])
     is_single = tiles["low"].to_numpy() == tiles["high"].to_numpy()
     first_partner = np.where(is_single, np.arange(len(tiles)) + 1, blocks[1:][owners_of(blocks)])
     partners = offsets[1:][owners_of(offsets)] - first_partner
     for rows in bounded_slices(partners, PAIRS_PER_STEP):
         left = np.repeat(np.arange(rows.start, rows.stop), partners[rows])
-        yield pruner.survivors(signatures, left, ragged_range(first_partner[rows], partners[rows]))
+        right = ragged_range(first_partner[rows], partners[rows])
+        unproven = clique[left] != clique[right]
+        yield pruner.survivors(signatures, left[unproven], right[unproven])
 
 
 def _screen(batches: Iterator[pa.RecordBatch], pruner: BayesianPruner) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shoal.llm import queries
+from shoal.llm import jaccard, queries
+from shoal.llm.cliques import is_close
 from shoal.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
 from shoal.llm.minhash import BayesianPruner, signatures_of
 from tests.llm.support import DOCUMENT, documents, generator, prose, stored, with_clashes
@@ -60,6 +61,39 @@ def test_large_groups_chains_and_the_exact_threshold(spark, spread_out, settings
     assert_same(found, brute_force(dict(enumerate(texts)), threshold, width))
 
 
+def test_a_flood_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    tile_rows, tiles = [], jaccard._tiles
+
+    def counted_tiles(*arguments):
+        tile_rows.append((rows := tiles(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(jaccard, "_tiles", counted_tiles)
+    random, count = generator(), 20_000
+    base = prose(random, 150)
+    found = jaccard_join(documents(spark, [edited(random, base, 1) for _ in range(count)]))
+    assert_same(found.groupBy("class_id", "n_links").count(), [(0, count - 1, count)])
+    # A text enters about one tile per band, instead of one for each block of each band.
+    assert sum(tile_rows) < 60 * count
+
+
+def test_cliques_keep_their_links_to_each_other_and_to_looser_copies(spark, spread_out):
+    random = generator()
+    bases = [base := prose(random, 150), edited(random, base, 2), prose(random, 150)]
+    texts = [edited(random, base, edits) for base in bases for edits in [1] * 50 + [2, 3, 4] * 3]
+    texts += texts[:20]
+    docs = documents(spark, texts)
+    assert_same(jaccard_join(docs.union(docs), Similarity(block_rows=8)), brute_force(dict(enumerate(texts))))
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8, 1.0])
+def test_all_sets_close_to_one_core_are_linked(threshold):
+    sets = [set(chosen) for size in range(1, 13) for chosen in combinations(range(12), size)]
+    for core in (np.arange(size) for size in (1, 8, 10)):
+        close = [chosen for chosen in sets if is_close(np.array(sorted(chosen)), core, threshold)]
+        assert close and all(len(a & b) / len(a | b) >= threshold for a, b in combinations(close, 2))
+
+
 def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones():
     values = generator().integers(0, 2**64, (2000, 120), np.uint64)
     sets = np.concatenate([values[:, :90], values[:, 10:100], values[:, 30:]])
