@@ -20,7 +20,7 @@ class Tables(ABC):
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._id_kinds: dict[str, str] = {}
+        self._id_kinds: dict[str, tuple[str, str]] = {}
 
     @abstractmethod
     def read(self, table: str, *extras: str, only: Sequence[str] | None = None) -> DataFrame:
@@ -41,8 +41,12 @@ class Tables(ABC):
     def _with_matching_ids(self, table: str, rows: DataFrame) -> DataFrame:
         """Refuse an id that is text in one table and a number in another, since a join would have to guess."""
         for name, kind in rows.dtypes:
-            if name in TEXT_OR_NUMBER and self._id_kinds.setdefault(name, kind) != kind:
-                raise SchemaError(f"{table}.{name} is {kind}, but {self._id_kinds[name]} in another table")
+            if name in TEXT_OR_NUMBER:
+                other, other_kind = self._id_kinds.setdefault(name, (table, kind))
+                if other_kind != kind:
+                    # Tables are opened side by side, and the message must not depend on which came first.
+                    (number, numbered), (text, coded) = sorted([(kind, table), (other_kind, other)])
+                    raise SchemaError(f"{coded}.{name} is {text}, but {number} in {numbered}")
         return rows
 
 
