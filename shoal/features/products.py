@@ -1,13 +1,14 @@
 """Product features: sale price, sales frequency, quantity and number of customers."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from shoal.features.totals import MEAN_PRICE, MEAN_QUANTITY, PRICE_TOTALS, QUANTITY_TOTALS, added_up
-from shoal.functions.sql import ORDER_YEAR, named, timestamp
+from shoal.functions.sql import ORDER_YEAR, named, quote_all, timestamp
 from shoal.operators.changes import apply_changes, latest_changes
-from shoal.operators.joins import HotKeys, fits_broadcast, lookup
+from shoal.operators.joins import HotKeys, fits_broadcast, join_size, lookup, lookup_stored, spread
 from shoal.operators.staging import checkpoint, sized_if_small, staged
 from shoal.session import MAX_TASK_ROWS, size_limit
 from shoal.sources.schemas import LINE_KEY
@@ -20,43 +21,82 @@ PRODUCT_TOTALS = (*LINE_TOTALS, "order_count", "unique_customers")
 SKETCH_BITS = 13
 
 
+@dataclass(frozen=True)
+class Demand:
+    """How many order `lines` there are, and the `best_sellers` that have more of them than one task should take."""
+
+    lines: int
+    best_sellers: HotKeys
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> "Demand":
+        """Count the lines, and find the best sellers in a sample."""
+        return cls(lines.count(), HotKeys.find(lines, ["product_id"], size_limit(lines.sparkSession, MAX_TASK_ROWS)))
+
+
 def with_headers(lines: DataFrame, headers: DataFrame, how: str = "left") -> DataFrame:
     """Order lines with the columns of their order's header."""
-    return lookup(lines, sized_if_small(headers), ["order_id"], how)
+    return lookup_stored(lines, headers, ["order_id"], how)
 
 
-def product_reach(sales: DataFrame, by: Sequence[str] = (), latest: Sequence[str] = ()) -> DataFrame:
+def product_reach(
+    sales: DataFrame,
+    by: Sequence[str] = (),
+    latest: Sequence[str] = (),
+    totals: Mapping[str, str] | None = None,
+    demand: Demand | None = None,
+) -> DataFrame:
     """The `order_count` and `unique_customers` of each sold product, from lines `with_headers`.
 
     The header columns in `by` divide the result, and of those in `latest` it keeps the largest value.
+    `totals` names further sums and counts over the lines. The `demand` only sizes the tasks, and is
+    cheaper to take from the lines before their join.
+
+    A product's lines are sorted by customer and order, and each of those is counted at its first line.
+    A best seller's orders are dealt out over several tasks, whose customers are merged afterwards.
     """
-    keys = [*by, "product_id"]
+    totals, demand = totals or {}, demand or Demand.of(sales)
+    keys, hot = [*by, "product_id"], demand.best_sellers
+    dealt, share = hot.share_out(sales, ["order_id"], demand.lines)
+    order = quote_all(["customer_id", "order_id", *latest])
+    before = f"lag(struct({order})) OVER (PARTITION BY {quote_all([*share, *by])} ORDER BY {order}) AS _before"
+    marked = dealt.selectExpr("*", before)
+    counts = named(
+        **totals,
+        order_count=f"count_if(_before IS DISTINCT FROM struct({order}))",
+        unique_customers="count_if(customer_id IS NOT NULL AND _before.customer_id IS DISTINCT FROM customer_id)",
+    )
     largest = named(**{column: f"max({column})" for column in latest})
-    orders = sales.select(*keys, "customer_id", "order_id", *latest).distinct()
-    customers = orders.groupBy(*keys, "customer_id").agg(*named(order_count="count(*)"), *largest)
-    counts = named(order_count="sum(order_count)", unique_customers="count(customer_id)")
-    return customers.groupBy(*keys).agg(*counts, *largest)
+    if not hot.salts:
+        return marked.groupBy(*keys).agg(*counts, *largest)
+
+    sums, buyer = added_up([*totals, "order_count"]), [*keys, "_buyer"]
+    parts = marked.groupBy(*keys, "_salt", *named(_buyer="if(_salt = 0, null, customer_id)")).agg(*counts, *largest)
+    once = named(unique_customers="max(unique_customers)")
+    buyers = spread(parts, buyer, demand.lines).groupBy(*buyer).agg(*sums, *once, *largest)
+    return buyers.groupBy(*keys).agg(*sums, *added_up(["unique_customers"]), *largest)
 
 
 def product_totals(lines: DataFrame, headers: DataFrame, earliest: Sequence[str] = ()) -> DataFrame:
     """The `PRODUCT_TOTALS` of each sold product, and the smallest value of each column in `earliest`.
 
     The lines are scanned twice. Prices and quantities are summed straight from the first scan, which also
-    samples the hot orders if the headers are too large to broadcast. Only ids go through the large shuffles.
+    counts the lines and samples the hot products and orders. Only ids go through the large shuffles.
     """
-    buyers, hot_orders = sized_if_small(headers.select("order_id", "customer_id")), None
+    buyers = sized_if_small(headers.select("order_id", "customer_id"))
     smallest = named(**{column: f"min({column})" for column in earliest})
-    if fits_broadcast(buyers):
-        sums = lines.groupBy("product_id").agg(*named(**LINE_TOTALS), *smallest)
-    else:
-        task_rows = size_limit(lines.sparkSession, MAX_TASK_ROWS)
-        drawn = lines.selectExpr("*", f"if(rand(0) < {HotKeys.sample_share(task_rows)}, order_id, null) AS drawn")
-        parts = checkpoint(drawn.groupBy("product_id", "drawn").agg(*named(**LINE_TOTALS, lines="count(*)"), *smallest))
-        sample = parts.where("drawn IS NOT NULL").withColumnRenamed("drawn", "order_id")
-        hot_orders = HotKeys.in_sample(sample, ["order_id"], task_rows, "lines")
-        sums = parts.groupBy("product_id").agg(*added_up(LINE_TOTALS), *smallest)
-    sales = lookup(lines.select("order_id", "product_id"), buyers, ["order_id"], "left", like=hot_orders)
-    return sums.join(product_reach(sales), "product_id")
+    task_rows = size_limit(lines.sparkSession, MAX_TASK_ROWS)
+    drawn = lines.selectExpr("*", f"if(rand(0) < {HotKeys.sample_share(task_rows)}, order_id, null) AS drawn")
+    summed = drawn.groupBy("product_id", "drawn").agg(*named(**LINE_TOTALS, lines="count(*)"), *smallest)
+    parts = staged(summed, lines="coalesce(sum(lines), 0)")
+    sums = parts.frame.groupBy("product_id").agg(*added_up(LINE_TOTALS), *smallest)
+
+    sample = parts.frame.where("drawn IS NOT NULL").withColumnRenamed("drawn", "order_id")
+    demand = Demand(parts.totals["lines"], HotKeys.in_sample(sample, ["product_id"], task_rows, "lines"))
+    hot_orders = None if fits_broadcast(buyers) else HotKeys.in_sample(sample, ["order_id"], task_rows, "lines")
+    size = join_size(demand.lines, buyers.frame)
+    sales = lookup(lines.select("order_id", "product_id"), buyers, ["order_id"], "left", like=hot_orders, size=size)
+    return sums.join(product_reach(sales, demand=demand), "product_id")
 
 
 def corrected_totals(
@@ -101,8 +141,7 @@ def yearly_product_features(
     dated = headers.selectExpr("order_id", "customer_id", f"{ORDER_YEAR} AS order_year")
     dated = dated.where(dated.order_year.isNotNull() if years is None else dated.order_year.isin(list(years)))
     sales = with_headers(lines, dated, "inner")
-    keys = ["order_year", "product_id"]
-    totals = sales.groupBy(keys).agg(*named(**LINE_TOTALS)).join(product_reach(sales, by=["order_year"]), keys)
+    totals = product_reach(sales, by=["order_year"], totals=LINE_TOTALS, demand=Demand.of(lines))
     known = totals.join(products.select("product_id"), "product_id", "semi")
     return features_from_totals(known).select("order_year", "product_id", *PRODUCT_FEATURES)
 

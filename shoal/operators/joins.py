@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, FractionalType, IntegralType, StringType
 
-from shoal.functions.sql import double, named, quote
-from shoal.operators.staging import Sized
-from shoal.session import BROADCAST_BYTES, MAX_TASK_ROWS, size_limit
+from shoal.functions.sql import double, named, quote, quote_all
+from shoal.operators.staging import Sized, sized_if_small
+from shoal.session import BROADCAST_BYTES, MAX_TASK_ROWS, MAX_TASKS, SHUFFLE_TASK_ROWS, size_limit
 
 SAMPLED_ROWS_PER_TASK = 100
 
@@ -32,6 +33,24 @@ def fits_broadcast(table: Sized) -> bool:
     return size <= size_limit(table.frame.sparkSession, BROADCAST_BYTES)
 
 
+def spread(frame: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Partition by keys for a join or grouping of `size` rows, aiming at `spark.shoal.shuffleTaskRows` a task.
+
+    Spark's own choice is a fixed number of tasks, merged by compressed bytes, which lets a task hold
+    many millions of narrow rows. Nothing is combined before this shuffle, so no key may be hot.
+    """
+    spark = frame.sparkSession
+    tasks = math.ceil(size / size_limit(spark, SHUFFLE_TASK_ROWS))
+    if tasks <= 1:
+        return frame
+    return frame.repartition(min(max(tasks, spark.sparkContext.defaultParallelism), MAX_TASKS), *map(quote, keys))
+
+
+def join_size(rows: int, table: DataFrame) -> int:
+    """The `size` of a lookup of so many rows in a stored table; 0 leaves a lookup of few rows to Spark."""
+    return rows + table.count() if rows > size_limit(table.sparkSession, SHUFFLE_TASK_ROWS) else 0
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named keys, where null is a key like any other."""
     twins = {key: f"_right_{number}" for number, key in enumerate(keys)}
@@ -47,12 +66,14 @@ def lookup(
     *,
     null_safe: bool = False,
     like: "DataFrame | HotKeys | None" = None,
+    size: int = 0,
 ) -> DataFrame:
     """Join `rows`, whose keys may be very uneven, to a table with few rows per key.
 
     A table that is proven small is broadcast. Otherwise the hot keys are salted. They are found in a
     sample of `rows`, or of a table `like` it that has the same keys and is cheaper to read, unless
-    `like` names them already. `how` is `inner`, `left`, `semi` or `anti`.
+    `like` names them already. `how` is `inner`, `left`, `semi` or `anti`. Given the `size` of both
+    sides in rows, a shuffled join is `spread` over as many tasks as they need.
     """
     join = join_null_safe if null_safe else _join_plain
     if fits_broadcast(table):
@@ -60,8 +81,16 @@ def lookup(
     task_rows = size_limit(rows.sparkSession, MAX_TASK_ROWS)
     hot = like if isinstance(like, HotKeys) else HotKeys.find(rows if like is None else like, keys, task_rows)
     if not hot.salts:
-        return join(rows, table.frame, keys, how)
-    return join(hot.deal(rows), hot.copy(table.frame), [*keys, "_salt"], how).drop("_salt")
+        return join(spread(rows, keys, size), spread(table.frame, keys, size), keys, how)
+    salted = [*keys, "_salt"]
+    left, right = (spread(side, salted, size) for side in (hot.deal(rows), hot.copy(table.frame)))
+    return join(left, right, salted, how).drop("_salt")
+
+
+def lookup_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`lookup` between two stored tables, which are cheap to count, with tasks sized by their rows."""
+    sized = sized_if_small(table)
+    return lookup(rows, sized, keys, how, size=0 if fits_broadcast(sized) else join_size(rows.count(), sized.frame))
 
 
 @dataclass(frozen=True)
@@ -99,20 +128,25 @@ class HotKeys:
         """The highest salt in use; 0 if no key is hot."""
         return pc.sum(self.runs["_parts"], min_count=0).as_py()
 
-    def deal(self, rows: DataFrame) -> DataFrame:
+    def deal(self, rows: DataFrame, together: Sequence[str] = ()) -> DataFrame:
         """Append `_salt`, dealing the rows of each hot key out over its salts.
 
         A repeated task must deal the same way again. So the salt is a hash, and leaves out fractions,
-        which may have been summed in another order.
+        which may have been summed in another order. Rows of a key that agree in `together` share a salt.
         """
         stable = [
             quote(column.name)
             for column in rows.schema
             if isinstance(column.dataType, AtomicType) and not isinstance(column.dataType, FractionalType)
         ]
-        draw = f"xxhash64({', '.join(['spark_partition_id()', *stable])})"
+        draw = f"xxhash64({quote_all(together) or ', '.join(['spark_partition_id()', *stable])})"
         return self._with_salt(rows, f"if(_hot IS NULL, 0L, _last_salt - pmod({draw}, _parts))")
 
+    def share_out(self, rows: DataFrame, together: Sequence[str], size: int) -> tuple[DataFrame, list[str]]:
+        """`spread` about `size` rows by key, with the hot keys dealt out; also name the columns that partition them."""
+        share = [*self.keys, "_salt"] if self.salts else list(self.keys)
+        return spread(self.deal(rows, together) if self.salts else rows, share, size), share
+
     def copy(self, table: DataFrame) -> DataFrame:
         """Append `_salt`, repeating the rows of each hot key for all its salts."""
         salts = "if(_hot IS NULL, array(0L), sequence(_last_salt - _parts + 1, _last_salt))"

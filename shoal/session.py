@@ -28,8 +28,9 @@ SESSION_DEFAULTS = {
 
 MIN_TASK_ROWS = "spark.shoal.minTaskRows"
 MAX_TASK_ROWS = "spark.shoal.maxTaskRows"
+SHUFFLE_TASK_ROWS = "spark.shoal.shuffleTaskRows"
 BROADCAST_BYTES = "spark.shoal.broadcastBytes"
-LIMIT_DEFAULTS = {MIN_TASK_ROWS: 4096, MAX_TASK_ROWS: 200_000, BROADCAST_BYTES: 32 << 20}
+LIMIT_DEFAULTS = {MIN_TASK_ROWS: 4096, MAX_TASK_ROWS: 200_000, SHUFFLE_TASK_ROWS: 750_000, BROADCAST_BYTES: 32 << 20}
 
 # Beyond this many tasks in a stage, the tasks grow instead.
 MAX_TASKS = 1 << 18
