@@ -104,6 +104,7 @@ def test_yearly_features_in_many_tasks(spark, any_shop):
     "job",
     [
         history.feature_drift,
+        history.segment_lineage,
     ],
     ids=lambda job: job.__name__,
 )
