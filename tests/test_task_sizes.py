@@ -105,6 +105,7 @@ def test_yearly_features_in_many_tasks(spark, any_shop):
     [
         history.feature_drift,
         history.segment_lineage,
+        history.segment_migration,
     ],
     ids=lambda job: job.__name__,
 )
