@@ -106,6 +106,7 @@ def test_yearly_features_in_many_tasks(spark, any_shop):
         history.feature_drift,
         history.segment_lineage,
         history.segment_migration,
+        history.segment_products_by_year,
     ],
     ids=lambda job: job.__name__,
 )
