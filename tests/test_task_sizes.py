@@ -107,6 +107,7 @@ def test_yearly_features_in_many_tasks(spark, any_shop):
         history.segment_lineage,
         history.segment_migration,
         history.segment_products_by_year,
+        history.segment_stability,
     ],
     ids=lambda job: job.__name__,
 )
