@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoal.features.products import (
     PRODUCT_FEATURES,
+    Demand,
     features_from_summaries,
     monthly_summaries,
     product_reach,
@@ -126,7 +127,8 @@ def slow_selling_products(spark: SparkSession, source: Source, percent: int = 20
     products = tables.read("products", only=PRODUCTS.product_columns)
     headers = tables.read("order_headers", "order_date")
     days = headers.selectExpr("order_id", "customer_id", "to_date(order_date) AS last_order_day")
-    reach = product_reach(with_headers(tables.read("order_details"), days), latest=["last_order_day"])
+    lines = tables.read("order_details")
+    reach = product_reach(with_headers(lines, days), latest=["last_order_day"], demand=Demand.of(lines))
     activity = checkpoint(products.join(reach, "product_id", "left").fillna(0, ["order_count", "unique_customers"]))
     threshold = lower_quantile(activity, "order_count", percent) or 0
     return activity.where(f"order_count <= {threshold}").selectExpr("*", f"{threshold}L AS threshold")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoal.features.products import Demand, with_headers, yearly_product_features
-from shoal.plans import history, plain_sql
+from shoal.plans import history, plain_sql, products
 from shoal.plans.flows import PRODUCTS
 from shoal.session import BROADCAST_BYTES, MAX_TASK_ROWS, SHUFFLE_TASK_ROWS
 from shoal.sources.tables import ParquetTables
@@ -100,6 +100,11 @@ def test_yearly_features_in_many_tasks(spark, any_shop):
     assert_same(yearly_product_features(*sources), Expected(any_shop).sql(plain_sql.YEARLY_PRODUCT_FEATURES_SQL))
 
 
+def test_slow_sellers_in_many_tasks(spark, any_shop):
+    wanted = Expected(any_shop).sql(plain_sql.SLOW_SELLING_PRODUCTS_SQL)
+    assert_same(products.slow_selling_products(spark, any_shop), wanted)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -108,6 +113,7 @@ def test_yearly_features_in_many_tasks(spark, any_shop):
         history.segment_migration,
         history.segment_products_by_year,
         history.segment_stability,
+        products.slow_selling_products,
     ],
     ids=lambda job: job.__name__,
 )
