@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoal.features.products import Demand, with_headers, yearly_product_features
-from shoal.plans import history, plain_sql, products
+from shoal.plans import history, plain_sql, products, refresh
 from shoal.plans.flows import PRODUCTS
 from shoal.session import BROADCAST_BYTES, MAX_TASK_ROWS, SHUFFLE_TASK_ROWS
 from shoal.sources.tables import ParquetTables
@@ -114,6 +114,7 @@ def test_slow_sellers_in_many_tasks(spark, any_shop):
         history.segment_products_by_year,
         history.segment_stability,
         products.slow_selling_products,
+        refresh.assign_new_products,
     ],
     ids=lambda job: job.__name__,
 )
