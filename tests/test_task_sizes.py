@@ -115,6 +115,7 @@ def test_slow_sellers_in_many_tasks(spark, any_shop):
         history.segment_stability,
         products.slow_selling_products,
         refresh.assign_new_products,
+        products.product_point_bins,
     ],
     ids=lambda job: job.__name__,
 )
