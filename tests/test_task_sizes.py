@@ -116,6 +116,7 @@ def test_slow_sellers_in_many_tasks(spark, any_shop):
         products.slow_selling_products,
         refresh.assign_new_products,
         products.product_point_bins,
+        products.product_points,
     ],
     ids=lambda job: job.__name__,
 )
