@@ -117,6 +117,7 @@ def test_slow_sellers_in_many_tasks(spark, any_shop):
         refresh.assign_new_products,
         products.product_point_bins,
         products.product_points,
+        products.product_profile,
     ],
     ids=lambda job: job.__name__,
 )
