@@ -119,6 +119,7 @@ def test_slow_sellers_in_many_tasks(spark, any_shop):
         products.product_points,
         products.product_profile,
         products.product_segment_quality,
+        products.typical_products,
     ],
     ids=lambda job: job.__name__,
 )
