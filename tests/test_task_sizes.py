@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoal.features.products import Demand, with_headers, yearly_product_features
-from shoal.plans import history, plain_sql, products, refresh
+from shoal.plans import history, plain_sql, products, refresh, tuning
 from shoal.plans.flows import PRODUCTS
 from shoal.session import BROADCAST_BYTES, MAX_TASK_ROWS, SHUFFLE_TASK_ROWS
 from shoal.sources.tables import ParquetTables
@@ -120,6 +120,7 @@ def test_slow_sellers_in_many_tasks(spark, any_shop):
         products.product_profile,
         products.product_segment_quality,
         products.typical_products,
+        tuning.cluster_products,
     ],
     ids=lambda job: job.__name__,
 )
