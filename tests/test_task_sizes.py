@@ -121,6 +121,7 @@ def test_slow_sellers_in_many_tasks(spark, any_shop):
         products.product_segment_quality,
         products.typical_products,
         tuning.cluster_products,
+        tuning.cluster_products_approx,
     ],
     ids=lambda job: job.__name__,
 )
