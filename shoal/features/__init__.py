@@ -2,4 +2,6 @@
 
 Distinct values are counted by grouping twice, first with the counted column and then without. Both
 steps combine rows before their shuffle, so a best seller or a huge order never fills one task.
+The orders of products and suppliers hardly combine. They are counted in tasks whose number follows the
+number of lines, and those of a best seller or a large supplier are dealt out over several.
 """

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame
 from shoal.errors import SchemaError
 from shoal.features.products import product_totals
 from shoal.features.totals import MEAN_PRICE, PRICE_TOTALS, added_up
-from shoal.functions.sql import named
-from shoal.operators.joins import lookup
-from shoal.operators.staging import sized_if_small
+from shoal.functions.sql import double, named
+from shoal.operators.joins import HotKeys, lookup_stored
+from shoal.operators.staging import Sized, staged
+from shoal.session import MAX_TASK_ROWS, size_limit
 
 SUPPLIER_FEATURES = ("product_count", "total_sales", "avg_price", "customer_count")
 SUPPLIER_SALES_FEATURES = ("product_count", "total_sales", "avg_sale_price", "avg_customers")
@@ -23,8 +24,8 @@ def supplier_features(suppliers: DataFrame, products: DataFrame, lines: DataFram
     if "supplier_id" not in products.columns:
         raise SchemaError("products.supplier_id is missing; where order lines name the supplier, segment by line")
     supplied = products.where("supplier_id IS NOT NULL")
-    owners = sized_if_small(supplied.select("product_id", "supplier_id"))
-    orders = lookup(lines.select("order_id", "product_id"), owners, ["product_id"])
+    owners = supplied.select("product_id", "supplier_id")
+    orders = lookup_stored(lines.select("order_id", "product_id"), owners, ["product_id"])
     return features_from_offers(suppliers, supplied.join(product_sales(lines), "product_id", "left"), orders)
 
 
@@ -33,8 +34,8 @@ def supplier_features_by_line(suppliers: DataFrame, products: DataFrame, lines:
 
     A sale is credited only to the supplier on its line. Lines of unknown products count nowhere.
     """
-    prices = sized_if_small(products.select("product_id", "unit_price"))
-    sales = lookup(lines.select("order_id", "product_id", "supplier_id", "quantity"), prices, ["product_id"])
+    prices = products.select("product_id", "unit_price")
+    sales = lookup_stored(lines.select("order_id", "product_id", "supplier_id", "quantity"), prices, ["product_id"])
     totals = named(line_count="count(*)", units="sum(quantity)", unit_price="max(unit_price)")
     return features_from_offers(suppliers, sales.groupBy("supplier_id", "product_id").agg(*totals), sales)
 
@@ -75,9 +76,20 @@ def features_from_offers(suppliers: DataFrame, offers: DataFrame, orders: DataFr
             product_count="count(*)",
             total_sales="sum(units)",
             avg_price=f"sum(unit_price * {weight}) / sum({weight}) FILTER (WHERE unit_price IS NOT NULL)",
+            _lines="sum(line_count)",
         )
     )
-    reach = orders.groupBy("supplier_id").agg(*named(customer_count="count(DISTINCT order_id)"))
-    joined = suppliers.join(ranges, "supplier_id", "left").join(reach, "supplier_id", "left")
+    ranges = staged(ranges, lines="coalesce(sum(_lines), 0)")
+    joined = suppliers.join(ranges.frame, "supplier_id", "left").join(_reach(orders, ranges), "supplier_id", "left")
     zero_filled = (f"coalesce({feature}, 0) AS {feature}" for feature in SUPPLIER_FEATURES)
     return joined.selectExpr(*suppliers.columns, *zero_filled)
+
+
+def _reach(orders: DataFrame, ranges: Sized) -> DataFrame:
+    """Each supplier's distinct orders. A large supplier is split by order, so the counts of its parts add up."""
+    task_rows = size_limit(orders.sparkSession, MAX_TASK_ROWS)
+    large = ranges.frame.where(f"_lines > {task_rows}")
+    hot = HotKeys.in_sample(large, ["supplier_id"], task_rows, f"_lines * {double(HotKeys.sample_share(task_rows))}")
+    dealt, share = hot.share_out(orders.select("supplier_id", "order_id"), ["order_id"], ranges.totals["lines"])
+    parts = dealt.groupBy(*share).agg(*named(customer_count="count(DISTINCT order_id)"))
+    return parts.groupBy("supplier_id").agg(*added_up(["customer_count"]))

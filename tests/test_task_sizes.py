@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoal.features.products import Demand, with_headers, yearly_product_features
 from shoal.plans import history, plain_sql, products, refresh, tuning
-from shoal.plans.flows import PRODUCTS
+from shoal.plans.flows import PRODUCTS, SUPPLIERS
 from shoal.session import BROADCAST_BYTES, MAX_TASK_ROWS, SHUFFLE_TASK_ROWS
 from shoal.sources.tables import ParquetTables
 from tests.support.expected import Expected
@@ -105,6 +105,14 @@ def test_slow_sellers_in_many_tasks(spark, any_shop):
     assert_same(products.slow_selling_products(spark, any_shop), wanted)
 
 
+def test_supplier_features_in_many_tasks(spark, any_shop):
+    assert_same(SUPPLIERS.entities(spark, any_shop), Expected(any_shop).sql(plain_sql.SUPPLIER_FEATURES_SQL))
+
+
+def test_radius_estimate_sizes_its_supplier_tasks(sized_shuffles):
+    assert ["product_id", "supplier_id"] in sized_shuffles(tuning.estimate_eps)
+
+
 @pytest.mark.parametrize(
     "job",
     [
