@@ -130,6 +130,7 @@ def test_radius_estimate_sizes_its_supplier_tasks(sized_shuffles):
         products.typical_products,
         tuning.cluster_products,
         tuning.cluster_products_approx,
+        tuning.estimate_eps_sampled,
     ],
     ids=lambda job: job.__name__,
 )
