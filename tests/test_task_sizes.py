@@ -132,6 +132,7 @@ def test_radius_estimate_sizes_its_supplier_tasks(sized_shuffles):
         tuning.cluster_products_approx,
         tuning.estimate_eps_sampled,
         products.explain_niche_products,
+        refresh.extend_product_clusters,
     ],
     ids=lambda job: job.__name__,
 )
