@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from shoal.features.totals import AMOUNT_TOTALS, MEAN_AMOUNT, MEAN_QUANTITY, QUANTITY_TOTALS, added_up
 from shoal.functions.sql import LINE_AMOUNT, ORDER_MONTH, named
-from shoal.operators.joins import lookup
+from shoal.operators.joins import lookup, spread
 from shoal.operators.staging import measured
 
 PATTERN_FEATURES = ("total_orders", "avg_order_amount", "avg_products_per_order")
@@ -82,6 +82,8 @@ def _add_up_orders(customers: DataFrame, headers: DataFrame, orders: DataFrame,
     """Add per-order totals up by way of the customer, so that each join has one row per key."""
     totals = [column for column in orders.columns if column != "order_id"]
     periods = [key for key in keys if key not in customers.columns]
+    size = 2 * headers.count()
+    orders, headers = (spread(side, ["order_id"], size) for side in (orders, headers))
     buyers = orders.join(headers, "order_id").groupBy("customer_id", *periods)
     per_customer = buyers.agg(*added_up(totals), *named(total_orders="count(*)"))
     return per_customer.join(customers, "customer_id").groupBy(*keys).agg(*added_up([*totals, "total_orders"]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoal.features.products import Demand, with_headers, yearly_product_features
 from shoal.plans import history, plain_sql, products, refresh, tuning
-from shoal.plans.flows import PRODUCTS, SUPPLIERS
+from shoal.plans.flows import COUNTRIES, PRODUCTS, SUPPLIERS
 from shoal.session import BROADCAST_BYTES, MAX_TASK_ROWS, SHUFFLE_TASK_ROWS
 from shoal.sources.tables import ParquetTables
 from tests.support.expected import Expected
@@ -109,10 +109,22 @@ def test_supplier_features_in_many_tasks(spark, any_shop):
     assert_same(SUPPLIERS.entities(spark, any_shop), Expected(any_shop).sql(plain_sql.SUPPLIER_FEATURES_SQL))
 
 
+def test_country_features_in_many_tasks(spark, shop):
+    assert_same(COUNTRIES.entities(spark, shop), Expected(shop).sql(plain_sql.COUNTRY_FEATURES_SQL))
+
+
 def test_radius_estimate_sizes_its_supplier_tasks(sized_shuffles):
     assert ["product_id", "supplier_id"] in sized_shuffles(tuning.estimate_eps)
 
 
+def test_diagnostics_size_the_tasks_of_all_three_flows(sized_shuffles):
+    assert sized_shuffles(tuning.feature_diagnostics) == [["order_id", "product_id", "supplier_id"]]
+
+
+def test_country_features_size_their_join(sized_shuffles):
+    assert sized_shuffles(COUNTRIES.entities) == [["order_id"]]
+
+
 @pytest.mark.parametrize(
     "job",
     [
