@@ -153,6 +153,7 @@ def test_country_features_size_their_join(sized_shuffles):
         tuning.estimate_eps_sampled,
         products.explain_niche_products,
         refresh.extend_product_clusters,
+        tuning.product_knee,
     ],
     ids=lambda job: job.__name__,
 )
