recommend_from_peer_countries: hold fewer purchases in each task

Symptom: Tasks grew with the order history until they spilled to disk.
Evidence: Every purchase was joined to the whole ranking, doubled and sorted in a fixed number of tasks. On 5.8 million lines those steps shuffled 10.2 million bitmap rows and held 185 MB in a task, to find five offers for each customer.
Fix: Build bitmaps over each market's leading products only, and look further just for customers who have bought nearly all of those. The steps over lines and purchases take as many tasks as their rows need, with best sellers dealt out. The offers are the same.
Effect: at 1 GB of input CPU 1554 -> 964 s, shuffle 7.37 -> 3.64 GB, spill 0.32 -> 0.00 GB, read 0.84 -> 1.00 GB, longest task 19 -> 4 s, peak JVM execution memory of a task 1158 -> 202 MB; at 6 GB of input CPU 8284 -> 4803 s, shuffle 52.54 -> 26.47 GB, spill 0.75 -> 0.00 GB, read 6.01 -> 6.01 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 1091 -> 671 MB; with hot keys, at 1 GB of input CPU 1333 -> 1084 s, shuffle 5.24 -> 3.33 GB, spill 0.03 -> 0.00 GB, read 0.84 -> 1.00 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 923 -> 202 MB.

@@ -51,6 +51,14 @@ def join_size(rows: int, table: DataFrame) -> int:
     return rows + table.count() if rows > size_limit(table.sparkSession, SHUFFLE_TASK_ROWS) else 0
 
 
+def grouping_size(rows: int, frame: DataFrame) -> int:
+    """The `size` of a grouping of so many rows; 0 leaves a grouping of few rows to Spark.
+
+    After a `spread`, both halves of Spark's aggregation run in the same task, which so holds each group twice.
+    """
+    return 2 * rows if rows > size_limit(frame.sparkSession, SHUFFLE_TASK_ROWS) else 0
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named keys, where null is a key like any other."""
     twins = {key: f"_right_{number}" for number, key in enumerate(keys)}

@@ -3,30 +3,36 @@
 from pyspark.sql import DataFrame
 
 from shoal.functions.sql import named
-from shoal.operators.joins import lookup
+from shoal.operators.joins import HotKeys, grouping_size, lookup, spread
 from shoal.operators.ordering import number_rows, top_rows
-from shoal.operators.staging import checkpoint, staged
+from shoal.operators.staging import Sized, checkpoint, staged
 
 _WORD_BITS = 64
 
 
-def popular_unbought(customers: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
+def popular_unbought(
+    customers: DataFrame, purchases: DataFrame, count: int, best_sellers: HotKeys | None = None, size: int = 0
+) -> DataFrame:
     """Each customer's first `count` products, by falling `n_buyers` in its market and rising id, that it never bought.
 
     `customers` has `customer_id` and a whole-number `market`, and `purchases` these two and `product_id`.
     Customers are never paired with all of their market's products. Each market's products are numbered, a
     customer's purchases become a sparse bitmap over these places, and its first free bits are the answer.
+    The `best_sellers` among the purchases, and their `size` in rows, only size the tasks.
     """
-    purchases = checkpoint(purchases.select("customer_id", "market", "product_id").distinct())
-    popular = purchases.groupBy("market", "product_id").agg(*named(n_buyers="count(*)", descending="-count(*)"))
+    purchases = purchases.select("customer_id", "market", "product_id")
+    if best_sellers is not None:
+        purchases, _ = best_sellers.share_out(purchases, (), grouping_size(size, purchases))
+    bought = staged(purchases.distinct())
+    popular = _count_buyers(bought.frame).selectExpr("*", "-n_buyers AS descending")
     ranking = staged(number_rows(staged(popular), ["descending", "product_id"], "place", ["market"]).drop("descending"))
 
     # Free places can only follow taken ones, so every customer starts with a full word before the first.
-    bits = lookup(purchases, ranking, ["market", "product_id"]).selectExpr(
-        "customer_id", "market", f"place div {_WORD_BITS} AS word", f"shiftleft(1L, int(place % {_WORD_BITS})) AS bits"
-    )
+    bits = _deciding_words(bought.select("customer_id", "market", "product_id"), ranking, count)
+    bits = bits.union(customers.selectExpr("customer_id", "market", "-1L", "-1L"))
+    # Most customers end up with about three words, each of which yields `count` places to sort.
     words = (
-        bits.union(customers.selectExpr("customer_id", "market", "-1L", "-1L"))
+        spread(bits, ["customer_id"], 3 * count * customers.count())
         .selectExpr("*", f"explode(sequence(0, {-(-count // _WORD_BITS)})) AS ahead")
         .groupBy("customer_id", "market", *named(first_place=f"(word + ahead) * {_WORD_BITS}"))
         .agg(*named(taken="bit_or(if(ahead = 0, bits, 0))"))
@@ -35,5 +41,38 @@ def popular_unbought(customers: DataFrame, purchases: DataFrame, count: int) ->
     places = top_rows(words.where("taken != -1"), ["customer_id"], "first_place", count).selectExpr(
         "customer_id", "market", f"explode(transform({free}, bit -> first_place + bit)) AS place"
     )
-    offers = checkpoint(top_rows(places, ["customer_id"], "place", count))
-    return lookup(offers, ranking, ["market", "place"]).select("customer_id", "rank", "product_id", "n_buyers")
+    offers = staged(top_rows(places, ["customer_id"], "place", count), last="coalesce(max(place), 0)")
+    offered = staged(ranking.frame.where(f"place <= {offers.totals['last']}"))
+    return lookup(offers.frame, offered, ["market", "place"]).select("customer_id", "rank", "product_id", "n_buyers")
+
+
+def _count_buyers(bought: DataFrame) -> DataFrame:
+    """The `n_buyers` of each market and product, from purchases that are distinct but for a best seller's `_salt`."""
+    keys = ["market", "product_id"]
+    if "_salt" not in bought.columns:
+        return bought.groupBy(keys).agg(*named(n_buyers="count(*)"))
+    parts = bought.groupBy(*keys, *named(is_dealt="_salt > 0", buyer="if(_salt > 0, customer_id, null)")).count()
+    return parts.groupBy(keys).agg(*named(n_buyers="coalesce(sum(if(is_dealt, 1, count)), 0)"))
+
+
+def _deciding_words(bought: Sized, ranking: Sized, count: int) -> DataFrame:
+    """The bitmaps of those purchases that can lie before a customer's first `count` free places.
+
+    Whoever has bought at most 64 of its market's first `count + 64` products gets all offers from among
+    these. Only the purchases of the other customers, the regulars, are looked up in the rest of the ranking.
+    """
+    is_leading = f"place < {count + _WORD_BITS}"
+    leading = checkpoint(_words_of(bought, staged(ranking.frame.where(is_leading))))
+    taken = leading.groupBy("customer_id").agg(*named(taken="sum(bit_count(bits))"))
+    regulars = staged(taken.where(f"taken > {_WORD_BITS}").select("customer_id"))
+    if not regulars.rows:
+        return leading
+    theirs = staged(lookup(bought.frame, regulars, ["customer_id"], "semi", null_safe=True, size=bought.rows))
+    return leading.union(_words_of(theirs, ranking.derive(ranking.frame.where(f"NOT {is_leading}"))))
+
+
+def _words_of(bought: Sized, ranking: Sized) -> DataFrame:
+    """For each customer and `word` of 64 places, the `bits` of the ranked products that it has bought."""
+    placed = lookup(bought.frame, ranking, ["market", "product_id"], size=bought.rows + ranking.rows)
+    words = placed.groupBy("customer_id", "market", *named(word=f"place div {_WORD_BITS}"))
+    return words.agg(*named(bits=f"bit_or(shiftleft(1L, int(place % {_WORD_BITS})))"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoal.features.products import with_headers
 from shoal.functions.sql import LINE_AMOUNT, OUTLIER, double, named
 from shoal.operators.dbscan import radius_of
-from shoal.operators.joins import lookup
+from shoal.operators.joins import HotKeys, lookup
 from shoal.operators.neighbors import nearest
 from shoal.operators.recommendations import popular_unbought
 from shoal.operators.segmentation import Segmentation
@@ -13,7 +13,7 @@ from shoal.operators.staging import Sized, checkpoint, sized_if_small, staged
 from shoal.operators.tiles import TiledPoints, point_of
 from shoal.plans.flows import COUNTRIES, PRODUCTS
 from shoal.plans.suppliers import low_contribution_suppliers
-from shoal.session import concurrently
+from shoal.session import MAX_TASK_ROWS, concurrently, size_limit
 from shoal.sources.store import Store
 from shoal.sources.tables import Source, open_tables
 
@@ -59,8 +59,20 @@ def recommend_from_peer_countries(spark: SparkSession, source: Source, count: in
     customers = staged(lookup(tables.read("customers"), markets, ["country"], null_safe=True).drop("country"))
     orders = staged(lookup(tables.read("order_headers"), customers, ["customer_id"]))
     lines = tables.read("order_details").select("order_id", "product_id")
-    known = lookup(lines, sized_if_small(tables.read("products", only=["product_id"])), ["product_id"], "semi")
-    return popular_unbought(customers.frame, lookup(known, orders, ["order_id"], like=lines), count)
+    catalog = sized_if_small(tables.read("products", only=["product_id"]))
+    size, huge_orders, best_sellers = _workload(lines)
+    known = lookup(lines, catalog, ["product_id"], "semi", like=best_sellers, size=size)
+    purchases = lookup(known, orders, ["order_id"], like=huge_orders, size=size + orders.rows)
+    return popular_unbought(customers.frame, purchases, count, best_sellers, size)
+
+
+def _workload(lines: DataFrame) -> tuple[int, HotKeys, HotKeys]:
+    """What sizes the tasks over the lines, from one sample: about how many there are, the hot orders and products."""
+    task_rows = size_limit(lines.sparkSession, MAX_TASK_ROWS)
+    share = HotKeys.sample_share(task_rows)
+    sample = staged(lines.sample(share, seed=0))
+    orders, products = (HotKeys.in_sample(sample.frame, [key], task_rows) for key in ("order_id", "product_id"))
+    return round(sample.rows / share), orders, products
 
 
 def _with_replaceability(products: Segmentation, offers: DataFrame) -> Sized:
