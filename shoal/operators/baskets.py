unusual_product_combinations: count pairs in bounded tasks

Symptom: Counting the products that share orders spilled to disk, and its tasks grew with the order history.
Evidence: On 5.8 million lines, eight tasks built the baskets and held all their pairs to combine them, yet still shuffled 27.3 million rows. That stage took 386 MB in a task and spilled 101 MB.
Fix: Store the baskets and count their pairs in as many tasks as the pairs need, combining only hot pairs before the shuffle. Pairs that meet once are tallied straight from the baskets, so that more tasks do not mean more shuffle. The results are the same, also for co_purchase_groups, which shares the count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1306 -> 883 s, shuffle 4.69 -> 4.43 GB, spill 2.48 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 42 -> 4 s, peak JVM execution memory of a task 1174 -> 235 MB; at 6 GB of input CPU 8227 -> 4850 s, shuffle 44.62 -> 34.70 GB, spill 16.20 -> 0.00 GB, read 3.05 -> 3.05 GB, longest task 56 -> 7 s, peak JVM execution memory of a task 2684 -> 671 MB; with hot keys, at 1 GB of input CPU 1423 -> 1500 s, shuffle 4.96 -> 6.23 GB, spill 1.77 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 25 -> 4 s, peak JVM execution memory of a task 977 -> 218 MB.

@@ -30,10 +30,8 @@ def partner_statistics(products: DataFrame, lines: DataFrame, bulk_size: int = B
     `top_partner_id` is the one it meets most often, the lowest id on ties. `bulk_size` changes only
     how orders are counted, never the result.
     """
-    ordinary, bulk = split_orders(products, lines, bulk_size)
-    pairs = count_pairs(ordinary, bulk).withColumnsRenamed({"orders": "shared", "bulk_orders": "earlier"})
-    gains = "earlier + shared AS orders", f"{_NEW_PARTNER} AS partners", f"{_NEW_ONE_OFF} AS one_offs"
-    tallies = [pairs.selectExpr("stack(2, a, b, b, a) AS (product_id, partner)", *gains)]
+    baskets, bulk = split_orders(products, lines, bulk_size)
+    tallies = [_tally_baskets(baskets.frame), _tally_repeats(count_pairs(baskets, bulk))]
     if bulk is not None:
         tiered = bulk.selectExpr("*", f"floor(log({TIER_GROWTH}, count / {bulk_size})) AS tier")
         tallies += [_tally_tier(tiered, tier) for tier in tiered.selectExpr("collect_set(tier)").first()[0]]
@@ -57,6 +55,28 @@ def _add_up(tallies: DataFrame) -> DataFrame:
     return by_frequency.groupBy("product_id").agg(*sums, *top)
 
 
+def _tally_baskets(baskets: DataFrame) -> DataFrame:
+    """What the ordinary orders would add if no two products met twice: each basket mate is a new one-off partner."""
+    return baskets.selectExpr("basket", "explode(basket) AS product_id").selectExpr(
+        "product_id",
+        "if(product_id = basket[0], basket[1], basket[0]) AS partner",
+        "1L AS orders",
+        "size(basket) - 1L AS partners",
+        "size(basket) - 1L AS one_offs",
+    )
+
+
+def _tally_repeats(pairs: DataFrame) -> DataFrame:
+    """For the pairs that do meet more than once, what they add in place of what `_tally_baskets` counted for them."""
+    repeats = pairs.withColumnsRenamed({"orders": "shared", "bulk_orders": "earlier"}).where("earlier + shared > 1")
+    return repeats.selectExpr(
+        "stack(2, a, b, b, a) AS (product_id, partner)",
+        "earlier + shared AS orders",
+        f"{_NEW_PARTNER} - shared AS partners",
+        f"{_NEW_ONE_OFF} - shared AS one_offs",
+    )
+
+
 def _tally_tier(items: DataFrame, tier: int) -> DataFrame:
     """What one tier's orders add for each product: among the members of its own class, and from other classes."""
     lists = {

@@ -15,14 +15,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shoal.functions.sql import named
-from shoal.operators.joins import lookup
+from shoal.operators.joins import HotKeys, lookup, spread
 from shoal.operators.staging import Sized, checkpoint, measured, staged
-from shoal.session import MAX_TASKS
+from shoal.session import MAX_TASKS, SHUFFLE_TASK_ROWS, size_limit
 
 BULK_ORDER_LINES = 1000
 BLOCK_CLASSES = 768
 TILES_PER_TASK = 256
 
+# So many pairs that a task only passes on to a shuffle weigh about as much as one row that it groups.
+PAIRS_PER_ROW = 4
+
 _TILE = ["order_id", "left_block", "right_block"]
 
 
@@ -37,33 +40,78 @@ class Classes(NamedTuple):
 Reducer = Callable[[pa.Table, pa.Table, np.ndarray, np.ndarray, np.ndarray], pa.Table]
 
 
-def split_orders(products: DataFrame, lines: DataFrame, bulk_size: int) -> tuple[DataFrame, DataFrame | None]:
-    """The products' lines in ordinary orders; and their distinct ones in bulk orders, with the order's line `count`."""
-    known = measured(products.select("product_id"))
-    items = lookup(lines.select("order_id", "product_id"), known, ["product_id"], "semi")
-    bulk = staged(lines.groupBy("order_id").count().where(f"count > {bulk_size}"))
-    if not bulk.rows:
-        return items, None
-    ordinary, large = (lookup(items, bulk, ["order_id"], how, like=lines) for how in ("anti", "inner"))
-    return ordinary, checkpoint(large.distinct())
+def split_orders(products: DataFrame, lines: DataFrame, bulk_size: int) -> tuple[Sized, DataFrame | None]:
+    """The products' baskets in ordinary orders; and their distinct lines in bulk orders, with the order's line `count`.
+
+    An ordinary order with at least two of the products gives one sorted `basket`. The total of their `pairs` is known.
+    """
+    known, orders = measured(products.select("product_id")), _order_sizes(lines, bulk_size)
+    size, weight = orders.totals["lines"], orders.totals["weight"]
+    items = lookup(lines.select("order_id", "product_id"), known, ["product_id"], "semi", size=size)
+    if not orders.totals["bulk_orders"]:
+        return _baskets(items, weight), None
+    bulk = orders.select("order_id", "count")
+    ordinary, large = (lookup(items, bulk, ["order_id"], how, like=lines, size=size) for how in ("anti", "inner"))
+    return _baskets(ordinary, weight), checkpoint(large.distinct())
+
+
+def _order_sizes(lines: DataFrame, bulk_size: int) -> Sized:
+    """The line `count` of each bulk order. The others are added up under a null id, with the `weight` of their work."""
+    orders = lines.groupBy("order_id").count().groupBy(*named(order_id=f"if(count > {bulk_size}, order_id, null)"))
+    pairs = f"(least(count, {bulk_size}) - 1) / 2 * count"
+    return staged(
+        orders.agg(*named(count="sum(count)", weight=f"ceil(sum(count + {pairs} / {PAIRS_PER_ROW}))")),
+        lines="coalesce(sum(count), 0)",
+        weight="coalesce(sum(if(order_id IS NULL, weight, 0)), 0)",
+        bulk_orders="count(order_id)",
+    )
 
 
-def count_pairs(ordinary: DataFrame, bulk: DataFrame | None) -> DataFrame:
+def _baskets(items: DataFrame, weight: int) -> Sized:
+    """The baskets, stored in parts that are small enough for one task to list the pairs of each."""
+    baskets = spread(items, ["order_id"], weight).groupBy("order_id")
+    baskets = baskets.agg(*named(basket="sort_array(collect_set(product_id))")).select("basket")
+    pairs = "coalesce(sum(size(basket) * (size(basket) - 1L) div 2), 0)"
+    return staged(baskets.where("size(basket) > 1"), pairs=pairs)
+
+
+def count_pairs(baskets: Sized, bulk: DataFrame | None) -> DataFrame:
     """The products `a` and higher `b` that share ordinary `orders`, with the number of their `bulk_orders` too."""
-    baskets = ordinary.repartition("order_id").groupBy("order_id")
-    baskets = baskets.agg(*named(basket="sort_array(collect_set(product_id))"))
-    firsts = baskets.selectExpr("basket", "posexplode(basket) AS (place, a)")
-    pairs = firsts.selectExpr("a", "explode(slice(basket, place + 2, size(basket))) AS b")
-    pairs = pairs.groupBy("a", "b").agg(*named(orders="count(*)"))
+    pairs, size = _count_listed(baskets), baskets.totals["pairs"]
     if bulk is None:
         return pairs.selectExpr("*", "0 AS bulk_orders")
     joined = pairs = checkpoint(pairs)
     held = staged(bulk.groupBy("product_id").agg(*named(held="collect_list(order_id)")))
     for end in "ab":
-        joined = lookup(joined, held.select(f"product_id AS {end}", f"held AS held_{end}"), [end], "left", like=pairs)
+        own = held.select(f"product_id AS {end}", f"held AS held_{end}")
+        joined = lookup(joined, own, [end], "left", like=pairs, size=size + held.rows)
     return joined.select(*pairs.columns, *named(bulk_orders="nvl(array_size(array_intersect(held_a, held_b)), 0)"))
 
 
+def _count_listed(baskets: Sized) -> DataFrame:
+    """The `orders` of each pair, counted in as many tasks as the pairs need.
+
+    Few pairs repeat within a task, so combining them before the shuffle would hold them all and save little.
+    That is done only for hot pairs, which have more orders than one task should read.
+    """
+    spark, keys, orders = baskets.frame.sparkSession, ["a", "b"], named(orders="count(*)")
+    pairs, size, task_rows = _listed(baskets.frame), baskets.totals["pairs"], size_limit(spark, SHUFFLE_TASK_ROWS)
+    if size <= task_rows:
+        return pairs.groupBy(keys).agg(*orders)
+    # Fewer tasks than the session's partitions would each hold more than Spark's own.
+    size = max(size, int(spark.conf.get("spark.sql.shuffle.partitions")) * task_rows)
+    hot = HotKeys.in_sample(_listed(baskets.frame.sample(HotKeys.sample_share(task_rows), seed=0)), keys, task_rows)
+    if not hot.salts:
+        return spread(pairs, keys, size).groupBy(keys).agg(*orders)
+    usual, frequent = (hot.deal(pairs, keys).where(test).select(keys) for test in ("_salt = 0", "_salt > 0"))
+    return spread(usual, keys, size).groupBy(keys).agg(*orders).union(frequent.groupBy(keys).agg(*orders))
+
+
+def _listed(baskets: DataFrame) -> DataFrame:
+    firsts = baskets.selectExpr("basket", "posexplode(basket) AS (place, a)")
+    return firsts.selectExpr("a", "explode(slice(basket, place + 2, size(basket))) AS b")
+
+
 def classes_of(products: DataFrame) -> Classes:
     """Group the products that agree in all other columns, one of which is the sorted list of their `orders`."""
     traits = [column for column in products.columns if column != "product_id"]

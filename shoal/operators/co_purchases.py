@@ -67,7 +67,7 @@ def co_purchase_clusters(
     return _label(points, links)
 
 
-def _listed_neighbors(ordinary: DataFrame, bulk: DataFrame | None, catalog: Sized, affinity: Affinity) -> DataFrame:
+def _listed_neighbors(ordinary: Sized, bulk: DataFrame | None, catalog: Sized, affinity: Affinity) -> DataFrame:
     """The neighbours `a` and `b`, in both directions, that would not be such by their bulk orders alone."""
     pairs = sized = checkpoint(count_pairs(ordinary, bulk).where(f"orders + bulk_orders >= {affinity.min_orders}"))
     for end in "ab":

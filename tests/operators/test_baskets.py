@@ -3,8 +3,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shoal.operators.baskets import partner_statistics
+from shoal.operators.bulk_orders import count_pairs, split_orders
+from shoal.session import SHUFFLE_TASK_ROWS
 from tests.support.tables import assert_same, by_key
 
 
@@ -43,3 +46,34 @@ def test_unrelated_bulk_orders_are_counted_exactly_without_a_pair_table(spark):
         shared[np.arange(len(block)), block] = 0
         wanted = [block, (shared > 0).sum(1), (shared == 1).sum(1), shared.argmax(1), shared.max(1)]
         np.testing.assert_array_equal(found.drop_columns("one_off_share").take(block).columns, wanted)
+
+
+def test_pairs_are_counted_in_as_many_tasks_as_they_need(spark, settings):
+    settings({SHUFFLE_TASK_ROWS: 500, "spark.sql.shuffle.partitions": 2})
+    lines = spark.range(600).selectExpr("id div 20 AS order_id", "id AS product_id")
+    pairs = count_pairs(*split_orders(lines.select("product_id"), lines, bulk_size=1000))
+    tasks = [rows for _, rows in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 30 * 190 and max(tasks) <= 750
+
+
+def test_pair_in_every_order_is_counted_exactly(spark, settings):
+    settings({SHUFFLE_TASK_ROWS: 100})
+    lines = spark.range(400).selectExpr("id AS order_id", "explode(array(0, 1, id + 2)) AS product_id")
+    wanted = [(product, 401, 400, 400 / 401, 1 - product, 400) for product in (0, 1)]
+    wanted += [(product, 2, 2, 1, 0, 1) for product in range(2, 402)]
+    assert_same(partner_statistics(spark.range(402).toDF("product_id"), lines), wanted)
+
+
+@pytest.mark.parametrize("bulk_size", [2, 1000])
+def test_null_ids_and_repeated_rows(spark, bulk_size):
+    products = spark.createDataFrame([(1,), (2,), (2,), (3,), (4,), (None,)], "product_id long")
+    # Lines without an order id count as one order.
+    lines = [(None, 1), (None, 2), (None, 3), (7, 2), (7, 3), (7, 3), (7, None), (8, 4), (8, 4)]
+    found = partner_statistics(products, spark.createDataFrame(lines, "order_id long, product_id long"), bulk_size)
+    alone = [(product, 0, 0, None, None, 0) for product in (4, None)]
+    assert_same(found, [(1, 2, 2, 1, 2, 1), *[(2, 2, 1, 0.5, 3, 2)] * 2, (3, 2, 1, 0.5, 2, 2), *alone])
+
+
+def test_no_lines_give_no_partners(spark):
+    lines = spark.createDataFrame([], "order_id long, product_id long")
+    assert_same(partner_statistics(spark.range(1).toDF("product_id"), lines), [(0, 0, 0, None, None, 0)])
